@@ -1,5 +1,7 @@
 """Coordinates and distances."""
 
+from math import pi
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def distance_km(one: Point, other: Point) -> Column:
     north = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
     east = F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
     haversine = north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.abs(haversine), F.lit(1.0))))
+    # For opposite points the sum can come out a hair above 1, where the arcsine is undefined.
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(F.abs(haversine))), F.lit(pi / 2))
 
 
 def cartesian_km(point: Point) -> tuple[Column, Column, Column]:

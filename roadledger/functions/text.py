@@ -30,7 +30,7 @@ def clean(text: Column) -> Column:
 
     Text that is only white space is not empty, so it ends up empty rather than "not reported".
     """
-    return F.when(text != "", normalise_label(text)).otherwise(NOT_REPORTED)
+    return F.when(is_informative(text), normalise_label(text)).otherwise(NOT_REPORTED)
 
 
 def is_absent(raw: Column) -> Column:

@@ -4,7 +4,7 @@ Each step works on whichever of its source columns a frame has. Occurrences and
 be standardised before they are joined, or together afterwards.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,9 +78,15 @@ def rename_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(names.get(name, name) for name in rows.columns))
 
 
-def clean_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Clean the named text columns in place."""
-    return rows.withColumns({name: clean(F.col(name)) for name in names})
+def clean_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Clean the named text columns in place.
+
+    This is one loop and not an expression per column, because a loop ends Spark's generated method.
+    At the end of a long chain of steps that method would else be too large for the JVM to compile.
+    """
+    cleaned = rows.withColumn("_cleaned", F.transform(F.array(*names), clean))
+    columns = {name: F.get("_cleaned", place) for place, name in enumerate(names)}
+    return cleaned.withColumns(columns).drop("_cleaned")
 
 
 def standardise_text(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from roadledger.operators import extract, involvement, location, standardise
 from roadledger.operators.joins import broadcast_if_small, join_on_key
 from roadledger.periods import Periods, date_number
 from roadledger.schemas import CURATED, KEY, YEAR_KEY
-from roadledger.sources.tables import Tables
+from roadledger.sources.tables import FACTS, Tables
 from roadledger.storage import materialise
 
 # Text that matching and fallbacks must see as it was typed.
@@ -82,7 +82,7 @@ def _occurrence_half(tables: Tables, periods: Periods, corrections: Corrections)
         years = years.withColumn("copies", F.lit(1))
     involved = involvement.classify_severity(years, tables.vehicles, tables.victims, lookups)
     rows = extract.publishable_occurrences(tables.occurrences, periods)
-    rows = join_on_key(rows, involved, YEAR_KEY)
+    rows = join_on_key(rows, involved.hint("merge"), YEAR_KEY)
 
     # Repeated markers and segments could only produce rows that are merged again below.
     markers, segments = tables.markers.drop("lote").distinct(), tables.segments.distinct()
@@ -117,9 +117,8 @@ def restrict_to_keys(tables: Tables, keys: DataFrame) -> Tables:
     filtered as they are scanned, without a shuffle.
     """
     wanted = broadcast_if_small(materialise(keys.select(KEY).distinct(), "keys"))
-    facts = ("occurrences", "details", "vehicles", "victims")
     return tables.replacing(
-        **{name: join_on_key(getattr(tables, name), wanted, KEY, "left_semi") for name in facts}
+        **{name: join_on_key(getattr(tables, name), wanted, KEY, "left_semi") for name in FACTS}
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadledger import schemas
 from roadledger.functions.measures import report_figures, report_totals
 from roadledger.functions.temporal import each_day
+from roadledger.operators.series import one_row
 from roadledger.sinks.versioned import VersionedTable, by_year_of
 
 TOTAL = "TOTAL"
@@ -42,8 +43,7 @@ def _with_totals(lines: DataFrame, reports: DataFrame) -> DataFrame:
 
 def daily_report(curated_day: DataFrame) -> DataFrame:
     """The numbered lines of one day's report: operators by name, then the total."""
-    single_report = curated_day.sparkSession.range(0, 1, 1, 1).drop("id")
-    lines = _with_totals(summary_by_operator(curated_day), single_report)
+    lines = _with_totals(summary_by_operator(curated_day), one_row(curated_day.sparkSession))
     # One line per operator is left by now, so numbering them in one task is safe.
     line_no = F.row_number().over(Window.orderBy("is_total", "concessionaria"))
     return lines.select(line_no.alias("line_no"), *lines.drop("is_total").columns)
@@ -56,7 +56,7 @@ def daily_reports(curated: DataFrame, first: date, last: date) -> DataFrame:
         .groupBy(F.col("data").alias("report_day"), "concessionaria")
         .agg(*report_figures())
     )
-    days = curated.sparkSession.range(0, 1, 1, 1).select(each_day(first, last).alias("report_day"))
+    days = one_row(curated.sparkSession).select(each_day(first, last).alias("report_day"))
     return _with_totals(lines, days)
 
 

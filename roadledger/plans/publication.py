@@ -19,6 +19,7 @@ from roadledger.plans.curation import NO_CORRECTIONS, Corrections, curate
 from roadledger.plans.ledger import Ledger
 from roadledger.sinks import outputs
 from roadledger.sources.tables import CURATION_INPUTS, Tables
+from roadledger.storage import replace_table
 
 _CURATION = "curated"
 
@@ -67,8 +68,7 @@ class Publication:
             curated = curate(self.tables.checked(CURATION_INPUTS), self.periods, self.corrections)
         run = self.ledger.start(self._parameters(), resume)
         if curated is not None:
-            writer = curated.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("source_year").parquet(f"{self.folder}/{_CURATION}")
+            replace_table(curated, f"{self.folder}/{_CURATION}", partition_by=["source_year"])
             self.ledger.record(run, _CURATION)
         pending = {name: write for name, write in self._writers().items() if name not in finished}
         self._write_all(run, pending)
@@ -160,8 +160,11 @@ class Publication:
         )
 
 
-def refresh_year(tables: Tables, folder: str, year: int, as_of: date) -> DataFrame:
+def refresh_year(
+    tables: Tables, folder: str, year: int, as_of: date, corrections: Corrections = NO_CORRECTIONS
+) -> DataFrame:
     """Curate one year, replace its open data and return that as read back. Other years stay."""
+    curated = curate(tables.checked(CURATION_INPUTS), Periods((year,), as_of), corrections)
     open_data = outputs.OpenData(tables.spark, folder)
-    open_data.write_year(curate(tables.checked(CURATION_INPUTS), Periods((year,), as_of)), year)
+    open_data.write_year(curated, year)
     return open_data.read([year]).drop("source_year")

@@ -1,3 +1,3 @@
 -- The km markers, with NaN read as null.
-SELECT * REPLACE (nullif(lat, 'NaN'::DOUBLE) AS lat, nullif(lon, 'NaN'::DOUBLE) AS lon)
+SELECT * REPLACE (@nan_to_null(lat) AS lat, @nan_to_null(lon) AS lon)
 FROM km_markers

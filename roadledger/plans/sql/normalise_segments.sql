@@ -1,7 +1,7 @@
 SELECT * REPLACE (
-           nullif(km_inicial, 'NaN'::DOUBLE) AS km_inicial,
-           nullif(km_final, 'NaN'::DOUBLE) AS km_final,
-           nullif(extensao, 'NaN'::DOUBLE) AS extensao
+           @nan_to_null(km_inicial) AS km_inicial,
+           @nan_to_null(km_final) AS km_final,
+           @nan_to_null(extensao) AS extensao
        ),
        replace(rodovia, ' ', '') AS highway
 FROM road_segments

@@ -9,7 +9,7 @@ from roadledger.periods import DEFAULT_PERIODS, Periods
 from roadledger.plans import inputs
 from roadledger.plans.queries import curate_accidents
 from roadledger.quality import duplicates, labels, places, published, records, sampling
-from roadledger.sources.tables import Tables
+from roadledger.sources.tables import FACTS, SOURCES, Tables
 from roadledger.storage import materialise, scratch_folder
 
 
@@ -43,13 +43,8 @@ def exclusion_audit(
 def key_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     """Missing, repeated and orphaned keys in the four fact tables."""
     tables = Tables(spark, source)
-    facts = {
-        "road_occurrences": tables.occurrences,
-        "accident_details": tables.details,
-        "accident_vehicles": tables.vehicles,
-        "accident_victims": tables.victims,
-    }
-    return records.key_integrity_audit(facts, parent="road_occurrences")
+    facts = {SOURCES[name].stored_name: getattr(tables, name) for name in FACTS}
+    return records.key_integrity_audit(facts, parent=SOURCES["occurrences"].stored_name)
 
 
 def missing_occurrence_numbers(spark: SparkSession, source: str) -> DataFrame:

@@ -10,6 +10,9 @@ SETTINGS = {
     # Hot keys are split by adaptive execution, see ``operators.joins.join_on_key``.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A job generates more classes than the default cache holds, and streams would each recompile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for each expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from roadledger import schemas
 from roadledger.operators import projections
 from roadledger.sources.database import Database
-from roadledger.storage import list_names
+from roadledger.storage import list_names, replace_table
 
 # Common CSV conventions. Spark's defaults trim values, escape with a backslash and quote empty text.
 _CSV_FORMAT = {
@@ -90,7 +90,7 @@ class FolderTarget:
     name: str
 
     def replace(self, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{self.name}")
+        replace_table(rows, f"{self.folder}/{self.name}")
 
     def read(self) -> DataFrame:
         return projections.lowercase_columns(self.spark.read.parquet(f"{self.folder}/{self.name}"))

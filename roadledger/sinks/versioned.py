@@ -85,9 +85,7 @@ class VersionedTable:
         """The current rows, or those of some partitions. Later changes do not affect the result."""
         folders = self.partition_folders()
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        if not wanted:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(folders[value] for value in wanted))
+        return storage.read_folders(self.spark, [folders[value] for value in wanted], self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.storage import store_apart
+
 
 class Screened(NamedTuple):
     """The sound rows of a load, and the others with the reason for setting them aside."""
@@ -29,13 +31,7 @@ def screen(checked: DataFrame, reason: str, folder: str) -> Screened:
     The tables are ``screened/status=accepted`` and ``screened/status=rejected`` in ``folder``. One
     pass writes both, so every row ends in exactly one and nothing is parsed twice.
     """
-    path = f"{folder}/screened"
-    status = F.when(F.col(reason).isNull(), "accepted").otherwise("rejected")
-    marked = checked.withColumn("status", status)
-    writer = marked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("status").parquet(path)
-    stored = checked.sparkSession.read.schema(marked.schema).parquet(path)
-    return Screened(
-        accepted=stored.where(F.col("status") == "accepted").drop("status", reason),
-        rejected=stored.where(F.col("status") == "rejected").drop("status"),
+    accepted, rejected = store_apart(
+        checked, F.col(reason).isNull(), f"{folder}/screened", ("accepted", "rejected")
     )
+    return Screened(accepted.drop(reason), rejected)

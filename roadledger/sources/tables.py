@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,28 @@ from roadledger import schemas
 from roadledger.functions.text import nan_to_null
 from roadledger.operators.lookups import Lookups
 
-CURATION_INPUTS = ["occurrences", "details", "vehicles", "victims", "markers", "segments", "labels"]
+
+class Source(NamedTuple):
+    """The name that a table is stored under, and its declared schema."""
+
+    stored_name: str
+    schema: StructType
+
+
+SOURCES = {
+    "occurrences": Source("road_occurrences", schemas.OCCURRENCES),
+    "details": Source("accident_details", schemas.DETAILS),
+    "vehicles": Source("accident_vehicles", schemas.VEHICLES),
+    "victims": Source("accident_victims", schemas.VICTIMS),
+    "revisions": Source("occurrence_revisions", schemas.REVISIONS),
+    "markers": Source("km_markers", schemas.MARKERS),
+    "segments": Source("road_segments", schemas.SEGMENTS),
+    "labels": Source("label_lookups", schemas.LOOKUPS),
+    "marker_files": Source("marker_files", schemas.MARKER_FILES),
+    "workbooks": Source("network_workbooks", schemas.WORKBOOKS),
+}
+FACTS = ["occurrences", "details", "vehicles", "victims"]
+CURATION_INPUTS = [*FACTS, "markers", "segments", "labels"]
 
 
 class SchemaMismatch(ValueError):
@@ -33,59 +55,51 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
 
 
-class _Table:
-    """An attribute of ``Tables`` that opens one table when it is first used."""
-
-    def __init__(self, stored_name: str, schema: StructType):
-        self.stored_name = stored_name
-        self.schema = schema
-
-    def __set_name__(self, owner: type, name: str) -> None:
-        self.name = name
-
-    def __get__(self, tables: Tables, owner: type) -> DataFrame:
-        frame = tables.spark.read.schema(self.schema).parquet(self.path(tables))
-        setattr(tables, self.name, self.conform(frame))
-        return getattr(tables, self.name)
-
-    def path(self, tables: Tables) -> str:
-        if tables.folder is None:
-            raise ValueError(f"no folder to read {self.name} from, and no DataFrame given for it")
-        return f"{tables.folder}/{self.stored_name}.parquet"
-
-    def conform(self, frame: DataFrame) -> DataFrame:
-        doubles = [field.name for field in self.schema if field.dataType == schemas.DOUBLE]
-        if not doubles:
-            return frame
-        return frame.withColumns({name: nan_to_null(F.col(name)) for name in doubles})
+def _table(name: str) -> cached_property:
+    return cached_property(lambda tables: tables._open(name))
 
 
 class Tables:
     """The inputs of a job: Parquet tables in one folder, any of which a DataFrame can stand in for.
 
     ``Tables(spark, folder, occurrences=frame)`` takes the occurrences from ``frame``, for example
-    a database extract, and the rest from ``folder``. NaN is read as null.
+    a database extract, and the rest from ``folder``. A table is opened when it is first used. It
+    has exactly its declared columns, and NaN is read as null.
     """
 
-    occurrences = _Table("road_occurrences", schemas.OCCURRENCES)
-    details = _Table("accident_details", schemas.DETAILS)
-    vehicles = _Table("accident_vehicles", schemas.VEHICLES)
-    victims = _Table("accident_victims", schemas.VICTIMS)
-    revisions = _Table("occurrence_revisions", schemas.REVISIONS)
-    markers = _Table("km_markers", schemas.MARKERS)
-    segments = _Table("road_segments", schemas.SEGMENTS)
-    labels = _Table("label_lookups", schemas.LOOKUPS)
-    marker_files = _Table("marker_files", schemas.MARKER_FILES)
-    workbooks = _Table("network_workbooks", schemas.WORKBOOKS)
+    occurrences = _table("occurrences")
+    details = _table("details")
+    vehicles = _table("vehicles")
+    victims = _table("victims")
+    revisions = _table("revisions")
+    markers = _table("markers")
+    segments = _table("segments")
+    labels = _table("labels")
+    marker_files = _table("marker_files")
+    workbooks = _table("workbooks")
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
+        for name, frame in frames.items():
+            check_schema(name, frame.schema, SOURCES[name].schema)
         self.spark = spark
         self.folder = folder
         self._frames = frames
-        for name, frame in frames.items():
-            table = vars(Tables)[name]
-            check_schema(name, frame.schema, table.schema)
-            setattr(self, name, table.conform(frame.select(table.schema.names)))
+
+    def path(self, name: str) -> str:
+        """Where one of the ``SOURCES`` is stored."""
+        if self.folder is None:
+            raise ValueError(f"no folder to read {name} from, and no DataFrame given for it")
+        return f"{self.folder}/{SOURCES[name].stored_name}.parquet"
+
+    def _open(self, name: str) -> DataFrame:
+        schema, frame = SOURCES[name].schema, self._frames.get(name)
+        if frame is None:
+            frame = self.spark.read.schema(schema).parquet(self.path(name))
+        if frame.columns != schema.names:
+            frame = frame.select(schema.names)
+        if doubles := [field.name for field in schema if field.dataType == schemas.DOUBLE]:
+            frame = frame.withColumns({column: nan_to_null(F.col(column)) for column in doubles})
+        return frame
 
     @cached_property
     def lookups(self) -> Lookups:
@@ -99,16 +113,10 @@ class Tables:
     def checked(self, names: Iterable[str]) -> Tables:
         """These inputs, after comparing the named ones with their declared schemas.
 
-        Parquet reads a missing column as null, so every job that writes calls this first.
+        Parquet reads a missing column as null, so jobs that publish or store call this first.
         """
         for name in names:
             if name not in self._frames:
-                table = vars(Tables)[name]
-                stored = self.spark.read.parquet(table.path(self)).schema
-                check_schema(table.stored_name, stored, table.schema)
+                stored_name, schema = SOURCES[name]
+                check_schema(stored_name, self.spark.read.parquet(self.path(name)).schema, schema)
         return self
-
-
-STORED_SCHEMAS = {
-    table.stored_name: table.schema for table in vars(Tables).values() if isinstance(table, _Table)
-}

@@ -20,6 +20,8 @@ _EXPRESSIONS = {
     "label": f"upper(replace(regexp_replace(#, '^{_SPACE}|{_SPACE}$', '', 'g'), 'ß', 'ss'))",
     "clean": "(CASE WHEN # <> '' THEN @label(#) ELSE 'NÃO INFORMADO' END)",
     "says_something": "(@strip(#) NOT IN ('', 'NÃO INFORMADO'))",
+    # Parquet statistics leave NaN out, and DuckDB would answer isnan from them.
+    "nan_to_null": "if(#::VARCHAR LIKE '%nan', NULL, #)",
     "number": f"""(CASE WHEN regexp_full_match(@strip(#), {_DECIMAL})
         AND isfinite(try_cast(@strip(#) AS DOUBLE)) THEN try_cast(@strip(#) AS DOUBLE) END)""",
     "day": """(CASE WHEN # BETWEEN 10000000 AND 99999999
@@ -44,6 +46,11 @@ def expand(statement: str) -> str:
     return re.sub(r"\{([a-z_]+)\}", file_rows, statement)
 
 
+def is_specified(name: str) -> bool:
+    """Whether there is a statement called ``name``."""
+    return name in _FILES
+
+
 def specification(name: str) -> str:
     """One self-contained statement over the source tables for what ``name`` returns."""
     return expand(_FILES[name].read_text(encoding="utf-8").strip())

@@ -1,12 +1,15 @@
 """Folders and small files on the cluster's file system, and the shared scratch space.
 
-Paths are whatever Hadoop understands: local, HDFS or an object store. Nothing here deletes.
+Paths are whatever Hadoop understands: local, HDFS or an object store.
 """
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -70,3 +73,36 @@ def materialise(frame: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(spark, label)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a Parquet table in place of the whole previous one, whatever the session's default."""
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of any number of Parquet folders, which may be none."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def store_apart(
+    frame: DataFrame, test: Column, folder: str, names: tuple[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """Write the rows that pass ``test`` and all others as two tables, in one pass.
+
+    The tables replace ``folder`` and are called ``status=`` followed by one of ``names``. Both are
+    returned as read back, each with its own true size.
+    """
+    spark = frame.sparkSession
+    marked = frame.withColumn("status", F.when(test, names[0]).otherwise(names[1]))
+    replace_table(marked, folder, partition_by=["status"])
+    written = list_names(spark, folder)
+
+    def table(name: str) -> DataFrame:
+        parts = [f"{folder}/{part}" for part in written if part == f"status={name}"]
+        return read_folders(spark, parts, frame.schema)
+
+    return table(names[0]), table(names[1])

@@ -1,6 +1,8 @@
-"""The streaming jobs, each replayed over the past records in one folder of source tables.
+"""The streaming jobs, each run over one folder of source tables until it has caught up.
 
-A replay starts from nothing, in new scratch space, and returns the table that the job ends with.
+With an ``output`` folder, a job follows the files that arrive in the folder of its source table,
+and every call continues where the last one stopped. Without one, it replays the stored table from
+the start, in several batches, into new scratch space. Either way it returns the table it keeps.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,61 +13,76 @@ from roadledger.plans.inputs import detailed_casualties
 from roadledger.sources.tables import Tables
 from roadledger.storage import scratch_folder
 from roadledger.streaming import alerts, figures, landing
-from roadledger.streaming.arrivals import replay
+from roadledger.streaming.arrivals import replay, watch_folder
 
 
-def stream_ingest_occurrences(spark: SparkSession, source: str) -> DataFrame:
+def _arrivals(tables: Tables, name: str, output: str | None) -> DataFrame:
+    stored = getattr(tables, name)
+    if output is None:
+        return replay(stored)
+    return watch_folder(tables.spark, tables.path(name), stored.schema)
+
+
+def stream_ingest_occurrences(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Land arriving occurrence rows, dropping those that were delivered before."""
-    occurrences = replay(Tables(spark, source).occurrences)
-    return landing.ingest_occurrences(occurrences, scratch_folder(spark, "landed")).catch_up()
+    tables, folder = Tables(spark, source), output or scratch_folder(spark, "landed")
+    return landing.ingest_occurrences(_arrivals(tables, "occurrences", output), folder).catch_up()
 
 
 def stream_match_accidents(
-    spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS
+    spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS, output: str | None = None
 ) -> DataFrame:
     """Pair occurrences and accident details that arrive on separate streams."""
-    tables, folder = Tables(spark, source), scratch_folder(spark, "pairs")
-    occurrences, details = replay(tables.occurrences), replay(tables.details)
+    tables, folder = Tables(spark, source), output or scratch_folder(spark, "pairs")
+    occurrences, details = (_arrivals(tables, name, output) for name in ("occurrences", "details"))
     return landing.match_accidents(occurrences, details, folder, periods).catch_up()
 
 
-def stream_apply_revisions(spark: SparkSession, source: str) -> DataFrame:
+def stream_apply_revisions(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Follow the correction feed and keep the latest state of every revised occurrence."""
-    revisions = replay(Tables(spark, source).revisions)
-    return landing.apply_revisions(revisions, scratch_folder(spark, "latest")).catch_up()
+    tables, folder = Tables(spark, source), output or scratch_folder(spark, "latest")
+    return landing.apply_revisions(_arrivals(tables, "revisions", output), folder).catch_up()
 
 
-def stream_daily_report(spark: SparkSession, source: str) -> DataFrame:
+def stream_daily_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep the daily figures per operator current while occurrences arrive, late ones included."""
-    tables, folder = Tables(spark, source), scratch_folder(spark, "daily")
-    occurrences = replay(tables.occurrences)
+    tables, folder = Tables(spark, source), output or scratch_folder(spark, "daily")
+    occurrences = _arrivals(tables, "occurrences", output)
     return figures.daily_report(occurrences, detailed_casualties(tables), folder).catch_up()
 
 
-def stream_victim_severity(spark: SparkSession, source: str) -> DataFrame:
+def stream_victim_severity(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Update each occurrence's casualties and category as its victim records trickle in."""
-    tables, folder = Tables(spark, source), scratch_folder(spark, "severity")
-    return figures.victim_severity(replay(tables.victims), tables.lookups, folder).catch_up()
+    tables, folder = Tables(spark, source), output or scratch_folder(spark, "severity")
+    victims = _arrivals(tables, "victims", output)
+    return figures.victim_severity(victims, tables.lookups, folder).catch_up()
 
 
-def stream_live_map(spark: SparkSession, source: str) -> DataFrame:
+def stream_live_map(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Geolocate arriving occurrences and place them in their region."""
-    tables, folder = Tables(spark, source), scratch_folder(spark, "map")
-    occurrences = replay(tables.occurrences)
+    tables, folder = Tables(spark, source), output or scratch_folder(spark, "map")
+    occurrences = _arrivals(tables, "occurrences", output)
     return figures.live_map(occurrences, posts(tables.markers), tables.segments, folder).catch_up()
 
 
 def stream_incident_episodes(
-    spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS
+    spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS, output: str | None = None
 ) -> DataFrame:
     """Group incidents that follow each other at one kilometre into episodes."""
-    occurrences, folder = replay(Tables(spark, source).occurrences), scratch_folder(spark, "episodes")
+    tables, folder = Tables(spark, source), output or scratch_folder(spark, "episodes")
+    occurrences = _arrivals(tables, "occurrences", output)
     return alerts.incident_episodes(occurrences, folder, periods).catch_up()
 
 
 def stream_surge_alerts(
-    spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS
+    spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS, output: str | None = None
 ) -> DataFrame:
     """Raise an alert when incidents pile up on one highway within three hours."""
-    occurrences, folder = replay(Tables(spark, source).occurrences), scratch_folder(spark, "alerts")
-    return alerts.surge_alerts(occurrences, folder, periods).catch_up()
+    tables, folder = Tables(spark, source), output or scratch_folder(spark, "alerts")
+    return alerts.surge_alerts(_arrivals(tables, "occurrences", output), folder, periods).catch_up()

@@ -9,13 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from roadledger.sources.tables import STORED_SCHEMAS
+from roadledger.sources.tables import SOURCES
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of ``statement`` with the tables in ``folder`` as views."""
     with duckdb.connect() as connection:
-        for name in STORED_SCHEMAS:
+        for name, _ in SOURCES.values():
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
@@ -56,3 +56,12 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def components_of(edges: Iterable[tuple]) -> list[set]:
+    """The sets of nodes that ``edges`` connect."""
+    parts: list[set] = []
+    for edge in edges:
+        touched = [part for part in parts if not part.isdisjoint(edge)]
+        parts = [*(part for part in parts if part not in touched), set(edge).union(*touched)]
+    return parts
