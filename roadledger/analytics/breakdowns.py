@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from roadledger.functions import severity
 from roadledger.functions.measures import report_figures, report_totals, total
+from roadledger.operators.constants import one_row
 from roadledger.operators.joins import join_on_key
-from roadledger.operators.series import one_row
 from roadledger.storage import materialise
 
 CONDITIONS = ("condicao_meteriologica", "visibilidade", "iluminacao")
@@ -32,7 +32,7 @@ def jurisdiction_summary(curated: DataFrame) -> DataFrame:
     # Two distinct counts triple their input, so they run on counts and not on accidents.
     per_road = curated.groupBy(*office, "rodovia", "concessionaria").agg(
         F.count("*").alias("acidentes"),
-        *(F.count_if(F.col("categoria") == label).alias(name) for name, label in categories.items()),
+        *(F.count_if(F.col("categoria") == text).alias(name) for name, text in categories.items()),
     )
     return per_road.groupBy(office).agg(
         *map(total, ["acidentes", *categories]),

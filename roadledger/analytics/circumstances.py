@@ -48,7 +48,8 @@ def leading_causes(
 ) -> DataFrame:
     """Each operator's most frequent causes, as many as it takes to explain ``share`` of them."""
     causes = lookups.recode(details, {"cause": label_recoding("cause")})
-    counts = count_keys(causes.where(F.col("cause") != NOT_REPORTED), ["cod_concessionaria", "cause"])
+    explained = causes.where(F.col("cause") != NOT_REPORTED)
+    counts = count_keys(explained, ["cod_concessionaria", "cause"])
     operator = Window.partitionBy("cod_concessionaria")
     ranked = operator.orderBy(F.desc("accidents"), "cause")
     before = F.col("running") - F.col("accidents")

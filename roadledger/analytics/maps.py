@@ -48,7 +48,8 @@ def hotspot_clusters(
 
     A cluster can take any shape and is named after its least cell.
     """
-    counted = count_keys(_with_cell(rows.where(has_point()), cells_per_degree), ["cell_y", "cell_x"])
+    in_cells = _with_cell(rows.where(has_point()), cells_per_degree)
+    counted = count_keys(in_cells, ["cell_y", "cell_x"])
     cells = materialise(counted, "cells")
     occupied, accidents = cells.agg(F.count("*"), F.sum("accidents")).first()
     dense = cells.where(F.col("accidents") * occupied >= times_mean * (accidents or 0)).withColumn(

@@ -66,7 +66,8 @@ def critical_stretches(rows: DataFrame, times_mean: int = 2, max_step_km: int =
     highway = Window.partitionBy("highway")
     so_far = highway.orderBy("num_km")
     km, accidents = F.col("num_km").cast("long"), F.col("accidents")
-    is_critical = accidents * F.count("*").over(highway) >= times_mean * F.sum(accidents).over(highway)
+    site_count, highway_total = F.count("*").over(highway), F.sum(accidents).over(highway)
+    is_critical = accidents * site_count >= times_mean * highway_total
     return (
         count_keys(_at_sites(rows), SITE)
         .withColumns({"is_critical": is_critical, "running": F.sum(accidents).over(so_far)})
@@ -122,5 +123,6 @@ def accident_rate_per_km(
     return (
         lengths.join(counts.select(*road, "accidents", "deaths"), road, "full")
         .fillna(0, ["accidents", "deaths"])
-        .withColumns({f"{name}_per_km": F.col(name) / positive_length for name in ("accidents", "deaths")})
+        .withColumn("accidents_per_km", F.col("accidents") / positive_length)
+        .withColumn("deaths_per_km", F.col("deaths") / positive_length)
     )

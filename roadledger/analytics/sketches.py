@@ -16,13 +16,16 @@ _SITE_SKETCH_BITS = 14
 
 
 def site_sketches(incidents: DataFrame, periods: Periods) -> DataFrame:
-    """Per operator and year: the number of ``records`` and a mergeable ``sketch`` of their sites."""
+    """Per operator and year: the number of ``records`` and a mergeable ``sketch`` of the sites."""
     sited = incidents.dropna(subset=["cod_concessionaria", "num_km"])
     site = F.concat_ws(":", "num_km", "highway")
     return (
         dated_between(sited, periods.first_day, periods.last_day)
         .groupBy("cod_concessionaria", F.year("day").alias("incident_year"))
-        .agg(F.count("*").alias("records"), F.hll_sketch_agg(site, _SITE_SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("records"),
+            F.hll_sketch_agg(site, _SITE_SKETCH_BITS).alias("sketch"),
+        )
     )
 
 

@@ -5,7 +5,8 @@ WITH counts AS (
                try_cast(regexp_extract(canonical, '^L([0-9]+)', 1) AS INT) AS lote,
                replace(highway, ' ', '') AS highway
         FROM {accident_rows}
-        JOIN label_lookups ON lookup_name = 'concessionaire' AND raw_value = cod_concessionaria::VARCHAR
+        JOIN label_lookups
+          ON lookup_name = 'concessionaire' AND raw_value = cod_concessionaria::VARCHAR
     )
     GROUP BY ALL
 ), lengths AS (

@@ -5,7 +5,8 @@ WITH once AS (
     FROM {final_details} detail
     JOIN {accidents} accident USING (cod_concessionaria, num_ocorrencia)
     LEFT JOIN label_lookups classes
-      ON classes.lookup_name = 'class' AND classes.raw_value = @clean(desc_class_acid_concessionaria)
+      ON classes.lookup_name = 'class'
+     AND classes.raw_value = @clean(desc_class_acid_concessionaria)
     LEFT JOIN label_lookups subclasses
       ON subclasses.lookup_name = 'subclass'
      AND subclasses.raw_value = @clean(desc_tipo_acid_concessionaria)

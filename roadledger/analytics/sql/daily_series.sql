@@ -3,7 +3,8 @@ WITH series AS (
            ifnull(sum(injured), 0)::BIGINT AS injured, ifnull(sum(deaths), 0)::BIGINT AS deaths
     FROM generate_series(DATE '2020-01-01', DATE '2026-11-16', INTERVAL 1 DAY) days(day)
     LEFT JOIN (
-        SELECT DISTINCT cod_concessionaria, num_ocorrencia, day, injured, deaths FROM {accident_rows}
+        SELECT DISTINCT cod_concessionaria, num_ocorrencia, day, injured, deaths
+        FROM {accident_rows}
     ) USING (day)
     GROUP BY ALL
 )

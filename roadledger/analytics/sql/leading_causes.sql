@@ -15,4 +15,4 @@ WITH counts AS (
 )
 SELECT *
 FROM ranked
-QUALIFY rank_no <= min(rank_no) FILTER (running_share >= 4 / 5) OVER (PARTITION BY cod_concessionaria)
+QUALIFY rank_no <= min(rank_no) FILTER (running_share >= 0.8) OVER (PARTITION BY cod_concessionaria)

@@ -3,7 +3,8 @@ WITH counts AS (
            count(*) FILTER (vitima_fatal > 0) AS fatal_accidents
     FROM {curate_accidents}
     UNPIVOT (
-        factor_value FOR factor IN (pavimento, tipo_pista, tracado_pista, perfil_pista, local_ocorrencia)
+        factor_value
+        FOR factor IN (pavimento, tipo_pista, tracado_pista, perfil_pista, local_ocorrencia)
     )
     WHERE @says_something(factor_value)
     GROUP BY ALL

@@ -5,7 +5,7 @@ WITH once AS (
     SELECT cod_concessionaria, year::INT AS accident_year, count(num_ocorrencia) AS accidents,
            count(*) FILTER (deaths > 0) AS fatal_accidents,
            ifnull(sum(injured), 0)::BIGINT AS injured, ifnull(sum(deaths), 0)::BIGINT AS deaths
-    FROM (SELECT * FROM (SELECT DISTINCT cod_concessionaria FROM once), range(2020, 2027) years(year))
+    FROM (SELECT * FROM (SELECT DISTINCT cod_concessionaria FROM once), range(2020, 2027) y(year))
     LEFT JOIN once USING (cod_concessionaria, year)
     GROUP BY ALL
 )

@@ -168,7 +168,7 @@ def unusual_days(
     return (
         count_keys(history, ["cod_concessionaria", "day"])
         .withColumn("expected", expected)
-        .withColumn("score", (F.col("accidents") - F.col("expected")) / F.sqrt(F.col("expected") + 1))
+        .withColumn("score", (F.col("accidents") - expected) / F.sqrt(expected + 1))
         .where((F.col("score") >= min_score) & (F.col("day") >= periods.first_day))
         .withColumnRenamed("day", "accident_day")
     )

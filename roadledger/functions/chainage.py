@@ -40,7 +40,8 @@ def accident_length_key(operator: Column, highway: Column) -> Column:
 def network_length_key(lot: Column, highway: Column) -> Column:
     """The label of a road length: the lot in at least two digits, then the highway."""
     digits = lot.cast("string")
-    return F.concat(F.lpad(digits, F.greatest(F.length(digits), F.lit(2)), "0"), F.lit("_"), highway)
+    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(2)), "0")
+    return F.concat(padded, F.lit("_"), highway)
 
 
 def lot_number(operator_label: Column) -> Column:

@@ -21,7 +21,7 @@ _HASHED_WORDS = 2**13
 
 
 def examples(details: DataFrame, lookups: Lookups, hold_out_every: int = 5) -> DataFrame:
-    """One row per key: its fullest ``description``, any ``known_class``, and if it is ``held_out``."""
+    """Per key: its fullest ``description``, any ``known_class``, and whether it is ``held_out``."""
     classed = lookups.recode(
         finalised(details), {"class": label_recoding("class")._replace(keep_miss=False)}
     )

@@ -1,6 +1,6 @@
 """A year-ahead forecast of each operator's monthly accidents."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ def monthly_forecast(rows: DataFrame, periods: Periods, half_life_years: float =
     ]
     yearly = F.sum("latest_year").over(network) * F.col("faded") / network_faded
     return (
-        operators.select("cod_concessionaria", yearly.alias("yearly"), F.array(*season).alias("season"))
+        operators.withColumns({"yearly": yearly, "season": F.array(*season)})
         .withColumn("month_start", each_month(start, last_day))
         .join(counts, ["cod_concessionaria", "month_start"], "left")
         .select(

@@ -99,7 +99,7 @@ def train(known: DataFrame, before: date) -> PipelineModel:
     past = known.where(F.col("day") < before).select("facts", "harmful")
     neutral = known.sparkSession.range(0, 2, numPartitions=1).select(F.array(), F.col("id") == 1)
     stages = [
-        HashingTF(inputCol="facts", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True),
+        HashingTF(inputCol="facts", outputCol="features", numFeatures=_HASHED_FEATURES),
         LogisticRegression(regParam=0.003, standardization=False, maxIter=25, tol=1e-4),
     ]
     labelled = past.union(neutral).withColumn("label", F.col("harmful").cast("double"))

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.operators.constants import constant_rows
 from roadledger.operators.extract import finalised
 from roadledger.schemas import KEY
 
@@ -38,7 +39,7 @@ def observations(casualties: DataFrame, details: DataFrame, vehicles: DataFrame)
 
 
 def _ridge_logistic(terms: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> np.ndarray:
-    """The coefficients that minimise log-loss plus half their squared length, by Newton's method."""
+    """The coefficients that minimise log-loss plus half their sum of squares; Newton's method."""
 
     def loss(coefficients: np.ndarray) -> float:
         scores = terms @ coefficients
@@ -68,7 +69,8 @@ def odds_ratios(observed: DataFrame) -> DataFrame:
     table = np.array(patterns, dtype=float).reshape(-1, len(TERMS) + 2)
     terms, trials, hits = table[:, :-2], table[:, -2], table[:, -1]
     ratios = np.exp(_ridge_logistic(terms, trials, hits))
-    return observed.sparkSession.createDataFrame(
+    return constant_rows(
+        observed.sparkSession,
         zip(TERMS, ratios.tolist(), (trials @ terms).astype(int).tolist()),
         "term string, odds_ratio double, observations bigint",
     )

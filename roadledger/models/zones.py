@@ -1,6 +1,7 @@
 """Compact zones of the accident map, whose centres suggest where to station rescue crews."""
 
 from math import dist
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.geo import grid_cell
+from roadledger.operators.constants import constant_rows
 from roadledger.schemas import KEY
 from roadledger.storage import materialise
 
@@ -15,77 +17,88 @@ Position = tuple[float, float]
 
 # The state and its surroundings, in degrees. Points outside are typing errors.
 LATITUDES, LONGITUDES = (-26, -19), (-54, -43)
-_SEED_CELLS_PER_DEGREE = 20
+_GRID_CELLS_PER_DEGREE = 20
 _AXES = ["latitude", "longitude"]
 
 
-def _weighted_mean() -> list:
-    return [(F.sum(F.col(axis) * F.col("points")) / F.sum("points")).alias(axis) for axis in _AXES]
+class _Zone(NamedTuple):
+    centre: Position
+    mean: Position
+    points: int
+    squared_error: float
 
 
-def _first_centres(positions: DataFrame, zones: int) -> list[Position]:
-    """Centres from k-means on a fine grid, whose size is set by the map and not by the data."""
-    cell = [grid_cell(F.col(axis), _SEED_CELLS_PER_DEGREE) for axis in _AXES]
-    cells = positions.groupBy(cell).agg(*_weighted_mean(), F.sum("points").alias("points"))
+def _first_centres(points: DataFrame, count: int) -> list[Position]:
+    """Centres from k-means on a fine grid, whose 31,000 cells at most are set by the map."""
+    cells = points.groupBy(*(grid_cell(F.col(axis), _GRID_CELLS_PER_DEGREE) for axis in _AXES))
+    weighted = cells.agg(*(F.avg(axis).alias(axis) for axis in _AXES), F.count("*").alias("points"))
     # A fixed order makes the random start repeatable.
-    grid = materialise(cells.select(*_AXES, "points").repartition(1).sortWithinPartitions(_AXES), "grid")
-    few = grid.select(_AXES).take(zones + 1)
-    if len(few) <= zones or zones == 1:
-        return [tuple(row) for row in few[:zones]]
+    in_order = weighted.select(*_AXES, "points").repartition(1).sortWithinPartitions(_AXES)
+    grid = materialise(in_order, "grid")
+    few = grid.select(_AXES).take(count + 1)
+    if len(few) <= count or count == 1:
+        return [tuple(row) for row in few[:count]]
     vectors = VectorAssembler(inputCols=_AXES, outputCol="features").transform(grid)
-    model = KMeans(k=zones, weightCol="points", seed=0, maxIter=50, tol=0.005).fit(vectors)
+    model = KMeans(k=count, weightCol="points", seed=0, maxIter=50, tol=0.005).fit(vectors)
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 
-def _with_nearest(positions: DataFrame, centres: list[Position]) -> DataFrame:
-    """Add the ``zone_no`` of the nearest centre, from 1, and the squared distance as ``error``."""
-    errors = [
-        (F.col("latitude") - north) ** 2 + (F.col("longitude") - east) ** 2
-        for north, east in centres
-    ]
+def _with_nearest(points: DataFrame, centres: list[Position]) -> DataFrame:
+    """Add the place of the ``nearest`` of ``centres``, from 1, and the squared ``error``.
+
+    The centres are one array constant, so every pass reuses the same generated code.
+    """
+    errors = F.transform(
+        F.lit([list(centre) for centre in centres]),
+        lambda centre: (F.col("latitude") - centre[0]) ** 2 + (F.col("longitude") - centre[1]) ** 2,
+    )
     return (
-        positions.withColumn("errors", F.array(*errors))
+        points.withColumn("errors", errors)
         .withColumn("error", F.array_min("errors"))
-        .withColumn("zone_no", F.array_position("errors", F.col("error")).cast("int"))
+        .withColumn("nearest", F.array_position("errors", F.col("error")))
     )
 
 
-def accident_zones(
-    rows: DataFrame, zones: int = 25, tolerance: float = 0.015, max_passes: int = 200
-) -> DataFrame:
-    """Centres, numbered from south to north, with the points nearest to each and their error.
+def _occupied_zones(points: DataFrame, centres: list[Position]) -> list[_Zone]:
+    """The zones that have points, from south to north. Ties go to the earlier centre."""
+    centres = sorted(centres)
+    figures = _with_nearest(points, centres).groupBy("nearest")
+    rows = figures.agg(*map(F.avg, _AXES), F.count("*"), F.sum("error")).collect()
+    return sorted(_Zone(centres[row[0] - 1], row[1:3], *row[3:]) for row in rows)
+
+
+def _worst_served(points: DataFrame, centres: list[Position], count: int) -> list[Position]:
+    """Up to ``count`` positions that lie furthest from any centre."""
+    apart = _with_nearest(points, centres).where(F.col("error") > 0).select(*_AXES, "error")
+    return [row[:2] for row in apart.distinct().orderBy(F.desc("error"), *_AXES).take(count)]
+
+
+def _settle(points: DataFrame, count: int, tolerance: float) -> list[_Zone]:
+    """Move centres to their points' mean until they rest. Every pass lowers the total error."""
+    centres = _first_centres(points, count)
+    while centres:
+        zones = _occupied_zones(points, centres)
+        centres = [zone.centre for zone in zones]
+        if len(zones) < count and (spare := _worst_served(points, centres, count - len(zones))):
+            centres += spare
+        elif any(dist(zone.centre, zone.mean) > tolerance for zone in zones):
+            centres = [zone.mean for zone in zones]
+        else:
+            return zones
+    return []
+
+
+def accident_zones(rows: DataFrame, count: int = 25, tolerance: float = 0.015) -> DataFrame:
+    """``count`` centres, numbered from south to north, with the points nearest to each.
 
-    Starting from ``_first_centres``, each pass assigns every point and moves the centres to their
-    points' mean, until none would move over ``tolerance`` degrees. A centre left without points is
-    replaced by the position served worst. Distances are plain degrees.
+    Each centre lies within ``tolerance`` degrees of the mean of its points. There are fewer zones
+    only if there are fewer distinct positions. Distances are plain degrees.
     """
     on_map = F.col("latitude").between(*LATITUDES) & F.col("longitude").between(*LONGITUDES)
-    points = rows.select(*KEY, *_AXES).where(on_map).distinct()
-    positions = materialise(points.withColumn("points", F.lit(1)), "points")
-
-    centres, result = _first_centres(positions, zones), []
-    for _ in range(max_passes):
-        if not centres:
-            break
-        centres = sorted(set(centres))
-        assigned = _with_nearest(positions, centres)
-        found = assigned.groupBy("zone_no").agg(
-            *_weighted_mean(), F.sum("points").alias("points"), F.sum("error").alias("error")
-        )
-        occupied = [(centres[zone.zone_no - 1], zone) for zone in found.collect()]
-        if len(occupied) < zones:
-            worst = assigned.where(F.col("error") > 0).select(*_AXES, "error").distinct()
-            spare = worst.orderBy(F.desc("error"), *_AXES).take(zones - len(occupied))
-            if spare or len(occupied) < len(centres):
-                centres = [centre for centre, _ in occupied] + [row[:2] for row in spare]
-                continue
-        if all(dist(centre, zone[1:3]) <= tolerance for centre, zone in occupied):
-            result = [(zone.zone_no, *centre, zone.points, zone.error) for centre, zone in occupied]
-            break
-        centres = [zone[1:3] for _, zone in occupied]
-    else:
-        raise RuntimeError(f"the zones did not settle in {max_passes} passes")
-    return rows.sparkSession.createDataFrame(
-        sorted(result),
+    points = materialise(rows.select(*KEY, *_AXES).where(on_map).distinct().select(_AXES), "points")
+    zones = enumerate(_settle(points, count, tolerance), start=1)
+    return constant_rows(
+        rows.sparkSession,
+        [(number, *zone.centre, zone.points, zone.squared_error) for number, zone in zones],
         "zone_no int, latitude double, longitude double, points bigint, squared_error double",
     )

@@ -1,9 +1,13 @@
 """Connected components of a large graph.
 
-The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014). Both are an aggregation and a join, so no node's neighbours are
-ever gathered in one place, and long chains need only logarithmically many passes. Before each pass
-every task contracts the edges it happens to hold, which settles most small components at once.
+Every link points from a node to a lesser ``parent``. Each pass shrinks the graph in three ways:
+
+1. Every task contracts the links that it happens to hold into stars.
+2. Leaves are set aside, since they simply share the component of their parent. A finished component
+   is all leaves, so it costs nothing in later passes.
+3. The rest takes a large-star and a small-star step, from Kiveris et al., "Connected Components in
+   MapReduce and Beyond" (2014). Both are an aggregation and a join, so no node's neighbours are
+   gathered in one place, and a long chain needs only logarithmically many passes.
 """
 
 from collections.abc import Iterator
@@ -15,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.joins import join_on_key
-from roadledger.storage import materialise
+from roadledger.storage import materialise, scratch_folder, store_apart
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
@@ -26,40 +30,56 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    set_aside = []
     while True:
         links = links.where(F.col("node") != F.col("parent")).distinct()
-        links = materialise(_contract_within_tasks(links, chunk_edges), "components")
-        if _are_stars(links):
+        links = materialise(_contract_within_tasks(links, chunk_edges), "links")
+        inner = _inner_nodes(links)
+        if inner.isEmpty():
             break
-        links = _small_star(_large_star(links))
+        core, leaves = _split_off_leaves(links, inner)
+        set_aside.append(leaves)
+        links = _small_star(_large_star(core))
+    for leaves in reversed(set_aside):
+        links = materialise(links.union(_skip_to_grandparents(leaves, links)), "links")
     centres = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.union(centres).withColumnRenamed("parent", "component")
 
 
-def _with_least_parent(links: DataFrame) -> DataFrame:
-    least = links.groupBy("node").agg(F.min("parent").alias("least"))
-    return join_on_key(links, least, ["node"])
+def _inner_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have a parent and some other link too. Without any, only stars are left."""
+    ends = F.stack(F.lit(2), "node", F.lit(True), "parent", F.lit(False))
+    is_inner = F.bool_or("has_parent") & (F.count("*") > 1)
+    by_node = links.select(ends.alias("node", "has_parent")).groupBy("node")
+    return by_node.agg(is_inner.alias("is_inner")).where("is_inner")
+
+
+def _split_off_leaves(links: DataFrame, inner: DataFrame) -> tuple[DataFrame, DataFrame]:
+    marked = join_on_key(links, inner, ["node"], "left")
+    folder = scratch_folder(links.sparkSession, "links")
+    core, leaves = store_apart(marked, F.col("is_inner"), folder, ("core", "leaves"))
+    return core.drop("is_inner"), leaves.drop("is_inner")
+
+
+def _least_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("parent").alias("least"))
+
+
+def _skip_to_grandparents(links: DataFrame, one_parent_each: DataFrame) -> DataFrame:
+    moved = join_on_key(links, one_parent_each.toDF("parent", "grandparent"), ["parent"], "left")
+    return moved.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's greater neighbours over to its least neighbour."""
-    least = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
-    moved = join_on_key(links, least, ["parent"], "left")
-    return moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
+    """Hand each node's children over to its least parent."""
+    return _skip_to_grandparents(links, _least_parents(links)).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and all its lesser neighbours to the least of them."""
+    """Link each node and all its parents to the least of them."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return _with_least_parent(links).select(child.alias("node"), F.col("least").alias("parent"))
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node either has one parent and no child, or has no parent."""
-    children = links.select("node", F.lit(True).alias("is_child"))
-    ends = children.union(links.select("parent", F.lit(False)))
-    unsettled = (F.bool_or("is_child") & (F.count("*") > 1)).alias("unsettled")
-    return ends.groupBy("node").agg(unsettled).where("unsettled").isEmpty()
+    with_least = join_on_key(links, _least_parents(links), ["node"])
+    return with_least.select(child.alias("node"), F.col("least").alias("parent"))
 
 
 def _contract_within_tasks(links: DataFrame, chunk_edges: int) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from roadledger.functions.geo import Point, cartesian_km, distance_km
 from roadledger.functions.scope import PLACEHOLDER_HIGHWAYS, is_final
 from roadledger.operators.incidents import SITE, describe, has_point, reported_point
-from roadledger.operators.joins import broadcast_if_small, join_intervals
+from roadledger.operators.joins import join_intervals
+from roadledger.operators.sizing import broadcast_if_small
 from roadledger.schemas import KEY
 
 _BEYOND_ANY_KM = 2**31
@@ -117,7 +118,7 @@ def snap_to_nearest_post(points: DataFrame, posts: DataFrame, radius_km: float =
         distance = distance_km(reported_point(), (post["lat"], post["lon"]))
         return F.struct(distance.alias("distance_km"), post["name"].alias("name"))
 
-    own_cube = {name: F.floor(axis / width) for name, axis in zip(cube, cartesian_km(reported_point()))}
+    own_cube = dict(zip(cube, (F.floor(axis / width) for axis in cartesian_km(reported_point()))))
     found = F.when(F.col("nearest.distance_km") <= radius_km, F.col("nearest"))
     return (
         points.withColumns(own_cube)

@@ -113,6 +113,6 @@ def casualty_figures() -> list[Column]:
 
 
 def count_casualties(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ``casualty_figures`` of each group, counting a key once however many rows it has there."""
+    """The ``casualty_figures`` of each group. A key counts once, however many rows it has there."""
     once = rows.select(*dict.fromkeys([*KEY, *by, "injured", "deaths"])).distinct()
     return once.groupBy(*by).agg(*casualty_figures())

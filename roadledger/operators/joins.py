@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Stored bytes up to which a table is sent to every executor.
-BROADCAST_LIMIT = 16 * 1024 * 1024
+from roadledger.operators.sizing import broadcast_if_small
 
 BUCKET_KM = 4
 # Positions outside 0 to 1,000 km share the two end buckets, so no interval, however absurd its
@@ -14,16 +13,6 @@ BUCKET_KM = 4
 LAST_BUCKET = 250
 
 
-def broadcast_if_small(frame: DataFrame, growth: int = 1) -> DataFrame:
-    """Mark ``frame`` for broadcast if its size is known to be within ``BROADCAST_LIMIT``.
-
-    Anything larger, or of unknown size, is left to a shuffle join. Spark's size statistics do not
-    see rows that ``explode`` adds, so ``growth`` states the most that one row can have become.
-    """
-    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(frame) if size * growth <= BROADCAST_LIMIT else frame
-
-
 def join_on_key(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -34,7 +23,7 @@ def join_on_key(
     after the join would silently switch that off. Joining on a hash of the key as well gives the
     join a partitioning of its own. The key must have the same types on both sides.
     """
-    key_hash = F.xxhash64(*on)
+    key_hash = F.hash(*on)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 

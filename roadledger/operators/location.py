@@ -14,6 +14,7 @@ from roadledger.functions.text import is_absent
 from roadledger.operators import joins
 from roadledger.operators.network import SEGMENT_BOUNDS, normalise_segments
 from roadledger.operators.ordered import first_per_group
+from roadledger.operators.sizing import broadcast_if_small
 from roadledger.schemas import SEGMENTS
 
 HIGHWAY = "nome_reduzido_rodovia"
@@ -32,7 +33,7 @@ def join_km_markers(rows: DataFrame, markers: DataFrame) -> DataFrame:
     at_site = markers.select(
         F.col("rodovia").alias(HIGHWAY), F.col("km").alias("num_km"), "lat", "lon"
     )
-    return rows.join(joins.broadcast_if_small(at_site), [HIGHWAY, "num_km"], "left")
+    return rows.join(broadcast_if_small(at_site), [HIGHWAY, "num_km"], "left")
 
 
 def one_marker_per_km(markers: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def join_first_segment(
         .groupBy(F.col("highway").alias(HIGHWAY), "bucket")
         .agg(F.sort_array(F.collect_set(candidate)).alias("candidates"))
     )
-    lined_up = joins.broadcast_if_small(lined_up, growth=joins.LAST_BUCKET + 1)
+    lined_up = broadcast_if_small(lined_up, growth=joins.LAST_BUCKET + 1)
     matches = F.filter("candidates", lambda s: F.col("km").between(s["km_inicial"], s["km_final"]))
     return (
         rows.withColumn("bucket", joins.km_bucket(F.col("km")))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.joins import broadcast_if_small
+from roadledger.operators.sizing import broadcast_if_small
 
 INLINE_LIMIT = 2000
 

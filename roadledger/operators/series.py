@@ -2,15 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.measures import total
-
-
-def one_row(spark: SparkSession) -> DataFrame:
-    """A single row without columns, from which constant rows can be generated."""
-    return spark.range(0, 1, numPartitions=1).drop("id")
+from roadledger.operators.constants import one_row
 
 
 def fill_gaps(counts: DataFrame, group: Sequence[str], **steps: Column) -> DataFrame:

@@ -12,7 +12,8 @@ from roadledger.functions import scope
 from roadledger.functions.chainage import accident_length_key
 from roadledger.functions.text import without_spaces
 from roadledger.operators import extract, involvement, location, standardise
-from roadledger.operators.joins import broadcast_if_small, join_on_key
+from roadledger.operators.joins import join_on_key
+from roadledger.operators.sizing import broadcast_if_small, spread_if_small
 from roadledger.periods import Periods, date_number
 from roadledger.schemas import CURATED, KEY, YEAR_KEY
 from roadledger.sources.tables import FACTS, Tables
@@ -82,6 +83,7 @@ def _occurrence_half(tables: Tables, periods: Periods, corrections: Corrections)
         years = years.withColumn("copies", F.lit(1))
     involved = involvement.classify_severity(years, tables.vehicles, tables.victims, lookups)
     rows = extract.publishable_occurrences(tables.occurrences, periods)
+    # Both sides grow with the data, so neither is ever a candidate for broadcast.
     rows = join_on_key(rows, involved.hint("merge"), YEAR_KEY)
 
     # Repeated markers and segments could only produce rows that are merged again below.
@@ -102,7 +104,7 @@ def _occurrence_half(tables: Tables, periods: Periods, corrections: Corrections)
 
 
 def _detail_half(tables: Tables) -> DataFrame:
-    rows = standardise.standardise_text(extract.finalised(tables.details))
+    rows = standardise.standardise_text(spread_if_small(extract.finalised(tables.details)))
     return _distinct_half(standardise.harmonise_labels(rows, tables.lookups).drop("concessionaria"))
 
 

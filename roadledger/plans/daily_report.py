@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadledger import schemas
 from roadledger.functions.measures import report_figures, report_totals
 from roadledger.functions.temporal import each_day
-from roadledger.operators.series import one_row
+from roadledger.operators.constants import one_row
 from roadledger.sinks.versioned import VersionedTable, by_year_of
 
 TOTAL = "TOTAL"

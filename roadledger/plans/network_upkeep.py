@@ -44,7 +44,7 @@ def store_markers(target: VersionedTable, markers: DataFrame) -> None:
 
 
 def upsert_markers(target: VersionedTable, delivered: DataFrame) -> None:
-    """Update known markers and insert new ones. The latest delivery wins, whenever it is applied."""
+    """Update known markers and insert new ones. The latest delivery wins, in whatever order."""
     target.replace(_best_markers(target.read().unionByName(delivered)))
 
 
@@ -54,7 +54,7 @@ def network_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def with_newest_editions(segments: DataFrame, delivered: DataFrame) -> DataFrame:
-    """``segments`` with every delivered highway replaced by its rows in one workbook, the newest."""
+    """``segments`` with every delivered highway replaced by its rows in its newest workbook."""
     delivered = normalise_segments(delivered).where(F.col("highway").isNotNull())
     newest = delivered.groupBy("highway").agg(
         F.max(F.struct("delivered_at", "file_name"))["file_name"].alias("file_name")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadledger import schemas
 from roadledger.functions.measures import total
+from roadledger.operators.constants import constant_rows
 from roadledger.operators.projections import union_by_name
 from roadledger.periods import Periods
 from roadledger.plans.curation import NO_CORRECTIONS, Corrections, curate
@@ -140,7 +141,8 @@ class Publication:
                 F.max("data").alias("last_day"),
             )
         )
-        listed = self.spark.createDataFrame(
+        listed = constant_rows(
+            self.spark,
             [(name, widths[name], run) for name, run in runs.items()],
             "output_name string, column_count int, written_by_run int",
         )

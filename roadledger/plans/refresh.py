@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger import schemas
-from roadledger.operators.joins import broadcast_if_small, join_on_key
+from roadledger.operators.joins import join_on_key
 from roadledger.operators.revisions import latest_revisions
+from roadledger.operators.sizing import broadcast_if_small
 from roadledger.operators.standardise import label_recoding
 from roadledger.periods import Periods
 from roadledger.plans.curation import NO_CORRECTIONS, Corrections, curate, restrict_to_keys

@@ -8,7 +8,8 @@ outputs AS (
     UNION ALL SELECT 'spatial', * FROM curated WHERE latitude IS NOT NULL AND longitude IS NOT NULL
 )
 SELECT output_name, count(source_year) AS row_count, column_count,
-       ifnull(sum(vitima_ilesa), 0)::BIGINT AS unhurt, ifnull(sum(vitima_fatal), 0)::BIGINT AS deaths,
+       ifnull(sum(vitima_ilesa), 0)::BIGINT AS unhurt,
+       ifnull(sum(vitima_fatal), 0)::BIGINT AS deaths,
        min(data) AS first_day, max(data) AS last_day
 FROM outputs
 LEFT JOIN contents USING (output_name)

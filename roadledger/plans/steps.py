@@ -23,7 +23,7 @@ _VEHICLE_GROUP = "desc_grupo_veic_concessionaria"
 def _of_accidents(spark: SparkSession, source: str, *raw: str, **derived: Column) -> DataFrame:
     """Each extracted accident with some of its raw columns and what is derived from them."""
     accidents = queries.extract_accidents(spark, source)
-    return accidents.select(*YEAR_KEY, *raw, *(value.alias(name) for name, value in derived.items()))
+    return accidents.withColumns(derived).select(*YEAR_KEY, *raw, *derived)
 
 
 def _accident_years(tables: Tables) -> DataFrame:
@@ -277,7 +277,8 @@ def project_curated(spark: SparkSession, source: str) -> DataFrame:
 def union_years(spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """The closed years and the latest year, curated apart and then put together."""
     tables = Tables(spark, source)
-    parts = [Periods(years, periods.as_of) for years in (periods.years[:-1], periods.years[-1:]) if years]
+    closed, latest = periods.years[:-1], periods.years[-1:]
+    parts = [Periods(years, periods.as_of) for years in (closed, latest) if years]
     return projections.union_by_name(curate(tables, part) for part in parts)
 
 

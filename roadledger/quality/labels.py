@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from roadledger.functions.scope import is_final
 from roadledger.functions.text import is_informative, normalise_label, strip
 from roadledger.operators.components import connected_components
-from roadledger.operators.joins import broadcast_if_small, join_on_key
+from roadledger.operators.joins import join_on_key
 from roadledger.operators.lookups import Lookups
 from roadledger.operators.projections import union_by_name
+from roadledger.operators.sizing import broadcast_if_small
 from roadledger.operators.standardise import CODE_LOOKUPS, LOOKUP_COLUMNS
 
 TEXT_LOOKUPS = tuple(name for name in LOOKUP_COLUMNS if name not in CODE_LOOKUPS)
@@ -25,7 +26,8 @@ def lookup_defects(lookups: Lookups) -> DataFrame:
     * ``near_twin``: another label differs from this one only in punctuation or spacing.
     """
     raw_value, canonical = F.col("raw_value"), F.col("canonical")
-    entries = lookups.table.withColumn("letters", F.regexp_replace(canonical, r"[^\p{L}\p{Nd}]", ""))
+    letters = F.regexp_replace(canonical, r"[^\p{L}\p{Nd}]", "")
+    entries = lookups.table.withColumn("letters", letters)
     replaced = entries.where(raw_value != canonical).select(
         "lookup_name", raw_value.alias("canonical"), F.lit(True).alias("chained")
     )
@@ -105,16 +107,16 @@ def suggest_mappings(unmapped: DataFrame, lookups: Lookups, max_edits: int = 2)
     )
     # An intact piece exists with no more edits before it than pieces, and likewise after it.
     placements = [
-        F.named_struct(*map(F.lit, ("longer_by", longer_by, "number", piece, "shift", shift)))
+        F.named_struct(*map(F.lit, ("longer_by", longer_by, "number", before, "shift", shift)))
         for longer_by in range(-max_edits, max_edits + 1)
-        for piece in range(pieces)
-        for shift in range(-piece, piece + 1)
-        if abs(longer_by - shift) <= max_edits - piece
+        for before in range(pieces)
+        for shift in range(-before, before + 1)
+        if abs(longer_by - shift) <= max_edits - before
     ]
     length = F.length("unmapped_value") - F.col("longer_by")
-    probes = unmapped.select("*", F.inline(F.array(*placements))).withColumns(
-        {"length": length, "piece": _piece("unmapped_value", length, number, pieces, F.col("shift"))}
-    )
+    piece = _piece("unmapped_value", length, number, pieces, F.col("shift"))
+    probes = unmapped.select("*", F.inline(F.array(*placements)))
+    probes = probes.withColumns({"length": length, "piece": piece})
     edits = F.col("edits")
     return (
         probes.join(
@@ -124,9 +126,8 @@ def suggest_mappings(unmapped: DataFrame, lookups: Lookups, max_edits: int = 2)
         .where((edits <= max_edits) & (2 * edits < F.length("unmapped_value")))
         .groupBy("lookup_name", "unmapped_value", "uses")
         .agg(F.min(F.struct("edits", "raw_value", "canonical")).alias("best"))
-        .select(
-            "lookup_name", "unmapped_value", "best.raw_value", "best.canonical", "best.edits", "uses"
-        )
+        .select("*", "best.*")
+        .select("lookup_name", "unmapped_value", "raw_value", "canonical", "edits", "uses")
     )
 
 

@@ -19,7 +19,8 @@ def coordinate_outliers(incidents: DataFrame, posts: DataFrame, limit_km: float
     def fits(north: Column, east: Column) -> Column:
         return distance_km((north, east), post_point()) <= limit_km
 
-    wrong_sign = fits(-latitude, longitude) | fits(latitude, -longitude) | fits(-latitude, -longitude)
+    one_sign = fits(-latitude, longitude) | fits(latitude, -longitude)
+    wrong_sign = one_sign | fits(-latitude, -longitude)
     diagnosis = (
         F.when((latitude == 0) | (longitude == 0), "zero")
         .when(fits(longitude, latitude), "swapped")

@@ -6,10 +6,11 @@ from pyspark.sql.types import StructField
 
 from roadledger import schemas
 from roadledger.functions.text import is_informative, strip
+from roadledger.operators.standardise import LABELS
 
 
 def double_count_audit(curated: DataFrame) -> DataFrame:
-    """The accidents that have several curated rows, and the casualties thereby counted too often."""
+    """The accidents that have several curated rows, and the casualties counted too often."""
     place = F.struct("municipio", "regiao_administrativa", "regional_der", "jurisdicao")
     return (
         curated.groupBy("source_year", "concessionaria", "id_mits")
@@ -26,7 +27,10 @@ def double_count_audit(curated: DataFrame) -> DataFrame:
 
 def _is_filled(field: StructField) -> Column:
     value = F.col(field.name)
-    return is_informative(strip(value)) if field.dataType == schemas.TEXT else value.isNotNull()
+    if field.dataType != schemas.TEXT:
+        return value.isNotNull()
+    # Curation strips all text but the labels, which read exactly as the lookups give them.
+    return is_informative(strip(value) if field.name in LABELS.values() else value)
 
 
 def field_completeness(curated: DataFrame) -> DataFrame:

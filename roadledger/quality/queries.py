@@ -73,7 +73,7 @@ def validate_lookups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unmapped_labels(spark: SparkSession, source: str) -> DataFrame:
-    """The codes and spellings that no lookup covers, with how often and how widely they are used."""
+    """The codes and spellings that no lookup covers, with how often and how widely they occur."""
     tables = Tables(spark, source)
     facts = [tables.occurrences, tables.details, tables.vehicles, tables.victims]
     return labels.unmapped_labels(facts, tables.lookups)

@@ -9,9 +9,9 @@ from roadledger.functions import scope
 from roadledger.functions.measures import total
 from roadledger.functions.temporal import calendar_day, time_of_day
 from roadledger.functions.text import is_absent, to_number
+from roadledger.operators.constants import one_row
 from roadledger.operators.ordered import in_range_blocks, look_around
 from roadledger.operators.projections import union_by_name
-from roadledger.operators.series import one_row
 from roadledger.periods import Periods
 from roadledger.schemas import KEY, OCCURRENCES
 from roadledger.sources.deliveries import Screened, screen
@@ -108,7 +108,8 @@ def key_integrity_audit(facts: Mapping[str, DataFrame], parent: str) -> DataFram
         .agg(usages.alias("usages"))
         .select(scope.has_key().alias("keyed"), is_orphan.alias("orphan"), F.inline("usages"))
     )
-    every_table = one_row(tagged.sparkSession).select(F.explode(F.lit([*facts])).alias("table_name"))
+    names = F.explode(F.lit(list(facts)))
+    every_table = one_row(tagged.sparkSession).select(names.alias("table_name"))
     keyed, rows = F.col("keyed"), F.col("rows")
     return (
         per_key.unionByName(every_table, allowMissingColumns=True)

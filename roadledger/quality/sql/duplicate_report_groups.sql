@@ -13,7 +13,8 @@ WITH RECURSIVE reports AS MATERIALIZED (
     SELECT reached.cod_concessionaria, reached.num_ocorrencia, links.twin
     FROM reached
     JOIN links
-      ON links.cod_concessionaria = reached.cod_concessionaria AND links.num_ocorrencia = reached.twin
+      ON links.cod_concessionaria = reached.cod_concessionaria
+     AND links.num_ocorrencia = reached.twin
 )
 SELECT cod_concessionaria, num_ocorrencia, min(twin) AS first_ocorrencia, count(*) AS group_size
 FROM reached

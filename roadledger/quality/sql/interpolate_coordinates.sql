@@ -10,7 +10,8 @@ WITH unplaced AS (
     FROM unplaced
 ), weighted AS (
     SELECT *, CASE WHEN from_km = to_km THEN 0
-                   WHEN to_km::BIGINT - from_km <= 10 THEN (position_km - from_km) / (to_km - from_km)
+                   WHEN to_km::BIGINT - from_km <= 10
+                       THEN (position_km - from_km) / (to_km - from_km)
               END AS share
     FROM flanked
 )

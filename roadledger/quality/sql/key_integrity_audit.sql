@@ -1,11 +1,15 @@
 WITH variants AS (
-    SELECT 'road_occurrences' AS table_name, *, count(*) AS copies FROM road_occurrences GROUP BY ALL
+    SELECT 'road_occurrences' AS table_name, *, count(*) AS copies
+    FROM road_occurrences GROUP BY ALL
     UNION ALL BY NAME
-    SELECT 'accident_details' AS table_name, *, count(*) AS copies FROM accident_details GROUP BY ALL
+    SELECT 'accident_details' AS table_name, *, count(*) AS copies
+    FROM accident_details GROUP BY ALL
     UNION ALL BY NAME
-    SELECT 'accident_vehicles' AS table_name, *, count(*) AS copies FROM accident_vehicles GROUP BY ALL
+    SELECT 'accident_vehicles' AS table_name, *, count(*) AS copies
+    FROM accident_vehicles GROUP BY ALL
     UNION ALL BY NAME
-    SELECT 'accident_victims' AS table_name, *, count(*) AS copies FROM accident_victims GROUP BY ALL
+    SELECT 'accident_victims' AS table_name, *, count(*) AS copies
+    FROM accident_victims GROUP BY ALL
 ), per_key AS (
     SELECT table_name, cod_concessionaria AS code, num_ocorrencia AS number,
            sum(copies) AS n, count(*) AS variants
@@ -14,7 +18,8 @@ WITH variants AS (
 ), marked AS (
     SELECT *, code IS NOT NULL AND number IS NOT NULL AS keyed,
            NOT EXISTS (
-               SELECT 1 FROM road_occurrences WHERE cod_concessionaria = code AND num_ocorrencia = number
+               SELECT 1 FROM road_occurrences
+               WHERE cod_concessionaria = code AND num_ocorrencia = number
            ) AS orphan
     FROM per_key
 )

@@ -2,13 +2,14 @@ WITH segments AS (
     SELECT * FROM {normalise_segments} WHERE highway IS NOT NULL AND km_inicial < km_final
 ), pieces AS (
     SELECT highway, km AS low, lead(km) OVER (PARTITION BY highway ORDER BY km) AS high
-    FROM (SELECT highway, km_inicial AS km FROM segments UNION SELECT highway, km_final FROM segments)
+    FROM (SELECT DISTINCT highway, unnest([km_inicial, km_final]) AS km FROM segments)
     QUALIFY high IS NOT NULL
 ), covered AS (
     SELECT pieces.*,
            CASE count(km_inicial) WHEN 0 THEN 'gap' WHEN 1 THEN 'once' ELSE 'overlap' END AS kind
     FROM pieces
-    LEFT JOIN segments ON segments.highway = pieces.highway AND km_inicial <= low AND high <= km_final
+    LEFT JOIN segments
+      ON segments.highway = pieces.highway AND km_inicial <= low AND high <= km_final
     GROUP BY ALL
 ), stretches AS (
     SELECT highway, min(low) AS from_km, max(high) AS to_km, kind

@@ -12,6 +12,6 @@ WITH unsited AS (
            )))) AS distance_km
     FROM (SELECT DISTINCT latitude, longitude FROM unsited) point, {posts} post
     WHERE distance_km <= 1
-    QUALIFY row_number() OVER (PARTITION BY latitude, longitude ORDER BY distance_km, rodovia, km) = 1
+    QUALIFY rank() OVER (PARTITION BY latitude, longitude ORDER BY distance_km, rodovia, km) = 1
 )
 SELECT * FROM unsited LEFT JOIN nearest USING (latitude, longitude)

@@ -16,7 +16,7 @@ from roadledger.operators import projections
 from roadledger.sources.database import Database
 from roadledger.storage import list_names, replace_table
 
-# Common CSV conventions. Spark's defaults trim values, escape with a backslash and quote empty text.
+# Common CSV conventions. By default Spark trims, escapes with a backslash and quotes empty text.
 _CSV_FORMAT = {
     "header": True,
     "encoding": "UTF-8",

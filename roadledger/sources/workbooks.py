@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField
 
 from roadledger import schemas
 from roadledger.functions.text import to_number
+from roadledger.operators.sizing import spread_if_small
 from roadledger.sources import deliveries, xlsx
 
 NETWORK_SHEET = "MALHA_RODOVIARIA_SP"
@@ -46,7 +47,7 @@ def read_sheets(workbooks: DataFrame, sheet: str, columns: list[str]) -> DataFra
                 named = [{"file_name": name.as_py(), **row} for row in rows]
                 yield pa.RecordBatch.from_pylist(named, _DECODED)
 
-    return workbooks.select("file_name", "file_body").mapInArrow(
+    return spread_if_small(workbooks.select("file_name", "file_body")).mapInArrow(
         decode, "file_name string, sheet_row int, cells array<string>, reason string"
     )
 

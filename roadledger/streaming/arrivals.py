@@ -1,29 +1,35 @@
 """Streams of arriving records."""
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from roadledger.sources.tables import Tables
 from roadledger.storage import scratch_folder
 
+FILES_PER_BATCH = 1000
+
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in ``folder``, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The rows of the Parquet files that arrive anywhere under ``folder``, as a stream."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.schema(schema).parquet(folder)
 
 
-def replay(table: DataFrame, batches: int = 3, max_files_per_batch: int = 1000) -> DataFrame:
-    """The rows of a stored table as a stream, to run a streaming job over past records.
+def replay(tables: Tables, name: str, without: Sequence[str] = (), batches: int = 3) -> DataFrame:
+    """A stored table as a stream of about ``batches`` batches, or more if it is very large.
 
-    The rows are copied unchanged to scratch space, in enough files for about ``batches`` batches.
+    This runs a streaming job over past records. The table is read in place, unless it has too few
+    files. Its rows are then copied, unchanged, into more files in scratch space.
     """
-    spark = table.sparkSession
-    folder = scratch_folder(spark, "replay")
-    table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    per_batch = min(max(files // batches, 1), max_files_per_batch)
-    return watch_folder(spark, folder, table.schema, per_batch)
+    spark, stored, folder = tables.spark, getattr(tables, name).drop(*without), tables.path(name)
+    if len(stored.inputFiles()) < batches:
+        folder = scratch_folder(spark, "replay")
+        stored.write.option("maxRecordsPerFile", ceil(stored.count() / batches)).parquet(folder)
+        stored = spark.read.schema(stored.schema).parquet(folder)
+    files_per_batch = min(max(len(stored.inputFiles()) // batches, 1), FILES_PER_BATCH)
+    return watch_folder(spark, folder, stored.schema, files_per_batch)

@@ -55,6 +55,7 @@ def daily_report(occurrences: DataFrame, casualties: DataFrame, folder: str) ->
 def victim_severity(victims: DataFrame, lookups: Lookups, folder: str) -> StreamJob:
     """Keep each key's victims, injured, deaths and category as its victim records come in."""
     grade = F.col("severity")
+    category = severity.severity_category(F.col("vitima_fatal"), F.col("feridos"))
     counts = (
         graded_victims(victims, lookups)
         .groupBy(KEY)
@@ -63,7 +64,7 @@ def victim_severity(victims: DataFrame, lookups: Lookups, folder: str) -> Stream
             F.count_if(grade.isin(severity.INJURED)).alias("feridos"),
             F.count_if(grade == severity.DEAD).alias("vitima_fatal"),
         )
-        .withColumn("categoria", severity.severity_category(F.col("vitima_fatal"), F.col("feridos")))
+        .withColumn("categoria", category)
     )
     table = VersionedTable(victims.sparkSession, folder, counts.schema, by_occurrence_number())
     return upserting(counts, table, KEY)

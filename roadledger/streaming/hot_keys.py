@@ -1,0 +1,73 @@
+"""Salting for the join of two streams, where adaptive execution cannot split a hot key."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roadledger import storage
+from roadledger.functions.scope import has_key
+from roadledger.schemas import KEY
+
+_FILE = "hot_keys.json"
+
+
+def _key_text() -> Column:
+    return F.concat_ws(":", *KEY)
+
+
+def heavy_keys(rows: DataFrame, min_share: float = 0.001, min_rows: int = 1000) -> list[str]:
+    """The keys that hold over ``min_share`` of ``rows``; at most ``1 / min_share`` can."""
+    threshold = max(rows.count() * min_share, min_rows)
+    heavy = rows.where(has_key()).groupBy(KEY).count().where(F.col("count") > threshold)
+    return sorted(row[0] for row in heavy.select(_key_text()).collect())
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys, as ``code:number``, whose left or right rows are spread over ``salts`` tasks.
+
+    They decide where rows wait in the join's state, so they must stay the same across restarts.
+    """
+
+    left: Sequence[str] = ()
+    right: Sequence[str] = ()
+    salts: int = 1
+
+    @classmethod
+    def fixed_in(cls, folder: str, past_left: DataFrame, past_right: DataFrame) -> HotKeys:
+        """The hot keys of the job in ``folder``. Its first start takes them from past records."""
+        spark = past_left.sparkSession
+        if _FILE not in storage.list_names(spark, folder):
+            salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            found = cls(heavy_keys(past_left), heavy_keys(past_right), salts)
+            storage.create_text(spark, f"{folder}/{_FILE}", json.dumps(asdict(found)))
+        return cls(**json.loads(storage.read_text(spark, f"{folder}/{_FILE}")))
+
+    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The inner join on the key. A hot row takes one salt, and its partners take every salt."""
+
+        def one_salt(keys: Sequence[str]) -> Column:
+            return F.when(_key_text().isin(*keys), (F.rand() * self.salts).cast("int")).otherwise(0)
+
+        def every_salt(keys: Sequence[str]) -> Column:
+            last = F.when(_key_text().isin(*keys), self.salts - 1).otherwise(0)
+            return F.explode(F.sequence(F.lit(0), last))
+
+        salts = []
+        if self.left:
+            left = left.withColumn("_left_salt", one_salt(self.left))
+            right = right.withColumn("_left_salt", every_salt(self.left))
+            salts.append("_left_salt")
+        if self.right:
+            left = left.withColumn("_right_salt", every_salt(self.right))
+            right = right.withColumn("_right_salt", one_salt(self.right))
+            salts.append("_right_salt")
+        return left.join(right, [*KEY, *salts]).drop(*salts)
+
+
+NO_HOT_KEYS = HotKeys()

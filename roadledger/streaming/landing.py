@@ -10,6 +10,7 @@ from roadledger.operators.extract import finalised, publishable_occurrences
 from roadledger.operators.revisions import latest_revisions
 from roadledger.periods import Periods
 from roadledger.sinks.versioned import VersionedTable, by_occurrence_number
+from roadledger.streaming.hot_keys import NO_HOT_KEYS, HotKeys
 from roadledger.streaming.runner import StreamJob, appending, merging
 
 
@@ -28,7 +29,11 @@ def ingest_occurrences(occurrences: DataFrame, folder: str) -> StreamJob:
 
 
 def match_accidents(
-    occurrences: DataFrame, details: DataFrame, folder: str, periods: Periods
+    occurrences: DataFrame,
+    details: DataFrame,
+    folder: str,
+    periods: Periods,
+    hot_keys: HotKeys = NO_HOT_KEYS,
 ) -> StreamJob:
     """Append each pair of an occurrence and its accident detail as soon as both have arrived.
 
@@ -36,10 +41,9 @@ def match_accidents(
     """
     where_and_when = ["data_ocorrencia", "hora_ocorrencia", "nome_reduzido_rodovia", "num_km"]
     what = ["cod_causa_provavel", "desc_class_acid_concessionaria"]
-    pairs = (
-        publishable_occurrences(occurrences, periods)
-        .select(*schemas.YEAR_KEY, *where_and_when)
-        .join(finalised(details).select(*schemas.KEY, *what), schemas.KEY)
+    pairs = hot_keys.join(
+        publishable_occurrences(occurrences, periods).select(*schemas.YEAR_KEY, *where_and_when),
+        finalised(details).select(*schemas.KEY, *what),
     )
     return appending(pairs.select(*schemas.YEAR_KEY, *where_and_when, *what), folder)
 
@@ -50,7 +54,8 @@ def apply_revisions(revisions: DataFrame, folder: str) -> StreamJob:
     Deletions stay as rows, so that an older revision arriving late cannot revive the key. The
     table is the only state, and a batch rewrites just the number blocks that it touches.
     """
-    table = VersionedTable(revisions.sparkSession, folder, schemas.REVISIONS, by_occurrence_number())
+    spark = revisions.sparkSession
+    table = VersionedTable(spark, folder, schemas.REVISIONS, by_occurrence_number())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         blocks = table.partitioning.values_in(batch)

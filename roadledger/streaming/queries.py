@@ -8,19 +8,22 @@ the start, in several batches, into new scratch space. Either way it returns the
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.operators.network import posts
+from roadledger.operators.standardise import FREE_TEXT
 from roadledger.periods import DEFAULT_PERIODS, Periods
 from roadledger.plans.inputs import detailed_casualties
 from roadledger.sources.tables import Tables
 from roadledger.storage import scratch_folder
 from roadledger.streaming import alerts, figures, landing
 from roadledger.streaming.arrivals import replay, watch_folder
+from roadledger.streaming.hot_keys import HotKeys
 
 
-def _arrivals(tables: Tables, name: str, output: str | None) -> DataFrame:
-    stored = getattr(tables, name)
+def _arrivals(tables: Tables, name: str, output: str | None, whole: bool = False) -> DataFrame:
+    """One source table as a stream; without its free text unless ``whole`` rows are wanted."""
+    unread = [] if whole else list(FREE_TEXT)
     if output is None:
-        return replay(stored)
-    return watch_folder(tables.spark, tables.path(name), stored.schema)
+        return replay(tables, name, without=unread)
+    return watch_folder(tables.spark, tables.path(name), getattr(tables, name).drop(*unread).schema)
 
 
 def stream_ingest_occurrences(
@@ -28,7 +31,8 @@ def stream_ingest_occurrences(
 ) -> DataFrame:
     """Land arriving occurrence rows, dropping those that were delivered before."""
     tables, folder = Tables(spark, source), output or scratch_folder(spark, "landed")
-    return landing.ingest_occurrences(_arrivals(tables, "occurrences", output), folder).catch_up()
+    occurrences = _arrivals(tables, "occurrences", output, whole=True)
+    return landing.ingest_occurrences(occurrences, folder).catch_up()
 
 
 def stream_match_accidents(
@@ -37,7 +41,8 @@ def stream_match_accidents(
     """Pair occurrences and accident details that arrive on separate streams."""
     tables, folder = Tables(spark, source), output or scratch_folder(spark, "pairs")
     occurrences, details = (_arrivals(tables, name, output) for name in ("occurrences", "details"))
-    return landing.match_accidents(occurrences, details, folder, periods).catch_up()
+    hot_keys = HotKeys.fixed_in(folder, tables.occurrences, tables.details)
+    return landing.match_accidents(occurrences, details, folder, periods, hot_keys).catch_up()
 
 
 def stream_apply_revisions(
@@ -45,7 +50,8 @@ def stream_apply_revisions(
 ) -> DataFrame:
     """Follow the correction feed and keep the latest state of every revised occurrence."""
     tables, folder = Tables(spark, source), output or scratch_folder(spark, "latest")
-    return landing.apply_revisions(_arrivals(tables, "revisions", output), folder).catch_up()
+    revisions = _arrivals(tables, "revisions", output, whole=True)
+    return landing.apply_revisions(revisions, folder).catch_up()
 
 
 def stream_daily_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, epoch(moment - lag(moment) OVER (PARTITION BY highway, num_km ORDER BY moment)) AS pause
+    SELECT *, epoch(moment - lag(moment) OVER (PARTITION BY highway, num_km ORDER BY moment))
+                  AS pause
     FROM (
         SELECT DISTINCT cod_concessionaria, num_ocorrencia, highway, num_km, moment
         FROM {timed_incidents}

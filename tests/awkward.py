@@ -14,9 +14,12 @@ MAX_INT = 2**31 - 1
 
 _TEXT = [
     *[None, "", " ", "NÃO INFORMADO", "não informado", " NÃO INFORMADO"],
-    *["seco", "SECO", "\tSeco\xa0", "molhado", "Molhado　", "straße", "a\r\nb", '"q", \\'],
+    *["seco", "SECO", "\tSeco\xa0", "molhado", "Molhado\u3000", "straße", "a\r\nb", '"q", \\'],
+]
+_COORDINATE_FAULTS = [
+    *[None, "NÃO INFORMADO", "não informado", ""],
+    *["NaN", "1e999", "-22,5", "0", "1d"],
 ]
-_COORDINATE_FAULTS = [None, "NÃO INFORMADO", "não informado", "", "NaN", "1e999", "-22,5", "0", "1d"]
 _HIGHWAYS = ["RX100"] * 8 + ["RX200"] * 3 + ["rx100", "RX 100", " RX200", "", "SP000", "FORA", None]
 _GROUPS = ["carro", " Sedan", "BUS", "carga", "bitrem", "a|b", "x=1", "", " ", None, "caro", "buss"]
 
@@ -30,7 +33,7 @@ _POOLS = {
         *[20191225, 20230229, 20231299, 20261117, 20620314, 240310, 0, -20240310, MAX_INT, None],
     ],
     "hora_ocorrencia": [
-        *["235900", "000100", "000400", "010400", "013000", "023000", "023500", "030100", "043000"] * 2,
+        *"235900 000100 000400 010400 013000 023000 023500 030100 043000".split() * 2,
         *["23000", "0915", " 120000\t", "120000\n", "45", "240000", "235960", "07:45:10", "", None],
     ],
     "num_ocorr_concessionaria": [1, 2, None],
@@ -39,10 +42,10 @@ _POOLS = {
     "qtd_complemento": [None, 0, 0, 0, 5, 50, 500, 975, 1200, -50, MAX_INT],
     "cod_latitude": ["-22.5"] * 8 + ["-22.51", "-22.505", " -2.252e1 ", "22.5", "-47", "91"] * 2,
     "cod_longitude": ["-47"] * 8 + ["-47.01", "-46.995", "-47.02", "+47.", "-22.5", "180"] * 2,
-    "nome_municipio": [None, "", " ", "NÃO INFORMADO", "Alfaville", "alfavile", "BETA", 'G,"a"\nma'],
+    "nome_municipio": [*_TEXT[:4], "Alfaville", "alfavile", "BETA", 'G,"a"\nma'],
     "cod_sentido_pista": ["N", "n ", "S", "X", None],
-    "desc_local_ocorr_concessionaria": ["faixa 1", "FAIXA 2", "faixa 3", "berma", "brema", "", None],
-    "desc_perfil_pista": ["em nível", "em nível", "rampa ", None],
+    "desc_local_ocorr_concessionaria": [*"faixa 1,FAIXA 2,faixa 3,berma,brema,".split(","), None],
+    "desc_perfil_pista": ["em nível", "em ni\u0301vel", "rampa ", None],
     "ind_relatorio_concessionaria": [1] * 20 + [0, 2, None],
     "ind_fora_concessao": [0, None] * 10 + [1, 2],
     "ind_nao_localizado": [0, None] * 10 + [1],
@@ -77,12 +80,13 @@ def tables(seed: int) -> dict[str, list[dict]]:
             {name: random.choice(pools.get(name, _TEXT)) for name in schema.names}
             for _ in range(count)
         ]
-        twins = [
-            {name: value.swapcase() if name == schema.names[-5] else value for name, value in row.items()}
+        in_other_case = [
+            {**row, name: row[name].swapcase()}
             for row in random.sample(drawn, count // 10)
-            if len(schema) > 5 and isinstance(row[schema.names[-5]], str)
+            for name in ("desc_local_nivel1", "desc_pavimento", "regional_der")
+            if row.get(name) is not None
         ]
-        return drawn + twins + [dict(row) for row in random.sample(drawn, count // 10)]
+        return drawn + in_other_case + [dict(row) for row in random.sample(drawn, count // 10)]
 
     spaced = ["RX 100", "RX 100", "RX  100", "RX 200", "RX 300", "rx 100", " ", None]
     segments = rows(schemas.SEGMENTS, 40, rodovia=spaced, lote=[1, 10, 112, -3, None])
@@ -92,7 +96,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
     segments.append({"rodovia": "RX 200", "km_inicial": 45.0, "km_final": 1e18, "municipio": "Fim"})
 
     moments = [datetime(2024, 3, 10, hour, 30) for hour in (1, 2, 3)]
-    revisions = rows(schemas.OCCURRENCES, 150, num_ocorrencia=[*range(1, 12), 900, None], num_km=[10])
+    revised_numbers = [*range(1, 12), 900, None]
+    revisions = rows(schemas.OCCURRENCES, 150, num_ocorrencia=revised_numbers, num_km=[10])
     revisions = [
         {
             **row,

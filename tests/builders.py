@@ -18,12 +18,30 @@ UNKNOWN, UNHURT, SLIGHT, MODERATE, SERIOUS, DEAD = 1, 3, 5, 6, 7, 10
 
 _LOOKUPS = {
     "concessionaire": {1: "L01-ALFA", 2: "L10-BETA", 23: "L30-GAMA"},
-    "victim": {1: "SEMINFO", 3: "ILESA", 5: "LEVE", 6: "MODERADA", 7: "GRAVE", 10: "FATAL", 11: "?"},
-    "vehicle": {"CARRO": "AUTOMÓVEL", "SEDAN": "AUTOMÓVEL", "BUS": "ÔNIBUS", "BITREM": "CARGA DUPLA"},
+    "victim": {
+        UNKNOWN: "SEMINFO",
+        UNHURT: "ILESA",
+        SLIGHT: "LEVE",
+        MODERATE: "MODERADA",
+        SERIOUS: "GRAVE",
+        DEAD: "FATAL",
+        11: "?",
+    },
+    "vehicle": {
+        "CARRO": "AUTOMÓVEL",
+        "SEDAN": "AUTOMÓVEL",
+        "BUS": "ÔNIBUS",
+        "BITREM": "CARGA DUPLA",
+    },
     "direction": {"N": "NORTE", "S": "SUL"},
     "location": {"FAIXA 1": "PISTA", "FAIXA 2": "PISTA", "BERMA": "ACOSTAMENTO"},
     "cause": {0: "NÃO INFORMADO", 15: "OBRAS", 120: "OBRAS", 111: "SONO"},
-    "weather": {"SOL": "BOA", "GAROA": "CHUVA", "CHUVA": "CHUVA FORTE", "IGNORADO": " NÃO INFORMADO"},
+    "weather": {
+        "SOL": "BOA",
+        "GAROA": "CHUVA",
+        "CHUVA": "CHUVA FORTE",
+        "IGNORADO": " NÃO INFORMADO",
+    },
     "road_profile": {"EM NÍVEL": "PLANO", "rampa ": "ACLIVE"},
     "visibility": {"BOM": "BOA", "BOA": "BOA"},
     "class": {"BATIDA": "COLISÃO", "CAPOTE": "CAPOTAMENTO", "OUTROS": "NÃO INFORMADO"},
@@ -111,12 +129,15 @@ def workbook(sheets: Mapping[str, str], shared: Iterable[str] = ()) -> bytes:
     )
     strings = f'<Relationship Id="t" Type="{links}/sharedStrings" Target="strings.xml"/>'
     parts = {
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{links}"><sheets>{entries}</sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {main} xmlns:r="{links}"><sheets>{entries}</sheets></workbook>'
+        ),
         "xl/_rels/workbook.xml.rels": f"<Relationships>{targets}{strings}</Relationships>",
         "xl/strings.xml": f"<sst {main}>{''.join(f'<si>{text}</si>' for text in shared)}</sst>",
     }
     for n, rows in enumerate(sheets.values()):
-        parts[f"xl/worksheets/{n}.xml"] = f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
+        cells = f"<sheetData>{rows}</sheetData>"
+        parts[f"xl/worksheets/{n}.xml"] = f"<worksheet {main}>{cells}</worksheet>"
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, content in parts.items():
@@ -136,10 +157,14 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | t
     return spark.createDataFrame(arrow_table(schema, named), schema)
 
 
-def write_tables(folder: Path, **rows: list[dict]) -> str:
+def write_tables(folder: Path, files: int = 1, **rows: list[dict]) -> str:
     """Write all source tables. Those not given are empty, except for the usual ``LABELS``."""
     rows.setdefault("labels", LABELS)
     for name, (stored_name, schema) in SOURCES.items():
-        pq.write_table(arrow_table(schema, rows.pop(name, [])), folder / f"{stored_name}.parquet")
+        path, content = folder / f"{stored_name}.parquet", rows.pop(name, [])
+        parts = [path] if files == 1 else [path / f"{part}.parquet" for part in range(files)]
+        for number, part in enumerate(parts):
+            part.parent.mkdir(exist_ok=True)
+            pq.write_table(arrow_table(schema, content[number::files]), part)
     assert not rows, f"unknown tables: {list(rows)}"
     return str(folder)

@@ -53,7 +53,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """``result`` has the columns, types and rows that ``statement`` gives."""
     actual, expected = result.toArrow(), run_sql(statement, folder)
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.schema.names == expected.schema.names, (actual.schema, expected.schema)
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert_same_rows(rows_of(actual), rows_of(expected))
 

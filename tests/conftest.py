@@ -16,7 +16,7 @@ def spark():
         {
             "spark.driver.memory": "6g",
             # Test data is tiny, so quick compilation pays more than fast code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/New_York",

@@ -44,7 +44,11 @@ def test_hot_spots_join_by_corners_and_across_the_axes(spark, source):
 
 def test_spells_at_the_ends_of_the_range(spark, source):
     fatal_days = {"RX1": [1, 2, 3, 4, 5], "RX2": [3], "RX3": [1, 5]}
-    rows = [occurrence(1, day=20240100 + d, highway=road) for road, days in fatal_days.items() for d in days]
+    rows = [
+        occurrence(1, day=20240100 + day, highway=highway)
+        for highway, days in fatal_days.items()
+        for day in days
+    ]
     rows.append(occurrence(2, day=20240102, highway="RX4"))
     folder = source(**as_accidents(rows), victims=[victim(1, DEAD)])
     assert_same_rows(
@@ -74,12 +78,14 @@ def test_distinct_sites_are_estimated_at_every_level(spark, sample_source):
         GROUP BY CUBE (1, 2)
     """
     truth = {row[:3]: row[3] for row in rows_of(run_sql(expand(exact), sample_source))}
-    found = {row[:3]: row[3] for row in rows_of(queries.approx_distinct_sites(spark, sample_source))}
+    estimates = queries.approx_distinct_sites(spark, sample_source)
+    found = {row[:3]: row[3] for row in rows_of(estimates)}
     assert found == pytest.approx(truth, rel=0.03, abs=1)
 
 
 def test_repeating_or_reordering_rows_does_not_change_the_estimate(spark, source):
-    rows = Tables(spark, source(occurrences=[occurrence(1, km=km) for km in range(30_000)])).occurrences
+    folder = source(occurrences=[occurrence(1, km=km) for km in range(30_000)])
+    rows = Tables(spark, folder).occurrences
 
     def estimates(occurrences):
         stored = sketches.site_sketches(incidents(occurrences), DEFAULT_PERIODS)

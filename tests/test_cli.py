@@ -49,7 +49,8 @@ def test_extract_lands_the_fact_tables(spark, folder, database, database_file, t
     for name in FACTS:
         getattr(Tables(spark, folder), name).write.jdbc(database.url, name)
     names = " ".join(f"--{name} {name}" for name in FACTS)
-    run(f"extract {database_file} {tmp_path} --first-year 2024 --as-of 2024-06-01 --slices 1 {names}")
+    period = "--first-year 2024 --as-of 2024-06-01"
+    run(f"extract {database_file} {tmp_path} {period} --slices 1 {names}")
     landed = Tables(spark, str(tmp_path)).checked(FACTS)
     assert [getattr(landed, name).count() for name in FACTS] == [1, 1, 0, 0]
 

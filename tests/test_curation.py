@@ -120,7 +120,10 @@ def test_each_correction_works_on_its_own(spark, example, correction):
 @pytest.mark.parametrize(
     ("as_of", "lines"),
     [
-        (date(2024, 3, 11), [(1, "L01-ALFA", 3, 1, 1), (2, "L30-GAMA", 2, 4, 0), (3, "TOTAL", 5, 5, 1)]),
+        (
+            date(2024, 3, 11),
+            [(1, "L01-ALFA", 3, 1, 1), (2, "L30-GAMA", 2, 4, 0), (3, "TOTAL", 5, 5, 1)],
+        ),
         (date(2024, 3, 12), [(1, "TOTAL", 0, 0, 0)]),
     ],
 )

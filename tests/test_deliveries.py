@@ -16,14 +16,14 @@ HEADER = "RODOVIA,KM,LAT,LON,LOTE\n"
 SHEET = workbooks.NETWORK_SHEET
 COLUMNS = [name.upper() for name in schemas.SEGMENTS.names]
 
-_texts = st.text(' ,"\n\r\\aç0\t ', max_size=6)
+_texts = st.text(' ,"\n\r\\aç0\t\u2028', max_size=6)
 _coordinates = st.none() | st.floats(-180, 180)
 _markers = st.tuples(_texts, st.integers(-999, 999), _coordinates, _coordinates, _texts, _texts)
 _layouts = st.tuples(
     st.permutations(range(6)),
     st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
     st.sampled_from(["\n", "\r\n", "\r\n\r\n"]),
-    st.sampled_from(["", "﻿"]),
+    st.sampled_from(["", "\ufeff"]),
 )
 
 
@@ -37,7 +37,8 @@ def test_column_order_quoting_and_line_ends_do_not_matter(spark, records, layout
         writer = csv.writer(body, quoting=quoting, lineterminator=line_end)
         writer.writerows([line[place] for place in order] for line in lines)
         files.append(delivery(str(number), prefix + body.getvalue()))
-        expected += [(str(number), road or None, *rest, lot or None) for road, *rest, lot, _ in records]
+        for highway, *position, lot, _ in records:
+            expected.append((str(number), highway or None, *position, lot or None))
     parsed = marker_files.parse_marker_files(frame(spark, schemas.MARKER_FILES, files))
     assert_same_rows(parsed, [(*row, None, None) for row in expected])
 
@@ -66,7 +67,10 @@ def test_bad_files_and_records_are_quarantined_with_their_reason(spark, tmp_path
 
     assert_same_rows(
         accepted,
-        [("mixed.csv", "RX1", 7, None, -47.5, "07"), ("mixed.csv", 'RX 12" tubo', 8, 1.0, 2.0, None)],
+        [
+            ("mixed.csv", "RX1", 7, None, -47.5, "07"),
+            ("mixed.csv", 'RX 12" tubo', 8, 1.0, 2.0, None),
+        ],
     )
     assert_same_rows(
         rejected,
@@ -80,7 +84,8 @@ def test_bad_files_and_records_are_quarantined_with_their_reason(spark, tmp_path
 
 def test_long_files_and_fields_are_read_whole(spark):
     body = HEADER + '"' + 'a""\n' * 50_000 + '",1,2,3,4\n' + "RX1,1,2,3,4\n" * 20_000
-    parsed = marker_files.parse_marker_files(frame(spark, schemas.MARKER_FILES, [delivery("f", body)]))
+    files = frame(spark, schemas.MARKER_FILES, [delivery("long.csv", body)])
+    parsed = marker_files.parse_marker_files(files)
     lengths = parsed.selectExpr("length(rodovia) AS size").groupBy("size").count()
     assert_same_rows(lengths, [(150_000, 1), (3, 20_000)])
 
@@ -161,6 +166,7 @@ def test_a_highway_is_replaced_as_a_whole_by_its_newest_edition(spark, source):
     def edition(name, day, *rows):
         return delivery(name, workbook({SHEET: row(*COLUMNS) + "".join(rows)}), day)
 
+    unchanged = row("RX 100", "0", "5", "Alfa")
     folder = source(
         segments=[
             segment(0.0, 5.0),
@@ -171,7 +177,7 @@ def test_a_highway_is_replaced_as_a_whole_by_its_newest_edition(spark, source):
         workbooks=[
             edition("z", 1, row("RX 100", "0", "1"), row("RX 200", "0", "2")),
             edition("a", 2, row("RX 100", "0", "3")),
-            edition("b", 2, *[row("RX 100", "0", "5", "Alfa")] * 2, row("RX100", "5", "7"), row("", "1")),
+            edition("b", 2, unchanged, unchanged, row("RX100", "5", "7"), row("", "1")),
         ],
     )
     changes = queries.apply_network_editions(spark, folder)

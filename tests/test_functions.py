@@ -32,9 +32,9 @@ def test_clean_fills_before_it_strips(evaluate):
         "": "NÃO INFORMADO",
         " \t": "",
         "\xa0pista  dupla\n": "PISTA  DUPLA",
-        "não": "NÃO",
+        "na\u0303o": "NA\u0303O",
         "straße": "STRASSE",
-        "​x": "​X",
+        "\u200bx": "\u200bX",
         " " + "é" * 5000: "É" * 5000,
     }
     assert evaluate(text.clean, "string", expected) == expected
@@ -66,7 +66,11 @@ def test_time_of_day_reads_unpadded_digits_like_strptime(evaluate):
         except ValueError:
             return None
 
-    texts = [f"{number:0{width}d}" for width in range(1, 8) for number in range(0, 10**width, 3**width // 9 + 1)]
+    texts = [
+        str(number).zfill(width)
+        for width in range(1, 8)
+        for number in range(0, 10**width, 3**width // 9 + 1)
+    ]
     assert evaluate(temporal.time_of_day, "string", texts) == {t: time(t) for t in texts}
 
 
@@ -127,7 +131,10 @@ def test_distances(evaluate):
 
 
 def test_geometry_puts_longitude_first(evaluate):
-    expected = {(-22.5, -47.123456789): "SRID=4674;POINT(-47.12345679 -22.50000000)", (None, 1.0): None}
+    expected = {
+        (-22.5, -47.123456789): "SRID=4674;POINT(-47.12345679 -22.50000000)",
+        (None, 1.0): None,
+    }
     assert evaluate(lambda *point: geo.point_geometry(point), "double double", expected) == expected
 
 

@@ -118,7 +118,8 @@ def test_injury_risk_ranks_well_and_ignores_later_victims(spark, sample_source,
     assert_same_rows(injury_risk.score(saved, later), rows_of(scored))
 
     unhurt = copy_with(tables, tmp_path, victims=tables.victims.join(scored, KEY, "left_anti"))
-    assert_same_rows(queries.injury_risk_model(spark, unhurt).drop("harmful"), rows_of(scored.drop("harmful")))
+    rescored = queries.injury_risk_model(spark, unhurt)
+    assert_same_rows(rescored.drop("harmful"), rows_of(scored.drop("harmful")))
 
 
 def test_injury_risk_without_a_past_is_even(spark, source):

@@ -72,7 +72,7 @@ def test_interval_join_finds_every_containing_interval(spark):
 def test_neighbours_are_found_across_blocks(spark):
     random = Random(2)
     rows = [
-        (0 if random.random() < 0.7 else random.randrange(1, 30), place, random.choice([place, *[None] * 40]))
+        (max(0, random.randrange(-70, 30)), place, random.choice([place, *[None] * 40]))
         for place in range(600)
     ]
     groups = defaultdict(list)
@@ -91,7 +91,8 @@ def test_neighbours_are_found_across_blocks(spark):
     ]
 
     with overridden(spark, MANY_PARTITIONS):
-        blocks = ordered.in_range_blocks(frame(spark, "g int, place int, v int", rows), ["g", "place"])
+        table = frame(spark, "g int, place int, v int", rows)
+        blocks = ordered.in_range_blocks(table, ["g", "place"])
     assert blocks.where("g = 0").select("block").distinct().count() > 3
     around = ordered.look_around(
         blocks, ["g"], ["place"], previous={"before": F.col("v")}, following={"after": F.col("v")}
@@ -112,5 +113,6 @@ def test_components_of_chains_and_hubs_spread_over_tasks(spark, kind, name):
     settings = {**MANY_PARTITIONS, "spark.sql.execution.arrow.maxRecordsPerBatch": "10"}
     with overridden(spark, settings):
         found = connected_components(frame(spark, f"a {kind}, b {kind}", edges * 2), chunk_edges=20)
-    expected = [(node, min(part)) for part in components_of(edges) if len(part) > 1 for node in part]
+    parts = [part for part in components_of(edges) if len(part) > 1]
+    expected = [(node, min(part)) for part in parts for node in part]
     assert_same_rows(found, expected)

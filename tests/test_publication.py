@@ -52,7 +52,8 @@ def test_csv_is_readable_by_others_and_round_trips(spark, tmp_path):
     records, place = csv_records(open_data.path(2024)), schemas.OPEN_DATA.names.index("municipio")
     assert sorted(record[place] for record in records) == sorted(town or "" for town in towns)
     assert {record[0] for record in records} == {"2024-01-02"}
-    assert_same_rows(open_data.read([2024]).select("municipio"), [(town or None,) for town in towns])
+    read_back = open_data.read([2024]).select("municipio")
+    assert_same_rows(read_back, [(town or None,) for town in towns])
 
 
 def test_a_year_that_lost_its_accidents_keeps_only_a_header(spark, tmp_path):

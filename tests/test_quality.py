@@ -20,7 +20,8 @@ def edit_distance(one: str, other: str) -> int:
     for letter in one:
         above, costs = costs, [costs[0] + 1]
         for place, counterpart in enumerate(other):
-            costs.append(min(costs[-1] + 1, above[place + 1] + 1, above[place] + (letter != counterpart)))
+            substitution = above[place] + (letter != counterpart)
+            costs.append(min(costs[-1] + 1, above[place + 1] + 1, substitution))
     return costs[-1]
 
 
@@ -35,7 +36,10 @@ def test_no_close_spelling_is_missed(spark, source):
     typed = Counter(words(2, 500, range(1, 14)))
     folder = source(
         vehicles=[vehicle(1, word.lower()) for word in typed.elements()],
-        labels=[*(label("vehicle", word, f"<{word}>") for word in known), label("class", "AAAAA", "X")],
+        labels=[
+            *(label("vehicle", word, f"<{word}>") for word in known),
+            label("class", "AAAAA", "OF ANOTHER LOOKUP"),
+        ],
     )
     expected = []
     for word, uses in typed.items():
@@ -47,7 +51,8 @@ def test_no_close_spelling_is_missed(spark, source):
 
 
 def test_spellings_are_grouped_through_chains_of_single_edits(spark, source):
-    uses = Counter([*words(3, 260, range(5, 9)), "1:ABCDE", "11:ABCD", "Z" * 900, "Z" * 450 + "Y" + "Z" * 450])
+    long_twins = ["Z" * 900, "Z" * 450 + "Y" + "Z" * 450]
+    uses = Counter([*words(3, 260, range(5, 9)), "1:ABCDE", "11:ABCD", *long_twins])
     names = [*(f" {word.lower()}" for word in uses.elements()), None, " ", "não informado"]
     links = [
         pair
@@ -72,7 +77,8 @@ def test_the_nearest_post_is_found_anywhere_on_the_globe(spark, source):
     random = Random(4)
 
     def nearby():
-        latitude, longitude, spread = random.choice([(-22.5, -47, 0.03), (0, 180, 0.03), (89.97, 0, 180)])
+        inland, date_line, pole = (-22.5, -47, 0.03), (0, 180, 0.03), (89.97, 0, 180)
+        latitude, longitude, spread = random.choice([inland, date_line, pole])
         east = longitude + random.uniform(-spread, spread)
         return latitude + random.uniform(-0.03, 0.03), (east + 180) % 360 - 180
 
@@ -92,7 +98,8 @@ def test_duplicate_reports_chain_across_slots_and_midnight(spark, source):
     def report(number):
         day, minute = divmod(22 * 60 + random.randrange(240), 24 * 60)
         time = f"{minute // 60:02d}{minute % 60:02d}0{random.randrange(2)}"
-        return occurrence(number, random.choice([1, 2]), day=20240309 + day, time=time, km=random.randrange(8))
+        code = random.choice([1, 2])
+        return occurrence(number, code, day=20240309 + day, time=time, km=random.randrange(8))
 
     folder = source(**as_accidents([report(random.randrange(-200, 1200)) for _ in range(300)]))
     groups = queries.duplicate_report_groups(spark, folder)

@@ -10,14 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from roadledger import schemas
 from roadledger.catalog import TOPICS
 from roadledger.sinks.versioned import VersionedTable
-from roadledger.sources.tables import SOURCES
+from roadledger.sources.tables import SOURCES, Tables
 from roadledger.specifications import specification
-from roadledger.streaming import landing, queries
+from roadledger.streaming import queries
 from roadledger.streaming.arrivals import replay
-from tests.builders import arrow_table, detail, frame, occurrence
+from roadledger.streaming.hot_keys import HotKeys
+from tests.builders import arrow_table, detail, occurrence
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 ARRIVING = dict.fromkeys(TOPICS["Streams"], ["occurrences"]) | {
@@ -62,7 +62,9 @@ def run_in_instalments(spark, name, complete_source, folder):
 def restarted(spark, awkward_source, tmp_path_factory):
     with ThreadPoolExecutor(4) as pool:
         return {
-            name: pool.submit(run_in_instalments, spark, name, awkward_source, tmp_path_factory.mktemp(name))
+            name: pool.submit(
+                run_in_instalments, spark, name, awkward_source, tmp_path_factory.mktemp(name)
+            )
             for name in ARRIVING
         }
 
@@ -76,7 +78,7 @@ def test_order_and_restarts_do_not_change_the_result(restarted, awkward_source,
     ("job", "count"),
     [(queries.stream_daily_report, "accidents"), (queries.stream_incident_episodes, "events")],
 )
-def test_a_batch_delivered_again_is_not_added_twice(spark, source, tmp_path, monkeypatch, job, count):
+def test_a_repeated_batch_is_not_added_twice(spark, source, tmp_path, monkeypatch, job, count):
     inbox = Inbox(tmp_path, source(details=[detail(n) for n in (1, 2, 3)]), ["occurrences"])
     commit = VersionedTable.replace_partitions
 
@@ -104,14 +106,36 @@ def test_a_late_event_joins_two_episodes_across_new_year(spark, source, tmp_path
 
     start, end = datetime(2023, 12, 31, 23), datetime(2024, 1, 1, 2)
     assert_same_rows(
-        episodes_after((20231231, "230000"), (20231231, "233000"), (20240101, "013000"), (20240101, "020000")),
+        episodes_after(
+            (20231231, "230000"), (20231231, "233000"), (20240101, "013000"), (20240101, "020000")
+        ),
         [(start, datetime(2023, 12, 31, 23, 30), 2), (datetime(2024, 1, 1, 1, 30), end, 2)],
     )
     assert_same_rows(episodes_after((20240101, "003000"), (20240101, "030001")), [(start, end, 5)])
 
 
-def test_a_replay_comes_in_several_batches(spark, tmp_path):
-    stored = frame(spark, schemas.OCCURRENCES, map(occurrence, range(90))).coalesce(1)
-    query = landing.ingest_occurrences(replay(stored, batches=3), str(tmp_path)).start()
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_comes_in_several_batches(spark, source, tmp_path, files):
+    inbox = Inbox(tmp_path, source(), ["occurrences"])
+    for file in range(files):
+        inbox.deliver("occurrences", [occurrence(number) for number in range(file, 90, files)])
+    stream = replay(Tables(spark, inbox.source), "occurrences", batches=3)
+    query = stream.writeStream.format("noop").trigger(availableNow=True).start()
     query.awaitTermination()
     assert [batch.numInputRows for batch in query.recentProgress] == [30, 30, 30]
+
+
+def test_salted_keys_keep_all_their_pairs_across_a_restart(spark, source, tmp_path):
+    inbox = Inbox(tmp_path, source(), ["occurrences", "details"])
+    inbox.deliver("occurrences", [occurrence(1)] * 1500 + [occurrence(2), occurrence(3)])
+    inbox.deliver("details", [detail(2)] * 1200 + [detail(1), detail(3)])
+    queries.stream_match_accidents(spark, inbox.source, output=inbox.output)
+
+    inbox.deliver("occurrences", [occurrence(3)] * 1100 + [occurrence(2)])
+    inbox.deliver("details", [detail(1)])
+    pairs = queries.stream_match_accidents(spark, inbox.source, output=inbox.output)
+
+    assert_same_rows(pairs.groupBy("num_ocorrencia").count(), [(1, 3000), (2, 2400), (3, 1101)])
+    tables = Tables(spark, inbox.source)
+    hot_keys = HotKeys.fixed_in(inbox.output, tables.occurrences, tables.details)
+    assert hot_keys == HotKeys(left=["1:1"], right=["1:2"], salts=8)

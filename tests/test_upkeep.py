@@ -74,7 +74,7 @@ def test_a_small_file_is_never_overwritten(spark, tmp_path):
     assert storage.list_names(spark, f"{tmp_path}/versions") == ["1.json"]
 
 
-@pytest.mark.parametrize("second_label", ["L02-BETA", "L01-ALFA"], ids=["own label", "shared label"])
+@pytest.mark.parametrize("second_label", ["L02-BETA", "L01-ALFA"], ids=["own", "shared"])
 def test_an_incremental_refresh_equals_a_rebuild(spark, source, tmp_path, second_label):
     rows = [occurrence(1), occurrence(1, 2, km=7), occurrence(2), occurrence(3, day=20210101)]
     moved = occurrence(1, day=20250101)
