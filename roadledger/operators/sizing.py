@@ -32,3 +32,10 @@ def spread_if_small(frame: DataFrame) -> DataFrame:
     if size > 32 * _MEGABYTE * cores or tasks < 2 * max(len(frame.inputFiles()), 1):
         return frame
     return frame.repartition(tasks)
+
+
+def partitions_for(frame: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if ``frame`` could not fill them."""
+    spark = frame.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, _size(frame) // (8 * _MEGABYTE))
+    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))

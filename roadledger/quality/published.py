@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from roadledger import schemas
+from roadledger.functions.measures import report_figures
 from roadledger.functions.text import is_informative, strip
 from roadledger.operators.standardise import LABELS
 
@@ -50,3 +51,13 @@ def field_completeness(curated: DataFrame) -> DataFrame:
             (missing / F.col("curated_rows")).alias("missing_share"),
         )
     )
+
+
+def correction_impact(published: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Each year's report figures in two curations of the same source, side by side."""
+    figures = ["acidentes", "feridos", "vitima_fatal"]
+    before, after = (
+        curated.groupBy("source_year").agg(*report_figures()) for curated in (published, corrected)
+    )
+    after = after.withColumnsRenamed({name: f"{name}_corrected" for name in figures})
+    return before.join(after, "source_year", "full").fillna(0)

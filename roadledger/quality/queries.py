@@ -1,15 +1,20 @@
 """The audits, each run over one folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadledger.operators import geocoding
 from roadledger.operators.incidents import incidents
 from roadledger.operators.network import posts
+from roadledger.operators.projections import union_by_name
 from roadledger.periods import DEFAULT_PERIODS, Periods
 from roadledger.plans import inputs
+from roadledger.plans.curation import Corrections, curate
 from roadledger.plans.queries import curate_accidents
 from roadledger.quality import duplicates, labels, places, published, records, sampling
+from roadledger.sources.marker_files import parse_marker_files
 from roadledger.sources.tables import FACTS, SOURCES, Tables
+from roadledger.sources.workbooks import parse_network_workbooks
 from roadledger.storage import materialise, scratch_folder
 
 
@@ -132,3 +137,25 @@ def duplicate_report_groups(spark: SparkSession, source: str) -> DataFrame:
 def audit_sample(spark: SparkSession, source: str) -> DataFrame:
     """A repeatable stratified sample of one accident in fifty."""
     return sampling.audit_sample(inputs.accidents(Tables(spark, source)))
+
+
+def correction_impact(
+    spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS
+) -> DataFrame:
+    """Each year's published figures beside those with all optional corrections on."""
+    tables = Tables(spark, source)
+    corrected = curate(tables, periods, Corrections.all())
+    return published.correction_impact(curate(tables, periods), corrected)
+
+
+def revision_delays(spark: SparkSession, source: str) -> DataFrame:
+    """How long after an occurrence its corrections arrive, per operator."""
+    return records.revision_delays(Tables(spark, source).revisions)
+
+
+def rejected_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """The delivered files that were rejected whole or in part, with each reason and its count."""
+    tables = Tables(spark, source)
+    parsed = parse_marker_files(tables.marker_files), parse_network_workbooks(tables.workbooks)
+    reasons = union_by_name(rows.select("file_name", "reason") for rows in parsed).dropna()
+    return reasons.groupBy("file_name", "reason").agg(F.count("*").alias("rejections"))

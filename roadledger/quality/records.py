@@ -165,3 +165,26 @@ def missing_occurrence_numbers(occurrences: DataFrame, details: DataFrame) -> Da
             "with_details",
         )
     )
+
+
+def revision_delays(revisions: DataFrame) -> DataFrame:
+    """Per operator, the days from an occurrence to its revisions: median, 95th centile and most.
+
+    Deletions carry no date and are left out. Revisions are counted per whole day of delay first,
+    which makes the percentiles exact at the cost of a small histogram.
+    """
+    delay = F.datediff(F.col("revised_at").cast("date"), calendar_day(F.col("data_ocorrencia")))
+    histogram = (
+        revisions.where(scope.has_key())
+        .select("cod_concessionaria", "revision_id", delay.alias("days"))
+        .dropna()
+        .distinct()
+        .groupBy("cod_concessionaria", "days")
+        .count()
+    )
+    return histogram.groupBy("cod_concessionaria").agg(
+        F.sum("count").alias("revisions"),
+        F.percentile("days", 0.5, F.col("count")).alias("median_days"),
+        F.percentile("days", 0.95, F.col("count")).alias("p95_days"),
+        F.max("days").alias("most_days"),
+    )

@@ -61,15 +61,20 @@ def _typed(text: Column, field: StructField) -> Column:
     return number
 
 
-def load_network_workbooks(
-    workbooks: DataFrame, folder: str, sheet: str = NETWORK_SHEET
-) -> deliveries.Screened:
-    """Store the segments of ``workbooks`` in ``folder``, and list the workbooks that give none."""
+def parse_network_workbooks(workbooks: DataFrame, sheet: str = NETWORK_SHEET) -> DataFrame:
+    """Every segment with its ten typed columns, and one row with a ``reason`` per unusable file."""
     cells = read_sheets(workbooks, sheet, [name.upper() for name in schemas.SEGMENTS.names])
     columns = [
         _typed(F.get("cells", place), field).alias(field.name)
         for place, field in enumerate(schemas.SEGMENTS)
     ]
-    segments = cells.select("file_name", "sheet_row", *columns, "reason")
-    accepted, rejected = deliveries.screen(segments, "reason", folder)
+    return cells.select("file_name", "sheet_row", *columns, "reason")
+
+
+def load_network_workbooks(
+    workbooks: DataFrame, folder: str, sheet: str = NETWORK_SHEET
+) -> deliveries.Screened:
+    """Store the segments of ``workbooks`` in ``folder``, and list the workbooks that give none."""
+    parsed = parse_network_workbooks(workbooks, sheet)
+    accepted, rejected = deliveries.screen(parsed, "reason", folder)
     return deliveries.Screened(accepted, rejected.select("file_name", "reason"))

@@ -64,6 +64,8 @@ def incident_episodes(
         # Episodes that ended over a gap before the batch's earliest event cannot change.
         reach = F.min("moment") - F.make_dt_interval(secs=F.lit(gap_seconds))
         first_year = batch.agg(F.year(reach)).first()[0]
+        if first_year is None:
+            return
         years = [year for year in table.partition_folders() if year >= first_year]
         episodes = _join_episodes(table.read(years).unionByName(pieces.drop("slot")), gap_seconds)
         table.replace_partitions(episodes, years, batch_id)

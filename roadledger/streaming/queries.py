@@ -8,6 +8,7 @@ the start, in several batches, into new scratch space. Either way it returns the
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.operators.network import posts
+from roadledger.operators.sizing import partitions_for
 from roadledger.operators.standardise import FREE_TEXT
 from roadledger.periods import DEFAULT_PERIODS, Periods
 from roadledger.plans.inputs import detailed_casualties
@@ -16,79 +17,94 @@ from roadledger.storage import scratch_folder
 from roadledger.streaming import alerts, figures, landing
 from roadledger.streaming.arrivals import replay, watch_folder
 from roadledger.streaming.hot_keys import HotKeys
+from roadledger.streaming.runner import StreamJob
 
 
-def _arrivals(tables: Tables, name: str, output: str | None, whole: bool = False) -> DataFrame:
-    """One source table as a stream; without its free text unless ``whole`` rows are wanted."""
-    unread = [] if whole else list(FREE_TEXT)
-    if output is None:
-        return replay(tables, name, without=unread)
-    return watch_folder(tables.spark, tables.path(name), getattr(tables, name).drop(*unread).schema)
+class _Run:
+    """One call of a streaming query: where its records come from and where its table goes."""
+
+    def __init__(self, spark: SparkSession, source: str, output: str | None):
+        self.tables = Tables(spark, source)
+        self.folder = output or scratch_folder(spark, "stream")
+        self._is_replay = output is None
+        self._partitions: int | None = None
+
+    def arrivals(self, name: str, whole_rows: bool = False) -> DataFrame:
+        """One source table as a stream; without its free text unless ``whole_rows`` are wanted."""
+        unread = [] if whole_rows else list(FREE_TEXT)
+        stored = getattr(self.tables, name).drop(*unread)
+        if not self._is_replay:
+            return watch_folder(self.tables.spark, self.tables.path(name), stored.schema)
+        # A replay knows all its input, so its state need not be divided for unknown growth.
+        self._partitions = max(self._partitions or 1, partitions_for(stored))
+        return replay(self.tables, name, without=unread)
+
+    def finish(self, job: StreamJob) -> DataFrame:
+        return job.catch_up(self._partitions)
 
 
 def stream_ingest_occurrences(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Land arriving occurrence rows, dropping those that were delivered before."""
-    tables, folder = Tables(spark, source), output or scratch_folder(spark, "landed")
-    occurrences = _arrivals(tables, "occurrences", output, whole=True)
-    return landing.ingest_occurrences(occurrences, folder).catch_up()
+    run = _Run(spark, source, output)
+    occurrences = run.arrivals("occurrences", whole_rows=True)
+    return run.finish(landing.ingest_occurrences(occurrences, run.folder))
 
 
 def stream_match_accidents(
     spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS, output: str | None = None
 ) -> DataFrame:
     """Pair occurrences and accident details that arrive on separate streams."""
-    tables, folder = Tables(spark, source), output or scratch_folder(spark, "pairs")
-    occurrences, details = (_arrivals(tables, name, output) for name in ("occurrences", "details"))
-    hot_keys = HotKeys.fixed_in(folder, tables.occurrences, tables.details)
-    return landing.match_accidents(occurrences, details, folder, periods, hot_keys).catch_up()
+    run = _Run(spark, source, output)
+    occurrences, details = run.arrivals("occurrences"), run.arrivals("details")
+    hot_keys = HotKeys.fixed_in(run.folder, run.tables.occurrences, run.tables.details)
+    return run.finish(landing.match_accidents(occurrences, details, run.folder, periods, hot_keys))
 
 
 def stream_apply_revisions(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Follow the correction feed and keep the latest state of every revised occurrence."""
-    tables, folder = Tables(spark, source), output or scratch_folder(spark, "latest")
-    revisions = _arrivals(tables, "revisions", output, whole=True)
-    return landing.apply_revisions(revisions, folder).catch_up()
+    run = _Run(spark, source, output)
+    revisions = run.arrivals("revisions", whole_rows=True)
+    return run.finish(landing.apply_revisions(revisions, run.folder))
 
 
 def stream_daily_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep the daily figures per operator current while occurrences arrive, late ones included."""
-    tables, folder = Tables(spark, source), output or scratch_folder(spark, "daily")
-    occurrences = _arrivals(tables, "occurrences", output)
-    return figures.daily_report(occurrences, detailed_casualties(tables), folder).catch_up()
+    run = _Run(spark, source, output)
+    casualties = detailed_casualties(run.tables)
+    return run.finish(figures.daily_report(run.arrivals("occurrences"), casualties, run.folder))
 
 
 def stream_victim_severity(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Update each occurrence's casualties and category as its victim records trickle in."""
-    tables, folder = Tables(spark, source), output or scratch_folder(spark, "severity")
-    victims = _arrivals(tables, "victims", output)
-    return figures.victim_severity(victims, tables.lookups, folder).catch_up()
+    run = _Run(spark, source, output)
+    victims = run.arrivals("victims")
+    return run.finish(figures.victim_severity(victims, run.tables.lookups, run.folder))
 
 
 def stream_live_map(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Geolocate arriving occurrences and place them in their region."""
-    tables, folder = Tables(spark, source), output or scratch_folder(spark, "map")
-    occurrences = _arrivals(tables, "occurrences", output)
-    return figures.live_map(occurrences, posts(tables.markers), tables.segments, folder).catch_up()
+    run = _Run(spark, source, output)
+    network = posts(run.tables.markers), run.tables.segments
+    return run.finish(figures.live_map(run.arrivals("occurrences"), *network, run.folder))
 
 
 def stream_incident_episodes(
     spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS, output: str | None = None
 ) -> DataFrame:
     """Group incidents that follow each other at one kilometre into episodes."""
-    tables, folder = Tables(spark, source), output or scratch_folder(spark, "episodes")
-    occurrences = _arrivals(tables, "occurrences", output)
-    return alerts.incident_episodes(occurrences, folder, periods).catch_up()
+    run = _Run(spark, source, output)
+    return run.finish(alerts.incident_episodes(run.arrivals("occurrences"), run.folder, periods))
 
 
 def stream_surge_alerts(
     spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS, output: str | None = None
 ) -> DataFrame:
     """Raise an alert when incidents pile up on one highway within three hours."""
-    tables, folder = Tables(spark, source), output or scratch_folder(spark, "alerts")
-    return alerts.surge_alerts(_arrivals(tables, "occurrences", output), folder, periods).catch_up()
+    run = _Run(spark, source, output)
+    return run.finish(alerts.surge_alerts(run.arrivals("occurrences"), run.folder, periods))

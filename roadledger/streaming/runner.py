@@ -2,19 +2,23 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadledger.session import overridden
 from roadledger.sinks.versioned import VersionedTable
+from roadledger.storage import read_folders, replace_table, scratch_folder
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -25,17 +29,24 @@ class StreamJob:
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Look for new records every ``interval``, or without one stop once all are processed."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        # A query copies the settings as it starts. Those the caller chose are left alone.
-        unset = {k: v for k, v in _STATE_ON_DISK.items() if self.spark.conf.get(k, None) is None}
-        with overridden(self.spark, unset):
-            return self.writer.trigger(**trigger).start()
+    def start(self, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Look for new records every ``interval``, or without one stop once all are processed.
 
-    def catch_up(self) -> DataFrame:
+        The first start fixes into how many ``partitions`` the state is divided; by default the
+        session's shuffle partitions. A session that names its own state store keeps that.
+        """
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        # A query copies the session's settings as it starts, so they are needed only that long.
+        with _STARTING:
+            settings = {} if self.spark.conf.get(_STATE_STORE, None) else dict(_STATE_ON_DISK)
+            if partitions:
+                settings["spark.sql.shuffle.partitions"] = str(partitions)
+            with overridden(self.spark, settings):
+                return self.writer.trigger(**trigger).start()
+
+    def catch_up(self, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, and return the table."""
-        self.start().awaitTermination()
+        self.start(partitions=partitions).awaitTermination()
         return self.read()
 
 
@@ -55,15 +66,14 @@ def merging(
     After a stop Spark delivers the last batch again. The table knows the last number it
     committed, so that batch is not applied twice.
     """
+    current_batch = scratch_folder(table.spark, "batch")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Even a batch that is skipped must be computed, or the stream's state falls behind.
-            if batch.count() and batch_id > table.last_batch_id():
-                merge(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # Computing a batch advances the stream's state. That has to happen exactly once, even if
+        # the batch is then skipped or read several times.
+        replace_table(batch, current_batch)
+        if batch_id > table.last_batch_id():
+            merge(read_folders(table.spark, [current_batch], batch.schema), batch_id)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply)
     writer = writer.option("checkpointLocation", f"{table.folder}/checkpoint")

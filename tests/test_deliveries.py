@@ -2,13 +2,17 @@
 
 import csv
 import io
+from contextlib import suppress
+from math import isfinite
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadledger import schemas
 from roadledger.plans import queries
+from roadledger.quality.queries import rejected_deliveries
 from roadledger.sources import marker_files, workbooks
+from roadledger.sources.tables import Tables
 from tests.builders import delivery, frame, marker, segment, workbook
 from tests.comparison import assert_same_rows, rows_of
 
@@ -192,3 +196,31 @@ def test_a_highway_is_replaced_as_a_whole_by_its_newest_edition(spark, source):
             (None, 1.0, 1, 1),
         ],
     )
+
+
+def test_rejections_are_counted_per_file_and_reason(spark, source):
+    folder = source(
+        marker_files=[delivery("a.csv", HEADER + "RX1,x,1,1,1\n" * 2 + "RX1,1,1,1,1\n")],
+        workbooks=[delivery("b.xlsx", workbook({"RASCUNHO": ""}))],
+    )
+    assert_same_rows(
+        rejected_deliveries(spark, folder),
+        [("a.csv", "KM is not a whole number", 2), ("b.xlsx", f"missing sheet: {SHEET}", 1)],
+    )
+
+
+def test_sample_marker_files_load_as_python_reads_them(spark, sample_source):
+    def coordinate(text):
+        if text and not isfinite(float(text)):
+            raise ValueError(text)
+        return float(text) if text else None
+
+    expected = []
+    for name, _, body in rows_of(Tables(spark, sample_source).marker_files):
+        header, *records = filter(None, csv.reader(io.StringIO(body.removeprefix("\N{BOM}"), "")))
+        for record in records:
+            with suppress(KeyError, ValueError):
+                field = dict(zip(header, record, strict=True))
+                position = int(field["KM"]), coordinate(field["LAT"]), coordinate(field["LON"])
+                expected.append((name, field["RODOVIA"] or None, *position, field["LOTE"] or None))
+    assert_same_rows(queries.load_marker_files(spark, sample_source), expected)
