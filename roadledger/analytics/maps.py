@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.geo import grid_cell
 from roadledger.functions.measures import report_figures
 from roadledger.operators.components import connected_components
-from roadledger.operators.incidents import count_keys, has_point
+from roadledger.operators.incidents import count_keys, has_point, with_point
 from roadledger.operators.joins import join_on_key
 from roadledger.storage import materialise
 
@@ -48,7 +48,7 @@ def hotspot_clusters(
 
     A cluster can take any shape and is named after its least cell.
     """
-    in_cells = _with_cell(rows.where(has_point()), cells_per_degree)
+    in_cells = _with_cell(with_point(rows), cells_per_degree)
     counted = count_keys(in_cells, ["cell_y", "cell_x"])
     cells = materialise(counted, "cells")
     occupied, accidents = cells.agg(F.count("*"), F.sum("accidents")).first()

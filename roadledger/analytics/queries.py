@@ -13,7 +13,8 @@ from roadledger.analytics import (
     vehicles,
 )
 from roadledger.operators import involvement
-from roadledger.operators.incidents import detailed_keys, incident_keys, incidents, with_casualties
+from roadledger.operators.extract import detailed_keys
+from roadledger.operators.incidents import incident_keys, incidents, with_casualties
 from roadledger.operators.network import posts
 from roadledger.periods import DEFAULT_PERIODS, Periods
 from roadledger.plans import inputs

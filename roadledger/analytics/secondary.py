@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.temporal import clock_seconds
-from roadledger.operators.incidents import SITE
+from roadledger.operators.incidents import SITE, with_moment
 from roadledger.operators.joins import join_on_key
 from roadledger.operators.ordered import first_per_group
 from roadledger.schemas import KEY
@@ -58,7 +58,7 @@ def secondary_accidents(
     Ties go to the nearer incident and then to the least key. Events are never paired up, so the
     work grows with their number even when a storm piles them up in one place.
     """
-    complete = incidents.select(*KEY, *SITE, "moment").dropna().distinct()
+    complete = with_moment(incidents).select(*KEY, *SITE, "moment").dropna().distinct()
     events = materialise(complete.withColumn("second", clock_seconds(F.col("moment"))), "events")
     located = events.withColumn("seen_from", F.col("num_km").cast("long"))
     followed = join_on_key(

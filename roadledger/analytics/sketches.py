@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.measures import total
 from roadledger.functions.scope import is_final
 from roadledger.functions.text import is_informative, normalise_label
+from roadledger.operators.evaluation import compute_once
 from roadledger.operators.geocoding import with_distance_to_post
 from roadledger.operators.incidents import dated_between
 from roadledger.operators.standardise import FREE_TEXT
@@ -67,14 +68,13 @@ def frequent_phrases(details: DataFrame, min_share: float = 0.01) -> DataFrame:
     threshold = min_share - tolerance
     listed, tracked = int(1 / (threshold - tolerance)) + 1, int(4 / tolerance)
     columns = [name for name in details.columns if name in FREE_TEXT]
-    # The sketch has to copy what it keeps, so each phrase is built anew rather than sliced.
-    phrase = F.concat_ws("", normalise_label(F.col("typed")))
     top = F.call_function("approx_top_k", F.col("phrase"), F.lit(listed), F.lit(tracked))
     return (
         details.where(is_final())
         .unpivot([], columns, "column_name", "typed")
         .where(is_informative(F.col("typed")))
-        .select("column_name", F.explode(F.array(phrase)).alias("phrase"))
+        .withColumn("phrase", normalise_label(F.col("typed")))
+        .transform(compute_once, "phrase")
         .where(is_informative(F.col("phrase")))
         .groupBy("column_name")
         .agg(top.alias("top"), F.count("*").alias("total"))

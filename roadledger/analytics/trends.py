@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.measures import relative_change
 from roadledger.functions.temporal import each_day, each_month
-from roadledger.operators.incidents import count_casualties, count_keys, dated_between
+from roadledger.operators.incidents import count_casualties, count_keys, dated_between, with_moment
 from roadledger.operators.series import fill_gaps
 from roadledger.periods import Periods
 
@@ -70,7 +70,7 @@ def daily_series(rows: DataFrame, periods: Periods) -> DataFrame:
 def hour_weekday_profile(rows: DataFrame) -> DataFrame:
     """Accidents and fatal accidents in each of the 168 hours of the week; Monday is day 1."""
     cells = {"weekday_no": F.weekday("day") + 1, "hour_no": F.hour("moment")}
-    counts = count_casualties(rows.withColumns(cells).dropna(subset=list(cells)), list(cells))
+    counts = count_casualties(with_moment(rows).withColumns(cells), list(cells))
     week = fill_gaps(
         counts.drop("injured", "deaths"),
         [],

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.measures import total
 from roadledger.operators.incidents import casualty_figures
-from roadledger.operators.joins import join_on_key
+from roadledger.operators.joins import join_on_key, join_summaries
 from roadledger.schemas import KEY
 
 
@@ -33,7 +33,7 @@ def vehicle_pair_matrix(accidents: DataFrame, fleets: DataFrame) -> DataFrame:
         return F.struct(entry["vehicle_type"].alias("type"), (entry["vehicles"] > 1).alias("twice"))
 
     mixes = (
-        accidents.join(fleets, KEY)
+        join_summaries(accidents, fleets)
         .groupBy(F.transform("fleet", presence).alias("mix"))
         .agg(*casualty_figures())
     )

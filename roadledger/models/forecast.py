@@ -1,8 +1,9 @@
 """A year-ahead forecast of each operator's monthly accidents."""
 
 from datetime import timedelta
+from math import fsum
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.temporal import each_month
@@ -28,38 +29,27 @@ def monthly_forecast(rows: DataFrame, periods: Periods, half_life_years: float =
     )
     counts = materialise(count_keys(months, ["cod_concessionaria", "month_start"]), "months")
 
+    past = counts.where(F.col("month_start") < start)
     years_back = F.floor((F.months_between(F.lit(start), "month_start") - 1) / 12)
-    faded = F.col("accidents") * F.pow(0.5, years_back / half_life_years)
-    by_month = [
-        F.sum(F.when(F.month("month_start") == month, faded).otherwise(0.0)).alias(f"in_{month}")
-        for month in range(1, 13)
-    ]
-    operators = (
-        counts.where(F.col("month_start") < start)
-        .groupBy("cod_concessionaria")
-        .agg(
-            F.sum(faded).alias("faded"),
-            F.sum(F.when(years_back == 0, F.col("accidents")).otherwise(0)).alias("latest_year"),
-            *by_month,
-        )
-    )
-
-    # One row per operator is left, so the network's sums fit in one task.
-    network = Window.partitionBy()
-    network_faded = F.sum("faded").over(network)
-    season = [
-        (F.sum(f"in_{month}").over(network) + _SEASON_PRIOR) / (network_faded + 12 * _SEASON_PRIOR)
-        for month in range(1, 13)
-    ]
-    yearly = F.sum("latest_year").over(network) * F.col("faded") / network_faded
+    faded = F.sum(F.col("accidents") * F.pow(0.5, years_back / half_life_years)).alias("faded")
+    latest = F.sum(F.when(years_back == 0, F.col("accidents")).otherwise(0)).alias("latest")
+    calendar = past.groupBy(F.month("month_start").alias("month")).agg(faded, latest).collect()
+
+    season = {month: _SEASON_PRIOR for month in range(1, 13)}
+    season.update({row.month: _SEASON_PRIOR + row.faded for row in calendar})
+    month_weight = F.element_at(F.lit(list(season.values())), F.month("month_start"))
+    month_share = month_weight / fsum(season.values())
+    operator_share = F.col("faded") / fsum(row.faded for row in calendar)
+    yearly_total = sum(row.latest for row in calendar)
     return (
-        operators.withColumns({"yearly": yearly, "season": F.array(*season)})
+        past.groupBy("cod_concessionaria")
+        .agg(faded)
         .withColumn("month_start", each_month(start, last_day))
         .join(counts, ["cod_concessionaria", "month_start"], "left")
         .select(
             "cod_concessionaria",
             "month_start",
             F.coalesce("accidents", F.lit(0)).alias("actual"),
-            (F.col("yearly") * F.element_at("season", F.month("month_start"))).alias("forecast"),
+            (yearly_total * month_share * operator_share).alias("forecast"),
         )
     )

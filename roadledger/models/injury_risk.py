@@ -13,6 +13,7 @@ from roadledger.functions.text import normalise_label
 from roadledger.operators import incidents
 from roadledger.operators.extract import finalised
 from roadledger.operators.involvement import labelled_vehicles
+from roadledger.operators.joins import join_summaries
 from roadledger.operators.lookups import Recoding
 from roadledger.operators.standardise import label_recoding
 from roadledger.periods import Periods
@@ -80,8 +81,8 @@ def examples(tables: Tables, periods: Periods) -> DataFrame:
 
     The facts come from occurrence, detail and vehicles only, never from the victims.
     """
-    described = _settings(tables, periods).join(_courses(tables), KEY)
-    described = described.join(_traffic(tables), KEY, "left")
+    described = join_summaries(_settings(tables, periods), _courses(tables))
+    described = join_summaries(described, _traffic(tables), "left")
     return incidents.with_casualties(described, tables.victims, tables.lookups).select(
         *KEY,
         "day",

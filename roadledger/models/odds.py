@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.constants import constant_rows
 from roadledger.operators.extract import finalised
+from roadledger.operators.joins import join_summaries
 from roadledger.schemas import KEY
 
 TERMS = ["intercept", "night", "weekend", "unlit", "night_unlit", "several_vehicles"]
@@ -28,13 +29,9 @@ def observations(casualties: DataFrame, details: DataFrame, vehicles: DataFrame)
         night & unlit,
         F.coalesce("vehicles", F.lit(0)) >= 2,
     ]
-    return (
-        casualties.join(lighting, KEY)
-        .join(traffic, KEY, "left")
-        .select(
-            *(term.alias(name) for term, name in zip(terms, TERMS)),
-            (F.col("deaths") > 0).alias("fatal"),
-        )
+    return join_summaries(join_summaries(casualties, lighting), traffic, "left").select(
+        *(term.alias(name) for term, name in zip(terms, TERMS)),
+        (F.col("deaths") > 0).alias("fatal"),
     )
 
 

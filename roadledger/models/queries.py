@@ -1,11 +1,12 @@
 """The models, each fitted on one folder of source tables.
 
 A learned model is saved under ``model`` in the ``output`` folder, and how well it does on held-out
-examples under ``quality``. Without an ``output`` both go to new scratch space.
+examples in ``table=quality``. Without an ``output`` both go to new scratch space.
 """
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +54,9 @@ def injury_risk_model(
     folder = output or scratch_folder(spark, "injury-risk")
     held_out_from = date(periods.years[-1] - 1, 1, 1)
     known = materialise(injury_risk.examples(Tables(spark, source), periods), "examples")
-    model = injury_risk.train(known, before=held_out_from)
-    model.write().overwrite().save(f"{folder}/model")
+    injury_risk.train(known, before=held_out_from).write().overwrite().save(f"{folder}/model")
+    # The saved copy is free of the training summary, which cannot always be sent to executors.
+    model = PipelineModel.load(f"{folder}/model")
     scored = injury_risk.score(model, known.where(F.col("day") >= held_out_from))
     FolderTarget(spark, folder, "quality").replace(injury_risk.quality(scored))
     return scored

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.geo import grid_cell
 from roadledger.operators.constants import constant_rows
+from roadledger.operators.incidents import with_point
 from roadledger.schemas import KEY
 from roadledger.storage import materialise
 
@@ -95,7 +96,8 @@ def accident_zones(rows: DataFrame, count: int = 25, tolerance: float = 0.015) -
     only if there are fewer distinct positions. Distances are plain degrees.
     """
     on_map = F.col("latitude").between(*LATITUDES) & F.col("longitude").between(*LONGITUDES)
-    points = materialise(rows.select(*KEY, *_AXES).where(on_map).distinct().select(_AXES), "points")
+    reported = with_point(rows).where(on_map).select(*KEY, *_AXES).distinct()
+    points = materialise(reported.select(_AXES), "points")
     zones = enumerate(_settle(points, count, tolerance), start=1)
     return constant_rows(
         rows.sparkSession,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.geo import Point, cartesian_km, distance_km
 from roadledger.functions.scope import PLACEHOLDER_HIGHWAYS, is_final
-from roadledger.operators.incidents import SITE, describe, has_point, reported_point
+from roadledger.operators.incidents import SITE, describe, has_point, reported_point, with_point
 from roadledger.operators.joins import join_intervals
 from roadledger.operators.sizing import broadcast_if_small
 from roadledger.schemas import KEY
@@ -26,7 +26,7 @@ def join_posts(incidents: DataFrame, posts: DataFrame, how: str = "inner") -> Da
 
 def with_distance_to_post(incidents: DataFrame, posts: DataFrame) -> DataFrame:
     """The incidents that have both a reported point and a post, and the ``distance_km`` between."""
-    located = join_posts(incidents.where(has_point()), posts)
+    located = join_posts(with_point(incidents), posts)
     return located.withColumn("distance_km", distance_km(reported_point(), post_point()))
 
 
@@ -93,7 +93,7 @@ def unsited_occurrences(occurrences: DataFrame) -> DataFrame:
     """Final occurrences that report a point but no usable highway and km."""
     highway = F.col("highway")
     no_site = F.col("num_km").isNull() | highway.isNull() | highway.isin("", *PLACEHOLDER_HIGHWAYS)
-    unsited = describe(occurrences).where(is_final() & no_site & has_point())
+    unsited = with_point(describe(occurrences).where(is_final() & no_site))
     return unsited.select(*KEY, "latitude", "longitude")
 
 

@@ -17,9 +17,10 @@ from roadledger.functions.geo import Point, on_globe
 from roadledger.functions.measures import total
 from roadledger.functions.temporal import calendar_day, moment
 from roadledger.functions.text import to_number
-from roadledger.operators.extract import finalised, in_date_range
+from roadledger.operators.evaluation import compute_once
+from roadledger.operators.extract import in_date_range
 from roadledger.operators.involvement import graded_victims
-from roadledger.operators.joins import join_on_key
+from roadledger.operators.joins import join_on_key, join_summaries
 from roadledger.operators.lookups import Lookups
 from roadledger.periods import date_number
 from roadledger.schemas import KEY
@@ -66,9 +67,14 @@ def dated_between(described: DataFrame, first: date, last: date) -> DataFrame:
     return in_range.where(F.col("day").isNotNull())
 
 
-def detailed_keys(details: DataFrame) -> DataFrame:
-    """The keys that have a final accident detail, each once."""
-    return finalised(details).select(KEY).distinct()
+def with_point(described: DataFrame) -> DataFrame:
+    """The rows that report a possible position."""
+    return compute_once(described, "latitude", "longitude").where(has_point())
+
+
+def with_moment(described: DataFrame) -> DataFrame:
+    """The rows whose date and time are both valid."""
+    return compute_once(described, "moment").where(F.col("moment").isNotNull())
 
 
 def incident_keys(occurrences: DataFrame) -> DataFrame:
@@ -88,7 +94,7 @@ def with_casualties(keys: DataFrame, victims: DataFrame, lookups: Lookups) -> Da
             F.count_if(grade == severity.DEAD).alias("deaths"),
         )
     )
-    return keys.join(casualties, KEY, "left").fillna(0, subset=["injured", "deaths"])
+    return join_summaries(keys, casualties, "left").fillna(0, subset=["injured", "deaths"])
 
 
 def accident_rows(occurrences: DataFrame, accident_keys: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from roadledger.functions import scope
 from roadledger.functions.severity import SEVERITY_COLUMNS, injured_total, severity_category
 from roadledger.functions.text import normalise_label
-from roadledger.operators.extract import finalised, in_periods
+from roadledger.operators.extract import detailed_keys, finalised, in_periods
+from roadledger.operators.joins import join_summaries
 from roadledger.operators.lookups import Lookups, Recoding
 from roadledger.periods import Periods
 from roadledger.schemas import KEY, YEAR_KEY
@@ -31,7 +32,7 @@ def occurrence_years(occurrences: DataFrame, periods: Periods) -> DataFrame:
 def accident_years(occurrences: DataFrame, details: DataFrame, periods: Periods) -> DataFrame:
     """The ``occurrence_years`` that are published as accidents."""
     in_scope = occurrence_years(occurrences, periods).where("in_scope").drop("in_scope")
-    return in_scope.join(finalised(details).select(KEY).distinct(), KEY)
+    return join_summaries(in_scope, detailed_keys(details))
 
 
 def labelled_vehicles(vehicles: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def _fleet_text() -> Column:
 def summarise_vehicles(years: DataFrame, vehicles: DataFrame, lookups: Lookups) -> DataFrame:
     """For those ``occurrence_years`` that have vehicles: ``TYPE=count|...`` and the total."""
     size = F.aggregate("fleet", F.lit(0).cast("long"), lambda size, entry: size + entry["vehicles"])
-    return years.join(fleets(vehicles, lookups), KEY).select(
+    return join_summaries(years, fleets(vehicles, lookups)).select(
         *YEAR_KEY,
         _fleet_text().alias("veiculos_envolvidos"),
         (size * F.col("copies")).alias("vehicles"),
@@ -78,7 +79,7 @@ def summarise_vehicles(years: DataFrame, vehicles: DataFrame, lookups: Lookups)
 
 def attach_vehicles(years: DataFrame, vehicles: DataFrame, lookups: Lookups) -> DataFrame:
     """``years`` with the vehicle summary, which is null where there are no vehicles."""
-    joined = years.join(fleets(vehicles, lookups), KEY, "left")
+    joined = join_summaries(years, fleets(vehicles, lookups), "left")
     return joined.withColumn("veiculos_envolvidos", _fleet_text()).drop("fleet")
 
 
@@ -97,7 +98,7 @@ def attach_victims(
         F.count_if(F.col("severity") == severity).alias(name)
         for severity, name in SEVERITY_COLUMNS.items()
     ]
-    joined = years.join(graded_victims(victims, lookups).groupBy(KEY).agg(*counts), KEY, how)
+    joined = join_summaries(years, graded_victims(victims, lookups).groupBy(KEY).agg(*counts), how)
     return joined.withColumns({name: F.col(name) * F.col("copies") for name in VICTIM_COUNTS})
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.sizing import broadcast_if_small
+from roadledger.schemas import KEY
 
 BUCKET_KM = 4
 # Positions outside 0 to 1,000 km share the two end buckets, so no interval, however absurd its
@@ -22,10 +23,20 @@ def join_on_key(
     nothing later relies on the join's partitioning. An aggregate on the same key just before or
     after the join would silently switch that off. Joining on a hash of the key as well gives the
     join a partitioning of its own. The key must have the same types on both sides.
+
+    Both sides grow with the data, so neither is broadcast unless the caller has marked ``right``.
     """
     key_hash = F.hash(*on)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
-    return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
+    return left.hint("merge").join(right, ["_key_hash", *on], how).drop("_key_hash")
+
+
+def join_summaries(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two tables that are already aggregated per occurrence key.
+
+    No key can be hot any more, so the join keeps the partitioning that the aggregates have.
+    """
+    return left.hint("merge").join(right, KEY, how)
 
 
 def km_bucket(km: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from datetime import date
 
@@ -83,7 +84,7 @@ def _occurrence_half(tables: Tables, periods: Periods, corrections: Corrections)
         years = years.withColumn("copies", F.lit(1))
     involved = involvement.classify_severity(years, tables.vehicles, tables.victims, lookups)
     rows = extract.publishable_occurrences(tables.occurrences, periods)
-    # Both sides grow with the data, so neither is ever a candidate for broadcast.
+    # A shuffle join shares the costly steps below among all cores, however few files there are.
     rows = join_on_key(rows, involved.hint("merge"), YEAR_KEY)
 
     # Repeated markers and segments could only produce rows that are merged again below.
@@ -112,18 +113,28 @@ def _distinct_half(rows: DataFrame) -> DataFrame:
     return rows.select(*KEY, *(name for name in rows.columns if name in CURATED.names)).distinct()
 
 
-def restrict_to_keys(tables: Tables, keys: DataFrame) -> Tables:
-    """The same inputs with only the facts of ``keys``, to curate a small part of a large source.
+def restrict_to_keys(tables: Tables, keys: DataFrame, facts: Sequence[str] = FACTS) -> Tables:
+    """The same inputs with only the ``facts`` of ``keys``, to curate part of a large source.
 
     The keys are stored first. Their size is then known, and while it is small the fact tables are
     filtered as they are scanned, without a shuffle.
     """
     wanted = broadcast_if_small(materialise(keys.select(KEY).distinct(), "keys"))
     return tables.replacing(
-        **{name: join_on_key(getattr(tables, name), wanted, KEY, "left_semi") for name in FACTS}
+        **{name: join_on_key(getattr(tables, name), wanted, KEY, "left_semi") for name in facts}
     )
 
 
+def curate_year(
+    tables: Tables, year: int, as_of: date, corrections: Corrections = NO_CORRECTIONS
+) -> DataFrame:
+    """The curated rows of one year, without working on the other years' undated facts."""
+    period = Periods((year,), as_of)
+    keys = extract.publishable_occurrences(tables.occurrences, period)
+    of_year = restrict_to_keys(tables, keys, ["details", "vehicles", "victims"])
+    return curate(of_year, period, corrections)
+
+
 def curate_day(tables: Tables, periods: Periods, day: date) -> DataFrame:
     """The curated rows of one day, without curating the other days."""
     number = date_number(day)

@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame
 
 from roadledger.operators import incidents
-from roadledger.operators.extract import finalised
-from roadledger.operators.joins import join_on_key
+from roadledger.operators.extract import detailed_keys, finalised
+from roadledger.operators.joins import join_on_key, join_summaries
 from roadledger.schemas import KEY
 from roadledger.sources.tables import Tables
 
 
 def accident_rows(tables: Tables) -> DataFrame:
     """The in-scope occurrence rows whose key has a final accident detail."""
-    return incidents.accident_rows(tables.occurrences, incidents.detailed_keys(tables.details))
+    return incidents.accident_rows(tables.occurrences, detailed_keys(tables.details))
 
 
 def detailed_casualties(tables: Tables) -> DataFrame:
     """One row per key that has a final accident detail, with its ``injured`` and ``deaths``."""
-    keys = incidents.detailed_keys(tables.details)
+    keys = detailed_keys(tables.details)
     return incidents.with_casualties(keys, tables.victims, tables.lookups)
 
 
@@ -27,7 +27,7 @@ def casualty_rows(tables: Tables) -> DataFrame:
 
 def accidents(tables: Tables) -> DataFrame:
     """One row per key among the ``accident_rows``, with its ``injured`` and ``deaths``."""
-    return detailed_casualties(tables).join(incidents.incident_keys(tables.occurrences), KEY)
+    return join_summaries(detailed_casualties(tables), incidents.incident_keys(tables.occurrences))
 
 
 def details_of(tables: Tables, keys: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from roadledger.functions.measures import total
 from roadledger.operators.constants import constant_rows
 from roadledger.operators.projections import union_by_name
 from roadledger.periods import Periods
-from roadledger.plans.curation import NO_CORRECTIONS, Corrections, curate
+from roadledger.plans.curation import NO_CORRECTIONS, Corrections, curate, curate_year
 from roadledger.plans.ledger import Ledger
 from roadledger.sinks import outputs
 from roadledger.sources.tables import CURATION_INPUTS, Tables
@@ -166,7 +166,7 @@ def refresh_year(
     tables: Tables, folder: str, year: int, as_of: date, corrections: Corrections = NO_CORRECTIONS
 ) -> DataFrame:
     """Curate one year, replace its open data and return that as read back. Other years stay."""
-    curated = curate(tables.checked(CURATION_INPUTS), Periods((year,), as_of), corrections)
+    curated = curate_year(tables.checked(CURATION_INPUTS), year, as_of, corrections)
     open_data = outputs.OpenData(tables.spark, folder)
     open_data.write_year(curated, year)
     return open_data.read([year]).drop("source_year")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.temporal import clock_seconds
 from roadledger.operators.components import connected_components
+from roadledger.operators.incidents import with_moment
 from roadledger.operators.joins import join_on_key
 from roadledger.schemas import KEY
 from roadledger.storage import materialise
@@ -54,7 +55,8 @@ def duplicate_report_groups(accidents: DataFrame, seconds: int = 300) -> DataFra
     """
     second = clock_seconds(F.col("moment"))
     reports = (
-        accidents.select(*KEY, "highway", F.col("num_km").cast("long"), second.alias("second"))
+        with_moment(accidents)
+        .select(*KEY, "highway", F.col("num_km").cast("long"), second.alias("second"))
         .dropna()
         .withColumn("slot", F.floor(F.col("second") / seconds))
     )

@@ -10,6 +10,8 @@ SETTINGS = {
     # Hot keys are split by adaptive execution, see ``operators.joins.join_on_key``.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Keys and counts compress so well that the default of 1 MB would leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A job generates more classes than the default cache holds, and streams would each recompile.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,6 +1,7 @@
 """The three published outputs: open-data CSV, the dashboard table and the point table.
 
-Each lives under a fixed name inside the output folder and replaces only that. Errors are raised.
+Each lives under a fixed name inside the output folder and replaces only that. A failed write raises
+and leaves the previous files in place.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from roadledger import schemas
 from roadledger.operators import projections
 from roadledger.sources.database import Database
-from roadledger.storage import list_names, replace_table
+from roadledger.storage import materialise, replace_subfolders
 
 # Common CSV conventions. By default Spark trims, escapes with a backslash and quotes empty text.
 _CSV_FORMAT = {
@@ -43,22 +44,16 @@ class OpenData:
         return f"{self.folder}/open_data/source_year={year}"
 
     def write_year(self, curated: DataFrame, year: int) -> None:
-        """Replace one year's output. A year without accidents gets a file with just the header."""
-        rows = projections.project_open_data(curated.where(F.col("source_year") == year))
-        writer = projections.uppercase_columns(rows).write.options(**_CSV_FORMAT)
-        writer.mode("overwrite").csv(self.path(year))
+        """Replace one year's output."""
+        self.write_years(curated, [year])
 
     def write_years(self, curated: DataFrame, years: Sequence[int]) -> None:
-        """Replace the outputs of several years in a single pass over ``curated``."""
-        earlier_files = {year: list_names(self.spark, self.path(year)) for year in years}
+        """Replace the outputs of ``years`` in one pass. A year without rows gets just a header."""
         columns = [F.col(name).alias(name.upper()) for name in schemas.OPEN_DATA.names]
         rows = curated.where(F.col("source_year").isin(*years)).select(*columns, "source_year")
-        writer = rows.write.options(**_CSV_FORMAT, partitionOverwriteMode="dynamic")
-        writer.partitionBy("source_year").mode("overwrite").csv(f"{self.folder}/open_data")
-        # A dynamic overwrite leaves years without rows alone, outdated files included.
-        for year, files in earlier_files.items():
-            if list_names(self.spark, self.path(year)) == files:
-                self.write_year(curated.limit(0), year)
+        replace_subfolders(
+            rows, f"{self.folder}/open_data", "source_year", years, format="csv", **_CSV_FORMAT
+        )
 
     def read(self, years: Sequence[int]) -> DataFrame:
         """The published rows of ``years`` with their ``source_year``. Headers are verified."""
@@ -83,17 +78,22 @@ class Target(Protocol):
 
 @dataclass(frozen=True)
 class FolderTarget:
-    """A Parquet table called ``name`` inside ``folder``."""
+    """The Parquet table ``table=NAME`` inside ``folder``."""
 
     spark: SparkSession
     folder: str
     name: str
 
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/table={self.name}"
+
     def replace(self, rows: DataFrame) -> None:
-        replace_table(rows, f"{self.folder}/{self.name}")
+        named = rows.withColumn("table", F.lit(self.name))
+        replace_subfolders(named, self.folder, "table", [self.name], format="parquet")
 
     def read(self) -> DataFrame:
-        return projections.lowercase_columns(self.spark.read.parquet(f"{self.folder}/{self.name}"))
+        return projections.lowercase_columns(self.spark.read.parquet(self.path))
 
 
 @dataclass(frozen=True)
@@ -110,12 +110,33 @@ class DatabaseTarget:
     connections: int = 16
 
     def replace(self, rows: DataFrame) -> None:
-        writer = rows.write.options(truncate=True, numPartitions=self.connections)
+        """Reload the table once ``rows`` are fully computed.
+
+        A task that is lost just after its commit runs again and would load its rows twice, so the
+        load is counted afterwards.
+        """
+        ready = materialise(rows, "load")
+        writer = ready.write.options(truncate=True, numPartitions=self.connections)
         writer.jdbc(self.database.url, self.table, "overwrite", self.database.options())
+        loaded = self._read(f"(SELECT COUNT(*) AS loaded FROM {self.table}) counted").first()[0]
+        if loaded != (expected := ready.count()):
+            raise RuntimeError(f"{self.table} holds {loaded} rows instead of {expected}")
 
     def read(self) -> DataFrame:
+        """The table, over several connections if it has an ``index`` column to divide it by."""
+        whole = self._read(self.table)
+        if "index" not in whole.columns:
+            return whole
+        index = self.database.column("index")
+        highest = f"(SELECT MAX({index}) AS highest FROM {self.table}) bounds"
+        end = (self._read(highest).first()[0] or 0) + 1
+        return self._read(
+            self.table, column="index", lowerBound=0, upperBound=end, numPartitions=self.connections
+        )
+
+    def _read(self, source: str, **division) -> DataFrame:
         options = self.database.options()
-        return self.spark.read.jdbc(self.database.url, self.table, properties=options)
+        return self.spark.read.jdbc(self.database.url, source, properties=options, **division)
 
 
 def write_bi_table(curated: DataFrame, target: Target) -> None:

@@ -34,8 +34,8 @@ SOURCES = {
     "marker_files": Source("marker_files", schemas.MARKER_FILES),
     "workbooks": Source("network_workbooks", schemas.WORKBOOKS),
 }
-FACTS = ["occurrences", "details", "vehicles", "victims"]
-CURATION_INPUTS = [*FACTS, "markers", "segments", "labels"]
+FACTS = ("occurrences", "details", "vehicles", "victims")
+CURATION_INPUTS = (*FACTS, "markers", "segments", "labels")
 
 
 class SchemaMismatch(ValueError):

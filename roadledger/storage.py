@@ -81,6 +81,24 @@ def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.partitionBy(*partition_by).parquet(path)
 
 
+def replace_subfolders(
+    frame: DataFrame, parent: str, column: str, values: Sequence[int | str], **options
+) -> None:
+    """Replace ``parent/column=value`` for each of ``values`` by the rows that have that value.
+
+    Spark writes the new files aside and moves them in only when all tasks have succeeded, so
+    readers keep the old ones until then. ``options`` are those of ``DataFrameWriter.save``.
+    """
+    spark = frame.sparkSession
+    before = {path: list_names(spark, path) for path in (f"{parent}/{column}={v}" for v in values)}
+    writer = frame.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+    writer.save(parent, mode="overwrite", **options)
+    # That leaves a value without rows alone, outdated files included.
+    for path, files in before.items():
+        if list_names(spark, path) == files:
+            frame.drop(column).limit(0).write.save(path, mode="overwrite", **options)
+
+
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     """The rows of any number of Parquet folders, which may be none."""
     if not folders:

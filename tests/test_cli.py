@@ -57,6 +57,6 @@ def test_extract_lands_the_fact_tables(spark, folder, database, database_file, t
 
 def test_run_saves_a_result(folder, tmp_path):
     run(f"run daily_report {folder} --as-of 2024-03-11 --save {tmp_path}")
-    assert pq.read_table(tmp_path / "daily_report")["acidentes"].to_pylist() == [1, 1]
+    assert pq.read_table(tmp_path / "table=daily_report")["acidentes"].to_pylist() == [1, 1]
     with pytest.raises(SystemExit, match="keeps no tables"):
         run(f"run daily_report {folder} --output {tmp_path}")

@@ -21,6 +21,10 @@ def as_array(statement: str, folder: str) -> np.ndarray:
     return np.array(rows_of(run_sql(expand(statement), folder)), dtype=float)
 
 
+def reported_quality(spark, folder: Path):
+    return spark.read.parquet(f"{folder}/table=quality").first()
+
+
 def copy_with(tables: Tables, folder: Path, **changed) -> str:
     for name in SOURCES.keys() - changed.keys():
         (folder / Path(tables.path(name)).name).symlink_to(tables.path(name))
@@ -110,7 +114,7 @@ def test_injury_risk_ranks_well_and_ignores_later_victims(spark, sample_source,
     harmful, probability = np.array(rows_of(scored.select("harmful", "probability"))).T
     area = (probability[harmful == 1][:, None] > probability[harmful == 0]).mean()
     assert area > 0.72 and abs(probability.mean() - harmful.mean()) < 0.04
-    assert spark.read.parquet(f"{tmp_path}/quality").first().auc == pytest.approx(area, abs=0.005)
+    assert reported_quality(spark, tmp_path).auc == pytest.approx(area, abs=0.005)
 
     tables = Tables(spark, sample_source)
     later = injury_risk.examples(tables, DEFAULT_PERIODS).where("day >= '2025-01-01'")
@@ -132,7 +136,7 @@ def test_classes_are_predicted_without_the_held_out_ones(spark, sample_source, t
     verifiable = rows_of(predicted.dropna().select("known_class", "predicted_class"))
     accuracy = np.mean([known == guess for known, guess in verifiable])
     assert accuracy > 0.75 and predicted.where("predicted_class IS NULL").isEmpty()
-    assert spark.read.parquet(f"{tmp_path}/quality").first().accuracy == pytest.approx(accuracy)
+    assert reported_quality(spark, tmp_path).accuracy == pytest.approx(accuracy)
 
     tables = Tables(spark, sample_source)
     hidden = F.when(F.col("num_ocorrencia") % 5 != 0, F.col("desc_class_acid_concessionaria"))

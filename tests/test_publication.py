@@ -2,10 +2,12 @@
 
 import csv
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from roadledger import schemas
 from roadledger.operators.lookups import DuplicateLookupEntry
@@ -66,6 +68,20 @@ def test_a_year_that_lost_its_accidents_keeps_only_a_header(spark, tmp_path):
     assert files_in(open_data.path(2025))
 
 
+def test_a_failed_write_leaves_the_previous_output(spark, tmp_path):
+    open_data = outputs.OpenData(spark, str(tmp_path))
+    bi = outputs.FolderTarget(spark, str(tmp_path), "bi")
+    sound = spark.range(4).selectExpr("id AS id_mits", "2024 AS source_year").to(schemas.CURATED)
+    failing = sound.withColumn("rodovia", F.expr("if(id_mits = 3, raise_error('disk full'), '')"))
+    for write in (partial(open_data.write_year, year=2024), bi.replace):
+        write(sound)
+        published = files_in(tmp_path)
+        with pytest.raises(Exception, match="disk full"):
+            write(failing)
+        assert published <= files_in(tmp_path)
+    assert open_data.read([2024]).count() == bi.read().count() == 4
+
+
 def test_a_second_run_replaces_the_first(tables, tmp_path):
     (tmp_path / "notes.txt").write_text("not an output")
     publication = Publication(tables, str(tmp_path), PERIODS)
@@ -82,8 +98,9 @@ def test_a_second_run_replaces_the_first(tables, tmp_path):
             ("spatial", 1, 60, 2),
         ],
     )
-    assert pq.read_table(tmp_path / "bi").column_names == [n.upper() for n in schemas.BI.names]
-    assert pq.read_table(tmp_path / "spatial").column_names == schemas.SPATIAL.names
+    bi, spatial = (files_in(tmp_path / f"table={name}").pop() for name in ("bi", "spatial"))
+    assert pq.read_schema(bi).names == [name.upper() for name in schemas.BI.names]
+    assert pq.read_schema(spatial).names == schemas.SPATIAL.names
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -101,7 +118,7 @@ def test_a_restart_writes_only_what_is_left(spark, tables, tmp_path):
         stopped.run()
     finished, half_written = (files_in(stopped.open_data.path(year)) for year in (2023, 2024))
     assert rows_of(stopped.summary().select("output_name")) == [("csv_2023",)]
-    assert not (tmp_path / "bi").exists()
+    assert not Path(stopped.bi.path).exists()
 
     with pytest.raises(ValueError, match="other parameters"):
         Publication(tables, str(tmp_path), Periods((2024,), PERIODS.as_of)).run(resume=True)
