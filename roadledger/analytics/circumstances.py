@@ -13,6 +13,7 @@ from roadledger.functions.text import NOT_REPORTED, is_informative, strip
 from roadledger.operators.incidents import count_casualties, count_keys
 from roadledger.operators.joins import join_on_key
 from roadledger.operators.lookups import Lookups
+from roadledger.operators.sizing import broadcast_if_small
 from roadledger.operators.standardise import label_recoding
 from roadledger.storage import materialise
 
@@ -114,7 +115,8 @@ def _frequent_sets(profiles: DataFrame, columns: Sequence[str], min_rows: int) -
         if len(opened) == len(columns):
             break
         common = materialise(choices.select(F.struct(*opened).alias("choice")), "choices")
-        surviving = profiles.join(common, F.struct(*opened) == F.col("choice"), "left_semi")
+        is_common = F.struct(*opened) == F.col("choice")
+        surviving = profiles.join(broadcast_if_small(common), is_common, "left_semi")
         profiles = surviving.groupBy(*columns).agg(*figures)
     return choices
 

@@ -58,8 +58,8 @@ def hotspot_clusters(
 
     later_neighbours = F.array(*(F.col("node") + step for step in (1, _ROW - 1, _ROW, _ROW + 1)))
     beside = dense.select(F.col("node").alias("origin"), F.explode(later_neighbours).alias("node"))
-    components = connected_components(beside.join(dense, "node", "left_semi"))
-    members = dense.join(components, "node", "left").withColumn(
+    components = connected_components(join_on_key(beside, dense, ["node"], "left_semi"))
+    members = join_on_key(dense, components, ["node"], "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     clusters = members.groupBy("component").agg(

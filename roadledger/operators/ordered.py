@@ -91,4 +91,5 @@ def look_around(
             results[name] = F.coalesce(inside, edge)
 
     across_cuts = blocks.groupBy(in_block).agg(*summaries).withColumns(carried)
-    return blocks.join(across_cuts, in_block).withColumns(results).drop(*carried)
+    # The windows reuse the shuffle of this join.
+    return blocks.hint("merge").join(across_cuts, in_block).withColumns(results).drop(*carried)

@@ -183,7 +183,7 @@ def group_spellings(spellings: DataFrame, min_length: int = 6) -> DataFrame:
     """
     nodes = spellings.withColumn("node", _digest(F.col("spelling")))
     links = _one_edit_links(nodes.where(F.length("spelling") >= min_length))
-    grouped = nodes.join(connected_components(links), "node", "left").withColumn(
+    grouped = join_on_key(nodes, connected_components(links), ["node"], "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     groups = grouped.groupBy("component").agg(

@@ -10,6 +10,7 @@ from roadledger.functions.measures import total
 from roadledger.functions.temporal import calendar_day, time_of_day
 from roadledger.functions.text import is_absent, to_number
 from roadledger.operators.constants import one_row
+from roadledger.operators.joins import join_summaries
 from roadledger.operators.ordered import in_range_blocks, look_around
 from roadledger.operators.projections import union_by_name
 from roadledger.periods import Periods
@@ -68,7 +69,7 @@ def exclusion_audit(occurrences: DataFrame, details: DataFrame, periods: Periods
         F.lit(2), verdict, "final", F.lit("accident_not_final"), F.col("rows") - F.col("final")
     )
     return (
-        per_key.join(furthest, KEY, "left")
+        join_summaries(per_key, furthest, "left")
         .select("cod_concessionaria", outcomes.alias("outcome", "records"))
         .where(F.col("records") > 0)
         .groupBy("cod_concessionaria", "outcome")
@@ -127,29 +128,50 @@ def key_integrity_audit(facts: Mapping[str, DataFrame], parent: str) -> DataFram
     )
 
 
+def _telling_numbers(occurrences: DataFrame, details: DataFrame) -> DataFrame:
+    """The numbers that only a detail has, and those that ``arrived`` next to a possible hole.
+
+    Numbers are packed 64 to a word before the shuffle, and those in the middle of an unbroken run
+    are never unpacked. ``continues`` marks one whose predecessor is known to have arrived.
+    """
+    number = F.col("num_ocorrencia")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, 64).cast("int"))
+    words = (
+        occurrences.select(*KEY, bit.alias("arrivals"), F.lit(0).alias("details"))
+        .union(details.select(*KEY, F.lit(0), bit))
+        .where(scope.has_key())
+        .groupBy("cod_concessionaria", F.shiftright(number, 6).alias("word"))
+        .agg(F.bit_or("arrivals").alias("arrivals"), F.bit_or("details").alias("details"))
+    )
+    arrivals, place = F.col("arrivals"), F.col("place")
+    after_arrival, before_arrival = F.shiftleft(arrivals, 1), F.shiftrightunsigned(arrivals, 1)
+    mid_run = arrivals.bitwiseAND(after_arrival).bitwiseAND(before_arrival)
+    return (
+        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get(arrivals.bitwiseOR(F.col("details")).bitwiseXOR(mid_run), place) == 1)
+        .select(
+            "cod_concessionaria",
+            (F.shiftleft("word", 6) + place).alias("num_ocorrencia"),
+            (F.bit_get(arrivals, place) == 1).alias("arrived"),
+            (F.bit_get(after_arrival, place) == 1).alias("continues"),
+        )
+    )
+
+
 def missing_occurrence_numbers(occurrences: DataFrame, details: DataFrame) -> DataFrame:
     """The runs of numbers that each operator skipped, and how many of them have accident details.
 
     Runs are found from neighbouring numbers and never spelt out, so their length does not matter.
     """
-    numbers = (
-        occurrences.select(*KEY, F.lit(True).alias("arrived"))
-        .union(details.select(*KEY, F.lit(False)))
-        .where(scope.has_key())
-        .groupBy(KEY)
-        .agg(F.bool_or("arrived").alias("arrived"))
-    )
     arrived = F.when(F.col("arrived"), F.col("num_ocorrencia"))
     with_previous = look_around(
-        in_range_blocks(numbers, KEY),
+        in_range_blocks(_telling_numbers(occurrences, details), KEY),
         ["cod_concessionaria"],
         ["num_ocorrencia"],
         previous={"before": arrived},
     )
-    # Left are the detail-only numbers inside a run, and the arrived number that closes it.
-    in_runs = with_previous.where(F.col("before").isNotNull()).where(
-        ~F.col("arrived") | (F.col("num_ocorrencia") > F.col("before") + 1)
-    )
+    closes_run = ~F.col("continues") & (F.col("num_ocorrencia") > F.col("before") + 1)
+    in_runs = with_previous.where(F.col("before").isNotNull() & (~F.col("arrived") | closes_run))
     return (
         in_runs.groupBy("cod_concessionaria", (F.col("before") + 1).alias("first_missing"))
         .agg(

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from roadledger import storage
 from roadledger.operators.joins import join_on_key
+from roadledger.operators.sizing import broadcast_if_small
 
 # Tasks that may share the writing of one partition before adaptive execution splits it further.
 _WRITERS_PER_PARTITION = 4
@@ -122,10 +123,11 @@ class VersionedTable:
         """Delete the rows that match one of ``keys``, then insert ``rows``.
 
         The columns of ``keys`` must determine the partition, and every one of ``rows`` must match
-        a key. ``keys`` is read twice, so it should be stored or cached.
+        a key. ``keys`` is read twice, so it should be stored.
         """
         if touched := self.partitioning.values_in(keys):
-            kept = join_on_key(self.read(touched), keys, keys.columns, "left_anti")
+            stored = self.read(touched)
+            kept = join_on_key(stored, broadcast_if_small(keys), keys.columns, "left_anti")
             self.replace_partitions(
                 kept.unionByName(rows.select(self.schema.names)), touched, batch_id
             )

@@ -108,10 +108,10 @@ def test_duplicate_reports_chain_across_slots_and_midnight(spark, source):
 
 
 def test_missing_numbers_are_found_across_task_boundaries(spark, source):
-    numbers = [*Random(6).sample(range(600), 120), 9 * 10**17]
+    numbers = [*Random(6).sample(range(-300, 600), 600), *range(700, 1000), 9 * 10**17]
     folder = source(
         occurrences=[occurrence(number) for number in numbers],
-        details=[detail(number) for number in range(-50, 2000, 3)],
+        details=[detail(number) for number in range(-350, 2000, 3)],
     )
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         runs = queries.missing_occurrence_numbers(spark, folder)
