@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import batched
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,8 +109,8 @@ def _frequent_sets(profiles: DataFrame, columns: Sequence[str], min_rows: int) -
     opened: list[str] = []
     for step in batched(columns, 3):
         for name in step:
-            choices = F.array_distinct(F.array(F.col(name), F.lit(None)))
-            profiles = profiles.withColumn(name, F.explode(choices))
+            value_or_any = F.array_distinct(F.array(F.col(name), F.lit(None)))
+            profiles = profiles.withColumn(name, F.explode(value_or_any))
         opened += step
         choices = profiles.groupBy(opened).agg(*figures).where(F.col("acidentes") >= min_rows)
         if len(opened) == len(columns):
@@ -139,8 +140,7 @@ def risky_condition_sets(
     profiles = materialise(counted, "profiles")
     all_rows, all_harmful = profiles.agg(total("acidentes"), total("harmful")).first()
     known = {name: F.when(is_informative(strip(F.col(name))), F.col(name)) for name in columns}
-    min_rows = -(-all_rows * min_share.numerator // min_share.denominator)
-    frequent = _frequent_sets(profiles.withColumns(known), columns, min_rows)
+    frequent = _frequent_sets(profiles.withColumns(known), columns, ceil(all_rows * min_share))
 
     def times(name: str, factor: int) -> Column:
         return F.col(name).cast("decimal(19, 0)") * F.lit(factor).cast("decimal(18, 0)")

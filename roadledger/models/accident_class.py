@@ -22,9 +22,8 @@ _HASHED_WORDS = 2**13
 
 def examples(details: DataFrame, lookups: Lookups, hold_out_every: int = 5) -> DataFrame:
     """Per key: its fullest ``description``, any ``known_class``, and whether it is ``held_out``."""
-    classed = lookups.recode(
-        finalised(details), {"class": label_recoding("class")._replace(keep_miss=False)}
-    )
+    listed_class = label_recoding("class", keep_miss=False)
+    classed = lookups.recode(finalised(details), {"class": listed_class})
     description = F.concat_ws(" ", *_DESCRIPTION)
     fullest = F.max(F.struct(F.length(description), description.alias("text")))["text"]
     return classed.groupBy(KEY).agg(

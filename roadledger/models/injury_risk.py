@@ -30,7 +30,7 @@ def _facts(**values: Column) -> Column:
 
 def _with_labels(tables: Tables, rows: DataFrame, names: list[str]) -> DataFrame:
     """``rows`` with one column per lookup; null for a spelling that it does not list."""
-    recodings = {name: label_recoding(name)._replace(keep_miss=False) for name in names}
+    recodings = {name: label_recoding(name, keep_miss=False) for name in names}
     return tables.lookups.recode(rows, recodings)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.geo import Point, cartesian_km, distance_km
 from roadledger.functions.scope import PLACEHOLDER_HIGHWAYS, is_final
 from roadledger.operators.incidents import SITE, describe, has_point, reported_point, with_point
-from roadledger.operators.joins import join_intervals
+from roadledger.operators.joins import join_intervals, join_on_key
 from roadledger.operators.sizing import broadcast_if_small
 from roadledger.schemas import KEY
 
@@ -21,7 +21,7 @@ def post_point() -> Point:
 def join_posts(incidents: DataFrame, posts: DataFrame, how: str = "inner") -> DataFrame:
     """Incidents with the ``lat`` and ``lon`` of the post at their site."""
     at_site = posts.withColumnsRenamed({"rodovia": "highway", "km": "num_km"})
-    return incidents.join(broadcast_if_small(at_site), SITE, how)
+    return join_on_key(incidents, broadcast_if_small(at_site), SITE, how)
 
 
 def with_distance_to_post(incidents: DataFrame, posts: DataFrame) -> DataFrame:
@@ -113,6 +113,7 @@ def snap_to_nearest_post(points: DataFrame, posts: DataFrame, radius_km: float =
         cells = F.sequence(F.floor((axis - reach) / width), F.floor((axis + reach) / width))
         listed = listed.withColumn(name, F.explode(cells))
     nearby = listed.groupBy(cube).agg(F.collect_list(F.struct("lat", "lon", "name")).alias("posts"))
+    nearby = broadcast_if_small(nearby, growth=8)
 
     def measured(post: Column) -> Column:
         distance = distance_km(reported_point(), (post["lat"], post["lon"]))
@@ -121,8 +122,7 @@ def snap_to_nearest_post(points: DataFrame, posts: DataFrame, radius_km: float =
     own_cube = dict(zip(cube, (F.floor(axis / width) for axis in cartesian_km(reported_point()))))
     found = F.when(F.col("nearest.distance_km") <= radius_km, F.col("nearest"))
     return (
-        points.withColumns(own_cube)
-        .join(broadcast_if_small(nearby, growth=8), cube, "left")
+        join_on_key(points.withColumns(own_cube), nearby, cube, "left")
         .withColumn("nearest", F.array_min(F.transform("posts", measured)))
         .select(
             *points.columns,

@@ -17,14 +17,14 @@ LAST_BUCKET = 250
 def join_on_key(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join of two large tables in which a hot key is split over many tasks.
+    """An equi-join in which a hot key is split over many tasks.
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle and
     nothing later relies on the join's partitioning. An aggregate on the same key just before or
     after the join would silently switch that off. Joining on a hash of the key as well gives the
     join a partitioning of its own. The key must have the same types on both sides.
 
-    Both sides grow with the data, so neither is broadcast unless the caller has marked ``right``.
+    Nothing is broadcast unless the caller has passed ``right`` through ``broadcast_if_small``.
     """
     key_hash = F.hash(*on)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))

@@ -33,7 +33,7 @@ def join_km_markers(rows: DataFrame, markers: DataFrame) -> DataFrame:
     at_site = markers.select(
         F.col("rodovia").alias(HIGHWAY), F.col("km").alias("num_km"), "lat", "lon"
     )
-    return rows.join(broadcast_if_small(at_site), [HIGHWAY, "num_km"], "left")
+    return joins.join_on_key(rows, broadcast_if_small(at_site), [HIGHWAY, "num_km"], "left")
 
 
 def one_marker_per_km(markers: DataFrame) -> DataFrame:
@@ -95,9 +95,9 @@ def join_first_segment(
     )
     lined_up = broadcast_if_small(lined_up, growth=joins.LAST_BUCKET + 1)
     matches = F.filter("candidates", lambda s: F.col("km").between(s["km_inicial"], s["km_final"]))
+    in_buckets = rows.withColumn("bucket", joins.km_bucket(F.col("km")))
     return (
-        rows.withColumn("bucket", joins.km_bucket(F.col("km")))
-        .join(lined_up, [HIGHWAY, "bucket"], "left")
+        joins.join_on_key(in_buckets, lined_up, [HIGHWAY, "bucket"], "left")
         .withColumn("segment", F.get(matches, 0))
         .withColumns({name: F.col("segment")[field] for field, name in _SEGMENT_ATTRIBUTES.items()})
         .drop("bucket", "candidates", "segment")

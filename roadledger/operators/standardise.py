@@ -107,10 +107,10 @@ def parse_date_time(rows: DataFrame, pad_times: bool = False) -> DataFrame:
     )
 
 
-def label_recoding(lookup: str) -> Recoding:
+def label_recoding(lookup: str, keep_miss: bool = True) -> Recoding:
     """How one of the ``LABELS`` is looked up: codes as they are, text after cleaning."""
     source = F.col(LOOKUP_COLUMNS[lookup])
-    return Recoding(lookup, source if lookup in CODE_LOOKUPS else clean(source))
+    return Recoding(lookup, source if lookup in CODE_LOOKUPS else clean(source), keep_miss)
 
 
 def harmonise_labels(rows: DataFrame, lookups: Lookups) -> DataFrame:

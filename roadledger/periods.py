@@ -46,14 +46,17 @@ class Periods:
 
     @property
     def first_day(self) -> date:
+        """1 January of the first year."""
         return date(self.years[0], 1, 1)
 
     @property
     def last_day(self) -> date:
+        """``as_of``, or the end of the last year if that comes first."""
         return min(self.as_of, date(self.years[-1], 12, 31))
 
     @property
     def yesterday(self) -> date:
+        """The last day that is complete on ``as_of``."""
         return self.as_of - timedelta(days=1)
 
 

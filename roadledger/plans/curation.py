@@ -55,6 +55,7 @@ class Corrections:
 
     @classmethod
     def all(cls) -> Corrections:
+        """Every correction switched on."""
         return cls(**{field.name: True for field in fields(cls)})
 
 
@@ -78,14 +79,14 @@ def curate(
 
 
 def _occurrence_half(tables: Tables, periods: Periods, corrections: Corrections) -> DataFrame:
+    """When and where each accident happened, and who was involved. The order of steps matters."""
     lookups = tables.lookups
     years = involvement.accident_years(tables.occurrences, tables.details, periods)
     if corrections.count_once:
         years = years.withColumn("copies", F.lit(1))
     involved = involvement.classify_severity(years, tables.vehicles, tables.victims, lookups)
     rows = extract.publishable_occurrences(tables.occurrences, periods)
-    # A shuffle join shares the costly steps below among all cores, however few files there are.
-    rows = join_on_key(rows, involved.hint("merge"), YEAR_KEY)
+    rows = join_on_key(rows, involved, YEAR_KEY)
 
     # Repeated markers and segments could only produce rows that are merged again below.
     markers, segments = tables.markers.drop("lote").distinct(), tables.segments.distinct()
@@ -105,6 +106,7 @@ def _occurrence_half(tables: Tables, periods: Periods, corrections: Corrections)
 
 
 def _detail_half(tables: Tables) -> DataFrame:
+    """What happened in each accident, and under which conditions."""
     rows = standardise.standardise_text(spread_if_small(extract.finalised(tables.details)))
     return _distinct_half(standardise.harmonise_labels(rows, tables.lookups).drop("concessionaria"))
 

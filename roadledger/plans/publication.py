@@ -1,5 +1,6 @@
 """The full run: curate every year, then publish open data, dashboard table and point table."""
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
@@ -23,6 +24,7 @@ from roadledger.sources.tables import CURATION_INPUTS, Tables
 from roadledger.storage import replace_table
 
 _CURATION = "curated"
+_log = logging.getLogger(__name__)
 
 
 class Publication:
@@ -70,7 +72,7 @@ class Publication:
         run = self.ledger.start(self._parameters(), resume)
         if curated is not None:
             replace_table(curated, f"{self.folder}/{_CURATION}", partition_by=["source_year"])
-            self.ledger.record(run, _CURATION)
+            self._record(run, _CURATION)
         pending = {name: write for name, write in self._writers().items() if name not in finished}
         self._write_all(run, pending)
         return list(pending)
@@ -79,6 +81,10 @@ class Publication:
         """The stored curated table that the outputs are written from."""
         return self.spark.read.schema(schemas.CURATED).parquet(f"{self.folder}/{_CURATION}")
 
+    def _record(self, run: int, step: str) -> None:
+        self.ledger.record(run, step)
+        _log.info("run %d in %s finished %s", run, self.folder, step)
+
     def _parameters(self) -> dict:
         return {
             "years": list(self.periods.years),
@@ -107,7 +113,7 @@ class Publication:
                 return
             try:
                 writers[name]()
-                self.ledger.record(run, name)
+                self._record(run, name)
             except BaseException:
                 failed.set()
                 raise

@@ -47,7 +47,7 @@ def quarantine(occurrences: DataFrame, folder: str) -> Screened:
 def exclusion_audit(occurrences: DataFrame, details: DataFrame, periods: Periods) -> DataFrame:
     """Accident details per operator and ``outcome``: published, or the test that keeps them out.
 
-    A key with several occurrence rows is judged by the one that gets furthest.
+    A key with several occurrence rows takes the outcome of the one that gets furthest.
     """
     tests = {
         "outside_period": periods.hold(F.col("data_ocorrencia")),

@@ -1,6 +1,7 @@
 """Parquet tables that jobs update without readers ever seeing half of a change."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from roadledger.operators.sizing import broadcast_if_small
 
 # Tasks that may share the writing of one partition before adaptive execution splits it further.
 _WRITERS_PER_PARTITION = 4
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,7 @@ class Partitioning:
     value: Callable[[], Column]
 
     def column(self) -> Column:
+        """A row's partition; -1 where the value is null."""
         return F.coalesce(self.value().cast("long"), F.lit(-1)).alias(self.name)
 
     def values_in(self, rows: DataFrame) -> set[int]:
@@ -64,10 +67,10 @@ class VersionedTable:
     partitioning: Partitioning = UNDIVIDED
 
     def _head(self) -> dict:
-        versions = storage.list_names(self.spark, f"{self.folder}/versions")
-        if not versions:
+        newest = storage.last_match(self.spark, f"{self.folder}/versions", "*.json")
+        if newest is None:
             return {"version": 0, "batch_id": -1, "partitions": {}}
-        return json.loads(storage.read_text(self.spark, f"{self.folder}/versions/{versions[-1]}"))
+        return json.loads(storage.read_text(self.spark, newest))
 
     def version(self) -> int:
         """The number of changes committed so far."""
@@ -118,6 +121,7 @@ class VersionedTable:
         }
         path = f"{self.folder}/versions/{version['version']:010d}.json"
         storage.create_text(self.spark, path, json.dumps(version))
+        _log.info("committed %s with %d new partitions", path, len(written))
 
     def merge(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
         """Delete the rows that match one of ``keys``, then insert ``rows``.

@@ -3,6 +3,7 @@
 Paths are whatever Hadoop understands: local, HDFS or an object store.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -26,6 +27,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last path in ``folder`` that matches a glob. Unlike a listing it suits a large folder."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    files, location = _resolve(spark, f"{literal_folder}/{pattern}")
+    matches = files.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     files, location = _resolve(spark, path)
@@ -89,13 +98,13 @@ def replace_subfolders(
     Spark writes the new files aside and moves them in only when all tasks have succeeded, so
     readers keep the old ones until then. ``options`` are those of ``DataFrameWriter.save``.
     """
-    spark = frame.sparkSession
-    before = {path: list_names(spark, path) for path in (f"{parent}/{column}={v}" for v in values)}
+    spark, paths = frame.sparkSession, [f"{parent}/{column}={value}" for value in values]
+    old_files = [last_match(spark, path, "part-*") for path in paths]
     writer = frame.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
     writer.save(parent, mode="overwrite", **options)
-    # That leaves a value without rows alone, outdated files included.
-    for path, files in before.items():
-        if list_names(spark, path) == files:
+    # That leaves a value without rows alone. Every write names its files anew, so this shows.
+    for path, old_file in zip(paths, old_files):
+        if last_match(spark, path, "part-*") == old_file:
             frame.drop(column).limit(0).write.save(path, mode="overwrite", **options)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roadledger.sources.tables import Tables
-from roadledger.storage import scratch_folder
+from roadledger.storage import list_names, scratch_folder
 
 FILES_PER_BATCH = 1000
 
@@ -27,9 +27,10 @@ def replay(tables: Tables, name: str, without: Sequence[str] = (), batches: int
     files. Its rows are then copied, unchanged, into more files in scratch space.
     """
     spark, stored, folder = tables.spark, getattr(tables, name).drop(*without), tables.path(name)
-    if len(stored.inputFiles()) < batches:
+    files = len(stored.inputFiles())
+    if files < batches:
         folder = scratch_folder(spark, "replay")
         stored.write.option("maxRecordsPerFile", ceil(stored.count() / batches)).parquet(folder)
-        stored = spark.read.schema(stored.schema).parquet(folder)
-    files_per_batch = min(max(len(stored.inputFiles()) // batches, 1), FILES_PER_BATCH)
+        files = len(list_names(spark, folder))
+    files_per_batch = min(max(files // batches, 1), FILES_PER_BATCH)
     return watch_folder(spark, folder, stored.schema, files_per_batch)

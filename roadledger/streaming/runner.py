@@ -72,7 +72,10 @@ def merging(
         # Computing a batch advances the stream's state. That has to happen exactly once, even if
         # the batch is then skipped or read several times.
         replace_table(batch, current_batch)
-        if batch_id > table.last_batch_id():
+        applied = table.last_batch_id()
+        if batch_id < applied:
+            raise RuntimeError(f"the checkpoint in {table.folder} is older than its table")
+        if batch_id > applied:
             merge(read_folders(table.spark, [current_batch], batch.schema), batch_id)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply)

@@ -85,6 +85,11 @@ def test_tables_over_the_limit_are_joined_without_broadcast(
         assert_matches_sql(curated, specification("curate_accidents"), awkward_source)
 
 
+def test_one_day_is_picked_out_of_the_facts_without_shuffling_them(spark, awkward_source, plan_of):
+    plan = plan_of(queries.daily_report(spark, awkward_source))
+    assert set(re.findall(r"(\w+Join) .*LeftSemi", plan)) == {"BroadcastHashJoin"}
+
+
 @pytest.fixture
 def one_key_has_a_third(spark, source):
     random, numbers = Random(9), range(30_000)

@@ -17,7 +17,7 @@ from roadledger.specifications import specification
 from roadledger.streaming import queries
 from roadledger.streaming.arrivals import replay
 from roadledger.streaming.hot_keys import HotKeys
-from tests.builders import arrow_table, detail, occurrence
+from tests.builders import arrow_table, detail, occurrence, revision
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 ARRIVING = dict.fromkeys(TOPICS["Streams"], ["occurrences"]) | {
@@ -96,6 +96,15 @@ def test_a_repeated_batch_is_not_added_twice(spark, source, tmp_path, monkeypatc
     assert_same_rows(job(spark, inbox.source, output=inbox.output).select(count), [(3,)])
 
 
+def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_rows(spark, source, tmp_path):
+    inbox = Inbox(tmp_path, source(), ["revisions"])
+    ahead = VersionedTable(spark, inbox.output, SOURCES["revisions"].schema)
+    ahead.replace_partitions(ahead.read(), [], batch_id=5)
+    inbox.deliver("revisions", [revision(1, 8, occurrence(1))])
+    with pytest.raises(StreamingQueryException, match="older than its table"):
+        queries.stream_apply_revisions(spark, inbox.source, inbox.output)
+
+
 def test_a_late_event_joins_two_episodes_across_new_year(spark, source, tmp_path):
     inbox = Inbox(tmp_path, source(), ["occurrences"])
 

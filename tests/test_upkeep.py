@@ -74,6 +74,15 @@ def test_a_small_file_is_never_overwritten(spark, tmp_path):
     assert storage.list_names(spark, f"{tmp_path}/versions") == ["1.json"]
 
 
+def test_the_last_match_is_found_in_a_folder_with_glob_characters(spark, tmp_path):
+    folder = tmp_path / "run [1]{a}*"
+    assert storage.last_match(spark, str(folder), "*.json") is None
+    folder.mkdir()
+    for name in ("02.json", "10.json", "01.json", "99.txt"):
+        (folder / name).touch()
+    assert storage.last_match(spark, str(folder), "*.json").endswith("/10.json")
+
+
 @pytest.mark.parametrize("second_label", ["L02-BETA", "L01-ALFA"], ids=["own", "shared"])
 def test_an_incremental_refresh_equals_a_rebuild(spark, source, tmp_path, second_label):
     rows = [occurrence(1), occurrence(1, 2, km=7), occurrence(2), occurrence(3, day=20210101)]
