@@ -16,6 +16,7 @@ from roadledger.operators import involvement
 from roadledger.operators.extract import detailed_keys
 from roadledger.operators.incidents import incident_keys, incidents, with_casualties
 from roadledger.operators.network import posts
+from roadledger.operators.standardise import LOOKUP_COLUMNS
 from roadledger.periods import DEFAULT_PERIODS, Periods
 from roadledger.plans import inputs
 from roadledger.plans.queries import curate_accidents
@@ -26,79 +27,92 @@ from roadledger.storage import scratch_folder
 
 def yearly_trend(spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Accidents and casualties per operator and year, with the change from the year before."""
-    return trends.yearly_trend(inputs.casualty_rows(Tables(spark, source)), periods)
+    rows = inputs.casualty_rows(Tables(spark, source), "day")
+    return trends.yearly_trend(rows, periods)
 
 
 def monthly_series(
     spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS
 ) -> DataFrame:
     """A gap-free monthly series per highway, with twelve-month running totals."""
-    return trends.monthly_series(inputs.casualty_rows(Tables(spark, source)), periods)
+    rows = inputs.casualty_rows(Tables(spark, source), "highway", "day")
+    return trends.monthly_series(rows, periods)
 
 
 def daily_series(spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Network-wide figures for every day, with a weekly mean and the year's deaths so far."""
-    return trends.daily_series(inputs.casualty_rows(Tables(spark, source)), periods)
+    rows = inputs.casualty_rows(Tables(spark, source), "day")
+    return trends.daily_series(rows, periods)
 
 
 def hour_weekday_profile(spark: SparkSession, source: str) -> DataFrame:
     """When accidents and fatal accidents happen, by weekday and hour."""
-    return trends.hour_weekday_profile(inputs.casualty_rows(Tables(spark, source)))
+    rows = inputs.casualty_rows(Tables(spark, source), "moment")
+    return trends.hour_weekday_profile(rows)
 
 
 def period_comparison(
     spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS
 ) -> DataFrame:
     """This year so far beside the same days of last year, per highway."""
-    return trends.period_comparison(inputs.casualty_rows(Tables(spark, source)), periods.as_of)
+    rows = inputs.casualty_rows(Tables(spark, source), "highway", "day")
+    return trends.period_comparison(rows, periods.as_of)
 
 
 def highway_ranking(
     spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS
 ) -> DataFrame:
     """The highways ranked by deaths in each year, and how their rank moved."""
-    return trends.highway_ranking(inputs.casualty_rows(Tables(spark, source)), periods)
+    rows = inputs.casualty_rows(Tables(spark, source), "highway", "day")
+    return trends.highway_ranking(rows, periods)
 
 
 def death_free_spells(
     spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS
 ) -> DataFrame:
     """Each highway's longest and current run of days without a fatal accident."""
-    return trends.death_free_spells(inputs.casualty_rows(Tables(spark, source)), periods)
+    rows = inputs.casualty_rows(Tables(spark, source), "highway", "day")
+    return trends.death_free_spells(rows, periods)
 
 
 def unusual_days(spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """The days on which an operator had far more accidents than usual for that weekday."""
-    return trends.unusual_days(inputs.accident_rows(Tables(spark, source)), periods)
+    rows = inputs.accident_rows(Tables(spark, source), "day")
+    return trends.unusual_days(rows, periods)
 
 
 def km_profile(spark: SparkSession, source: str) -> DataFrame:
     """Accidents and casualties along each highway, km by km, with a five-km total."""
-    return sites.km_profile(inputs.casualty_rows(Tables(spark, source)))
+    rows = inputs.casualty_rows(Tables(spark, source), "highway", "num_km")
+    return sites.km_profile(rows)
 
 
 def critical_points(
     spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS
 ) -> DataFrame:
     """The ten worst kilometres of each operator, and how persistent they are."""
-    return sites.critical_points(inputs.casualty_rows(Tables(spark, source)), periods)
+    rows = inputs.casualty_rows(Tables(spark, source), "highway", "num_km", "day")
+    return sites.critical_points(rows, periods)
 
 
 def critical_stretches(spark: SparkSession, source: str) -> DataFrame:
     """Neighbouring accident-heavy kilometres, joined into stretches that deserve road works."""
-    return sites.critical_stretches(inputs.accident_rows(Tables(spark, source)))
+    rows = inputs.accident_rows(Tables(spark, source), "highway", "num_km")
+    return sites.critical_stretches(rows)
 
 
 def segment_accident_density(spark: SparkSession, source: str) -> DataFrame:
     """Accidents per km on every road segment, quiet segments included."""
     tables = Tables(spark, source)
-    return sites.segment_accident_density(inputs.accident_rows(tables), tables.segments)
+    rows = inputs.accident_rows(tables, "highway", "km")
+    return sites.segment_accident_density(rows, tables.segments)
 
 
 def accident_rate_per_km(spark: SparkSession, source: str) -> DataFrame:
     """Accidents and deaths per km of conceded road, for each lot and highway."""
     tables = Tables(spark, source)
-    return sites.accident_rate_per_km(inputs.casualty_rows(tables), tables.segments, tables.lookups)
+    rows = inputs.casualty_rows(tables, "highway")
+    return sites.accident_rate_per_km(rows, tables.segments, tables.lookups)
 
 
 def density_grid(spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
@@ -108,7 +122,8 @@ def density_grid(spark: SparkSession, source: str, periods: Periods = DEFAULT_PE
 
 def hotspot_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Accident hot spots of any shape, also where several highways meet."""
-    return maps.hotspot_clusters(inputs.accident_rows(Tables(spark, source)))
+    rows = inputs.accident_rows(Tables(spark, source), "latitude", "longitude")
+    return maps.hotspot_clusters(rows)
 
 
 def secondary_accidents(spark: SparkSession, source: str) -> DataFrame:
@@ -151,13 +166,14 @@ def class_breakdown(spark: SparkSession, source: str) -> DataFrame:
     """Frequency and deadliness of each accident class and subclass."""
     tables = Tables(spark, source)
     keys = with_casualties(incident_keys(tables.occurrences), tables.victims, tables.lookups)
-    return circumstances.class_breakdown(inputs.details_of(tables, keys), tables.lookups)
+    details = inputs.details_of(tables, keys, LOOKUP_COLUMNS["class"], LOOKUP_COLUMNS["subclass"])
+    return circumstances.class_breakdown(details, tables.lookups)
 
 
 def leading_causes(spark: SparkSession, source: str) -> DataFrame:
     """The probable causes that make up four fifths of each operator's explained accidents."""
     tables = Tables(spark, source)
-    details = inputs.details_of(tables, incident_keys(tables.occurrences))
+    details = inputs.details_of(tables, incident_keys(tables.occurrences), LOOKUP_COLUMNS["cause"])
     return circumstances.leading_causes(details, tables.lookups)
 
 

@@ -32,19 +32,22 @@ def fatality_odds_ratios(spark: SparkSession, source: str) -> DataFrame:
 def expected_accidents_per_km(spark: SparkSession, source: str) -> DataFrame:
     """Each kilometre's long-run accident count, shrunk towards its highway's mean."""
     tables = Tables(spark, source)
-    return expected.expected_accidents(inputs.accident_rows(tables), posts(tables.markers))
+    rows = inputs.accident_rows(tables, "highway", "num_km")
+    return expected.expected_accidents(rows, posts(tables.markers))
 
 
 def monthly_forecast(
     spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS
 ) -> DataFrame:
     """Each operator's monthly accidents forecast a year ahead, beside what happened."""
-    return forecast.monthly_forecast(inputs.accident_rows(Tables(spark, source)), periods)
+    rows = inputs.accident_rows(Tables(spark, source), "day")
+    return forecast.monthly_forecast(rows, periods)
 
 
 def accident_zones(spark: SparkSession, source: str) -> DataFrame:
     """The accident map divided into 25 compact zones."""
-    return zones.accident_zones(inputs.accident_rows(Tables(spark, source)))
+    rows = inputs.accident_rows(Tables(spark, source), "latitude", "longitude")
+    return zones.accident_zones(rows)
 
 
 def injury_risk_model(

@@ -27,21 +27,29 @@ from roadledger.schemas import KEY
 
 SITE = ["highway", "num_km"]
 
+# Each derived column: how it is read, and from which raw columns.
+_MEANINGS = {
+    "highway": (lambda name: name, ["nome_reduzido_rodovia"]),
+    "km": (written_km, ["num_km", "qtd_complemento"]),
+    "day": (calendar_day, ["data_ocorrencia"]),
+    "moment": (moment, ["data_ocorrencia", "hora_ocorrencia"]),
+    "latitude": (to_number, ["cod_latitude"]),
+    "longitude": (to_number, ["cod_longitude"]),
+}
+
 
 def describe(occurrences: DataFrame) -> DataFrame:
     """Add what the raw columns mean: ``highway``, ``km``, ``day``, ``moment`` and coordinates.
 
-    Each is null where it cannot be read. Spark computes only those that a job goes on to use.
+    Each is added if its raw columns are there, and is null where they cannot be read. Spark
+    computes only those that a job goes on to use.
     """
-    number = F.col("data_ocorrencia")
+    present = set(occurrences.columns)
     return occurrences.withColumns(
         {
-            "highway": F.col("nome_reduzido_rodovia"),
-            "km": written_km(F.col("num_km"), F.col("qtd_complemento")),
-            "day": calendar_day(number),
-            "moment": moment(number, F.col("hora_ocorrencia")),
-            "latitude": to_number(F.col("cod_latitude")),
-            "longitude": to_number(F.col("cod_longitude")),
+            name: read(*map(F.col, raw))
+            for name, (read, raw) in _MEANINGS.items()
+            if present.issuperset(raw)
         }
     )
 
@@ -97,9 +105,17 @@ def with_casualties(keys: DataFrame, victims: DataFrame, lookups: Lookups) -> Da
     return join_summaries(keys, casualties, "left").fillna(0, subset=["injured", "deaths"])
 
 
-def accident_rows(occurrences: DataFrame, accident_keys: DataFrame) -> DataFrame:
-    """The incidents of the given distinct keys, with whatever else those keys carry."""
-    return describe(join_on_key(occurrences.where(scope.in_scope()), accident_keys, KEY))
+def accident_rows(
+    occurrences: DataFrame, accident_keys: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """The incidents of the given distinct keys, with whatever else those keys carry.
+
+    Only the raw or derived ``columns`` are kept, and incidents that agree in them are merged.
+    """
+    sources = {name: raw for name, (_, raw) in _MEANINGS.items()}
+    raw = [source for name in columns for source in sources.get(name, [name])]
+    variants = occurrences.where(scope.in_scope()).select(*dict.fromkeys([*KEY, *raw])).distinct()
+    return describe(join_on_key(variants, accident_keys, KEY))
 
 
 def count_keys(rows: DataFrame, by: Sequence[str]) -> DataFrame:

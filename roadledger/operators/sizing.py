@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 _MEGABYTE = 1024 * 1024
 # Stored bytes up to which a table is sent to every executor.
 BROADCAST_LIMIT = 16 * _MEGABYTE
+# Rows up to which such a table may have been exploded.
+BROADCAST_ROWS = 500_000
 
 
 def _size(frame: DataFrame) -> int:
@@ -18,8 +20,14 @@ def broadcast_if_small(frame: DataFrame, growth: int = 1) -> DataFrame:
 
     Anything larger, or of unknown size, is left to a shuffle join. Spark's size statistics do not
     see rows that ``explode`` adds, so ``growth`` states the most that one row can have become.
+    Where that worst case would be too much, the rows are counted.
     """
-    return F.broadcast(frame) if _size(frame) * growth <= BROADCAST_LIMIT else frame
+    size = _size(frame)
+    if size > BROADCAST_LIMIT:
+        return frame
+    if size * growth <= BROADCAST_LIMIT or frame.count() <= BROADCAST_ROWS:
+        return F.broadcast(frame)
+    return frame.hint("merge")
 
 
 def spread_if_small(frame: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The shared starting points of audits, analyses and models."""
+"""The shared starting points of audits, analyses and models.
+
+Callers name the columns that they need. Rows are cut to those and made distinct before any join,
+so a much-repeated record collapses on the map side.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -9,20 +13,19 @@ from roadledger.schemas import KEY
 from roadledger.sources.tables import Tables
 
 
-def accident_rows(tables: Tables) -> DataFrame:
-    """The in-scope occurrence rows whose key has a final accident detail."""
-    return incidents.accident_rows(tables.occurrences, detailed_keys(tables.details))
+def accident_rows(tables: Tables, *columns: str) -> DataFrame:
+    """Key and ``columns`` of the in-scope occurrence rows whose key has a final accident detail."""
+    return incidents.accident_rows(tables.occurrences, detailed_keys(tables.details), columns)
 
 
 def detailed_casualties(tables: Tables) -> DataFrame:
     """One row per key that has a final accident detail, with its ``injured`` and ``deaths``."""
-    keys = detailed_keys(tables.details)
-    return incidents.with_casualties(keys, tables.victims, tables.lookups)
+    return incidents.with_casualties(detailed_keys(tables.details), tables.victims, tables.lookups)
 
 
-def casualty_rows(tables: Tables) -> DataFrame:
+def casualty_rows(tables: Tables, *columns: str) -> DataFrame:
     """The ``accident_rows``, each with the ``injured`` and ``deaths`` of its key."""
-    return incidents.accident_rows(tables.occurrences, detailed_casualties(tables))
+    return incidents.accident_rows(tables.occurrences, detailed_casualties(tables), columns)
 
 
 def accidents(tables: Tables) -> DataFrame:
@@ -30,6 +33,6 @@ def accidents(tables: Tables) -> DataFrame:
     return join_summaries(detailed_casualties(tables), incidents.incident_keys(tables.occurrences))
 
 
-def details_of(tables: Tables, keys: DataFrame) -> DataFrame:
-    """The final accident details of distinct ``keys``, with whatever else those carry."""
-    return join_on_key(finalised(tables.details), keys, KEY)
+def details_of(tables: Tables, keys: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the final details of distinct ``keys``, with whatever else those carry."""
+    return join_on_key(finalised(tables.details).select(*KEY, *columns).distinct(), keys, KEY)

@@ -120,18 +120,21 @@ def snap_to_nearest_post(spark: SparkSession, source: str) -> DataFrame:
 def network_gaps_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """The stretches that the network covers never or twice, and the accidents they affect."""
     tables = Tables(spark, source)
-    return places.network_gaps_overlaps(inputs.accident_rows(tables), tables.segments)
+    rows = inputs.accident_rows(tables, "highway", "km")
+    return places.network_gaps_overlaps(rows, tables.segments)
 
 
 def municipality_mismatches(spark: SparkSession, source: str) -> DataFrame:
     """Reported municipalities that differ from the one the network gives for that km."""
     tables = Tables(spark, source)
-    return places.municipality_mismatches(inputs.accident_rows(tables), tables.segments)
+    rows = inputs.accident_rows(tables, "highway", "km", "nome_municipio")
+    return places.municipality_mismatches(rows, tables.segments)
 
 
 def duplicate_report_groups(spark: SparkSession, source: str) -> DataFrame:
     """Groups of accidents that were probably reported several times under different numbers."""
-    return duplicates.duplicate_report_groups(inputs.accident_rows(Tables(spark, source)))
+    rows = inputs.accident_rows(Tables(spark, source), "highway", "num_km", "moment")
+    return duplicates.duplicate_report_groups(rows)
 
 
 def audit_sample(spark: SparkSession, source: str) -> DataFrame:

@@ -21,7 +21,7 @@ def ingest_occurrences(occurrences: DataFrame, folder: str) -> StreamJob:
     state would otherwise be a second copy of the table.
     """
     columns = schemas.OCCURRENCES.names
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}), 256))
     year = F.coalesce(F.year(calendar_day(F.col("data_ocorrencia"))), F.lit(0))
     first_copies = occurrences.withColumn("digest", digest).dropDuplicates(["digest"])
     landed = first_copies.select(*columns, year.alias("landing_year"))

@@ -74,7 +74,7 @@ def test_the_forecast_beats_last_year_without_seeing_the_future(spark, sample_so
     )
     assert error < 0.85 * error_of_last_year
 
-    past = accident_rows(Tables(spark, sample_source)).where("data_ocorrencia <= 20251031")
+    past = accident_rows(Tables(spark, sample_source), "day").where("data_ocorrencia <= 20251031")
     blind = forecast.monthly_forecast(past, DEFAULT_PERIODS).drop("actual")
     assert_same_rows(blind, [(code, month, predicted) for code, month, _, predicted in found])
 

@@ -85,6 +85,16 @@ def test_tables_over_the_limit_are_joined_without_broadcast(
         assert_matches_sql(curated, specification("curate_accidents"), awkward_source)
 
 
+@pytest.mark.parametrize(("copies", "join"), [(2, "BroadcastHashJoin"), (20_000, "SortMergeJoin")])
+def test_an_exploded_table_is_counted_before_it_is_broadcast(
+    spark, awkward_source, plan_of, copies, join
+):
+    tables = Tables(spark, awkward_source)
+    exploded = tables.markers.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    checked = sizing.broadcast_if_small(exploded, growth=20_000)
+    assert join in plan_of(tables.segments.join(checked, "rodovia"))
+
+
 def test_one_day_is_picked_out_of_the_facts_without_shuffling_them(spark, awkward_source, plan_of):
     plan = plan_of(queries.daily_report(spark, awkward_source))
     assert set(re.findall(r"(\w+Join) .*LeftSemi", plan)) == {"BroadcastHashJoin"}
@@ -106,7 +116,8 @@ def test_both_joins_of_curation_split_a_hot_key(spark, one_key_has_a_third, plan
 
 def test_a_hot_key_is_split_even_before_an_aggregate_on_it(spark, one_key_has_a_third, plan_of):
     with overridden(spark, AS_IF_LARGE):
-        per_key = inputs.casualty_rows(one_key_has_a_third).groupBy(schemas.KEY).max("latitude")
+        rows = inputs.casualty_rows(one_key_has_a_third, "latitude")
+        per_key = rows.groupBy(schemas.KEY).max("latitude")
         assert len(per_key.collect()) == 20_001
     assert "skew=true" in plan_of(per_key)
 
