@@ -10,6 +10,7 @@ from roadledger.functions.temporal import clock_seconds
 from roadledger.operators.incidents import SITE, dated_between, incidents, with_moment
 from roadledger.periods import Periods
 from roadledger.sinks.versioned import VersionedTable, by_year_of
+from roadledger.streaming.repeats import first_copies
 from roadledger.streaming.runner import StreamJob, merging, upserting
 
 _EPISODES = schemas.struct(
@@ -24,7 +25,7 @@ _EPISODES = schemas.struct(
 def _new_events(occurrences: DataFrame, place: list[str], periods: Periods) -> DataFrame:
     """Each combination of key, ``place`` and moment, the first time that it arrives."""
     dated = dated_between(incidents(occurrences), periods.first_day, periods.last_day)
-    return with_moment(dated).select(*schemas.KEY, *place, "moment").dropna().dropDuplicates()
+    return first_copies(with_moment(dated).select(*schemas.KEY, *place, "moment").dropna())
 
 
 def _join_episodes(pieces: DataFrame, gap_seconds: int) -> DataFrame:

@@ -15,6 +15,7 @@ from roadledger.operators.lookups import Lookups
 from roadledger.schemas import KEY
 from roadledger.sinks.versioned import VersionedTable, by_occurrence_number, by_year_of
 from roadledger.storage import scratch_folder
+from roadledger.streaming.repeats import first_copies
 from roadledger.streaming.runner import StreamJob, appending, merging, upserting
 
 _DAILY_FIGURES = schemas.struct(
@@ -49,7 +50,7 @@ def daily_report(occurrences: DataFrame, casualties: DataFrame, folder: str) ->
         report.replace_partitions(updated, years, batch_id)
 
     key_days = incidents(occurrences).select(*KEY, F.col("day").alias("report_day")).dropna()
-    return merging(key_days.dropDuplicates(), report, add)
+    return merging(first_copies(key_days), report, add)
 
 
 def victim_severity(victims: DataFrame, lookups: Lookups, folder: str) -> StreamJob:

@@ -11,20 +11,15 @@ from roadledger.operators.revisions import latest_revisions
 from roadledger.periods import Periods
 from roadledger.sinks.versioned import VersionedTable, by_occurrence_number
 from roadledger.streaming.hot_keys import NO_HOT_KEYS, HotKeys
+from roadledger.streaming.repeats import first_copies
 from roadledger.streaming.runner import StreamJob, appending, merging
 
 
 def ingest_occurrences(occurrences: DataFrame, folder: str) -> StreamJob:
-    """Land each distinct occurrence row once, divided by ``landing_year``; 0 if it has no day.
-
-    A repeat may come at any time, so every row seen is remembered, as its SHA-256 digest. The
-    state would otherwise be a second copy of the table.
-    """
-    columns = schemas.OCCURRENCES.names
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}), 256))
+    """Land each distinct occurrence row once, divided by ``landing_year``; 0 if it has no day."""
     year = F.coalesce(F.year(calendar_day(F.col("data_ocorrencia"))), F.lit(0))
-    first_copies = occurrences.withColumn("digest", digest).dropDuplicates(["digest"])
-    landed = first_copies.select(*columns, year.alias("landing_year"))
+    new_rows = first_copies(occurrences.select(schemas.OCCURRENCES.names), as_digest=True)
+    landed = new_rows.withColumn("landing_year", year)
     return appending(landed, folder, partition_by=["landing_year"])
 
 

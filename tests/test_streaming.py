@@ -14,8 +14,8 @@ from roadledger.catalog import TOPICS
 from roadledger.sinks.versioned import VersionedTable
 from roadledger.sources.tables import SOURCES, Tables
 from roadledger.specifications import specification
-from roadledger.streaming import queries
-from roadledger.streaming.arrivals import replay
+from roadledger.streaming import landing, queries
+from roadledger.streaming.arrivals import replay, watch_folder
 from roadledger.streaming.hot_keys import HotKeys
 from tests.builders import arrow_table, detail, occurrence, revision
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -134,6 +134,17 @@ def test_a_replay_comes_in_several_batches(spark, source, tmp_path, files):
     assert [batch.numInputRows for batch in query.recentProgress] == [30, 30, 30]
 
 
+def test_a_flood_of_copies_never_reaches_the_state(spark, source, tmp_path):
+    inbox = Inbox(tmp_path, source(), ["occurrences"])
+    inbox.deliver("occurrences", [occurrence(1)] * 25_000 + [occurrence(1, nome_municipio="")])
+    stream = watch_folder(spark, str(inbox.folders["occurrences"]), SOURCES["occurrences"].schema)
+    job = landing.ingest_occurrences(stream, inbox.output)
+    query = job.start()
+    query.awaitTermination()
+    assert job.read().count() == 2
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_salted_keys_keep_all_their_pairs_across_a_restart(spark, source, tmp_path):
     inbox = Inbox(tmp_path, source(), ["occurrences", "details"])
     inbox.deliver("occurrences", [occurrence(1)] * 1500 + [occurrence(2), occurrence(3)])
