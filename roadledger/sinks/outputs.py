@@ -41,6 +41,7 @@ class OpenData:
     folder: str
 
     def path(self, year: int) -> str:
+        """The folder of one year's files."""
         return f"{self.folder}/open_data/source_year={year}"
 
     def write_year(self, curated: DataFrame, year: int) -> None:
@@ -71,9 +72,11 @@ class OpenData:
 class Target(Protocol):
     """A table that is replaced as a whole."""
 
-    def replace(self, rows: DataFrame) -> None: ...
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's content, or raise."""
 
-    def read(self) -> DataFrame: ...
+    def read(self) -> DataFrame:
+        """The table's content, under lower-case column names."""
 
 
 @dataclass(frozen=True)
@@ -86,13 +89,16 @@ class FolderTarget:
 
     @property
     def path(self) -> str:
+        """The folder that readers open."""
         return f"{self.folder}/table={self.name}"
 
     def replace(self, rows: DataFrame) -> None:
+        """Write the new files aside, then move them in."""
         named = rows.withColumn("table", F.lit(self.name))
         replace_subfolders(named, self.folder, "table", [self.name], format="parquet")
 
     def read(self) -> DataFrame:
+        """The stored rows, under lower-case column names."""
         return projections.lowercase_columns(self.spark.read.parquet(self.path))
 
 
