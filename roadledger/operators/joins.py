@@ -26,9 +26,11 @@ def join_on_key(
 
     Nothing is broadcast unless the caller has passed ``right`` through ``broadcast_if_small``.
     """
-    key_hash = F.hash(*on)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
-    return left.hint("merge").join(right, ["_key_hash", *on], how).drop("_key_hash")
+    key_hash = "_key_hash"
+    while key_hash in left.columns:
+        key_hash += "_"
+    left, right = (side.withColumn(key_hash, F.hash(*on)) for side in (left, right))
+    return left.hint("merge").join(right, [key_hash, *on], how).drop(key_hash)
 
 
 def join_summaries(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
