@@ -3,6 +3,7 @@
 import json
 import logging
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -53,12 +54,12 @@ def by_occurrence_number(width: int = 65536, blocks: int = 4096) -> Partitioning
 
 
 @dataclass(frozen=True)
-class VersionedTable:
+class CommittedTable(ABC):
     """A partitioned table whose changes are written aside and then committed by one small file.
 
-    A change writes the partitions it touches to a new folder under ``data``. It takes effect when
-    the next file under ``versions`` lists the folder of every partition. A job that stops before
-    that leaves the old table, and untouched partitions keep their files. One job writes at a time.
+    A change writes to a new folder under ``data``. It takes effect when the next file under
+    ``versions`` lists every folder in use. A job that stops before that leaves the old table. One
+    job writes at a time.
     """
 
     spark: SparkSession
@@ -66,11 +67,13 @@ class VersionedTable:
     schema: StructType
     partitioning: Partitioning = UNDIVIDED
 
-    def _head(self) -> dict:
-        newest = storage.last_match(self.spark, f"{self.folder}/versions", "*.json")
-        if newest is None:
-            return {"version": 0, "batch_id": -1, "partitions": {}}
-        return json.loads(storage.read_text(self.spark, newest))
+    @abstractmethod
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. Later changes do not affect the result."""
+
+    @abstractmethod
+    def _paths_in_use(self) -> set[str]:
+        """The folders of the current version, relative to the table's."""
 
     def version(self) -> int:
         """The number of changes committed so far."""
@@ -80,16 +83,75 @@ class VersionedTable:
         """The latest stream batch that the table includes, or -1."""
         return self._head()["batch_id"]
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that the current version does not use, for a retention job to remove."""
+        in_use = self._paths_in_use()
+        return [
+            f"{self.folder}/data/{change}/{name}"
+            for change in storage.list_names(self.spark, f"{self.folder}/data")
+            for name in storage.list_names(self.spark, f"{self.folder}/data/{change}")
+            if f"data/{change}/{name}" not in in_use
+        ]
+
+    def _head(self) -> dict:
+        newest = storage.last_match(self.spark, f"{self.folder}/versions", "*.json")
+        if newest is None:
+            return {"version": 0, "batch_id": -1, "partitions": {}, "layers": []}
+        return json.loads(storage.read_text(self.spark, newest))
+
+    def _open(self, listings: list[dict], partitions: Iterable[int] | None) -> DataFrame:
+        """The rows in some results of ``_write``; with ``partitions``, only in those."""
+        wanted = None if partitions is None else {str(value) for value in partitions}
+        folders = [
+            f"{self.folder}/{path}"
+            for listing in listings
+            for value, path in listing.items()
+            if wanted is None or value in wanted
+        ]
+        return storage.read_folders(self.spark, folders, self.schema)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write ``rows`` aside, and return the path of each partition that got any."""
+        data = f"data/{uuid.uuid4().hex}"
+        writer = F.pmod(F.xxhash64(*self.schema.names), _WRITERS_PER_PARTITION)
+        (
+            rows.select(*self.schema.names, self.partitioning.column(), writer.alias("_writer"))
+            .hint("rebalance", self.partitioning.name, "_writer")
+            .drop("_writer")
+            .write.partitionBy(self.partitioning.name)
+            .parquet(f"{self.folder}/{data}")
+        )
+        names = storage.list_names(self.spark, f"{self.folder}/{data}")
+        return {name.partition("=")[2]: f"{data}/{name}" for name in names}
+
+    def _commit(self, head: dict, batch_id: int | None, **content) -> None:
+        """Make ``content`` the version that follows ``head``."""
+        version = {
+            "version": head["version"] + 1,
+            "batch_id": head["batch_id"] if batch_id is None else batch_id,
+            **content,
+        }
+        path = f"{self.folder}/versions/{version['version']:010d}.json"
+        storage.create_text(self.spark, path, json.dumps(version))
+        _log.info("committed %s", path)
+
+
+@dataclass(frozen=True)
+class VersionedTable(CommittedTable):
+    """A table in which a change rewrites the partitions it touches. Others keep their files."""
+
     def partition_folders(self) -> dict[int, str]:
         """Where the current files of each partition are."""
         paths = self._head()["partitions"]
         return {int(value): f"{self.folder}/{path}" for value, path in paths.items()}
 
+    def stored(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows as they are stored, with any bookkeeping that ``read`` leaves out."""
+        return self._open([self._head()["partitions"]], partitions)
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later changes do not affect the result."""
-        folders = self.partition_folders()
-        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        return storage.read_folders(self.spark, [folders[value] for value in wanted], self.schema)
+        return self.stored(partitions)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -99,49 +161,23 @@ class VersionedTable:
         self, rows: DataFrame, partitions: Iterable[int], batch_id: int | None = None
     ) -> None:
         """Exchange the content of ``partitions`` for ``rows``, which may also open new ones."""
-        head, data = self._head(), f"data/{uuid.uuid4().hex}"
-        writer = F.pmod(F.xxhash64(*self.schema.names), _WRITERS_PER_PARTITION)
-        (
-            rows.select(*self.schema.names, self.partitioning.column(), writer.alias("_writer"))
-            .hint("rebalance", self.partitioning.name, "_writer")
-            .drop("_writer")
-            .write.partitionBy(self.partitioning.name)
-            .parquet(f"{self.folder}/{data}")
-        )
-        names = storage.list_names(self.spark, f"{self.folder}/{data}")
-        written = {name.partition("=")[2]: f"{data}/{name}" for name in names}
+        head, written = self._head(), self._write(rows)
         replaced = {str(value) for value in partitions}
         kept = {value: path for value, path in head["partitions"].items() if value not in replaced}
         if clashes := kept.keys() & written.keys():
             raise ValueError(f"rows fall into partitions that were to stay: {sorted(clashes)}")
-        version = {
-            "version": head["version"] + 1,
-            "batch_id": head["batch_id"] if batch_id is None else batch_id,
-            "partitions": kept | written,
-        }
-        path = f"{self.folder}/versions/{version['version']:010d}.json"
-        storage.create_text(self.spark, path, json.dumps(version))
-        _log.info("committed %s with %d new partitions", path, len(written))
+        self._commit(head, batch_id, partitions=kept | written)
 
-    def merge(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
+    def merge(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the rows that match one of ``keys``, then insert ``rows``.
 
         The columns of ``keys`` must determine the partition, and every one of ``rows`` must match
         a key. ``keys`` is read twice, so it should be stored.
         """
         if touched := self.partitioning.values_in(keys):
-            stored = self.read(touched)
+            stored = self.stored(touched)
             kept = join_on_key(stored, broadcast_if_small(keys), keys.columns, "left_anti")
-            self.replace_partitions(
-                kept.unionByName(rows.select(self.schema.names)), touched, batch_id
-            )
+            self.replace_partitions(kept.unionByName(rows.select(self.schema.names)), touched)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use, for a retention job to remove."""
-        data, current = f"{self.folder}/data", set(self.partition_folders().values())
-        return [
-            f"{data}/{change}/{name}"
-            for change in storage.list_names(self.spark, data)
-            for name in storage.list_names(self.spark, f"{data}/{change}")
-            if f"{data}/{change}/{name}" not in current
-        ]
+    def _paths_in_use(self) -> set[str]:
+        return set(self._head()["partitions"].values())

@@ -7,6 +7,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _literal(path: str) -> str:
+    """A glob that matches only ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the visible entries of ``folder``; none if it does not exist."""
     files, location = _resolve(spark, folder)
@@ -27,10 +33,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The name and size of every file in ``folder``, hidden and empty ones included."""
+    files, location = _resolve(spark, folder)
+    found = filter(lambda status: status.isFile(), files.listStatus(location))
+    return {status.getPath().getName(): status.getLen() for status in found}
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, location = _resolve(spark, path)
+    return files.exists(location)
+
+
+def fingerprint(frame: DataFrame) -> str:
+    """A name that changes with the files behind ``frame``; always a new one if it has none."""
+    if not (paths := [_literal(unquote(path)) for path in frame.inputFiles()]):
+        return uuid.uuid4().hex
+    files = frame.sparkSession.read.format("binaryFile").load(paths)
+    stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(stamp)).first()[0]
+
+
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The last path in ``folder`` that matches a glob. Unlike a listing it suits a large folder."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    files, location = _resolve(spark, f"{literal_folder}/{pattern}")
+    files, location = _resolve(spark, f"{_literal(folder)}/{pattern}")
     matches = files.globStatus(location)
     return matches[-1].getPath().toString() if matches else None
 
