@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.scope import has_key
+from roadledger.operators.joins import join_summaries
 from roadledger.operators.ordered import first_per_group, in_range_blocks, look_around
 from roadledger.schemas import KEY
 
@@ -17,6 +18,14 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return first_per_group(revisions.where(has_key()), KEY, [F.desc(name) for name in _ORDER])
 
 
+def unapplied_revisions(revisions: DataFrame, applied: DataFrame) -> DataFrame:
+    """The ``latest_revisions`` that are later than their key's one row, if any, in ``applied``."""
+    order = F.struct(*_ORDER)
+    known = applied.select(*KEY, order.alias("applied"))
+    compared = join_summaries(latest_revisions(revisions), known, "left")
+    return compared.where(F.col("applied").isNull() | (order > F.col("applied"))).drop("applied")
+
+
 def occurrence_history(revisions: DataFrame) -> DataFrame:
     """The successive versions of each revised occurrence, with the time each was in force.
 

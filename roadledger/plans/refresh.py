@@ -1,27 +1,45 @@
 """Jobs that bring stored tables up to date after corrections, without rebuilding them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger import schemas
 from roadledger.operators.joins import join_on_key
-from roadledger.operators.revisions import latest_revisions
+from roadledger.operators.revisions import latest_revisions, unapplied_revisions
 from roadledger.operators.sizing import broadcast_if_small
 from roadledger.operators.standardise import label_recoding
 from roadledger.periods import Periods
 from roadledger.plans.curation import NO_CORRECTIONS, Corrections, curate, restrict_to_keys
 from roadledger.schemas import KEY
+from roadledger.sinks.layered import LayeredTable
 from roadledger.sinks.versioned import Partitioning, VersionedTable, by_occurrence_number
-from roadledger.sources.tables import Tables
+from roadledger.sources.tables import UNDATED_FACTS, Tables
 from roadledger.storage import materialise
 
 # How a key shows in the curated table, which holds the operator's label and not its code.
 _PUBLISHED_KEY = ["concessionaria", "id_mits"]
 
 
+class _RevisedOccurrences(VersionedTable):
+    """Occurrences stored with the revision that made them, and deleted keys as hidden rows."""
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        return _surviving(self.stored(partitions))
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        return super()._write(rows.to(self.schema))
+
+
 def occurrence_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The stored occurrences that revisions are merged into."""
-    return VersionedTable(spark, folder, schemas.OCCURRENCES, by_occurrence_number())
+    return _RevisedOccurrences(spark, folder, schemas.REVISIONS, by_occurrence_number())
+
+
+def revision_table(spark: SparkSession, folder: str) -> LayeredTable:
+    """The stored latest revision of every revised key, deletions included."""
+    return LayeredTable(spark, folder, schemas.REVISIONS, combine=latest_revisions)
 
 
 def curated_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -31,17 +49,19 @@ def curated_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def _surviving(latest: DataFrame) -> DataFrame:
-    return latest.where(~F.col("is_deleted")).select(schemas.OCCURRENCES.names)
+    return latest.where(~F.col("is_deleted").eqNullSafe(True)).select(schemas.OCCURRENCES.names)
 
 
 def merge_revisions(target: VersionedTable, revisions: DataFrame) -> None:
     """Replace all rows of each revised key by its latest revision, or delete them.
 
-    ``target`` does not remember when its rows were revised, so ``revisions`` must include the
-    latest revision so far of every key it names. Merging the same feed again changes nothing.
+    ``target`` is an ``occurrence_table``. It remembers the revision in force for each key, so feeds
+    can be merged in any order and any number of times.
     """
-    latest = materialise(latest_revisions(revisions), "revisions")
-    target.merge(latest.select(KEY), _surviving(latest))
+    nearby = target.stored(target.partitioning.values_in(revisions))
+    applied = nearby.dropna("all", subset=["revision_id", "revised_at", "is_deleted"])
+    newer = materialise(unapplied_revisions(revisions, applied), "revisions")
+    target.merge(newer.select(KEY), newer)
 
 
 def refresh_curated(
@@ -52,26 +72,30 @@ def refresh_curated(
 ) -> DataFrame:
     """Make ``target`` equal to a full curation of the revised source, and return what changed.
 
-    Only the keys in ``tables.revisions`` are curated again, and only years in which a published
-    row differs are rewritten. The result lists those rows as ``removed`` or ``added``.
+    Only the keys with a revision that ``target`` has not had yet are curated again, and only years
+    in which a published row differs are rewritten. The result lists those rows as ``removed`` or
+    ``added``. The other tables and the periods must be those that ``target`` was curated from.
     """
-    lookups = tables.lookups
+    lookups, applied = tables.lookups, revision_table(tables.spark, f"{target.folder}/applied")
 
     def with_published_key(rows: DataFrame) -> DataFrame:
         labelled = lookups.recode(rows, {"concessionaria": label_recoding("concessionaire")})
         return labelled.withColumn("id_mits", F.col("num_ocorrencia"))
 
-    latest = materialise(latest_revisions(tables.revisions), "revisions")
-    keys = latest.select(KEY)
-    affected = broadcast_if_small(with_published_key(keys).select(_PUBLISHED_KEY))
-    unrevised = join_on_key(tables.occurrences, broadcast_if_small(keys), KEY, "left_anti")
+    newer = materialise(unapplied_revisions(tables.revisions, applied.read()), "revisions")
+    affected = with_published_key(newer.select(KEY)).select(_PUBLISHED_KEY)
+    affected = broadcast_if_small(materialise(affected, "keys"))
+    occurrences = _surviving(newer)
     if not lookups.keeps_codes_apart("concessionaire"):
         # Stored rows of another code with the same label cannot be told from the revised ones.
-        others = with_published_key(unrevised.select(KEY))
-        keys = keys.union(join_on_key(others, affected, _PUBLISHED_KEY, "left_semi").select(KEY))
-
-    revised = tables.replacing(occurrences=unrevised.unionByName(_surviving(latest)))
-    after = curate(restrict_to_keys(revised, keys), periods, corrections)
+        in_force = latest_revisions(applied.stored().unionByName(newer))
+        unrevised = join_on_key(tables.occurrences, in_force.select(KEY), KEY, "left_anti")
+        everything = with_published_key(unrevised.unionByName(_surviving(in_force)))
+        occurrences = join_on_key(everything, affected, _PUBLISHED_KEY, "left_semi")
+        occurrences = materialise(occurrences, "occurrences")
+
+    revised = tables.replacing(occurrences=occurrences)
+    after = curate(restrict_to_keys(revised, occurrences, UNDATED_FACTS), periods, corrections)
     before = join_on_key(target.read(), affected, _PUBLISHED_KEY, "left_semi")
     compared = materialise(_compare(before, after), "changes")
 
@@ -81,6 +105,9 @@ def refresh_curated(
         is_current = ~F.col("change_kind").eqNullSafe("removed")
         current = compared.where(is_current & F.col("source_year").isin(*years))
         target.replace_partitions(kept.unionByName(current.drop("change_kind")), years)
+    # Noted last: after a stop before this, the next run merely finds nothing left to change.
+    if not newer.isEmpty():
+        applied.add(newer)
     return changes.select("change_kind", *schemas.CURATED.names)
 
 

@@ -34,7 +34,8 @@ SOURCES = {
     "marker_files": Source("marker_files", schemas.MARKER_FILES),
     "workbooks": Source("network_workbooks", schemas.WORKBOOKS),
 }
-FACTS = ("occurrences", "details", "vehicles", "victims")
+UNDATED_FACTS = ("details", "vehicles", "victims")
+FACTS = ("occurrences", *UNDATED_FACTS)
 CURATION_INPUTS = (*FACTS, "markers", "segments", "labels")
 
 

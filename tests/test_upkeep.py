@@ -10,6 +10,7 @@ from roadledger import schemas, storage
 from roadledger.periods import DEFAULT_PERIODS
 from roadledger.plans import daily_report, queries, refresh
 from roadledger.plans.curation import curate
+from roadledger.sinks import layered
 from roadledger.sinks.versioned import by_occurrence_number
 from roadledger.sources.tables import Tables
 from tests.builders import as_accidents, frame, label, occurrence, revision
@@ -45,6 +46,35 @@ def test_a_merge_rewrites_only_the_blocks_it_touches(spark, occurrences):
     assert set(after.values()).isdisjoint(occurrences.superseded_folders())
 
 
+def test_feeds_can_be_merged_in_reverse_order(spark, occurrences):
+    feeds = [
+        [revision(1, 7, occurrence(1, km=50)), revision(2, 7, occurrence(2, km=50))],
+        [revision(3, 9, occurrence(1, km=70)), revision(4, 8, occurrence(11), deleted=True)],
+        [
+            revision(5, 9, occurrence(1, km=99)),
+            revision(6, 9, occurrence(2), deleted=True),
+            revision(7, 9, occurrence(11, km=5)),
+        ],
+    ]
+    for feed in reversed(feeds):
+        refresh.merge_revisions(occurrences, frame(spark, schemas.REVISIONS, feed))
+    assert_same_rows(
+        occurrences.read().select("num_ocorrencia", "num_km"),
+        [(1, 99), (11, 5), (21, 12), (None, 12)],
+    )
+    assert occurrences.version() == 2
+
+
+def test_layers_are_folded_without_changing_the_content(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered, "LAYERS_PER_TIER", 2)
+    table, stored_rows = refresh.revision_table(spark, str(tmp_path)), []
+    for hour in (3, 9, 1, 4, 2):
+        table.add(frame(spark, schemas.REVISIONS, [revision(1, hour, occurrence(1, km=hour))]))
+        stored_rows.append(table.stored().count())
+    assert stored_rows == [1, 1, 2, 1, 2] and len(table.superseded_folders()) == 3
+    assert rows_of(table.read().select("num_km")) == [(9,)]
+
+
 def test_a_change_that_fails_leaves_the_old_table(occurrences, monkeypatch):
     before = rows_of(occurrences.read())
     failing = F.when(F.col("num_ocorrencia") == 21, F.raise_error("executor lost")).otherwise(0)
@@ -113,6 +143,25 @@ def test_an_incremental_refresh_equals_a_rebuild(spark, source, tmp_path, second
     assert target.version() == 2
 
 
+def test_a_refresh_curates_only_new_revisions(spark, source, tmp_path, monkeypatch):
+    tables = Tables(spark, source(**as_accidents([occurrence(1), occurrence(2), occurrence(3)])))
+    target, curated_keys = refresh.curated_table(spark, str(tmp_path)), []
+
+    def watched(inputs, *settings):
+        assert not any("road_occurrences" in path for path in inputs.occurrences.inputFiles())
+        curated_keys.append(rows_of(inputs.occurrences.select("num_ocorrencia")))
+        return curate(inputs, *settings)
+
+    monkeypatch.setattr(refresh, "curate", watched)
+    first = [revision(1, 9, occurrence(1, km=9))]
+    second = [revision(2, 8, occurrence(1, km=8)), revision(3, 8, occurrence(2, km=8))]
+    for feed in (first, second):
+        revised = tables.replacing(revisions=frame(spark, schemas.REVISIONS, feed))
+        refresh.refresh_curated(target, revised, DEFAULT_PERIODS)
+    assert curated_keys == [[(1,)], [(2,)]]
+    assert_same_rows(target.read().select("id_mits", "km"), [(1, 9.0), (2, 8.0)])
+
+
 def test_a_backfill_replaces_only_the_days_it_covers(spark, tmp_path):
     days = [date(2023, 12, 30), date(2023, 12, 31), date(2024, 1, 1)]
     rows = [{"data": day, "concessionaria": "TOTAL", "feridos": 2} for day in days]
