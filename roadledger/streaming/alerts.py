@@ -1,49 +1,64 @@
-"""Streams that notice incidents piling up in one place."""
+"""Streams that notice incidents piling up in one place.
 
+Their tables hold the events of every date, summed up within single days. The periods apply only
+when a table is read, so a job that resumes with a later ``as_of`` has lost nothing.
+"""
+
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger import schemas
 from roadledger.functions.temporal import clock_seconds
-from roadledger.operators.incidents import SITE, dated_between, incidents, with_moment
+from roadledger.operators.incidents import SITE, incidents, with_moment
 from roadledger.periods import Periods
-from roadledger.sinks.versioned import VersionedTable, by_year_of
+from roadledger.sinks.layered import LayeredTable
 from roadledger.streaming.repeats import first_copies
-from roadledger.streaming.runner import StreamJob, merging, upserting
-
-_EPISODES = schemas.struct(
-    highway=schemas.TEXT,
-    num_km=schemas.INT,
-    started_at=schemas.MOMENT,
-    ended_at=schemas.MOMENT,
-    events=schemas.LONG,
-)
-
-
-def _new_events(occurrences: DataFrame, place: list[str], periods: Periods) -> DataFrame:
-    """Each combination of key, ``place`` and moment, the first time that it arrives."""
-    dated = dated_between(incidents(occurrences), periods.first_day, periods.last_day)
-    return first_copies(with_moment(dated).select(*schemas.KEY, *place, "moment").dropna())
-
-
-def _join_episodes(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    """Merge the pieces of one site that overlap or follow within ``gap_seconds``."""
-    in_order = Window.partitionBy(SITE).orderBy("started_at", "ended_at")
-    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("pause", (F.col("started_at") - reached).cast("long"))
-        .withColumn("episode", F.count_if(F.col("pause") > gap_seconds).over(in_order))
-        .groupBy(*SITE, "episode")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("events").alias("events"),
-        )
+from roadledger.streaming.runner import StreamJob, merging
+
+_RUN = {"first_at": schemas.MOMENT, "last_at": schemas.MOMENT, "events": schemas.LONG}
+_SITE_RUNS = schemas.struct(highway=schemas.TEXT, num_km=schemas.INT, **_RUN)
+_HIGHWAY_RUNS = schemas.struct(highway=schemas.TEXT, **_RUN)
+
+
+def _new_events(occurrences: DataFrame, place: list[str]) -> DataFrame:
+    """Each combination of key, ``place`` and moment when it first arrives, as a run of one."""
+    timed = with_moment(incidents(occurrences)).select(*schemas.KEY, *place, "moment").dropna()
+    run = {"first_at": F.col("moment"), "last_at": F.col("moment"), "events": F.lit(1)}
+    return first_copies(timed).withColumns(run).select(*place, *run)
+
+
+def _together(runs: DataFrame, *by: Column | str) -> DataFrame:
+    return runs.groupBy(*by).agg(
+        F.sum("events").alias("events"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
     )
 
 
+def _day() -> Column:
+    return F.to_date("first_at")
+
+
+def _slot(seconds: int) -> Column:
+    return F.floor(clock_seconds(F.col("first_at")) / seconds)
+
+
+def _in_periods(table: LayeredTable, periods: Periods) -> DataFrame:
+    return table.stored().where(_day().between(periods.first_day, periods.last_day))
+
+
+def _join_runs(runs: DataFrame, by: Sequence[Column | str], gap_seconds: int) -> DataFrame:
+    """Merge the runs of one group that overlap or follow within ``gap_seconds``."""
+    in_order = Window.partitionBy(*by).orderBy("first_at", "last_at")
+    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    paused = runs.withColumn("pause", (F.col("first_at") - reached).cast("long"))
+    episode = F.count_if(F.col("pause") > gap_seconds).over(in_order)
+    return _together(paused.withColumn("episode", episode), *by, "episode")
+
+
 def incident_episodes(
     occurrences: DataFrame, folder: str, periods: Periods, gap_seconds: int = 3600
 ) -> StreamJob:
@@ -51,28 +66,24 @@ def incident_episodes(
 
     Single events are stored too, because a late one may extend them or bridge two episodes; the
     job's ``read`` leaves them out. Events of one time slot are always in the same episode. They
-    are counted together first, so a site has at most one piece per slot, however busy it is.
+    are counted together first, so a batch adds at most one run per slot, however busy a site is.
     """
-    table = VersionedTable(occurrences.sparkSession, folder, _EPISODES, by_year_of("ended_at"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        slot = F.floor(clock_seconds(F.col("moment")) / gap_seconds).alias("slot")
-        pieces = batch.groupBy(*SITE, slot).agg(
-            F.min("moment").alias("started_at"),
-            F.max("moment").alias("ended_at"),
-            F.count("*").alias("events"),
-        )
-        # Episodes that ended over a gap before the batch's earliest event cannot change.
-        reach = F.min("moment") - F.make_dt_interval(secs=F.lit(gap_seconds))
-        first_year = batch.agg(F.year(reach)).first()[0]
-        if first_year is None:
-            return
-        years = [year for year in table.partition_folders() if year >= first_year]
-        episodes = _join_episodes(table.read(years).unionByName(pieces.drop("slot")), gap_seconds)
-        table.replace_partitions(episodes, years, batch_id)
-
-    job = merging(_new_events(occurrences, SITE, periods), table, merge)
-    return replace(job, read=lambda: table.read().where(F.col("events") > 1))
+    table = LayeredTable(
+        occurrences.sparkSession,
+        folder,
+        _SITE_RUNS,
+        combine=lambda runs: _join_runs(runs, [*SITE, _day()], gap_seconds),
+    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.add(_together(batch, *SITE, _day(), _slot(gap_seconds)), batch_id)
+
+    def read() -> DataFrame:
+        episodes = _join_runs(_in_periods(table, periods), SITE, gap_seconds)
+        several = episodes.where(F.col("events") > 1).select(_SITE_RUNS.names)
+        return several.withColumnsRenamed({"first_at": "started_at", "last_at": "ended_at"})
+
+    return replace(merging(_new_events(occurrences, SITE), table, add), read=read)
 
 
 def surge_alerts(
@@ -82,17 +93,18 @@ def surge_alerts(
 
     A span starts at every full hour. Counts only rise, so an alert is updated but never withdrawn.
     """
-    span = F.window("moment", f"{hours} hours", "1 hour")
-    alerts = (
-        _new_events(occurrences, ["highway"], periods)
-        .select("highway", span["start"].alias("window_start"), "moment")
-        .groupBy("highway", "window_start")
-        .agg(
-            F.count("*").alias("events"),
-            F.min("moment").alias("first_at"),
-            F.max("moment").alias("last_at"),
-        )
-        .where(F.col("events") >= min_events)
-    )
-    table = VersionedTable(alerts.sparkSession, folder, alerts.schema, by_year_of("window_start"))
-    return upserting(alerts, table, ["highway", "window_start"])
+
+    def by_hour(runs: DataFrame) -> DataFrame:
+        return _together(runs, "highway", _slot(3600))
+
+    table = LayeredTable(occurrences.sparkSession, folder, _HIGHWAY_RUNS, combine=by_hour)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.add(by_hour(batch), batch_id)
+
+    def read() -> DataFrame:
+        span = F.window("first_at", f"{hours} hours", "1 hour")
+        spans = _in_periods(table, periods).withColumn("window_start", span["start"])
+        return _together(spans, "highway", "window_start").where(F.col("events") >= min_events)
+
+    return replace(merging(_new_events(occurrences, ["highway"]), table, add), read=read)

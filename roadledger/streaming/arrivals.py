@@ -1,17 +1,38 @@
 """Streams of arriving records."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roadledger.sources.tables import Tables
-from roadledger.storage import list_names, scratch_folder
+from roadledger.storage import create_text, list_names, read_text, scratch_folder
 
 FILES_PER_BATCH = 1000
 
 
+class SourceReplaced(RuntimeError):
+    """Files that a stream has seen are gone, so their rows may come again under other names."""
+
+
+def check_only_added_to(source: DataFrame, notes: str) -> None:
+    """Raise if the files of ``source`` were rewritten since an earlier call with these ``notes``.
+
+    A stream knows its input by file name and would count a rewritten table twice. One file of each
+    subfolder is noted in the folder ``notes``, and must still be there the next time.
+    """
+    spark, files = source.sparkSession, set(source.inputFiles())
+    noted = list_names(spark, notes)
+    for name in noted:
+        if (witness := read_text(spark, f"{notes}/{name}")) not in files:
+            raise SourceReplaced(f"{witness} is gone; follow a rewritten table from a new folder")
+    witnesses = {sha256(path.rpartition("/")[0].encode()).hexdigest(): path for path in files}
+    for name in witnesses.keys() - noted:
+        create_text(spark, f"{notes}/{name}", witnesses[name])
+
+
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -12,11 +12,13 @@ from roadledger.operators.involvement import graded_victims
 from roadledger.operators.joins import join_on_key
 from roadledger.operators.location import join_first_segment
 from roadledger.operators.lookups import Lookups
+from roadledger.operators.sizing import broadcast_if_small
 from roadledger.schemas import KEY
-from roadledger.sinks.versioned import VersionedTable, by_occurrence_number, by_year_of
-from roadledger.storage import scratch_folder
+from roadledger.sinks.layered import LayeredTable
+from roadledger.sinks.versioned import VersionedTable, by_occurrence_number
+from roadledger.storage import fingerprint
 from roadledger.streaming.repeats import first_copies
-from roadledger.streaming.runner import StreamJob, appending, merging, upserting
+from roadledger.streaming.runner import StreamJob, appending, merging
 
 _DAILY_FIGURES = schemas.struct(
     report_day=schemas.DATE,
@@ -27,48 +29,54 @@ _DAILY_FIGURES = schemas.struct(
 )
 
 
+def _per_day_and_operator(lines: DataFrame) -> DataFrame:
+    grouped = lines.groupBy("report_day", "cod_concessionaria")
+    return grouped.agg(total("accidents"), total("injured"), total("deaths"))
+
+
 def daily_report(occurrences: DataFrame, casualties: DataFrame, folder: str) -> StreamJob:
     """Keep the accidents, injured and deaths per day and operator.
 
     ``casualties`` is static, with one row per accident key. It is stored by number block, so that
-    a batch looks up only the blocks of its own keys. The stream remembers which key it has
-    counted on which day, and each batch adds the new ones to the table.
+    a batch looks up only the blocks of its own keys, and later starts reuse that copy until the
+    files behind it change. The stream remembers which key it has counted on which day, and each
+    batch adds the new ones to the table.
     """
-    spark = occurrences.sparkSession
-    known = VersionedTable(
-        spark, scratch_folder(spark, "casualties"), casualties.schema, by_occurrence_number()
-    )
-    known.replace(casualties)
-    report = VersionedTable(spark, folder, _DAILY_FIGURES, by_year_of("report_day"))
+    spark, edition = occurrences.sparkSession, f"{folder}/casualties/{fingerprint(casualties)}"
+    known = VersionedTable(spark, edition, casualties.schema, by_occurrence_number())
+    if not known.version():
+        known.replace(casualties)
+    report = LayeredTable(spark, folder, _DAILY_FIGURES, combine=_per_day_and_operator)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        accidents = join_on_key(known.read(known.partitioning.values_in(batch)), batch, KEY)
-        additions = accidents.withColumn("accidents", F.lit(1)).select(_DAILY_FIGURES.names)
-        years = report.partitioning.values_in(batch)
-        lines = report.read(years).union(additions).groupBy("report_day", "cod_concessionaria")
-        updated = lines.agg(total("accidents"), total("injured"), total("deaths"))
-        report.replace_partitions(updated, years, batch_id)
+        nearby = known.read(known.partitioning.values_in(batch))
+        accidents = join_on_key(nearby, broadcast_if_small(batch), KEY)
+        report.add(_per_day_and_operator(accidents.withColumn("accidents", F.lit(1))), batch_id)
 
     key_days = incidents(occurrences).select(*KEY, F.col("day").alias("report_day")).dropna()
     return merging(first_copies(key_days), report, add)
 
 
+def _per_key(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy(KEY).agg(total("victims"), total("feridos"), total("vitima_fatal"))
+    category = severity.severity_category(F.col("vitima_fatal"), F.col("feridos"))
+    return totals.withColumn("categoria", category)
+
+
 def victim_severity(victims: DataFrame, lookups: Lookups, folder: str) -> StreamJob:
-    """Keep each key's victims, injured, deaths and category as its victim records come in."""
+    """Keep each key's victims, injured, deaths and category as its victim records come in.
+
+    The table is the only state. A batch writes one row for each key that it changes.
+    """
     grade = F.col("severity")
-    category = severity.severity_category(F.col("vitima_fatal"), F.col("feridos"))
-    counts = (
-        graded_victims(victims, lookups)
-        .groupBy(KEY)
-        .agg(
-            F.count("*").alias("victims"),
-            F.count_if(grade.isin(severity.INJURED)).alias("feridos"),
-            F.count_if(grade == severity.DEAD).alias("vitima_fatal"),
-        )
-        .withColumn("categoria", category)
+    people = graded_victims(victims, lookups).select(
+        *KEY,
+        F.lit(1).alias("victims"),
+        grade.isin(severity.INJURED).cast("int").alias("feridos"),
+        (grade == severity.DEAD).cast("int").alias("vitima_fatal"),
     )
-    table = VersionedTable(victims.sparkSession, folder, counts.schema, by_occurrence_number())
-    return upserting(counts, table, KEY)
+    table = LayeredTable(victims.sparkSession, folder, _per_key(people).schema, combine=_per_key)
+    return merging(people, table, lambda batch, batch_id: table.add(_per_key(batch), batch_id))
 
 
 def live_map(

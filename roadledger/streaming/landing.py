@@ -1,19 +1,34 @@
 """Streams that land, pair and correct source records."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger import schemas
-from roadledger.functions.scope import has_key
-from roadledger.functions.temporal import calendar_day
-from roadledger.operators.extract import finalised, publishable_occurrences
+from roadledger.functions.scope import has_key, in_scope
+from roadledger.functions.temporal import calendar_day, source_year
+from roadledger.operators.extract import finalised
+from roadledger.operators.joins import join_on_key
 from roadledger.operators.revisions import latest_revisions
+from roadledger.operators.sizing import broadcast_if_small
 from roadledger.periods import Periods
-from roadledger.sinks.versioned import VersionedTable, by_occurrence_number
-from roadledger.streaming.hot_keys import NO_HOT_KEYS, HotKeys
+from roadledger.plans.refresh import revision_table
+from roadledger.schemas import KEY
+from roadledger.sinks.layered import LayeredTable
+from roadledger.sinks.versioned import by_occurrence_number
 from roadledger.streaming.repeats import first_copies
 from roadledger.streaming.runner import StreamJob, appending, merging
 
+_WHERE_AND_WHEN = [
+    "source_year",
+    "data_ocorrencia",
+    "hora_ocorrencia",
+    "nome_reduzido_rodovia",
+    "num_km",
+]
+_WHAT = ["cod_causa_provavel", "desc_class_acid_concessionaria"]
+
 
 def ingest_occurrences(occurrences: DataFrame, folder: str) -> StreamJob:
     """Land each distinct occurrence row once, divided by ``landing_year``; 0 if it has no day."""
@@ -24,37 +39,55 @@ def ingest_occurrences(occurrences: DataFrame, folder: str) -> StreamJob:
 
 
 def match_accidents(
-    occurrences: DataFrame,
-    details: DataFrame,
-    folder: str,
-    periods: Periods,
-    hot_keys: HotKeys = NO_HOT_KEYS,
+    occurrences: DataFrame, details: DataFrame, folder: str, periods: Periods
 ) -> StreamJob:
     """Append each pair of an occurrence and its accident detail as soon as both have arrived.
 
-    Both streams are filtered and cut to the listed columns before they wait in the state.
+    The halves wait in a table and not in the stream's state. Each batch is joined to them as a
+    batch job would be, so a hot key is split among tasks whenever it appears. Pairs of every date
+    are stored, and ``periods`` applies when they are read.
     """
-    where_and_when = ["data_ocorrencia", "hora_ocorrencia", "nome_reduzido_rodovia", "num_km"]
-    what = ["cod_causa_provavel", "desc_class_acid_concessionaria"]
-    pairs = hot_keys.join(
-        publishable_occurrences(occurrences, periods).select(*schemas.YEAR_KEY, *where_and_when),
-        finalised(details).select(*schemas.KEY, *what),
+    spark, year = occurrences.sparkSession, source_year(F.col("data_ocorrencia"))
+    events = occurrences.where(in_scope() & has_key()).withColumn("source_year", year)
+    arriving = events.select(*KEY, F.struct(*_WHERE_AND_WHEN).alias("occurrence")).unionByName(
+        finalised(details).select(*KEY, F.struct(*_WHAT).alias("detail")), allowMissingColumns=True
     )
-    return appending(pairs.select(*schemas.YEAR_KEY, *where_and_when, *what), folder)
+    halves = LayeredTable(spark, folder, arriving.schema, by_occurrence_number())
+    pairs = LayeredTable(spark, f"{folder}/pairs", _pairs(halves.read(), halves.read()).schema)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # A stop between the two commits brings the batch again, with its pairs already stored.
+        if pairs.last_batch_id() < batch_id:
+            pairs.add(new_pairs(halves.read(halves.partitioning.values_in(batch)), batch), batch_id)
+        halves.add(batch, batch_id)
+
+    job = merging(arriving, halves, add)
+    return replace(job, read=lambda: pairs.read().where(periods.hold(F.col("data_ocorrencia"))))
+
+
+def new_pairs(waiting: DataFrame, batch: DataFrame) -> DataFrame:
+    """The pairs that have at least one half in ``batch``, and the other there or ``waiting``."""
+    keys = broadcast_if_small(batch.select(KEY).distinct())
+    partners = join_on_key(waiting, keys, KEY, "left_semi")
+    return _pairs(batch, partners.unionByName(batch)).union(_pairs(partners, batch))
+
+
+def _pairs(with_occurrences: DataFrame, with_details: DataFrame) -> DataFrame:
+    occurrences = with_occurrences.select(*KEY, "occurrence").dropna()
+    joined = join_on_key(occurrences, with_details.select(*KEY, "detail").dropna(), KEY)
+    flat = joined.select(*KEY, "occurrence.*", "detail.*")
+    return flat.select("source_year", *flat.drop("source_year").columns)
 
 
 def apply_revisions(revisions: DataFrame, folder: str) -> StreamJob:
     """Keep the latest revision of every key.
 
     Deletions stay as rows, so that an older revision arriving late cannot revive the key. The
-    table is the only state, and a batch rewrites just the number blocks that it touches.
+    table is the only state, and a batch writes just its own latest revisions.
     """
-    spark = revisions.sparkSession
-    table = VersionedTable(spark, folder, schemas.REVISIONS, by_occurrence_number())
+    table = revision_table(revisions.sparkSession, folder)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        blocks = table.partitioning.values_in(batch)
-        latest = latest_revisions(table.read(blocks).unionByName(batch))
-        table.replace_partitions(latest, blocks, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.add(latest_revisions(batch), batch_id)
 
-    return merging(revisions.where(has_key()), table, merge)
+    return merging(revisions.where(has_key()), table, add)

@@ -1,7 +1,8 @@
 """The streaming jobs, each run over one folder of source tables until it has caught up.
 
 With an ``output`` folder, a job follows the files that arrive in the folder of its source table,
-and every call continues where the last one stopped. Without one, it replays the stored table from
+and every call continues where the last one stopped. Files may only be added to that folder; a job
+stops if it finds the table rewritten. Without an ``output``, a job replays the stored table from
 the start, in several batches, into new scratch space. Either way it returns the table it keeps.
 """
 
@@ -15,8 +16,7 @@ from roadledger.plans.inputs import detailed_casualties
 from roadledger.sources.tables import Tables
 from roadledger.storage import scratch_folder
 from roadledger.streaming import alerts, figures, landing
-from roadledger.streaming.arrivals import replay, watch_folder
-from roadledger.streaming.hot_keys import HotKeys
+from roadledger.streaming.arrivals import check_only_added_to, replay, watch_folder
 from roadledger.streaming.runner import StreamJob
 
 
@@ -34,6 +34,7 @@ class _Run:
         unread = [] if whole_rows else list(FREE_TEXT)
         stored = getattr(self.tables, name).drop(*unread)
         if not self._is_replay:
+            check_only_added_to(stored, f"{self.folder}/sources/{name}")
             return watch_folder(self.tables.spark, self.tables.path(name), stored.schema)
         # A replay knows all its input, so its state need not be divided for unknown growth.
         self._partitions = max(self._partitions or 1, partitions_for(stored))
@@ -58,8 +59,7 @@ def stream_match_accidents(
     """Pair occurrences and accident details that arrive on separate streams."""
     run = _Run(spark, source, output)
     occurrences, details = run.arrivals("occurrences"), run.arrivals("details")
-    hot_keys = HotKeys.fixed_in(run.folder, run.tables.occurrences, run.tables.details)
-    return run.finish(landing.match_accidents(occurrences, details, run.folder, periods, hot_keys))
+    return run.finish(landing.match_accidents(occurrences, details, run.folder, periods))
 
 
 def stream_apply_revisions(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadledger.session import overridden
-from roadledger.sinks.versioned import VersionedTable
+from roadledger.sinks.versioned import CommittedTable
 from roadledger.storage import read_folders, replace_table, scratch_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -59,7 +59,7 @@ def appending(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
 
 
 def merging(
-    changes: DataFrame, table: VersionedTable, merge: Callable[[DataFrame, int], None]
+    changes: DataFrame, table: CommittedTable, merge: Callable[[DataFrame, int], None]
 ) -> StreamJob:
     """Call ``merge`` with each batch of ``changes`` and its number, to commit both to ``table``.
 
@@ -81,10 +81,3 @@ def merging(
     writer = changes.writeStream.outputMode("update").foreachBatch(apply)
     writer = writer.option("checkpointLocation", f"{table.folder}/checkpoint")
     return StreamJob(changes.sparkSession, writer, table.read)
-
-
-def upserting(changes: DataFrame, table: VersionedTable, key: Sequence[str]) -> StreamJob:
-    """Keep in ``table`` the latest row of ``changes`` for each ``key``."""
-    return merging(
-        changes, table, lambda batch, batch_id: table.merge(batch.select(*key), batch, batch_id)
-    )

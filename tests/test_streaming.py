@@ -2,7 +2,7 @@
 
 import shutil
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from random import Random
 
@@ -11,14 +11,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadledger.catalog import TOPICS
+from roadledger.periods import Periods
+from roadledger.sinks.layered import LayeredTable
 from roadledger.sinks.versioned import VersionedTable
 from roadledger.sources.tables import SOURCES, Tables
 from roadledger.specifications import specification
 from roadledger.streaming import landing, queries
-from roadledger.streaming.arrivals import replay, watch_folder
-from roadledger.streaming.hot_keys import HotKeys
-from tests.builders import arrow_table, detail, occurrence, revision
-from tests.comparison import assert_matches_sql, assert_same_rows
+from roadledger.streaming.arrivals import SourceReplaced, replay, watch_folder
+from tests.builders import DEAD, arrow_table, detail, occurrence, revision, victim
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 ARRIVING = dict.fromkeys(TOPICS["Streams"], ["occurrences"]) | {
     "stream_match_accidents": ["occurrences", "details"],
@@ -74,23 +75,27 @@ def test_order_and_restarts_do_not_change_the_result(restarted, awkward_source,
     assert_matches_sql(restarted[name].result(), specification(name), awkward_source)
 
 
+def run_until_first_commit(spark, job, inbox):
+    commit = LayeredTable.add
+
+    def commit_and_stop(table, rows, batch_id):
+        commit(table, rows, batch_id)
+        raise InterruptedError("stopped before the stream noted the batch")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(LayeredTable, "add", commit_and_stop)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            job(spark, inbox.source, output=inbox.output)
+
+
 @pytest.mark.parametrize(
     ("job", "count"),
     [(queries.stream_daily_report, "accidents"), (queries.stream_incident_episodes, "events")],
 )
-def test_a_repeated_batch_is_not_added_twice(spark, source, tmp_path, monkeypatch, job, count):
+def test_a_repeated_batch_is_not_added_twice(spark, source, tmp_path, job, count):
     inbox = Inbox(tmp_path, source(details=[detail(n) for n in (1, 2, 3)]), ["occurrences"])
-    commit = VersionedTable.replace_partitions
-
-    def commit_and_stop(table, rows, partitions, batch_id=None):
-        commit(table, rows, partitions, batch_id)
-        if batch_id is not None:
-            raise InterruptedError("stopped before the stream noted the batch")
-
     inbox.deliver("occurrences", [occurrence(1), occurrence(2)])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(VersionedTable, "replace_partitions", commit_and_stop)
-        job(spark, inbox.source, output=inbox.output)
+    run_until_first_commit(spark, job, inbox)
 
     inbox.deliver("occurrences", [occurrence(2), occurrence(3)])
     assert_same_rows(job(spark, inbox.source, output=inbox.output).select(count), [(3,)])
@@ -145,17 +150,73 @@ def test_a_flood_of_copies_never_reaches_the_state(spark, source, tmp_path):
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
-def test_salted_keys_keep_all_their_pairs_across_a_restart(spark, source, tmp_path):
+def test_hot_keys_keep_their_pairs_across_a_stop_between_commits(spark, source, tmp_path):
     inbox = Inbox(tmp_path, source(), ["occurrences", "details"])
     inbox.deliver("occurrences", [occurrence(1)] * 1500 + [occurrence(2), occurrence(3)])
     inbox.deliver("details", [detail(2)] * 1200 + [detail(1), detail(3)])
-    queries.stream_match_accidents(spark, inbox.source, output=inbox.output)
+    run_until_first_commit(spark, queries.stream_match_accidents, inbox)
 
     inbox.deliver("occurrences", [occurrence(3)] * 1100 + [occurrence(2)])
     inbox.deliver("details", [detail(1)])
     pairs = queries.stream_match_accidents(spark, inbox.source, output=inbox.output)
 
     assert_same_rows(pairs.groupBy("num_ocorrencia").count(), [(1, 3000), (2, 2400), (3, 1101)])
-    tables = Tables(spark, inbox.source)
-    hot_keys = HotKeys.fixed_in(inbox.output, tables.occurrences, tables.details)
-    assert hot_keys == HotKeys(left=["1:1"], right=["1:2"], salts=8)
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [("stream_surge_alerts", 2), ("stream_incident_episodes", 1), ("stream_match_accidents", 3)],
+)
+def test_rows_beyond_as_of_count_once_it_has_moved_on(spark, source, tmp_path, name, rows):
+    inbox, job = Inbox(tmp_path, source(), ["occurrences", "details"]), TOPICS["Streams"][name]
+    moments = [(20261116, "235000"), (20261117, "000500"), (20261117, "001000")]
+    inbox.deliver("occurrences", [occurrence(1, day=day, time=time) for day, time in moments])
+    inbox.deliver("details", [detail(1)])
+    today, tomorrow = (Periods.since(2020, date(2026, 11, day)) for day in (16, 17))
+    assert job(spark, inbox.source, today, inbox.output).count() < rows
+    resumed = rows_of(job(spark, inbox.source, tomorrow, inbox.output))
+    assert len(resumed) == rows
+    assert_same_rows(job(spark, inbox.source, tomorrow, str(tmp_path / "fresh")), resumed)
+
+
+@pytest.mark.parametrize(
+    ("name", "record"),
+    [
+        ("stream_apply_revisions", lambda n, hour: revision(n, hour, occurrence(n))),
+        ("stream_victim_severity", lambda n, hour: victim(n, DEAD)),
+        ("stream_incident_episodes", lambda n, hour: occurrence(n, km=n, time=f"{hour}0000")),
+        ("stream_daily_report", lambda n, hour: occurrence(n, day=20200101 + hour)),
+    ],
+)
+def test_a_small_late_batch_writes_only_its_own_rows(spark, source, tmp_path, name, record):
+    (table,), numbers = ARRIVING[name], range(100_000)
+    details = [detail(n) for n in numbers] if name == "stream_daily_report" else []
+    inbox = Inbox(tmp_path, source(details=details), [table])
+
+    def rows_written_after(records):
+        inbox.deliver(table, records)
+        TOPICS["Streams"][name](spark, inbox.source, output=inbox.output)
+        files = Path(inbox.output).rglob("part-*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    history = rows_written_after([record(n, 11) for n in numbers])
+    assert history >= len(numbers)
+    assert 0 < rows_written_after([record(n, 10) for n in numbers[::10_000]]) - history <= 10
+
+
+def test_stored_casualties_follow_their_source(spark, source, tmp_path):
+    inbox = Inbox(tmp_path, source(details=[detail(1), detail(2)]), ["occurrences", "victims"])
+    for number in (1, 2):
+        inbox.deliver("victims", [victim(number, DEAD)])
+        inbox.deliver("occurrences", [occurrence(number)])
+        report = queries.stream_daily_report(spark, inbox.source, inbox.output)
+    assert_same_rows(report.select("accidents", "deaths"), [(2, 2)])
+
+
+def test_a_rewritten_source_stops_the_job_instead_of_doubling_rows(spark, source, tmp_path):
+    inbox = Inbox(tmp_path, source(), ["victims"])
+    inbox.deliver("victims", [victim(1, DEAD)])
+    queries.stream_victim_severity(spark, inbox.source, inbox.output)
+    (inbox.folders["victims"] / "0.parquet").rename(inbox.folders["victims"] / "anew.parquet")
+    with pytest.raises(SourceReplaced, match="0.parquet is gone"):
+        queries.stream_victim_severity(spark, inbox.source, inbox.output)
