@@ -1,7 +1,5 @@
 """Recoding of the operators' own codes and spellings through hand-kept lookups."""
 
-import json
-from collections import Counter, defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -10,8 +8,6 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.sizing import broadcast_if_small
 
-INLINE_LIMIT = 2000
-
 
 class DuplicateLookupEntry(ValueError):
     """A lookup lists a raw value twice, so the value has no single meaning."""
@@ -28,27 +24,30 @@ class Recoding(NamedTuple):
 class Lookups:
     """A validated ``(lookup_name, raw_value, canonical)`` table.
 
-    Entries are used exactly as supplied and applied once, so replacements never chain. Up to
-    ``inline_limit`` entries are built into the plan as map constants, which costs no join at all.
-    A longer table is joined instead.
+    Entries are used exactly as supplied and applied once, so replacements never chain. Recoding is
+    a join, and while the table is small all recodings of a plan share one broadcast of it.
     """
 
-    def __init__(self, table: DataFrame, inline_limit: int = INLINE_LIMIT):
+    def __init__(self, table: DataFrame):
         self.table = table.select("lookup_name", "raw_value", "canonical")
-        self._maps: dict[str, dict[str, str]] | None = None
-        head = self.table.take(inline_limit + 1)
-        if len(head) <= inline_limit:
-            listed = Counter(row[:2] for row in head)
-            repeated = [entry for entry, times in listed.items() if times > 1]
-            self._maps = defaultdict(dict)
-            for name, raw_value, canonical in head:
-                self._maps[name][raw_value] = canonical
-        else:
-            listed = self.table.groupBy("lookup_name", "raw_value").count()
-            repeated = [row[:2] for row in listed.where(F.col("count") > 1).take(1)]
-        if repeated:
-            name, raw_value = repeated[0]
-            raise DuplicateLookupEntry(f"lookup {name!r} lists {raw_value!r} more than once")
+        # A label can be mistaken for another code's if it is listed twice or looks like a code.
+        is_label = F.col("is_label")
+        values = F.stack(F.lit(2), F.lit(False), "raw_value", F.lit(True), "canonical")
+        doubts = (
+            self.table.select("lookup_name", values.alias("is_label", "value"))
+            .groupBy("lookup_name", "is_label", "value")
+            .count()
+            .where((F.col("count") > 1) | is_label & F.col("value").rlike(r"\A-?[0-9]+\z"))
+            .groupBy("lookup_name", "is_label")
+            .agg(F.min("value"))
+            .collect()
+        )
+        for name, of_label, value in doubts:
+            if not of_label:
+                raise DuplicateLookupEntry(f"lookup {name!r} lists {value!r} more than once")
+        self._merging = {name for name, _, _ in doubts}
+        entry = _entry(F.col("lookup_name"), F.col("raw_value"))
+        self._by_entry = broadcast_if_small(self.table.select(entry, "canonical"))
 
     def entries(self, name: str) -> DataFrame:
         """The ``raw_value`` and ``canonical`` of one lookup."""
@@ -56,23 +55,21 @@ class Lookups:
 
     def recode(self, frame: DataFrame, recodings: Mapping[str, Recoding]) -> DataFrame:
         """``frame`` with one new text column per recoding. Codes are looked up as plain digits."""
-        columns = {}
-        for output, (name, value, keep_miss) in recodings.items():
-            text = value.cast("string")
-            if self._maps is not None:
-                constant = F.from_json(F.lit(json.dumps(self._maps[name])), "map<string,string>")
-                found = F.try_element_at(constant, text)
-            else:
-                entries = broadcast_if_small(self.entries(name).toDF("_raw", f"_{output}"))
-                frame = frame.join(entries, text == F.col("_raw"), "left").drop("_raw")
-                found = F.col(f"_{output}")
-            columns[output] = F.coalesce(found, text) if keep_miss else found
-        return frame.withColumns(columns).drop(*(f"_{output}" for output in recodings))
+        texts = {f"_raw_{output}": one.value.cast("string") for output, one in recodings.items()}
+        frame, columns = frame.withColumns(texts), {}
+        for (output, (name, _, keep_miss)), text in zip(recodings.items(), texts):
+            entry, found = f"_entry_{output}", f"_found_{output}"
+            is_listed = _entry(F.lit(name), F.col(text)) == F.col(entry)
+            frame = frame.join(self._by_entry.toDF(entry, found), is_listed, "left")
+            columns[output] = F.coalesce(found, text) if keep_miss else F.col(found)
+        helpers = (f"_{role}_{output}" for role in ("raw", "entry", "found") for output in columns)
+        return frame.withColumns(columns).drop(*helpers)
 
     def keeps_codes_apart(self, name: str) -> bool:
         """Whether it is certain that recoding never gives two integer codes the same text."""
-        if self._maps is None:
-            return False
-        labels = list(self._maps[name].values())
-        looks_like_code = any(label.lstrip("-").isdigit() for label in labels)
-        return len(set(labels)) == len(labels) and not looks_like_code
+        return name not in self._merging
+
+
+def _entry(lookup: Column, raw_value: Column) -> Column:
+    """One key for both, as Spark would else filter and broadcast the table once per lookup."""
+    return F.concat(lookup, F.lit("\x1f"), raw_value)

@@ -70,12 +70,33 @@ LABELS = {
     "class": "classe",
     "subclass": "subclasse",
 }
+# Source column and published name of the values that are parsed or repaired.
+CONVERTED = {
+    "data_ocorrencia": "data",
+    "hora_ocorrencia": "hora",
+    "cod_latitude": "latitude",
+    "cod_longitude": "longitude",
+    "nome_municipio": "municipio",
+    "ind_iluminacao": "iluminacao",
+}
+PUBLISHED_NAMES = {
+    **IDENTIFIERS,
+    **CONVERTED,
+    **FREE_TEXT,
+    **{LOOKUP_COLUMNS[lookup]: name for lookup, name in LABELS.items()},
+}
+
 
+def rename_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Leave every source column under its published name only, or both if it is one to ``keep``.
 
-def rename_columns(rows: DataFrame) -> DataFrame:
-    """Give identifiers and free text their published names, leaving the values as they are."""
-    names = {**IDENTIFIERS, **FREE_TEXT}
-    return rows.toDF(*(names.get(name, name) for name in rows.columns))
+    Where an earlier step has added the published column, that supersedes the source column.
+    """
+    present = set(rows.columns)
+    sources = [source for source in PUBLISHED_NAMES if source in present]
+    renamed = {PUBLISHED_NAMES[source]: F.col(source) for source in sources}
+    added = {name: column for name, column in renamed.items() if name not in present}
+    return rows.withColumns(added).drop(*(source for source in sources if source not in keep))
 
 
 def clean_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from roadledger.functions import scope
 from roadledger.functions.chainage import accident_length_key
-from roadledger.functions.text import without_spaces
+from roadledger.functions.text import clean, without_spaces
 from roadledger.operators import extract, involvement, location, standardise
+from roadledger.operators.evaluation import compute_once
 from roadledger.operators.joins import join_on_key
-from roadledger.operators.sizing import broadcast_if_small, spread_if_small
+from roadledger.operators.sizing import broadcast_if_small
 from roadledger.periods import Periods, date_number
 from roadledger.schemas import CURATED, KEY, YEAR_KEY
-from roadledger.sources.tables import FACTS, Tables
+from roadledger.sources.tables import FACTS, UNDATED_FACTS, Tables
 from roadledger.storage import materialise
 
 # Text that matching and fallbacks must see as it was typed.
@@ -72,12 +73,18 @@ def curate(
     meet. Copies thus collapse on the map side instead of multiplying in the join, and the joined
     rows are distinct without another shuffle.
     """
-    occurrences = _occurrence_half(tables, periods, corrections)
-    curated = join_on_key(occurrences, _detail_half(tables), KEY).select(CURATED.names)
+    halves = _occurrence_half(tables, periods, corrections), _detail_half(tables)
+    curated = join_on_key(*map(_distinct_half, halves), KEY).select(CURATED.names)
     # The operator code is not published, so rows of two codes with one label can still coincide.
     return curated if tables.lookups.keeps_codes_apart("concessionaire") else curated.distinct()
 
 
+def standardised_accidents(tables: Tables, periods: Periods) -> DataFrame:
+    """The rows of ``curate`` before repeats are merged, still with the two parts of their km."""
+    halves = _occurrence_half(tables, periods, NO_CORRECTIONS), _detail_half(tables)
+    return join_on_key(*halves, KEY).select(*CURATED.names, "num_km", "qtd_complemento")
+
+
 def _occurrence_half(tables: Tables, periods: Periods, corrections: Corrections) -> DataFrame:
     """When and where each accident happened, and who was involved. The order of steps matters."""
     lookups = tables.lookups
@@ -96,19 +103,23 @@ def _occurrence_half(tables: Tables, periods: Periods, corrections: Corrections)
     rows = location.linear_reference(rows, corrections.metre_km)
     rows = location.locate_on_network(rows, segments, corrections.one_segment)
 
-    rows = standardise.parse_date_time(rows, corrections.pad_times)
-    rows = standardise.harmonise_labels(standardise.standardise_text(rows), lookups)
-    published = {name: F.col(source) for source, name in standardise.IDENTIFIERS.items()}
+    rows = rows.withColumn("rodovia", F.col(location.HIGHWAY))
+    rows = standardise.clean_columns(rows, _CLEANED_LAST)
+    rows = standardise.harmonise_labels(rows, lookups)
+    rows = standardise.standardise_text(standardise.parse_date_time(rows, corrections.pad_times))
     if corrections.lot_labels:
         highway = without_spaces(F.col(location.HIGHWAY))
-        published["id_extensao"] = accident_length_key(F.col("concessionaria"), highway)
-    return _distinct_half(standardise.clean_columns(rows.withColumns(published), _CLEANED_LAST))
+        by_lot = accident_length_key(F.col("concessionaria"), highway)
+        rows = rows.withColumn("id_extensao", clean(by_lot))
+    return standardise.rename_columns(rows, keep=KEY)
 
 
 def _detail_half(tables: Tables) -> DataFrame:
     """What happened in each accident, and under which conditions."""
-    rows = standardise.standardise_text(spread_if_small(extract.finalised(tables.details)))
-    return _distinct_half(standardise.harmonise_labels(rows, tables.lookups).drop("concessionaria"))
+    rows = standardise.harmonise_labels(extract.finalised(tables.details), tables.lookups)
+    # The generator ends Spark's generated method, which would be too large for the JVM to compile.
+    rows = standardise.standardise_text(compute_once(rows, "iluminacao"))
+    return standardise.rename_columns(rows, keep=KEY).drop("concessionaria", "id_mits")
 
 
 def _distinct_half(rows: DataFrame) -> DataFrame:
@@ -133,7 +144,7 @@ def curate_year(
     """The curated rows of one year, without working on the other years' undated facts."""
     period = Periods((year,), as_of)
     keys = extract.publishable_occurrences(tables.occurrences, period)
-    of_year = restrict_to_keys(tables, keys, ["details", "vehicles", "victims"])
+    of_year = restrict_to_keys(tables, keys, UNDATED_FACTS)
     return curate(of_year, period, corrections)
 
 

@@ -1,20 +1,9 @@
-SELECT * RENAME (
-    num_ocorrencia AS id_mits, num_ocorr_concessionaria AS numero_ocorrencia,
-    nome_reduzido_rodovia AS rodovia, desc_fator_externo AS fator_externo,
-    desc_detalhe_nivel1 AS detalhe_nivel_1, desc_detalhe_nivel2 AS detalhe_nivel_2,
-    desc_detalhe_nivel3 AS detalhe_nivel_3, desc_detalhe_nivel4 AS detalhe_nivel_4,
-    desc_detalhe_nivel5 AS detalhe_nivel_5, desc_detalhe_nivel6 AS detalhe_nivel_6,
-    desc_operacional_pos AS operacional_pos,
-    desc_operacional_pos_detalhe AS operacional_pos_detalhe,
-    desc_sequencia AS sequencia, desc_sequencia_detalhe AS sequencia_detalhe,
-    desc_operacional_momento AS operacional_momento,
-    desc_operacional_momento_detalhe AS operacional_momento_detalhe,
-    desc_cond_meteorol_detalhe AS condicao_meteriologica_detalhe,
-    desc_cond_meteorol_detalhe2 AS condicao_meteriologica_detalhe_2,
-    desc_pavimento AS pavimento, desc_interferencia AS interferencia,
-    desc_interferencia_detalhe AS interferencia_detalhe, desc_polo_gerador AS polo_gerador,
-    desc_tipo_pista AS tipo_pista, desc_tracado_pista AS tracado_pista,
-    desc_carac_lindeira AS caracteristica_lindeira, desc_elemento_estradal AS elemento_estradal,
-    desc_local_nivel1 AS local_nivel_1, desc_local_nivel2 AS local_nivel_2
+WITH placed AS (
+    SELECT accident.*, involved.* EXCLUDE (source_year, cod_concessionaria, num_ocorrencia),
+           municipio, reg_adm_sp, regional_der, jurisdicao
+    FROM {accidents_at_markers} accident
+    JOIN {classify_severity} involved USING (source_year, cod_concessionaria, num_ocorrencia)
+    LEFT JOIN {normalise_segments} segment
+      ON highway = nome_reduzido_rodovia AND km BETWEEN km_inicial AND km_final
 )
-FROM {extract_accidents}
+SELECT * FROM {standardised_rows}

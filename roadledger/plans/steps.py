@@ -12,7 +12,7 @@ from roadledger.functions import chainage, geo, scope, text
 from roadledger.operators import extract, involvement, location, network, projections, standardise
 from roadledger.periods import DEFAULT_PERIODS, Periods, date_number
 from roadledger.plans import daily_report, queries
-from roadledger.plans.curation import curate, curate_day
+from roadledger.plans.curation import curate, curate_day, standardised_accidents
 from roadledger.schemas import KEY, YEAR_KEY
 from roadledger.sources.tables import Tables
 from roadledger.storage import materialise
@@ -264,9 +264,11 @@ def recode_subclass(spark: SparkSession, source: str) -> DataFrame:
     return _recoded(spark, source, "subclass")
 
 
-def rename_columns(spark: SparkSession, source: str) -> DataFrame:
-    """The extracted accidents, with the columns that pass through under their published names."""
-    return standardise.rename_columns(queries.extract_accidents(spark, source))
+def rename_columns(
+    spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS
+) -> DataFrame:
+    """The standardised accidents under their published names, before repeats are merged."""
+    return standardised_accidents(Tables(spark, source), periods)
 
 
 def project_curated(spark: SparkSession, source: str) -> DataFrame:

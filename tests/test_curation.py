@@ -6,8 +6,10 @@ from datetime import date
 import pytest
 
 from roadledger import schemas
+from roadledger.operators.involvement import VICTIM_COUNTS
+from roadledger.operators.standardise import PUBLISHED_NAMES, rename_columns
 from roadledger.periods import DEFAULT_PERIODS, Periods
-from roadledger.plans import queries
+from roadledger.plans import queries, steps
 from roadledger.plans.curation import Corrections, curate
 from roadledger.sources.tables import Tables
 from tests import builders
@@ -155,3 +157,11 @@ def test_copies_on_every_side_do_not_multiply(spark, source):
 def test_periods_need_ascending_years(years):
     with pytest.raises(ValueError):
         Periods(years, date(2026, 1, 1))
+
+
+def test_all_fifty_renamed_columns_have_only_their_published_name(spark, example):
+    renamed = {*PUBLISHED_NAMES.values(), *VICTIM_COUNTS, "regiao_administrativa"}
+    columns = set(steps.rename_columns(spark, example).columns)
+    assert len(renamed) == 50 and renamed <= columns and columns.isdisjoint(PUBLISHED_NAMES)
+    raw = rename_columns(queries.extract_accidents(spark, example))
+    assert set(raw.columns) - renamed == {"source_year", "num_km", "qtd_complemento"}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadledger import schemas
 from roadledger.operators import joins, ordered
 from roadledger.operators.components import connected_components
-from roadledger.operators.lookups import INLINE_LIMIT, DuplicateLookupEntry, Lookups, Recoding
+from roadledger.operators.lookups import DuplicateLookupEntry, Lookups, Recoding
 from roadledger.session import overridden
 from tests.builders import LABELS, frame, label
 from tests.comparison import assert_same_rows, components_of
@@ -17,11 +17,19 @@ from tests.comparison import assert_same_rows, components_of
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@pytest.mark.parametrize("inline_limit", [INLINE_LIMIT, 0], ids=["inline", "joined"])
 class TestLookups:
-    def test_values_are_replaced_once_and_exactly(self, spark, inline_limit):
+    @pytest.fixture(autouse=True, params=[2**20, 0], ids=["small", "large"])
+    def broadcast_limit(self, request, monkeypatch):
+        monkeypatch.setattr("roadledger.operators.sizing.BROADCAST_LIMIT", request.param)
+
+    def test_each_lookup_is_judged_on_its_own_labels(self, spark):
+        lookups = Lookups(frame(spark, schemas.LOOKUPS, [*LABELS, label("digits", 1, "-2")]))
+        names = ["concessionaire", "cause", "digits", "absent"]
+        assert list(map(lookups.keeps_codes_apart, names)) == [True, False, False, True]
+
+    def test_values_are_replaced_once_and_exactly(self, spark):
         entries = [*LABELS, label("weather", 'a"\\\n', "odd")]
-        lookups = Lookups(frame(spark, schemas.LOOKUPS, entries), inline_limit)
+        lookups = Lookups(frame(spark, schemas.LOOKUPS, entries))
         expected = [
             ("GAROA", "CHUVA", "CHUVA", "GAROA"),
             ("IGNORADO", " NÃO INFORMADO", " NÃO INFORMADO", "IGNORADO"),
@@ -38,10 +46,10 @@ class TestLookups:
         }
         assert_same_rows(lookups.recode(typed, recodings), expected)
 
-    def test_a_raw_value_listed_twice_is_rejected(self, spark, inline_limit):
+    def test_a_raw_value_listed_twice_is_rejected(self, spark):
         table = frame(spark, schemas.LOOKUPS, [*LABELS, label("weather", "SOL", "ÓTIMA")])
         with pytest.raises(DuplicateLookupEntry, match="'weather' lists 'SOL'"):
-            Lookups(table, inline_limit)
+            Lookups(table)
 
 
 def test_interval_join_finds_every_containing_interval(spark):

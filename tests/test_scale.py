@@ -19,7 +19,8 @@ from roadledger.quality import queries as quality
 from roadledger.session import overridden
 from roadledger.sources.tables import Tables
 from roadledger.specifications import specification
-from tests.builders import as_accidents, at, occurrence
+from roadledger.streaming.landing import new_pairs
+from tests.builders import LABELS, as_accidents, at, label, occurrence
 from tests.comparison import assert_matches_sql
 
 AS_IF_LARGE = {
@@ -78,7 +79,9 @@ def test_tables_over_the_limit_are_joined_without_broadcast(
     spark, awkward_source, plan_of, monkeypatch
 ):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert plan_of(queries.curate_accidents(spark, awkward_source)).count("BroadcastHash") == 2
+        plan = plan_of(queries.curate_accidents(spark, awkward_source))
+        joins = re.findall("BroadcastHash.*", plan)
+        assert len([join for join in joins if "_entry_" not in join]) == 2 < len(joins)
         monkeypatch.setattr(sizing, "BROADCAST_LIMIT", 0)
         curated = queries.curate_accidents(spark, awkward_source)
         assert "Broadcast" not in plan_of(curated)
@@ -122,6 +125,24 @@ def test_a_hot_key_is_split_even_before_an_aggregate_on_it(spark, one_key_has_a_
     assert "skew=true" in plan_of(per_key)
 
 
+def test_a_stream_batch_splits_a_key_that_has_just_become_hot(spark, one_key_has_a_third, plan_of):
+    tables = one_key_has_a_third
+    occurrences = tables.occurrences.selectExpr(*schemas.KEY, "struct(cod_latitude) AS occurrence")
+    details = tables.details.selectExpr(*schemas.KEY, "struct(2024 AS source_year) AS detail")
+    batch = occurrences.unionByName(details, allowMissingColumns=True)
+    with overridden(spark, AS_IF_LARGE):
+        counted = new_pairs(batch.limit(0), batch).agg(F.count("cod_latitude"))
+        assert counted.collect() == [(30_000,)]
+    assert "skew=true" in plan_of(counted)
+
+
+def test_a_longer_lookup_table_adds_no_shuffle(spark, source, plan_of):
+    more = [label("weather", f"spelling {number}", "BOA") for number in range(5000)]
+    folders = [source(labels=labels) for labels in (LABELS, LABELS + more)]
+    short, long = (plan_of(queries.curate_accidents(spark, folder)) for folder in folders)
+    assert short.count("Exchange hashpartitioning") == long.count("Exchange hashpartitioning")
+
+
 def test_superseded_revisions_are_dropped_before_the_shuffle(spark, awkward_source, plan_of):
     plan = plan_of(latest_revisions(Tables(spark, awkward_source).revisions))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
