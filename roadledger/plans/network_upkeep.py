@@ -10,10 +10,10 @@ from roadledger.operators.network import normalise_segments
 from roadledger.operators.ordered import first_per_group
 from roadledger.sinks.versioned import VersionedTable
 
-# Each marker remembers its delivery, so that an older file applied later cannot displace it.
-_TRACED_MARKERS = StructType(
-    [*schemas.MARKERS, *schemas.struct(file_name=schemas.TEXT, delivered_at=schemas.MOMENT)]
-)
+# Each row remembers its delivery, so that an older file applied later cannot displace it.
+_DELIVERY = schemas.struct(file_name=schemas.TEXT, delivered_at=schemas.MOMENT)
+_TRACED_MARKERS = StructType([*schemas.MARKERS, *_DELIVERY])
+_TRACED_SEGMENTS = StructType([*schemas.SEGMENTS, *_DELIVERY])
 
 
 def with_delivery_time(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -50,25 +50,31 @@ def upsert_markers(target: VersionedTable, delivered: DataFrame) -> None:
 
 def network_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The stored road network."""
-    return VersionedTable(spark, folder, schemas.SEGMENTS)
+    return VersionedTable(spark, folder, _TRACED_SEGMENTS)
 
 
-def with_newest_editions(segments: DataFrame, delivered: DataFrame) -> DataFrame:
-    """``segments`` with every delivered highway replaced by its rows in its newest workbook."""
-    delivered = normalise_segments(delivered).where(F.col("highway").isNotNull())
-    newest = delivered.groupBy("highway").agg(
-        F.max(F.struct("delivered_at", "file_name"))["file_name"].alias("file_name")
-    )
-    editions = join_on_key(delivered, newest, ["highway", "file_name"], "left_semi")
-    others = join_on_key(normalise_segments(segments), newest, ["highway"], "left_anti")
-    return others.select(schemas.SEGMENTS.names).union(editions.select(schemas.SEGMENTS.names))
+def store_network(target: VersionedTable, segments: DataFrame) -> None:
+    """Start the network table from a list that came with no delivery."""
+    target.replace(segments.to(_TRACED_SEGMENTS))
+
+
+def apply_editions(target: VersionedTable, delivered: DataFrame) -> None:
+    """Keep of every highway only its rows in the newest workbook so far, in whatever order."""
+    rows = normalise_segments(target.read()).withColumn("is_new", F.lit(False))
+    new = normalise_segments(delivered).where(F.col("highway").isNotNull())
+    rows = rows.unionByName(new.withColumn("is_new", F.lit(True)).select(rows.columns))
+    # A workbook that is delivered again replaces its own stored rows.
+    edition = F.struct("delivered_at", "file_name", "is_new")
+    newest = rows.groupBy("highway").agg(F.max(edition).alias("newest"))
+    in_force = F.col("highway").isNull() | (edition == F.col("newest"))
+    target.replace(join_on_key(rows, newest, ["highway"], "left").where(in_force))
 
 
 def compare_networks(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each distinct segment row with its number of copies in the old and in the new network."""
     old, new = before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True))
     return (
-        old.unionByName(new)
+        old.unionByName(new.select(old.columns))
         .groupBy(schemas.SEGMENTS.names)
         .agg(
             F.count_if(~F.col("is_new")).alias("rows_before"),

@@ -1,6 +1,7 @@
 """Extraction, curation, publication and upkeep, each run over one folder of source tables.
 
-A job that writes takes an ``output`` folder. Without one it writes to new scratch space.
+A job that writes takes an ``output`` folder. Without one it writes to new scratch space. A job
+that loads delivered files reads them from the folder ``deliveries``, or else from a source table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ from roadledger.plans.publication import Publication
 from roadledger.schemas import YEAR_KEY
 from roadledger.sinks import outputs
 from roadledger.sources import marker_files, workbooks
-from roadledger.sources.tables import CURATION_INPUTS, Tables
-from roadledger.storage import materialise, scratch_folder
+from roadledger.sources.tables import CURATION_INPUTS, SOURCES, Tables
+from roadledger.storage import exists, materialise, read_folders, scratch_folder
 
 
 def extract_accidents(
@@ -205,46 +206,69 @@ def road_length_by_lot(
     return network.road_length_by_lot(Tables(spark, source).segments, administrator)
 
 
-def load_marker_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def _marker_files(spark: SparkSession, source: str, deliveries: str | None) -> DataFrame:
+    if deliveries:
+        return marker_files.read_marker_folder(spark, deliveries)
+    return Tables(spark, source).checked(["marker_files"]).marker_files
+
+
+def _workbooks(spark: SparkSession, source: str, deliveries: str | None) -> DataFrame:
+    if deliveries:
+        return workbooks.read_workbook_folder(spark, deliveries)
+    return Tables(spark, source).checked(["workbooks"]).workbooks
+
+
+def _list_in_force(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """The markers or segments of ``source``; none if only deliveries are to supply them."""
+    tables = Tables(spark, source)
+    if exists(spark, tables.path(name)):
+        return getattr(tables.checked([name]), name)
+    return read_folders(spark, [], SOURCES[name].schema)
+
+
+def load_marker_files(
+    spark: SparkSession, source: str, output: str | None = None, deliveries: str | None = None
+) -> DataFrame:
     """The sound records of the delivered marker files. The others are quarantined."""
-    files = Tables(spark, source).checked(["marker_files"]).marker_files
     folder = output or scratch_folder(spark, "marker-files")
-    return marker_files.load_marker_files(files, folder).accepted
+    return marker_files.load_marker_files(_marker_files(spark, source, deliveries), folder).accepted
 
 
 def load_network_workbooks(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, deliveries: str | None = None
 ) -> DataFrame:
     """The segment rows of the delivered network workbooks. Unusable ones are listed aside."""
-    files = Tables(spark, source).checked(["workbooks"]).workbooks
     folder = output or scratch_folder(spark, "workbooks")
-    return workbooks.load_network_workbooks(files, folder).accepted
+    return workbooks.load_network_workbooks(_workbooks(spark, source, deliveries), folder).accepted
 
 
-def upsert_km_markers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def upsert_km_markers(
+    spark: SparkSession, source: str, output: str | None = None, deliveries: str | None = None
+) -> DataFrame:
     """Merge the delivered markers into the marker list, leaving one position per highway and km."""
-    tables = Tables(spark, source).checked(["markers"])
     folder = output or scratch_folder(spark, "markers")
-    loaded = load_marker_files(spark, source, folder)
+    files = _marker_files(spark, source, deliveries)
+    loaded = marker_files.load_marker_files(files, folder).accepted
     target = network_upkeep.marker_table(spark, folder)
     if not target.version():
-        network_upkeep.store_markers(target, tables.markers)
-    delivered = network_upkeep.with_delivery_time(loaded, tables.marker_files)
-    network_upkeep.upsert_markers(target, delivered)
+        network_upkeep.store_markers(target, _list_in_force(spark, source, "markers"))
+    network_upkeep.upsert_markers(target, network_upkeep.with_delivery_time(loaded, files))
     return target.read().drop("delivered_at")
 
 
 def apply_network_editions(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, deliveries: str | None = None
 ) -> DataFrame:
     """Replace each highway's segments by its newest delivered edition, and show what changed."""
-    tables = Tables(spark, source).checked(["segments"])
     folder = output or scratch_folder(spark, "network")
-    loaded = load_network_workbooks(spark, source, folder)
-    delivered = network_upkeep.with_delivery_time(loaded, tables.workbooks)
+    files = _workbooks(spark, source, deliveries)
+    loaded = workbooks.load_network_workbooks(files, folder).accepted
     target = network_upkeep.network_table(spark, folder)
-    target.replace(network_upkeep.with_newest_editions(tables.segments, delivered))
-    return network_upkeep.compare_networks(tables.segments, target.read())
+    if not target.version():
+        network_upkeep.store_network(target, _list_in_force(spark, source, "segments"))
+    before = target.read()
+    network_upkeep.apply_editions(target, network_upkeep.with_delivery_time(loaded, files))
+    return network_upkeep.compare_networks(before, target.read())
 
 
 def merge_revisions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

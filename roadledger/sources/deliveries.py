@@ -1,11 +1,17 @@
 """Files that others deliver, as tables of ``file_name``, ``delivered_at`` and ``file_body``."""
 
+import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.storage import store_apart
+from roadledger.operators.constants import constant_rows
+from roadledger.storage import list_files, store_apart
+
+# The names that Spark's readers skip.
+_HIDDEN = re.compile(r"\.|_[^=]*\Z")
 
 
 class Screened(NamedTuple):
@@ -15,23 +21,43 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Every matching file in ``folder`` as one row, delivered when it was last modified."""
+def read_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """Every file in ``folder`` with this extension, in any letter case, as one row.
+
+    A file counts as delivered when it was last modified. Spark passes over empty files and those
+    whose name marks them as hidden or unfinished. Their rows say so in ``unread``.
+    """
+    pattern = "*." + "".join(f"[{letter}{letter.upper()}]" for letter in extension)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    passed_over = [
+        (name, "the file is hidden by its name" if size else "the file is empty")
+        for name, size in list_files(spark, folder).items()
+        if name.lower().endswith(f".{extension}") and (_HIDDEN.match(name) or not size)
+    ]
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
         F.col("content").alias("file_body"),
+    ).unionByName(
+        constant_rows(spark, passed_over, "file_name string, unread string"),
+        allowMissingColumns=True,
     )
 
 
-def screen(checked: DataFrame, reason: str, folder: str) -> Screened:
-    """Store rows in two tables, by whether their ``reason`` column is null, and read both back.
+def screen(files: DataFrame, parse: Callable[[DataFrame], DataFrame], folder: str) -> Screened:
+    """Store the rows that ``parse`` makes of ``files`` by whether they have a ``reason``.
 
     The tables are ``screened/status=accepted`` and ``screened/status=rejected`` in ``folder``. One
-    pass writes both, so every row ends in exactly one and nothing is parsed twice.
+    pass writes both, so every row ends in exactly one and nothing is parsed twice. Files that could
+    not be read are rejected too.
     """
+    if "unread" in files.columns:
+        unread = files.select("file_name", F.col("unread").alias("reason")).dropna()
+        checked = parse(files.where(F.col("unread").isNull()))
+        checked = checked.unionByName(unread, allowMissingColumns=True)
+    else:
+        checked = parse(files)
     accepted, rejected = store_apart(
-        checked, F.col(reason).isNull(), f"{folder}/screened", ("accepted", "rejected")
+        checked, F.col("reason").isNull(), f"{folder}/screened", ("accepted", "rejected")
     )
-    return Screened(accepted.drop(reason), rejected)
+    return Screened(accepted.drop("reason"), rejected)

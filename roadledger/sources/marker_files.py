@@ -21,7 +21,7 @@ _WHOLE_KM = r"\A[+-]?[0-9]{1,9}\z"
 
 def read_marker_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The UTF-8 ``*.csv`` files of a folder, ready for ``load_marker_files``."""
-    files = deliveries.read_folder(spark, folder, "*.csv")
+    files = deliveries.read_folder(spark, folder, "csv")
     return files.withColumn("file_body", F.make_valid_utf8(F.col("file_body").cast("string")))
 
 
@@ -94,7 +94,7 @@ def parse_marker_files(files: DataFrame) -> DataFrame:
 
 def load_marker_files(files: DataFrame, folder: str) -> deliveries.Screened:
     """Store the markers of ``files`` in ``folder``, with rejected files and records kept apart."""
-    accepted, rejected = deliveries.screen(parse_marker_files(files), "reason", folder)
+    accepted, rejected = deliveries.screen(files, parse_marker_files, folder)
     return deliveries.Screened(
         accepted.drop("record"), rejected.select("file_name", "reason", "record")
     )

@@ -1,6 +1,7 @@
 """Delivered xlsx workbooks that hold editions of the road network."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -30,7 +31,7 @@ _DECODED = pa.schema(
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.xlsx`` files of a folder, ready for ``load_network_workbooks``."""
-    return deliveries.read_folder(spark, folder, "*.xlsx")
+    return deliveries.read_folder(spark, folder, "xlsx")
 
 
 def read_sheets(workbooks: DataFrame, sheet: str, columns: list[str]) -> DataFrame:
@@ -75,6 +76,6 @@ def load_network_workbooks(
     workbooks: DataFrame, folder: str, sheet: str = NETWORK_SHEET
 ) -> deliveries.Screened:
     """Store the segments of ``workbooks`` in ``folder``, and list the workbooks that give none."""
-    parsed = parse_network_workbooks(workbooks, sheet)
-    accepted, rejected = deliveries.screen(parsed, "reason", folder)
+    parse = partial(parse_network_workbooks, sheet=sheet)
+    accepted, rejected = deliveries.screen(workbooks, parse, folder)
     return deliveries.Screened(accepted, rejected.select("file_name", "reason"))

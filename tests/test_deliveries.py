@@ -224,3 +224,38 @@ def test_sample_marker_files_load_as_python_reads_them(spark, sample_source):
                 position = int(field["KM"]), coordinate(field["LAT"]), coordinate(field["LON"])
                 expected.append((name, field["RODOVIA"] or None, *position, field["LOTE"] or None))
     assert_same_rows(queries.load_marker_files(spark, sample_source), expected)
+
+
+def test_every_file_of_a_folder_is_accepted_or_rejected(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    sheet = workbook({SHEET: row(*COLUMNS) + row("RX 1")})
+    for extension, body in {"csv": f"{HEADER}RX100,1,1,1,01".encode(), "xlsx": sheet}.items():
+        for name in (f"UP.{extension.upper()}", f"_lot.{extension}", f".lot.{extension}"):
+            (inbox / name).write_bytes(body)
+        (inbox / f"empty.{extension}").touch()
+    for extension, read, load in (
+        ("csv", marker_files.read_marker_folder, marker_files.load_marker_files),
+        ("xlsx", workbooks.read_workbook_folder, workbooks.load_network_workbooks),
+    ):
+        accepted, rejected = load(read(spark, str(inbox)), str(tmp_path / extension))
+        assert rows_of(accepted.select("file_name")) == [(f"UP.{extension.upper()}",)]
+        assert dict(rows_of(rejected.select("file_name", "reason"))) == {
+            f"_lot.{extension}": "the file is hidden by its name",
+            f".lot.{extension}": "the file is hidden by its name",
+            f"empty.{extension}": "the file is empty",
+        }
+
+
+def test_editions_accumulate_over_runs_in_any_order(spark, source, tmp_path):
+    def edition(day, *highways):
+        rows = "".join(row(highway, "0", str(day)) for highway in highways)
+        return delivery(f"day {day}", workbook({SHEET: row(*COLUMNS) + rows}), day)
+
+    for delivered in (edition(5, "RX 100"), edition(3, "RX100", "RX 2"), edition(3, "RX 2")):
+        folder = source(segments=[segment(0, 9)], workbooks=[delivered])
+        network = queries.apply_network_editions(spark, folder, str(tmp_path))
+    assert_same_rows(
+        network.select("rodovia", "km_final", "rows_before", "rows_after"),
+        [("RX 100", 5.0, 1, 1), ("RX 2", 3.0, 1, 1)],
+    )
