@@ -12,12 +12,21 @@ from pathlib import Path
 from roadledger import catalog
 from roadledger.periods import DEFAULT_PERIODS, Periods
 from roadledger.plans.curation import Corrections
+from roadledger.plans.network_upkeep import marker_table, network_table
 from roadledger.plans.publication import Publication, refresh_year
+from roadledger.plans.refresh import occurrence_table
 from roadledger.session import build_session
 from roadledger.sinks.outputs import DatabaseTarget, FolderTarget
 from roadledger.sources.database import Database, land_facts
 from roadledger.sources.tables import FACTS, SOURCES, Tables
 
+# The inputs of a publication that an upkeep job can supply: that job, and its stored table.
+_MAINTAINED = {
+    "occurrences": ("merge_revisions", occurrence_table),
+    "markers": ("upsert_km_markers", marker_table),
+    "segments": ("apply_network_editions", network_table),
+}
+
 
 def _periods(options: argparse.Namespace) -> Periods:
     return Periods.since(options.first_year, options.as_of)
@@ -31,6 +40,17 @@ def _database(settings_file: str) -> Database:
     return Database(**json.loads(Path(settings_file).read_text(encoding="utf-8")))
 
 
+def _inputs(options: argparse.Namespace) -> Tables:
+    """The source tables, with the maintained ones that are named in place of theirs."""
+    spark, frames = build_session(), {}
+    for name, (job, open_table) in _MAINTAINED.items():
+        if folder := getattr(options, name):
+            if not (table := open_table(spark, folder)).version():
+                raise SystemExit(f"{job} has stored no table in {folder}")
+            frames[name] = table.read()
+    return Tables(spark, options.source, **frames)
+
+
 def _extract(options: argparse.Namespace) -> None:
     """Copy the four fact tables of the covered years from a database into a source folder."""
     names = {fact: getattr(options, fact) for fact in FACTS}
@@ -46,19 +66,20 @@ def _publish(options: argparse.Namespace) -> None:
         spark, options.spatial_database, options.spatial_table
     )
     publication = Publication(
-        Tables(spark, options.source),
+        _inputs(options),
         options.output,
         _periods(options),
         corrections=_corrections(options),
         spatial=spatial,
     )
-    publication.run(options.resume)
-    publication.summary().orderBy("output_name").show(100, truncate=False)
+    print("published:", *publication.run(options.resume))
+    if options.measure:
+        publication.summary().orderBy("output_name").show(100, truncate=False)
 
 
 def _refresh_year(options: argparse.Namespace) -> None:
     """Curate one year and replace only its open data."""
-    tables = Tables(build_session(), options.source)
+    tables = _inputs(options)
     rows = refresh_year(tables, options.output, options.year, options.as_of, _corrections(options))
     print(f"{options.year}: {rows.count()} rows published")
 
@@ -70,6 +91,11 @@ def _run(options: argparse.Namespace) -> None:
     if options.output and "output" not in accepted:
         raise SystemExit(f"{options.query} keeps no tables; use --save to store its result")
     offered = {"periods": _periods(options), "output": options.output}
+    for name in ("deliveries", "administrator"):
+        if value := getattr(options, name):
+            if name not in accepted:
+                raise SystemExit(f"{options.query} takes no --{name}")
+            offered[name] = value
     spark = build_session()
     result = query(spark, options.source, **{k: v for k, v in offered.items() if k in accepted})
     if options.save:
@@ -103,6 +129,9 @@ def _parser() -> argparse.ArgumentParser:
         choices=[field.name for field in fields(Corrections)],
         help="switch on an optional correction; may be repeated",
     )
+    for name, (job, _) in _MAINTAINED.items():
+        about = f"take the {name} from this --output folder of {job}"
+        publishing.add_argument(f"--{name}", metavar="FOLDER", help=about)
 
     parser = argparse.ArgumentParser(prog="roadledger", description="Highway accident data jobs.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -122,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = command("publish", _publish, publishing, years)
     publish.add_argument("--resume", action="store_true", help="finish a run that stopped")
+    publish.add_argument("--measure", action="store_true", help="read back and count the outputs")
     publish.add_argument(
         "--spatial-database", type=_database, help="JSON file; without it points go to the folder"
     )
@@ -133,6 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=catalog.QUERIES, metavar="query", help="see the list command")
     run.add_argument("source", help="folder of source tables")
     run.add_argument("--output", help="folder for the tables that the query keeps between runs")
+    run.add_argument("--deliveries", help="folder of delivered CSV or xlsx files to load")
+    run.add_argument("--administrator", help="whose roads make up the concession network")
     run.add_argument("--save", help="folder to store the result in, under the query's name")
     run.add_argument("--rows", type=int, default=40, help="rows to show when not saving")
 

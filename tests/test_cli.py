@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,8 @@ import pytest
 from roadledger import cli
 from roadledger.catalog import QUERIES
 from roadledger.sources.tables import FACTS, Tables
-from tests.builders import as_accidents, at, occurrence
+from tests.builders import as_accidents, at, occurrence, revision, segment, workbook
+from tests.test_deliveries import COLUMNS, HEADER, SHEET, row
 
 
 @pytest.fixture
@@ -36,9 +38,9 @@ def test_list_describes_every_query(capsys):
 def test_publish_and_refresh(spark, folder, database, database_file, tmp_path, capsys):
     run(
         f"publish {folder} {tmp_path} --first-year 2024 --as-of 2024-06-01 --correct metre_km"
-        f" --spatial-database {database_file} --spatial-table points"
+        f" --spatial-database {database_file} --spatial-table points --measure"
     )
-    assert "csv_2024" in capsys.readouterr().out
+    assert "|csv_2024" in capsys.readouterr().out
     assert spark.read.jdbc(database.url, "points").first().km == 12.05
 
     run(f"refresh-year {folder} {tmp_path} 2024 --as-of 2024-03-09")
@@ -60,3 +62,33 @@ def test_run_saves_a_result(folder, tmp_path):
     assert pq.read_table(tmp_path / "table=daily_report")["acidentes"].to_pylist() == [1, 1]
     with pytest.raises(SystemExit, match="keeps no tables"):
         run(f"run daily_report {folder} --output {tmp_path}")
+
+
+def test_deliveries_and_revisions_reach_the_published_rows(spark, source, tmp_path):
+    moved = revision(1, 8, occurrence(1, km=7))
+    folder = source(**as_accidents([occurrence(1)]), revisions=[moved])
+    for absent in ("km_markers", "road_segments"):
+        Path(folder, f"{absent}.parquet").unlink()
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "survey.csv").write_text(f"{HEADER}RX100,7,-22.5,-47.5,01")
+    sheet = row(*COLUMNS) + row("RX 100", "0", "9", "Vila Nova")
+    (inbox / "network.xlsx").write_bytes(workbook({SHEET: sheet}))
+
+    run(f"run upsert_km_markers {folder} --deliveries {inbox} --output {tmp_path}/markers")
+    run(f"run apply_network_editions {folder} --deliveries {inbox} --output {tmp_path}/segments")
+    run(f"run merge_revisions {folder} --output {tmp_path}/occurrences")
+    maintained = ("markers", "segments", "occurrences")
+    kept = " ".join(f"--{name} {tmp_path}/{name}" for name in maintained)
+    run(f"publish {folder} {tmp_path}/out --first-year 2024 --as-of 2024-06-01 {kept}")
+
+    published = pq.read_table(tmp_path / "out/table=bi", columns=["KM", "LATITUDE", "MUNICIPIO"])
+    assert published.to_pylist() == [{"KM": 7.0, "LATITUDE": -22.5, "MUNICIPIO": "VILA NOVA"}]
+    with pytest.raises(SystemExit, match="stored no table"):
+        run(f"publish {folder} {tmp_path}/out --markers {inbox}")
+
+
+def test_the_administrator_can_be_chosen(spark, source, tmp_path):
+    folder = source(segments=[segment(0, 4, administracao="OTHER", lote=1, extensao=4.0)])
+    run(f"run road_length_by_lot {folder} --administrator OTHER --save {tmp_path}")
+    assert pq.read_table(tmp_path / "table=road_length_by_lot")["extensao"].to_pylist() == [4.0]
