@@ -4,6 +4,7 @@ Each lives under a fixed name inside the output folder and replaces only that. A
 and leaves the previous files in place.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -104,10 +105,10 @@ class FolderTarget:
 
 @dataclass(frozen=True)
 class DatabaseTarget:
-    """A database table. Where the database allows, it is emptied rather than dropped.
+    """A database table. Its rows are exchanged, and it is never dropped.
 
     Its views, grants and column types thus survive. For PostGIS, create the table once with a
-    ``geometry`` column and connect with the property ``stringtype=unspecified``.
+    ``geometry`` column.
     """
 
     spark: SparkSession
@@ -116,17 +117,29 @@ class DatabaseTarget:
     connections: int = 16
 
     def replace(self, rows: DataFrame) -> None:
-        """Reload the table once ``rows`` are fully computed.
+        """Load a staging table, then move its rows in by one transaction.
 
-        A task that is lost just after its commit runs again and would load its rows twice, so the
-        load is counted afterwards.
+        Until that commits, and after any failure, the table keeps its previous rows. A task that is
+        lost just after its own commit runs again, so the staged rows are counted first.
         """
-        ready = materialise(rows, "load")
-        writer = ready.write.options(truncate=True, numPartitions=self.connections)
-        writer.jdbc(self.database.url, self.table, "overwrite", self.database.options())
-        loaded = self._read(f"(SELECT COUNT(*) AS loaded FROM {self.table}) counted").first()[0]
-        if loaded != (expected := ready.count()):
-            raise RuntimeError(f"{self.table} holds {loaded} rows instead of {expected}")
+        ready, staging = materialise(rows, "load"), f"{self.table}_{uuid.uuid4().hex[:8]}"
+        url, options = self.database.url, self.database.options()
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        columns = ", ".join(map(dialect.quoteIdentifier, ready.columns))
+        ready.limit(0).write.jdbc(url, staging, "error", options)
+        try:
+            ready.coalesce(self.connections).write.jdbc(url, staging, "append", options)
+            loaded = self._read(f"(SELECT COUNT(*) AS loaded FROM {staging}) counted").first()[0]
+            if loaded != (expected := ready.count()):
+                raise RuntimeError(f"{self.table} would get {loaded} rows instead of {expected}")
+            ready.limit(0).write.jdbc(url, self.table, "ignore", options)
+            self.database.transact(
+                self.spark,
+                f"DELETE FROM {self.table}",
+                f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}",
+            )
+        finally:
+            self.database.transact(self.spark, f"DROP TABLE {staging}")
 
     def read(self) -> DataFrame:
         """The table, over several connections if it has an ``index`` column to divide it by."""

@@ -192,3 +192,14 @@ def test_the_point_table_is_the_same_in_a_folder_and_a_database(spark, awkward_s
     target.replace(in_folder.limit(3))
     loaded = queries.write_spatial_table(spark, awkward_source, output=target)
     assert_same_rows(loaded, rows_of(in_folder))
+
+
+def test_a_database_load_that_fails_midway_leaves_the_previous_rows(spark, database):
+    database.transact(spark, 'CREATE TABLE points ("id" BIGINT CHECK ("id" < 50))')
+    target = outputs.DatabaseTarget(spark, database, "points")
+    target.replace(spark.range(2))
+    with pytest.raises(Exception, match="check constraint"):
+        target.replace(spark.range(10, 100))
+    assert_same_rows(target.read(), [(0,), (1,)])
+    tables = spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    assert rows_of(tables.select("TABLENAME")) == [("POINTS",)]
