@@ -1,6 +1,7 @@
 """Upkeep of the label lookups: their defects, their gaps and proposals for new entries."""
 
 from collections.abc import Iterable, Sequence
+from hashlib import blake2s
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,22 +141,24 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
 
     Every spelling yields patterns with one open place: instead of a character, or between two.
     Spellings are one edit apart exactly if they share a pattern. Each is linked to the least of
-    those, not to all. Patterns travel as digests, so a long name costs no more than its length.
+    those, not to all. A pattern is the digests of the text before and after its open place. These
+    are running digests, so a long name costs time and space in proportion to its length.
     """
-    place, skipped = F.col("place"), F.col("skipped")
-    length = F.length("spelling")
-    pattern = F.concat_ws(
-        ":",
-        place.cast("string"),
-        F.left("spelling", place),
-        F.substring("spelling", place + skipped + 1, length),
-    )
-    patterns = (
-        spellings.withColumn("place", F.explode(F.sequence(F.lit(0), length)))
-        .withColumn("skipped", F.explode(F.lit([0, 1])))
-        .where(place + skipped <= length)
-        .select("node", _digest(pattern).alias("pattern"))
-    )
+
+    def running_digests(text: str) -> list[bytes]:
+        state = blake2s(digest_size=16)
+        digests = [state.digest()]
+        for character in text:
+            state.update(character.encode())
+            digests.append(state.digest())
+        return digests
+
+    @F.udf("array<binary>", useArrow=True)
+    def patterns_of(spelling):
+        before, after = running_digests(spelling), running_digests(spelling[::-1])[::-1]
+        return [head + tail for skipped in (0, 1) for head, tail in zip(before, after[skipped:])]
+
+    patterns = spellings.select("node", F.explode(patterns_of("spelling")).alias("pattern"))
     shared = (
         patterns.groupBy("pattern")
         .agg(F.min("node").alias("least"), F.count("*").alias("spellings"))

@@ -78,16 +78,17 @@ def exclusion_audit(occurrences: DataFrame, details: DataFrame, periods: Periods
 
 
 def _row_digest(rows: DataFrame) -> Column:
-    """A hash of a whole row. Spark's hash skips nulls, so their places are hashed as well."""
-    return F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
+    """The SHA-256 of a whole row. Each value follows its length, so no two rows read the same."""
+    values = (F.col(name).cast("string") for name in rows.columns)
+    fields = (part for value in values for part in (F.nvl(F.octet_length(value), F.lit(-1)), value))
+    return F.unhex(F.sha2(F.concat_ws(":", *fields), 256))
 
 
 def key_integrity_audit(facts: Mapping[str, DataFrame], parent: str) -> DataFrame:
     """One row per fact table: its missing, repeated, conflicting and orphaned keys.
 
     ``parent`` names the table in which every key should occur. All tables share one shuffle of
-    keys and row hashes, not of whole rows. Hashes are compared only within one key, so the chance
-    of overlooking a given conflict is 2**-64.
+    keys and row digests, not of whole rows.
     """
     tagged = union_by_name(
         rows.select(*KEY, F.lit(place).alias("table"), _row_digest(rows).alias("digest"))

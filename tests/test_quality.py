@@ -134,3 +134,14 @@ def test_quarantine_keeps_every_row_whole_in_one_table(spark, awkward_source, tm
     retyped = occurrences.withColumn("num_km", F.col("num_km").cast("string"))
     with pytest.raises(SchemaMismatch, match="num_km should be int but is string"):
         records.quarantine(retyped, str(tmp_path))
+
+
+def test_very_long_names_one_edit_apart_are_grouped(spark, source):
+    name = "".join(Random(0).choices("ABÇ", k=100_000))
+    names = [name, name, name[:60_000] + name[60_001:], f"X{name}X"]
+    folder = source(occurrences=[occurrence(1, nome_municipio=name) for name in names])
+    groups = queries.municipality_spelling_groups(spark, folder)
+    assert_same_rows(
+        groups.select(F.length("spelling"), F.length("canonical"), "group_size"),
+        [(100_000, 100_000, 2), (99_999, 100_000, 2), (100_002, 100_002, 1)],
+    )
