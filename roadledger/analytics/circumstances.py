@@ -12,7 +12,6 @@ from roadledger.functions.measures import total
 from roadledger.functions.severity import VICTIMLESS_ACCIDENT
 from roadledger.functions.text import NOT_REPORTED, is_informative, strip
 from roadledger.operators.incidents import count_casualties, count_keys
-from roadledger.operators.joins import join_on_key
 from roadledger.operators.lookups import Lookups
 from roadledger.operators.sizing import broadcast_if_small
 from roadledger.operators.standardise import label_recoding
@@ -91,7 +90,8 @@ def road_condition_risk(curated: DataFrame, factors: Sequence[str] = ROAD_FACTOR
     share_elsewhere = F.try_divide(
         F.col("all_fatal") - F.col("fatal_accidents"), F.col("all_accidents") - F.col("acidentes")
     )
-    return join_on_key(known, totals, ["factor"]).select(
+    # There is one total per factor, and the factors are a fixed list of columns.
+    return known.join(F.broadcast(totals), "factor").select(
         *known.columns,
         fatal_share.alias("fatal_share"),
         F.try_divide(fatal_share, share_elsewhere).alias("relative_risk"),

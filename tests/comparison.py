@@ -9,16 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from roadledger.sources.tables import SOURCES
-
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of ``statement`` with the tables in ``folder`` as views."""
     with duckdb.connect() as connection:
-        for name, _ in SOURCES.values():
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(statement))
 
 

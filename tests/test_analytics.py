@@ -118,3 +118,48 @@ def test_frequent_phrases_stand_out_from_many_rare_ones(spark, source):
     assert {(column, total) for column, _, _, total in found} == {("desc_pavimento", 50_000)}
     uses = {phrase: uses for _, phrase, uses, _ in found}
     assert uses == pytest.approx({"SECO": 2000, "ÓLEO": 500}, abs=50)
+
+
+def test_a_stretch_takes_sites_at_twice_the_mean_up_to_two_km_apart(spark, source):
+    # 18 accidents at 9 sites make a mean of 2.
+    counts = {10: 4, 11: 1, 12: 4, 15: 4, **dict.fromkeys(range(20, 25), 1)}
+    kms = [km for km, count in counts.items() for _ in range(count)]
+    folder = source(**as_accidents([occurrence(number, km=km) for number, km in enumerate(kms)]))
+    assert_same_rows(
+        queries.critical_stretches(spark, folder),
+        [("RX100", 10, 12, 2, 9), ("RX100", 15, 15, 1, 4)],
+    )
+
+
+def test_a_day_is_unusual_from_a_score_of_two_and_a_half(spark, source):
+    # 24 accidents eight weeks earlier make 3 expected, so 8 score (8 - 3) / 2 and 7 score less.
+    days = [(code, 20191106) for code in (1, 2)] * 24 + [(1, 20200101)] * 8 + [(2, 20200101)] * 7
+    rows = [occurrence(number, code, day=day) for number, (code, day) in enumerate(days)]
+    result = queries.unusual_days(spark, source(**as_accidents(rows)))
+    assert_same_rows(result, [(1, date(2020, 1, 1), 8, 3.0, 2.5)])
+
+
+def test_leading_causes_stop_at_exactly_four_fifths(spark, source):
+    causes = [15, 120, 120, 111, 999, 0, None]
+    folder = source(
+        occurrences=[occurrence(number) for number in range(len(causes))],
+        details=[detail(number, cod_causa_provavel=cause) for number, cause in enumerate(causes)],
+    )
+    assert_same_rows(
+        queries.leading_causes(spark, folder), [(1, 1, "OBRAS", 3, 0.6), (1, 2, "999", 1, 0.8)]
+    )
+
+
+def test_a_condition_is_risky_from_one_percent_and_a_lift_of_six_fifths(spark, source):
+    # Half of these 200 accidents are harmful.
+    harmful_of = {"A": (3, 5), "B": (2, 2), "C": (1, 1), "D": (10, 17), None: (84, 175)}
+    cases = [(name, n < harmful) for name, (harmful, of) in harmful_of.items() for n in range(of)]
+    folder = source(
+        occurrences=[occurrence(number) for number in range(len(cases))],
+        details=[detail(number, desc_pavimento=name) for number, (name, _) in enumerate(cases)],
+        victims=[victim(number, DEAD) for number, (_, harmful) in enumerate(cases) if harmful],
+    )
+    assert_same_rows(
+        queries.risky_condition_sets(spark, folder),
+        [("pavimento=A", 1, 5, 3, 1.2), ("pavimento=B", 1, 2, 2, 2.0)],
+    )
