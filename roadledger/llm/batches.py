@@ -7,11 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.corpus import whole_text
 
+# Text passed to Python at a time. With Spark's default of 64 MB, the buffers on both sides take
+# hundreds of megabytes per core outside the executor's heap.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Text handled in one step. Working arrays are some tens of times as large.
 SLICE_BYTES = 1 << 20
 # Even an empty text takes up room in those arrays.
@@ -32,10 +36,27 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], return_type: str) -> Col
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
 
+    _limit_batches(SparkSession.active())
     # Declared non-deterministic so that a later filter does not compute the value a second time.
     return F.arrow_udf(apply, return_type).asNondeterministic()(readable_text())
 
 
+def over_batches(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """The rows that ``compute`` makes of each partition, which it gets in small batches."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches, unless its owner has chosen one."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of items whose sizes sum to at most ``limit``. A larger item is alone."""
     bounds = bounds_of(sizes)

@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.batches import SLICE_BYTES, bounds_of, over_texts, readable_text, slices
+from roadledger.llm.batches import (
+    SLICE_BYTES,
+    bounds_of,
+    over_batches,
+    over_texts,
+    readable_text,
+    slices,
+)
 from roadledger.llm.corpus import id_order, spare_name, whole_text
 from roadledger.llm.minhash import Banding, ngram_sets, ngrams, similar_sets
 from roadledger.operators.components import connected_components
@@ -189,7 +196,7 @@ def _verify(
                     yield pa.concat_batches(reports)
 
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    return _tiles(docs, texts, similarity).mapInArrow(verify, schema)
+    return over_batches(_tiles(docs, texts, similarity), verify, schema)
 
 
 def _stars(links: _Links) -> list[pa.Array]:

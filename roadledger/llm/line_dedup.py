@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.batches import bounds_of, code_points, combine
+from roadledger.llm.batches import bounds_of, code_points, combine, over_batches
 from roadledger.llm.corpus import id_order, spare_name, whole_text
 from roadledger.llm.edit_distance import banded_distance, common_prefix_length
 from roadledger.operators.joins import join_on_key
@@ -113,7 +113,7 @@ def _near_repeats(lines: DataFrame, max_edits: int, block_lines: int) -> DataFra
             later = [line for tile in batch["tile"] for line in _settle(tile.values, max_edits)]
             yield pa.record_batch([pa.array(later, pa.binary())], ["line"])
 
-    return _tiles(members, met, block_lines).mapInArrow(verify, "line binary")
+    return over_batches(_tiles(members, met, block_lines), verify, "line binary")
 
 
 def _segment_keys(max_edits: int, probing: bool) -> Column:

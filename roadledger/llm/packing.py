@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.batches import bounds_of, readable_text, text_slices
+from roadledger.llm.batches import BATCH_BYTES, bounds_of, over_batches, readable_text, text_slices
 from roadledger.llm.tokenizing import Encoder
 
-POOL_BYTES = 4 << 20
+# A batch of the usual size is one pool.
+POOL_BYTES = 2 * BATCH_BYTES
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
@@ -88,7 +89,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, layout: Layout = Layout
         readable_text().alias("text"),
         F.spark_partition_id().alias("partition"),
     )
-    return texts.mapInArrow(pack, _PIECES)
+    return over_batches(texts, pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, layout: Layout = Layout()) -> DataFrame:
