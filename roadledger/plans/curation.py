@@ -80,9 +80,10 @@ def curate(
 
 
 def standardised_accidents(tables: Tables, periods: Periods) -> DataFrame:
-    """The rows of ``curate`` before repeats are merged, still with the two parts of their km."""
+    """The distinct rows of ``curate`` before its last selection drops the two parts of the km."""
+    columns = [*CURATED.names, "num_km", "qtd_complemento"]
     halves = _occurrence_half(tables, periods, NO_CORRECTIONS), _detail_half(tables)
-    return join_on_key(*halves, KEY).select(*CURATED.names, "num_km", "qtd_complemento")
+    return join_on_key(*(_distinct_half(half, columns) for half in halves), KEY).select(columns)
 
 
 def _occurrence_half(tables: Tables, periods: Periods, corrections: Corrections) -> DataFrame:
@@ -122,8 +123,8 @@ def _detail_half(tables: Tables) -> DataFrame:
     return standardise.rename_columns(rows, keep=KEY).drop("concessionaria", "id_mits")
 
 
-def _distinct_half(rows: DataFrame) -> DataFrame:
-    return rows.select(*KEY, *(name for name in rows.columns if name in CURATED.names)).distinct()
+def _distinct_half(rows: DataFrame, wanted: Sequence[str] = CURATED.names) -> DataFrame:
+    return rows.select(*KEY, *(name for name in rows.columns if name in wanted)).distinct()
 
 
 def restrict_to_keys(tables: Tables, keys: DataFrame, facts: Sequence[str] = FACTS) -> Tables:

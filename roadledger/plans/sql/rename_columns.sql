@@ -6,4 +6,4 @@ WITH placed AS (
     LEFT JOIN {normalise_segments} segment
       ON highway = nome_reduzido_rodovia AND km BETWEEN km_inicial AND km_final
 )
-SELECT * FROM {standardised_rows}
+SELECT DISTINCT * FROM {standardised_rows}

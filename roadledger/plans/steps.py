@@ -267,7 +267,7 @@ def recode_subclass(spark: SparkSession, source: str) -> DataFrame:
 def rename_columns(
     spark: SparkSession, source: str, periods: Periods = DEFAULT_PERIODS
 ) -> DataFrame:
-    """The standardised accidents under their published names, before repeats are merged."""
+    """The standardised accidents under their published names, before the last selection."""
     return standardised_accidents(Tables(spark, source), periods)
 
 

@@ -44,20 +44,22 @@ def read_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     )
 
 
-def screen(files: DataFrame, parse: Callable[[DataFrame], DataFrame], folder: str) -> Screened:
-    """Store the rows that ``parse`` makes of ``files`` by whether they have a ``reason``.
+def load(files: DataFrame, parse: Callable[[DataFrame], DataFrame], folder: str) -> Screened:
+    """``screen`` the rows that ``parse`` makes of ``files``. Unread files are rejected too."""
+    if "unread" not in files.columns:
+        return screen(parse(files), "reason", folder)
+    unread = files.select("file_name", F.col("unread").alias("reason")).dropna()
+    parsed = parse(files.where(F.col("unread").isNull()))
+    return screen(parsed.unionByName(unread, allowMissingColumns=True), "reason", folder)
+
+
+def screen(checked: DataFrame, reason: str, folder: str) -> Screened:
+    """Store rows in two tables, by whether their ``reason`` column is null, and read both back.
 
     The tables are ``screened/status=accepted`` and ``screened/status=rejected`` in ``folder``. One
-    pass writes both, so every row ends in exactly one and nothing is parsed twice. Files that could
-    not be read are rejected too.
+    pass writes both, so every row ends in exactly one and nothing is parsed twice.
     """
-    if "unread" in files.columns:
-        unread = files.select("file_name", F.col("unread").alias("reason")).dropna()
-        checked = parse(files.where(F.col("unread").isNull()))
-        checked = checked.unionByName(unread, allowMissingColumns=True)
-    else:
-        checked = parse(files)
     accepted, rejected = store_apart(
-        checked, F.col("reason").isNull(), f"{folder}/screened", ("accepted", "rejected")
+        checked, F.col(reason).isNull(), f"{folder}/screened", ("accepted", "rejected")
     )
-    return Screened(accepted.drop("reason"), rejected)
+    return Screened(accepted.drop(reason), rejected)

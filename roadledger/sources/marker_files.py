@@ -94,7 +94,7 @@ def parse_marker_files(files: DataFrame) -> DataFrame:
 
 def load_marker_files(files: DataFrame, folder: str) -> deliveries.Screened:
     """Store the markers of ``files`` in ``folder``, with rejected files and records kept apart."""
-    accepted, rejected = deliveries.screen(files, parse_marker_files, folder)
+    accepted, rejected = deliveries.load(files, parse_marker_files, folder)
     return deliveries.Screened(
         accepted.drop("record"), rejected.select("file_name", "reason", "record")
     )

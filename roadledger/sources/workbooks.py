@@ -77,5 +77,5 @@ def load_network_workbooks(
 ) -> deliveries.Screened:
     """Store the segments of ``workbooks`` in ``folder``, and list the workbooks that give none."""
     parse = partial(parse_network_workbooks, sheet=sheet)
-    accepted, rejected = deliveries.screen(workbooks, parse, folder)
+    accepted, rejected = deliveries.load(workbooks, parse, folder)
     return deliveries.Screened(accepted, rejected.select("file_name", "reason"))
