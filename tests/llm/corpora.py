@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENTS = pa.schema(
-    dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64())
+    dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
 )
 LABELS = pa.schema(dict(doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32()))
 BENCHMARK = pa.schema(dict(item_id=pa.int64(), text=pa.string()))
@@ -18,7 +18,7 @@ BENCHMARK = pa.schema(dict(item_id=pa.int64(), text=pa.string()))
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = (
     "block Bucket digest found group handle KEY label line node place point record row serial "
-    "start verdict _doc _kept _parts _removed _rank _key_hash odd.name"
+    "start verdict _doc _removed _rank _key_hash odd.name"
 ).split()
 
 

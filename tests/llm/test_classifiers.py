@@ -28,7 +28,7 @@ EXAMPLES = pa.schema(dict(text=pa.string(), label=pa.int32()))
 
 
 def test_the_sample_is_bounded_balanced_and_repeatable(spark):
-    examples = spark.range(5000).selectExpr("repeat(id + 1000, 5) AS text", "int(id < 100) AS label")
+    examples = spark.range(5000).selectExpr("lpad(id, 20, 0) AS text", "int(id < 100) AS label")
     sample = rows_of(training_sample(examples, SampleBound(rows=200)))
     assert 150 < len(sample) <= 200 and sum(label for _, label, _ in sample) > 80
     assert {round(weight) for *_, weight in sample} == {1, 49}
@@ -50,7 +50,7 @@ def test_held_out_labels_are_predicted_and_never_read(
     assert np.mean([predicted[row["doc_id"]] == row[label] for row in unseen]) > least_accuracy
 
     flipped = [(i, 1 - q, 1 - t) if i in predicted else (i, q, t) for i, q, t in rows_of(labels)]
-    documents = rows_of(pq.read_table(f"{sample_source}/documents.parquet", columns=["doc_id", "text"]))
+    documents = [row[:2] for row in rows_of(pq.read_table(f"{sample_source}/documents.parquet"))]
     assert_same_rows(query(spark, write_corpus(tmp_path, documents, flipped)), scores)
 
 
@@ -109,8 +109,9 @@ def test_disguises_fold_to_the_plain_word(disguise):
 def test_terms_match_whole_words_outside_exceptions_relative_to_length():
     lexicon = Lexicon({"trash": 2, "idiot*": 3, "shut up": 1}, ["trash can", "the trash"], -1)
     text = "Trash, tr4sh can; trashy the trash... 1diots $hut\nup! TRASH"
-    assert lexicon.densities(text) == {"trash": 200 / 110, "idiot*": 100 / 110, "shut up": 100 / 110}
-    log_odds = (2 * 2 + 3 + 1) * 100 / 110 - 1
+    once = 100 / 110
+    assert lexicon.densities(text) == {"trash": 2 * once, "idiot*": once, "shut up": once}
+    log_odds = (2 * 2 + 3 + 1) * once - 1
     assert lexicon.scores(pa.array([text]))[0].as_py() == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 

@@ -34,14 +34,15 @@ def test_leaks_equal_brute_force_in_one_block_or_several(spark, block_characters
     ]
     docs = with_clashes(frame(spark, rows))
     found = find_leaks(docs, frame(spark, items, BENCHMARK), 0.1, block_characters)
-    leaks = [(doc_id, *leak.values()) for doc_id, _, some in without_clashes(found) for leak in some]
+    leaks = [(row[0], *leak.values()) for row in without_clashes(found) for leak in row[2]]
     assert 20 < len(expected) < 70
     assert_same_rows(leaks, expected)
 
 
 def test_only_quoting_documents_are_dropped(spark):
     item = "What is the airspeed of an unladen swallow, and who wants to know?"
-    benchmark = frame(spark, [(1, item), (1, item), (2, None), (3, " "), (None, "zq" * 9)], BENCHMARK)
+    items = [(1, item), (1, item), (2, None), (3, " "), (None, "zq" * 9)]
+    benchmark = frame(spark, items, BENCHMARK)
     very_long = prose(random.Random(0), 50_000)
     leaking = [(1, item.upper().replace(" ", "\n  ")), (2, very_long + item), (None, "zq" * 50_000)]
     clean = [*odd_rows(), (1, item[:40])]

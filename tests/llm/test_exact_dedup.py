@@ -18,7 +18,8 @@ SKEWED = [
 
 def by_sql(documents):
     with duckdb.connect() as connection:
-        return connection.register("documents", documents).sql(specification("exact_copies")).fetchall()
+        connection.register("documents", documents)
+        return connection.sql(specification("exact_copies")).fetchall()
 
 
 def test_heavy_and_light_groups_match_the_sql(spark):

@@ -50,7 +50,8 @@ def classes_by_brute_force(rows):
 @pytest.mark.parametrize("block_texts", [1024, 4])
 def test_classes_and_link_counts_equal_brute_force(spark, block_texts):
     rows = drifting_copies() + odd_rows()
-    result = similarity_classes(with_clashes(frame(spark, rows)), Similarity(block_texts=block_texts))
+    docs = with_clashes(frame(spark, rows))
+    result = similarity_classes(docs, Similarity(block_texts=block_texts))
     assert_same_rows(result, classes_by_brute_force(rows))
 
 

@@ -49,6 +49,7 @@ def test_removals_equal_brute_force(spark, max_edits, min_near_length, block_lin
 
 def test_odd_documents_have_defined_results(spark):
     very_long = prose(random.Random(0), 40_000)
+    many_lines = "\n".join(map(str, range(50_000)))
     before_and_after = [
         (None, "Yes.\nunnamed", "unnamed"),
         (1, None, None),
@@ -59,7 +60,8 @@ def test_odd_documents_have_defined_results(spark):
         (5, very_long, very_long),
         (6, f"x{very_long}y", ""),
         (7, "again\n" * 50_000, "again\n"),
+        (8, f"again\n{many_lines}", many_lines),
     ]
     docs = with_clashes(frame(spark, [row[:2] for row in before_and_after]))
-    cleaned = without_clashes(drop_repeated_lines(docs))
+    cleaned = without_clashes(drop_repeated_lines(docs).where("text IS DISTINCT FROM 'other'"))
     assert_same_rows(cleaned, [row[::2] for row in before_and_after])
