@@ -51,7 +51,10 @@ def drop_repeated_lines(
     """
     lines = _lines(docs)
     places = materialise(lines.select("place", *_identity(F.col("line"))), "lines")
-    near = _near_repeats(lines.where(F.length("line") >= min_near_length), max_edits, block_lines)
+    # Counting characters takes a pass over the line, which its bytes mostly make needless.
+    surely_long = F.octet_length("line") >= 4 * min_near_length
+    is_long = surely_long | (F.length("line") >= min_near_length)
+    near = _near_repeats(lines.where(is_long), max_edits, block_lines)
     # A null place sorts first, so a near repeat keeps none of its occurrences.
     ahead_of_all = near.select(F.lit(None).alias("place"), *_identity(F.col("line")))
     claim = F.struct("place")
@@ -62,7 +65,6 @@ def drop_repeated_lines(
         .where(F.col("claims") > 1)
     )
     doc, removed = spare_name(docs, "_doc"), spare_name(docs, "_removed")
-    parts, kept = spare_name(docs, "_parts"), spare_name(docs, "_kept")
     removals = (
         join_on_key(places, repeated, _IDENTITY)
         .where(claim != F.col("first"))
@@ -70,17 +72,24 @@ def drop_repeated_lines(
         .agg(F.collect_set("place.position").alias(removed))
     )
     removals = broadcast_if_small(materialise(removals, "line-removals"))
-    rebuilt = F.array_join(F.transform(kept, lambda position: F.col(parts)[position]), "\n")
+    text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(_text_without(F.col(removed)))
     count = {count_as: F.coalesce(F.array_size(removed), F.lit(0)).cast("long")} if count_as else {}
     return (
         join_on_key(docs.withColumn(doc, _document()), removals, [doc], "left")
-        .withColumn(parts, F.split(whole_text(), "\n"))
-        .withColumn(kept, F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), removed))
-        .withColumns({"text": F.coalesce(rebuilt, "text"), **count})
-        .drop(doc, removed, parts, kept)
+        .withColumns({"text": text, **count})
+        .drop(doc, removed)
     )
 
 
+def _text_without(positions: Column) -> Column:
+    def rebuilt(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
+        return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+
+    # As the argument of a function, the text is split once wherever Spark moves this expression.
+    return F.transform(F.array(F.split("text", "\n")), rebuilt)[0]
+
+
 def _document() -> Column:
     return id_order(F.xxhash64(whole_text()).alias("text_hash"))
 
@@ -94,7 +103,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every ``line`` that is not blank, with its ``place`` in the corpus."""
     texts = docs.select(_document().alias("doc"), "text")
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    filled = F.col("line").rlike(r"(?U)\S")
+    filled = F.ascii("line").between(ord("!"), ord("~")) | F.col("line").rlike(r"(?U)\S")
     return lines.where(filled).select(F.struct("doc", "position").alias("place"), "line")
 
 
