@@ -14,7 +14,7 @@ from roadledger.llm.corpus import whole_text
 
 # Text passed to Python at a time. With Spark's default of 64 MB, the buffers on both sides take
 # hundreds of megabytes per core outside the executor's heap.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Text handled in one step. Working arrays are some tens of times as large.
 SLICE_BYTES = 1 << 20

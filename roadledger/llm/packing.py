@@ -4,8 +4,8 @@ Attention stays within a document, so a sequence of one long document costs more
 one of many short documents, and the costliest sequence holds up a step. Documents are therefore
 taken longest first, and each goes to the cheapest sequence that still has room for it.
 
-Each task packs the documents that it reads, a bounded *pool* at a time. A few thousand documents
-pack as tightly as all would together, so no text or token is ever shuffled.
+Each task packs the documents that it reads, a bounded *pool* at a time. A few hundred documents
+pack about as tightly as all would together, so no text or token is ever shuffled.
 """
 
 import heapq
