@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.joins import join_on_key
-from roadledger.storage import materialise, scratch_folder, store_apart
+from roadledger.operators.sizing import in_few_files, materialise_compactly
+from roadledger.storage import scratch_folder, store_apart
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     set_aside = []
     while True:
         links = links.where(F.col("node") != F.col("parent")).distinct()
-        links = materialise(_contract_within_tasks(links, chunk_edges), "links")
+        links = materialise_compactly(_contract_within_tasks(links, chunk_edges), "links")
         inner = _inner_nodes(links)
         if inner.isEmpty():
             break
@@ -41,7 +42,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
         set_aside.append(leaves)
         links = _small_star(_large_star(core))
     for leaves in reversed(set_aside):
-        links = materialise(links.union(_skip_to_grandparents(leaves, links)), "links")
+        links = materialise_compactly(links.union(_skip_to_grandparents(leaves, links)), "links")
     centres = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.union(centres).withColumnRenamed("parent", "component")
 
@@ -55,7 +56,7 @@ def _inner_nodes(links: DataFrame) -> DataFrame:
 
 
 def _split_off_leaves(links: DataFrame, inner: DataFrame) -> tuple[DataFrame, DataFrame]:
-    marked = join_on_key(links, inner, ["node"], "left")
+    marked = in_few_files(join_on_key(links, inner, ["node"], "left"))
     folder = scratch_folder(links.sparkSession, "links")
     core, leaves = store_apart(marked, F.col("is_inner"), folder, ("core", "leaves"))
     return core.drop("is_inner"), leaves.drop("is_inner")

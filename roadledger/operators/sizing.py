@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.storage import materialise
+
 _MEGABYTE = 1024 * 1024
 # Stored bytes up to which a table is sent to every executor.
 BROADCAST_LIMIT = 16 * _MEGABYTE
@@ -47,3 +49,21 @@ def partitions_for(frame: DataFrame) -> int:
     spark = frame.sparkSession
     needed = max(spark.sparkContext.defaultParallelism, _size(frame) // (8 * _MEGABYTE))
     return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def in_few_files(frame: DataFrame) -> DataFrame:
+    """``frame`` regrouped for writing, if its shuffle would leave a mass of tiny files.
+
+    That happens where the session has many times the shuffle partitions that its cores or the
+    tables behind ``frame`` call for. Otherwise ``frame`` is returned as it is.
+    """
+    spark, scans = frame.sparkSession, frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
+    files = max(spark.sparkContext.defaultParallelism, size // (8 * _MEGABYTE))
+    too_many = int(spark.conf.get("spark.sql.shuffle.partitions")) > 10 * files
+    return frame.repartition(files) if too_many else frame
+
+
+def materialise_compactly(frame: DataFrame, label: str) -> DataFrame:
+    """``materialise`` a narrow result of a shuffle, ``in_few_files``."""
+    return materialise(in_few_files(frame), label)
