@@ -20,7 +20,7 @@ from roadledger.llm.batches import bounds_of, code_points, combine, over_batches
 from roadledger.llm.corpus import id_order, spare_name, whole_text
 from roadledger.llm.edit_distance import banded_distance, common_prefix_length
 from roadledger.operators.joins import join_on_key
-from roadledger.operators.sizing import broadcast_if_small
+from roadledger.operators.sizing import broadcast_if_small, materialise_compactly
 from roadledger.storage import materialise
 
 MAX_EDITS = 2
@@ -71,7 +71,7 @@ def drop_repeated_lines(
         .groupBy(F.col("place.doc").alias(doc))
         .agg(F.collect_set("place.position").alias(removed))
     )
-    removals = broadcast_if_small(materialise(removals, "line-removals"))
+    removals = broadcast_if_small(materialise_compactly(removals, "line-removals"))
     text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(_text_without(F.col(removed)))
     count = {count_as: F.coalesce(F.array_size(removed), F.lit(0)).cast("long")} if count_as else {}
     return (
@@ -111,10 +111,11 @@ def _near_repeats(lines: DataFrame, max_edits: int, block_lines: int) -> DataFra
     """Each ``line`` that has a different, earlier line within ``max_edits``, at least once."""
     lines = lines.withColumn("handle", F.xxhash64("line"))
     whole = lines.select("handle", F.lit(0).alias("scope"), F.col("line").alias("core"))
-    members = materialise(_shared_buckets(whole, max_edits), "line-buckets")
-    handles = broadcast_if_small(materialise(members.select("handle").distinct(), "line-handles"))
-    met = join_on_key(lines, handles, ["handle"], "left_semi").groupBy("handle", "line")
-    met = materialise(met.agg(F.min("place").alias("place")), "met-lines")
+    members = materialise_compactly(_shared_buckets(whole, max_edits), "line-buckets")
+    handles = materialise_compactly(members.select("handle").distinct(), "line-handles")
+    met = join_on_key(lines, broadcast_if_small(handles), ["handle"], "left_semi")
+    met = met.groupBy("handle", "line").agg(F.min("place").alias("place"))
+    met = materialise_compactly(met, "met-lines")
     members = _divide_templates(members, met, max_edits, block_lines)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +183,7 @@ def _divide_templates(
     if crowded.isEmpty():
         return members
     inside = join_on_key(members, crowded, ["bucket"], "left_semi").join(lines, "handle")
-    inside = materialise(inside, "crowded-lines")
+    inside = materialise_compactly(inside, "crowded-lines")
     in_common = F.udf(common_prefix_length, "int", useArrow=True)
     line, length = F.make_valid_utf8("line"), F.length("line")
     frames = inside.groupBy("bucket").agg(
@@ -191,7 +192,7 @@ def _divide_templates(
         F.min(length).alias("shortest"),
     )
     head, tail = F.col("head"), F.least("tail", F.col("shortest") - F.col("head"))
-    templates = materialise(frames.where(2 * (head + tail) >= F.col("shortest")), "templates")
+    templates = materialise_compactly(frames.where(2 * (head + tail) >= F.col("shortest")), "templates")
     cores = join_on_key(inside, templates, ["bucket"]).select(
         "handle",
         F.xxhash64(F.left(line, head), F.right(line, tail)).alias("scope"),
@@ -199,7 +200,7 @@ def _divide_templates(
     )
     undivided = join_on_key(members, templates, ["bucket"], "left_anti")
     divided = _shared_buckets(cores.distinct(), max_edits)
-    return materialise(undivided.unionByName(divided), "line-buckets")
+    return materialise_compactly(undivided.unionByName(divided), "line-buckets")
 
 
 def _tiles(members: DataFrame, lines: DataFrame, block_lines: int) -> DataFrame:
