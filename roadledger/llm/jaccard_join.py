@@ -30,7 +30,7 @@ from roadledger.llm.minhash import Banding, ngram_sets, ngrams, similar_sets
 from roadledger.operators.components import connected_components
 from roadledger.operators.joins import join_on_key
 from roadledger.operators.ordered import first_per_group
-from roadledger.operators.sizing import broadcast_if_small
+from roadledger.operators.sizing import broadcast_if_small, materialise_compactly
 from roadledger.storage import materialise
 
 
@@ -128,7 +128,7 @@ def _signed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
         F.count("*").alias("copies"), F.min("doc_id").alias("doc_id")
     )
     # A handle only routes a text. If two texts had the same, they would merely travel together.
-    return rows, materialise(texts.withColumn("handle", F.xxhash64("key")), "texts")
+    return rows, materialise_compactly(texts.withColumn("handle", F.xxhash64("key")), "texts")
 
 
 def _meetings(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -136,7 +136,7 @@ def _meetings(texts: DataFrame, similarity: Similarity) -> DataFrame:
     members = texts.select("handle", "bytes", F.explode("buckets").alias("bucket"))
     crowd = F.struct(F.count("*").alias("size"), F.min("handle").alias("home"))
     crowds = members.groupBy("bucket").agg(crowd.alias("crowd")).where(F.col("crowd.size") > 1)
-    members = materialise(join_on_key(members, crowds, ["bucket"]), "candidates")
+    members = materialise_compactly(join_on_key(members, crowds, ["bucket"]), "candidates")
 
     # Texts settle in their largest bucket, which gives most of a group the same home.
     homes = members.groupBy("handle").agg(
@@ -147,10 +147,11 @@ def _meetings(texts: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = join_on_key(homes, sizes, ["home"]).select(
         "handle", F.xxhash64("home", F.pmod("handle", "blocks")).alias("block")
     )
-    placed = members.select("bucket", "handle").join(materialise(blocks, "blocks"), "handle")
+    blocks = materialise_compactly(blocks, "blocks")
+    placed = members.select("bucket", "handle").join(blocks, "handle")
     present = placed.select("bucket", F.col("block").alias("other")).distinct()
     meetings = join_on_key(placed, present, ["bucket"]).drop("bucket").distinct()
-    return materialise(meetings, "meetings")
+    return materialise_compactly(meetings, "meetings")
 
 
 def _tiles(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -215,7 +216,7 @@ def _stars(links: _Links) -> list[pa.Array]:
 def _classes(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per ``key`` with any ``links``: those, its ``class_size`` and the ``first`` of its class."""
     stars = _verify(docs, texts, similarity, _stars, key="binary", centre="binary", rows="long")
-    stars = materialise(stars, "stars")
+    stars = materialise_compactly(stars, "stars")
     components = connected_components(stars.select("key", "centre")).toDF("key", "component")
     partners = stars.groupBy("key").agg(F.sum("rows").alias("partners"))
     linked = (
@@ -229,7 +230,7 @@ def _classes(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
             (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("links"),
         )
     )
-    linked = materialise(linked.where(F.col("links") > 0), "linked-texts")
+    linked = materialise_compactly(linked.where(F.col("links") > 0), "linked-texts")
     classes = linked.groupBy("component").agg(
         F.min(id_order("key")).alias("first"), F.sum("copies").alias("class_size")
     )
