@@ -192,7 +192,8 @@ def _divide_templates(
         F.min(length).alias("shortest"),
     )
     head, tail = F.col("head"), F.least("tail", F.col("shortest") - F.col("head"))
-    templates = materialise_compactly(frames.where(2 * (head + tail) >= F.col("shortest")), "templates")
+    templates = frames.where(2 * (head + tail) >= F.col("shortest"))
+    templates = materialise_compactly(templates, "templates")
     cores = join_on_key(inside, templates, ["bucket"]).select(
         "handle",
         F.xxhash64(F.left(line, head), F.right(line, tail)).alias("scope"),
