@@ -7,22 +7,32 @@ from pyspark.sql.types import StructField
 from roadledger import schemas
 from roadledger.functions.measures import report_figures
 from roadledger.functions.text import is_informative, strip
+from roadledger.operators.joins import join_on_key
+from roadledger.operators.sizing import broadcast_if_small
 from roadledger.operators.standardise import LABELS
+from roadledger.storage import materialise
 
 
 def double_count_audit(curated: DataFrame) -> DataFrame:
-    """The accidents that have several curated rows, and the casualties counted too often."""
-    place = F.struct("municipio", "regiao_administrativa", "regional_der", "jurisdicao")
+    """The accidents that have several curated rows, and the casualties counted too often.
+
+    They are few and are picked out first, because two distinct counts make three rows of each.
+    """
+    accident, point = ["source_year", "concessionaria", "id_mits"], ["latitude", "longitude"]
+    place = ["municipio", "regiao_administrativa", "regional_der", "jurisdicao"]
+    rows = materialise(curated.select(*accident, *point, *place, "feridos", "vitima_fatal"), "rows")
+    repeated = rows.groupBy(accident).count().where(F.col("count") > 1).select(accident)
+    repeated = broadcast_if_small(materialise(repeated, "repeated-accidents"))
     return (
-        curated.groupBy("source_year", "concessionaria", "id_mits")
+        join_on_key(rows, repeated, accident, "left_semi")
+        .groupBy(accident)
         .agg(
             F.count("*").alias("curated_rows"),
-            F.count_distinct(F.struct("latitude", "longitude")).alias("points"),
-            F.count_distinct(place).alias("places"),
+            F.count_distinct(F.struct(*point)).alias("points"),
+            F.count_distinct(F.struct(*place)).alias("places"),
             (F.sum("feridos") - F.max("feridos")).alias("extra_injured"),
             (F.sum("vitima_fatal") - F.max("vitima_fatal")).alias("extra_deaths"),
         )
-        .where(F.col("curated_rows") > 1)
     )
 
 
