@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.sizing import broadcast_if_small
 from roadledger.schemas import KEY
+from roadledger.session import ALWAYS_SPLIT_SKEW
 
 BUCKET_KM = 4
 # Positions outside 0 to 1,000 km share the two end buckets, so no interval, however absurd its
@@ -33,6 +34,18 @@ def join_on_key(
     return left.hint("merge").join(right, [key_hash, *on], how).drop(key_hash)
 
 
+def join_before_grouping(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join whose shuffle also serves a later aggregate on its key and further columns.
+
+    That aggregate gets a shuffle of its own only if a hot key turns up and the join is split. A
+    session without ``ALWAYS_SPLIT_SKEW`` would rather leave the key whole, so there this is
+    ``join_on_key``. Neither side may be partitioned by ``on`` already.
+    """
+    if left.sparkSession.conf.get(ALWAYS_SPLIT_SKEW) != "true":
+        return join_on_key(left, right, on)
+    return left.hint("merge").join(right, list(on))
+
+
 def join_summaries(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join two tables that are already aggregated per occurrence key.
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.sizing import broadcast_if_small
+from roadledger.operators.sizing import broadcast_if_small, gather_if_small
 
 
 class DuplicateLookupEntry(ValueError):
@@ -34,7 +34,8 @@ class Lookups:
         is_label = F.col("is_label")
         values = F.stack(F.lit(2), F.lit(False), "raw_value", F.lit(True), "canonical")
         doubts = (
-            self.table.select("lookup_name", values.alias("is_label", "value"))
+            gather_if_small(self.table)
+            .select("lookup_name", values.alias("is_label", "value"))
             .groupBy("lookup_name", "is_label", "value")
             .count()
             .where((F.col("count") > 1) | is_label & F.col("value").rlike(r"\A-?[0-9]+\z"))

@@ -32,6 +32,14 @@ def broadcast_if_small(frame: DataFrame, growth: int = 1) -> DataFrame:
     return frame.hint("merge")
 
 
+def gather_if_small(frame: DataFrame) -> DataFrame:
+    """Read ``frame`` in one task if it is small enough to be broadcast anyway.
+
+    Aggregates on it then need no shuffle. Anything larger is returned as it is.
+    """
+    return frame.coalesce(1) if _size(frame) <= BROADCAST_LIMIT else frame
+
+
 def spread_if_small(frame: DataFrame) -> DataFrame:
     """Share the rows of a few small files among the cores, ahead of costly work on each row.
 

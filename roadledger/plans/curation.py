@@ -14,8 +14,8 @@ from roadledger.functions.chainage import accident_length_key
 from roadledger.functions.text import clean, without_spaces
 from roadledger.operators import extract, involvement, location, standardise
 from roadledger.operators.evaluation import compute_once
-from roadledger.operators.joins import join_on_key
-from roadledger.operators.sizing import broadcast_if_small
+from roadledger.operators.joins import join_before_grouping, join_on_key
+from roadledger.operators.sizing import broadcast_if_small, gather_if_small
 from roadledger.periods import Periods, date_number
 from roadledger.schemas import CURATED, KEY, YEAR_KEY
 from roadledger.sources.tables import FACTS, UNDATED_FACTS, Tables
@@ -70,8 +70,8 @@ def curate(
 
     An accident has several rows where its source rows, markers or segments disagree. The two
     halves of a row, occurrence and detail, are each standardised and made distinct before they
-    meet. Copies thus collapse on the map side instead of multiplying in the join, and the joined
-    rows are distinct without another shuffle.
+    meet. Copies thus collapse instead of multiplying in the join, and the joined rows are distinct
+    without another shuffle. Unless a hot key has to be split, no half is shuffled more than twice.
     """
     halves = _occurrence_half(tables, periods, corrections), _detail_half(tables)
     curated = join_on_key(*map(_distinct_half, halves), KEY).select(CURATED.names)
@@ -94,10 +94,11 @@ def _occurrence_half(tables: Tables, periods: Periods, corrections: Corrections)
         years = years.withColumn("copies", F.lit(1))
     involved = involvement.classify_severity(years, tables.vehicles, tables.victims, lookups)
     rows = extract.publishable_occurrences(tables.occurrences, periods)
-    rows = join_on_key(rows, involved, YEAR_KEY)
+    rows = join_before_grouping(rows, involved, YEAR_KEY)
 
     # Repeated markers and segments could only produce rows that are merged again below.
-    markers, segments = tables.markers.drop("lote").distinct(), tables.segments.distinct()
+    markers = gather_if_small(tables.markers.drop("lote")).distinct()
+    segments = gather_if_small(tables.segments).distinct()
     if corrections.one_marker:
         markers = location.one_marker_per_km(tables.markers)
     rows = location.repair_coordinates(rows, markers)
@@ -153,4 +154,7 @@ def curate_day(tables: Tables, periods: Periods, day: date) -> DataFrame:
     """The curated rows of one day, without curating the other days."""
     number = date_number(day)
     of_day = extract.in_date_range(tables.occurrences, number, number).where(scope.in_scope())
-    return curate(restrict_to_keys(tables, of_day), periods).where(F.col("data") == day)
+    # Rows of a key on other days of the same year still repeat its vehicles and victims.
+    of_year = extract.in_date_range(tables.occurrences, *periods.bounds(day.year))
+    wanted = restrict_to_keys(tables.replacing(occurrences=of_year), of_day)
+    return curate(wanted, periods).where(F.col("data") == day)

@@ -5,11 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Whether a skewed join is split even where the steps after it then need another shuffle.
+ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Hot keys are split by adaptive execution, see ``operators.joins.join_on_key``.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    ALWAYS_SPLIT_SKEW: "true",
     # Keys and counts compress so well that the default of 1 MB would leave cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A job generates more classes than the default cache holds, and streams would each recompile.

@@ -16,7 +16,7 @@ from roadledger.periods import DEFAULT_PERIODS
 from roadledger.plans import inputs, queries
 from roadledger.plans.curation import curate
 from roadledger.quality import queries as quality
-from roadledger.session import overridden
+from roadledger.session import ALWAYS_SPLIT_SKEW, overridden
 from roadledger.sources.tables import Tables
 from roadledger.specifications import specification
 from roadledger.streaming.landing import new_pairs
@@ -75,6 +75,19 @@ def test_curation_compiles_to_methods_that_the_jvm_will_optimise(spark, awkward_
     assert 0 < max(map(int, sizes)) < 8000
 
 
+def test_curation_shuffles_wide_rows_twice_at_most(spark, awkward_source, plan_of):
+    steps = plan_of(queries.curate_accidents(spark, awkward_source), "formatted").split("\n\n")
+    shuffles = [step for step in steps if re.match(r"\s*\(\d+\) Exchange", step)]
+    assert len(shuffles) == 11
+    for column in ("tracado_pista", "polo_gerador"):
+        assert sum(column in shuffle for shuffle in shuffles) == 2
+
+
+def test_only_repeated_accidents_are_expanded_for_their_audit(spark, awkward_source, plan_of):
+    plan = plan_of(quality.double_count_audit(spark, awkward_source))
+    assert plan.index("Expand") < plan.index("LeftSemi")
+
+
 def test_tables_over_the_limit_are_joined_without_broadcast(
     spark, awkward_source, plan_of, monkeypatch
 ):
@@ -103,6 +116,12 @@ def test_one_day_is_picked_out_of_the_facts_without_shuffling_them(spark, awkwar
     assert set(re.findall(r"(\w+Join) .*LeftSemi", plan)) == {"BroadcastHashJoin"}
 
 
+def test_one_day_reads_no_occurrences_of_other_years(spark, awkward_source, plan_of):
+    plan = plan_of(queries.daily_report(spark, awkward_source))
+    scans = [line for line in plan.splitlines() if "road_occurrences" in line]
+    assert scans and all(", GreaterThanOrEqual(data_ocorrencia,2026" in scan for scan in scans)
+
+
 @pytest.fixture
 def one_key_has_a_third(spark, source):
     random, numbers = Random(9), range(30_000)
@@ -110,13 +129,26 @@ def one_key_has_a_third(spark, source):
     return Tables(spark, source(**as_accidents(occurrences), files=8))
 
 
-def test_both_joins_of_curation_split_a_hot_key(spark, one_key_has_a_third, plan_of):
-    with overridden(spark, AS_IF_LARGE):
+@pytest.mark.parametrize("always_split", ["true", "false"])
+def test_both_joins_of_curation_split_a_hot_key(spark, one_key_has_a_third, plan_of, always_split):
+    with overridden(spark, {**AS_IF_LARGE, ALWAYS_SPLIT_SKEW: always_split}):
         counted = curate(one_key_has_a_third, DEFAULT_PERIODS).agg(F.count("latitude"))
         assert counted.collect() == [(30_000,)]
     assert plan_of(counted).count("skew=true") == 2
 
 
+def test_copies_of_a_hot_key_collapse_across_the_tasks_that_share_it(spark, source, plan_of):
+    random = Random(4)
+    spots = [random.random() for _ in range(2_000)]
+    hot = [occurrence(0, **at(spot, 1)) for spot in spots * 5]
+    others = [occurrence(number, **at(random.random(), 1)) for number in range(1, 2_001)]
+    tables = Tables(spark, source(**as_accidents(hot + others), files=8))
+    with overridden(spark, AS_IF_LARGE):
+        counted = curate(tables, DEFAULT_PERIODS).agg(F.count("latitude"))
+        assert counted.collect() == [(4_000,)]
+    assert re.search(r"skew=true\) \[source_year", plan_of(counted))
+
+
 def test_a_hot_key_is_split_even_before_an_aggregate_on_it(spark, one_key_has_a_third, plan_of):
     with overridden(spark, AS_IF_LARGE):
         rows = inputs.casualty_rows(one_key_has_a_third, "latitude")
