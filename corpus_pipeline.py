@@ -21,7 +21,8 @@ from roadledger.storage import materialise
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are not mostly in one language, among them all without a letter.
 
-    The languages are learned from the documents that have a ``lang``. If none has, all go.
+    The languages are learned from the documents that have a ``lang``. If none has, every text with
+    a letter stays.
     """
     return keep_languages(docs, fit_language_model(docs))
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.batches import over_texts, ranges, utf8_bytes
@@ -73,7 +73,7 @@ def fit_language_model(
     Rows without a language or a letter teach nothing. If no others exist, the model calls every
     text ``und``. The same documents always give the same model.
     """
-    examples = docs.where(F.col("text").rlike(r"\pL")).select("text", F.col("lang").alias("label"))
+    examples = docs.where(_has_letter()).select("text", F.col("lang").alias("label"))
     sample = training_sample(examples, bound).toArrow()
     languages, labels = np.unique(sample["label"].to_pylist(), return_inverse=True)
     rng = np.random.default_rng(0)
@@ -95,13 +95,23 @@ def keep_languages(
     languages: tuple[str, ...] | None = None,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """The rows, unchanged, that reach ``min_score`` in one of ``languages`` (default: any)."""
+    """The rows, unchanged, that reach ``min_score`` in one of ``languages`` (default: any).
+
+    A model that has learned no language has no grounds to reject a text. Unless particular
+    ``languages`` are asked for, it drops only the texts without a letter.
+    """
     wanted = [name for name in languages or model.languages if name != UNDETERMINED]
+    if not languages and not wanted:
+        return docs.where(_has_letter())
     name = spare_name(docs, "verdict")
     accepted = F.col(name)["lang_pred"].isin(wanted) & (F.col(name)["score"] >= min_score)
     return docs.withColumn(name, over_texts(model.verdicts, _VERDICT)).where(accepted).drop(name)
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\pL")
+
+
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The symbols, by position and lane, from each start up to at most its end."""
     places = starts + np.arange(WINDOW_BYTES)[:, None]

@@ -70,6 +70,13 @@ def test_without_labels_everything_is_undetermined(spark):
     assert rows_of(result) == [(1, "words", None, "und", 0.0)]
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_a_letter(spark):
+    docs = frame(spark, [(1, "words", None), (2, "123", None), (3, None, None), (4, "", None)])
+    untaught = fit_language_model(docs)
+    assert rows_of(keep_languages(docs, untaught)) == [(1, "words", None)]
+    assert keep_languages(docs, untaught, ("up",)).isEmpty()
+
+
 def test_held_out_documents_are_identified(spark, sample_source):
     docs = spark.read.parquet(f"{sample_source}/documents.parquet")
     unseen = queries.document_languages(spark, sample_source).where("held_out").join(docs, "doc_id")
