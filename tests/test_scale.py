@@ -24,6 +24,8 @@ from tests.builders import LABELS, as_accidents, at, label, occurrence
 from tests.comparison import assert_matches_sql
 
 AS_IF_LARGE = {
+    # Spark's default, under which the shape of a plan alone decides whether a join is split.
+    ALWAYS_SPLIT_SKEW: "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -143,7 +145,7 @@ def test_copies_of_a_hot_key_collapse_across_the_tasks_that_share_it(spark, sour
     hot = [occurrence(0, **at(spot, 1)) for spot in spots * 5]
     others = [occurrence(number, **at(random.random(), 1)) for number in range(1, 2_001)]
     tables = Tables(spark, source(**as_accidents(hot + others), files=8))
-    with overridden(spark, AS_IF_LARGE):
+    with overridden(spark, {**AS_IF_LARGE, ALWAYS_SPLIT_SKEW: "true"}):
         counted = curate(tables, DEFAULT_PERIODS).agg(F.count("latitude"))
         assert counted.collect() == [(4_000,)]
     assert re.search(r"skew=true\) \[source_year", plan_of(counted))
