@@ -71,6 +71,7 @@ def _publish(options: argparse.Namespace) -> None:
         _periods(options),
         corrections=_corrections(options),
         spatial=spatial,
+        years_per_write=options.years_per_write,
     )
     print("published:", *publication.run(options.resume))
     if options.measure:
@@ -151,6 +152,9 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = command("publish", _publish, publishing, years)
     publish.add_argument("--resume", action="store_true", help="finish a run that stopped")
+    publish.add_argument(
+        "--years-per-write", type=int, help="default: all; with fewer, --resume repeats less"
+    )
     publish.add_argument("--measure", action="store_true", help="read back and count the outputs")
     publish.add_argument(
         "--spatial-database", type=_database, help="JSON file; without it points go to the folder"

@@ -1,11 +1,12 @@
 """The full run: curate every year, then publish open data, dashboard table and point table."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 from datetime import date
 from functools import partial
+from itertools import batched
 from threading import Event
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,9 @@ from roadledger.storage import replace_table
 _CURATION = "curated"
 _log = logging.getLogger(__name__)
 
+# Each write, under the names of the outputs that it finishes.
+_Writes = dict[tuple[str, ...], Callable[[], None]]
+
 
 class Publication:
     """The outputs of one output folder, and the job that writes them.
@@ -36,7 +40,9 @@ class Publication:
 
     Args:
         spatial: where the point table goes; by default a Parquet table in ``folder``.
-        parallel_writes: how many outputs are written at the same time.
+        parallel_writes: how many writes run at the same time.
+        years_per_write: how many years of open data one write covers; by default all. With fewer,
+            a run takes more jobs, and a restart has less to repeat.
     """
 
     def __init__(
@@ -48,6 +54,7 @@ class Publication:
         corrections: Corrections = NO_CORRECTIONS,
         spatial: outputs.Target | None = None,
         parallel_writes: int = 4,
+        years_per_write: int | None = None,
     ):
         self.spark = tables.spark
         self.tables = tables
@@ -55,6 +62,7 @@ class Publication:
         self.periods = periods
         self.corrections = corrections
         self.parallel_writes = parallel_writes
+        self.years_per_write = years_per_write or max(len(periods.years), 1)
         self.open_data = outputs.OpenData(self.spark, folder)
         self.bi = outputs.FolderTarget(self.spark, folder, "bi")
         self.spatial = spatial or outputs.FolderTarget(self.spark, folder, "spatial")
@@ -73,9 +81,9 @@ class Publication:
         if curated is not None:
             replace_table(curated, f"{self.folder}/{_CURATION}", partition_by=["source_year"])
             self._record(run, _CURATION)
-        pending = {name: write for name, write in self._writers().items() if name not in finished}
+        pending = self._pending_writes(finished)
         self._write_all(run, pending)
-        return list(pending)
+        return [name for names in pending for name in names]
 
     def curated(self) -> DataFrame:
         """The stored curated table that the outputs are written from."""
@@ -92,34 +100,36 @@ class Publication:
             "corrections": asdict(self.corrections),
         }
 
-    def _writers(self) -> dict[str, Callable[[], None]]:
-        curated = self.curated()
-        return {
-            **{
-                f"csv_{year}": partial(self.open_data.write_year, curated, year)
-                for year in self.periods.years
-            },
-            "bi": partial(outputs.write_bi_table, curated, self.bi),
-            "spatial": partial(outputs.write_spatial_table, curated, self.spatial),
-        }
-
-    def _write_all(self, run: int, writers: dict[str, Callable[[], None]]) -> None:
-        """Write and record the outputs. After a failure no further one is begun."""
+    def _pending_writes(self, finished: Container[str]) -> _Writes:
+        curated, writes = self.curated(), {}
+        unfinished = [year for year in self.periods.years if f"csv_{year}" not in finished]
+        for years in batched(unfinished, self.years_per_write):
+            names = tuple(f"csv_{year}" for year in years)
+            writes[names] = partial(self.open_data.write_years, curated, years)
+        if "bi" not in finished:
+            writes[("bi",)] = partial(outputs.write_bi_table, curated, self.bi)
+        if "spatial" not in finished:
+            writes[("spatial",)] = partial(outputs.write_spatial_table, curated, self.spatial)
+        return writes
+
+    def _write_all(self, run: int, writes: _Writes) -> None:
+        """Write and record the outputs. After a failure no further write is begun."""
         failed = Event()
 
         @inheritable_thread_target(self.spark)
-        def finish(name: str) -> None:
+        def finish(names: tuple[str, ...]) -> None:
             if failed.is_set():
                 return
             try:
-                writers[name]()
-                self._record(run, name)
+                writes[names]()
+                for name in names:
+                    self._record(run, name)
             except BaseException:
                 failed.set()
                 raise
 
         with ThreadPoolExecutor(self.parallel_writes) as pool:
-            list(pool.map(finish, writers))
+            list(pool.map(finish, writes))
 
     def summary(self) -> DataFrame:
         """One row per finished output, measured on what it holds, with the run that wrote it."""

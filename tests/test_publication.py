@@ -105,14 +105,14 @@ def test_a_second_run_replaces_the_first(tables, tmp_path):
 
 
 class _DiskFullIn2024(outputs.OpenData):
-    def write_year(self, curated, year):
-        super().write_year(curated.where("id_mits < 3"), year)
-        if year == 2024:
+    def write_years(self, curated, years):
+        super().write_years(curated.where("id_mits < 3"), years)
+        if 2024 in years:
             raise OSError("disk full")
 
 
 def test_a_restart_writes_only_what_is_left(spark, tables, tmp_path):
-    stopped = Publication(tables, str(tmp_path), PERIODS, parallel_writes=1)
+    stopped = Publication(tables, str(tmp_path), PERIODS, parallel_writes=1, years_per_write=1)
     stopped.open_data = _DiskFullIn2024(spark, str(tmp_path))
     with pytest.raises(OSError, match="disk full"):
         stopped.run()
@@ -130,6 +130,20 @@ def test_a_restart_writes_only_what_is_left(spark, tables, tmp_path):
     assert restart.run(resume=True) == []
 
 
+def test_years_written_together_are_finished_together(spark, tables, tmp_path):
+    stopped = Publication(tables, str(tmp_path), PERIODS, parallel_writes=1)
+    stopped.open_data = _DiskFullIn2024(spark, str(tmp_path))
+    with pytest.raises(OSError, match="disk full"):
+        stopped.run()
+    half_written = files_in(tmp_path / "open_data")
+    assert list(stopped.ledger.finished()) == ["curated"]
+
+    restart = Publication(tables, str(tmp_path), PERIODS)
+    assert restart.run(resume=True) == ["csv_2023", "csv_2024", "csv_2025", "bi", "spatial"]
+    assert half_written and not half_written & files_in(tmp_path)
+    assert [len(csv_records(restart.open_data.path(year))) for year in PERIODS.years] == [1, 2, 0]
+
+
 class _Unreachable:
     def replace(self, rows):
         raise ConnectionError("no route to the database")
