@@ -39,12 +39,14 @@ class Layout(NamedTuple):
     A piece of ``n`` tokens costs ``n + attention_cost * n²``. The default suits a transformer of
     width 1024, whose layers take about 12 × width² operations per token and 2 × width per pair of
     tokens. A document that fits nowhere is cut to fill a gap, if that gap has ``min_cut`` tokens.
+    A sequence whose length is a power of two is left unpadded, unless ``always_pad`` is set.
     """
 
     capacity: int = 1024
     end_id: int = 0
     attention_cost: float = 1 / (6 * 1024)
     min_cut: int = 32
+    always_pad: bool = False
 
     def cost(self, tokens: int) -> float:
         """The estimated cost of training on one piece."""
@@ -97,12 +99,14 @@ def assemble_sequences(pieces: DataFrame, layout: Layout = Layout()) -> DataFram
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     padding = F.lit(np.array(layout.end_id, ID_TYPE).tobytes())
+    padded = F.lit(layout.always_pad) | (F.bit_count("tokens") != 1)
+    length = F.when(padded, layout.capacity).otherwise(F.col("tokens")).cast("int")
     return (
         pieces.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
+        .agg(in_order.alias("pieces"), F.sum("length").alias("tokens"))
         .select(
             "sequence_id",
-            F.rpad(joined, layout.capacity * ID_TYPE.itemsize, padding).alias("ids"),
+            F.rpad(joined, length * ID_TYPE.itemsize, padding).alias("ids"),
             F.col("pieces.length").alias("lengths"),
         )
     )

@@ -53,7 +53,7 @@ def test_a_document_that_fits_nowhere_fills_the_gaps():
 
 
 def test_documents_and_sequences_are_rebuilt_from_the_pieces(spark):
-    rng, layout = random.Random(0), Layout(capacity=128, min_cut=4)
+    rng, layout = random.Random(0), Layout(capacity=128, min_cut=4, always_pad=True)
     rows = [*odd_rows(), *((number, prose(rng, rng.randrange(90))) for number in range(100))]
     pieces = pack_documents(with_clashes(frame(spark, rows)), default_tokenizer_file(), layout)
     tokenizer, expected = Tokenizer.from_file(default_tokenizer_file()), Counter()
@@ -72,6 +72,19 @@ def test_documents_and_sequences_are_rebuilt_from_the_pieces(spark):
     assert assembled == {number: ids.ljust(4 * 128, b"\0") for number, ids in sequences.items()}
 
 
+@pytest.mark.parametrize(
+    ("always_pad", "expected"), [(False, [1, 2, 8, 4, 8, 8, 8, 8]), (True, [8] * 8)]
+)
+def test_a_power_of_two_is_padded_only_on_request(spark, always_pad, expected):
+    pieces = spark.range(1, 9).selectExpr(
+        "id AS sequence_id", "0L AS offset", "id AS length", "unhex(repeat('07000000', id)) AS ids"
+    )
+    sequences = rows_of(assemble_sequences(pieces, Layout(capacity=8, always_pad=always_pad)))
+    assert [np.frombuffer(ids, ID_TYPE).tolist() for _, ids, _ in sorted(sequences)] == [
+        [7] * tokens + [0] * (length - tokens) for tokens, length in enumerate(expected, 1)
+    ]
+
+
 def test_the_sample_is_packed_tightly_without_a_shuffle(spark, sample_source):
     pieces = packed_sequences(spark, sample_source)
     assert "Exchange" not in pieces._jdf.queryExecution().executedPlan().toString()
