@@ -7,6 +7,9 @@ Candidate pairs are never listed. Texts that share buckets are gathered in *bloc
 and a *tile* is one block, or those texts of two blocks that meet in a bucket. Every candidate pair
 lies in exactly one tile, whatever the number of bands that it shares. A tile is verified as one
 matrix product, and a large group of near copies is spread over many tiles.
+
+Counting links takes every tile. Dropping near duplicates does not: a large group is first connected
+through one of its blocks, and texts that are connected already are not compared again.
 """
 
 from collections.abc import Callable, Iterator
@@ -67,7 +70,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     blank texts form one class. A repeated row is linked to its repeats.
     """
     rows, texts = _signed(docs, similarity)
-    classes = _classes(docs, texts, similarity)
+    classes = _classes(texts, _stars_of(docs, texts, _all_meetings(texts, similarity), similarity))
     return join_on_key(rows.select("doc_id", "key"), classes, ["key"], "left").select(
         "doc_id",
         F.coalesce("first.doc_id", "doc_id").alias("class_id"),
@@ -88,7 +91,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         return [ids.take(links.one), ids.take(links.other), pa.array(links.jaccard)]
 
     _, texts = _signed(docs, similarity)
-    found = _verify(docs, texts, similarity, pairs, one="long", other="long", jaccard="double")
+    tiles = _tiles(docs, texts, _all_meetings(texts, similarity))
+    found = _verify(tiles, similarity, pairs, one="long", other="long", jaccard="double")
     ids = F.array_sort(F.array("one", "other"))
     return found.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard")
 
@@ -97,7 +101,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row, unchanged, of each of the ``similarity_classes``: one that has its least id."""
     _, texts = _signed(docs, similarity)
     key, row = F.col("key"), spare_name(docs, "row")
-    losers = _classes(docs, texts, similarity).where(key != F.col("first.key")).select(key)
+    classes = _classes(texts, _connecting_stars(docs, texts, similarity))
+    losers = classes.where(key != F.col("first.key")).select(key)
     keyed = docs.select(_text_key().alias("key"), F.struct("*").alias(row))
     distinct = first_per_group(keyed, ["key"], [F.col(row)["doc_id"].asc_nulls_last()])
     # No key is frequent any more, so the join can reuse the shuffle that dropped the copies.
@@ -131,8 +136,8 @@ def _signed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     return rows, materialise_compactly(texts.withColumn("handle", F.xxhash64("key")), "texts")
 
 
-def _meetings(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate's ``handle`` and ``block``, with every block (``other``) of its buckets."""
+def _candidates(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The ``handle`` of each text in each shared ``bucket``, and the ``_blocks`` of those texts."""
     members = texts.select("handle", "bytes", F.explode("buckets").alias("bucket"))
     crowd = F.struct(F.count("*").alias("size"), F.min("handle").alias("home"))
     crowds = members.groupBy("bucket").agg(crowd.alias("crowd")).where(F.col("crowd.size") > 1)
@@ -142,21 +147,53 @@ def _meetings(texts: DataFrame, similarity: Similarity) -> DataFrame:
     homes = members.groupBy("handle").agg(
         F.max("crowd")["home"].alias("home"), F.max("bytes").alias("bytes")
     )
+    return members.select("bucket", "handle"), _blocks(homes, similarity)
+
+
+def _blocks(homes: DataFrame, similarity: Similarity) -> DataFrame:
+    """``homes`` with each text's ``block`` and the number of ``blocks`` that its home has."""
     load = F.greatest("bytes", F.lit(similarity.block_bytes // similarity.block_texts))
     sizes = homes.groupBy("home").agg(F.ceil(F.sum(load) / similarity.block_bytes).alias("blocks"))
-    blocks = join_on_key(homes, sizes, ["home"]).select(
-        "handle", F.xxhash64("home", F.pmod("handle", "blocks")).alias("block")
-    )
-    blocks = materialise_compactly(blocks, "blocks")
-    placed = members.select("bucket", "handle").join(blocks, "handle")
+    own = _block_of_home(F.pmod("handle", "blocks"))
+    blocks = join_on_key(homes, sizes, ["home"]).withColumn("block", own)
+    return materialise_compactly(blocks, "blocks")
+
+
+def _block_of_home(number: Column) -> Column:
+    return F.xxhash64("home", number.cast("long"))
+
+
+def _all_meetings(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    return _meetings(*_candidates(texts, similarity))
+
+
+def _meetings(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each candidate's ``handle`` and ``block``, with every block (``other``) of its buckets."""
+    placed = members.join(blocks.select("handle", "block"), "handle")
     present = placed.select("bucket", F.col("block").alias("other")).distinct()
-    meetings = join_on_key(placed, present, ["bucket"]).drop("bucket").distinct()
-    return materialise_compactly(meetings, "meetings")
+    return join_on_key(placed, present, ["bucket"])
+
+
+def _meetings_with_first_block(blocks: DataFrame) -> DataFrame:
+    """The first block of each home meets all its blocks, which makes two meetings per text."""
+    last = F.when(F.pmod("handle", "blocks") == 0, F.col("blocks") - 1).otherwise(0)
+    numbered = blocks.withColumn("number", F.explode(F.sequence(F.lit(0), last)))
+    return numbered.withColumn("other", _block_of_home(F.col("number")))
+
 
+def _meetings_of_strangers(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``_meetings`` except those within a ``connected`` home, which are never even listed."""
+    placed = members.join(blocks, "handle")
+    present = placed.select("bucket", "home", "block").toDF("bucket", "visited", "other").distinct()
+    visits = join_on_key(placed, present.drop("other").distinct(), ["bucket"])
+    needed = visits.where(~F.col("connected") | (F.col("home") != F.col("visited")))
+    return join_on_key(needed, present, ["bucket", "visited"])
 
-def _tiles(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+
+def _tiles(docs: DataFrame, texts: DataFrame, meetings: DataFrame) -> DataFrame:
     """The ``members`` of each tile, with their texts, and its ``bytes``."""
-    meetings = _meetings(texts, similarity)
+    meetings = meetings.select("handle", "block", "other").distinct()
+    meetings = materialise_compactly(meetings, "meetings")
     bodies = docs.select(_text_key().alias("key"), "text").withColumn("handle", F.xxhash64("key"))
     handles = broadcast_if_small(meetings.select("handle").distinct())
     needed = join_on_key(bodies, handles, ["handle"], "left_semi").dropDuplicates(["handle", "key"])
@@ -173,16 +210,15 @@ def _tiles(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
 
 
 def _verify(
-    docs: DataFrame,
-    texts: DataFrame,
+    tiles: DataFrame,
     similarity: Similarity,
     report: Callable[[_Links], list[pa.Array]],
     **types: str,
 ) -> DataFrame:
     """The columns, named and typed by ``types``, that ``report`` makes of each tile's links."""
 
-    def verify_tiles(tiles: pa.ListArray) -> Iterator[pa.RecordBatch]:
-        members, bounds = tiles.flatten(), bounds_of(tiles.value_lengths().to_numpy())
+    def verify_tiles(lists: pa.ListArray) -> Iterator[pa.RecordBatch]:
+        members, bounds = lists.flatten(), bounds_of(lists.value_lengths().to_numpy())
         sets = ngram_sets(members.field("text"), similarity.words)
         sides = np.array(members.field("side"))
         for tile in map(slice, bounds[:-1], bounds[1:]):
@@ -197,7 +233,7 @@ def _verify(
                     yield pa.concat_batches(reports)
 
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    return over_batches(_tiles(docs, texts, similarity), verify, schema)
+    return over_batches(tiles, verify, schema)
 
 
 def _stars(links: _Links) -> list[pa.Array]:
@@ -213,10 +249,36 @@ def _stars(links: _Links) -> list[pa.Array]:
     return [keys.take(linked), keys.take(centre[linked]), pa.array(partners[linked])]
 
 
-def _classes(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _stars_of(
+    docs: DataFrame, texts: DataFrame, meetings: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The stored ``_stars`` of the tiles of ``meetings``, as ``key``, ``centre`` and ``rows``."""
+    tiles = _tiles(docs, texts, meetings)
+    stars = _verify(tiles, similarity, _stars, key="binary", centre="binary", rows="long")
+    return materialise_compactly(stars, "stars")
+
+
+def _connecting_stars(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Stars that connect every class, though they do not count all its links."""
+    members, blocks = _candidates(texts, similarity)
+    crowded = blocks.where(F.col("blocks") > 1)
+    if crowded.isEmpty():
+        return _stars_of(docs, texts, _meetings(members, blocks), similarity)
+    early = _stars_of(docs, texts, _meetings_with_first_block(crowded), similarity)
+    components = connected_components(early.select("key", "centre"))
+    known = components.select(F.xxhash64("node").alias("handle"), "component")
+    # Each component found so far moves to a home of its own.
+    connected = F.col("component").isNotNull()
+    home = F.when(connected, F.xxhash64("component", F.lit("connected"))).otherwise(F.col("home"))
+    homes = blocks.join(known, "handle", "left").select(
+        "handle", "bytes", home.alias("home"), connected.alias("connected")
+    )
+    remaining = _meetings_of_strangers(members, _blocks(homes, similarity))
+    return early.union(_stars_of(docs, texts, remaining, similarity))
+
+
+def _classes(texts: DataFrame, stars: DataFrame) -> DataFrame:
     """Per ``key`` with any ``links``: those, its ``class_size`` and the ``first`` of its class."""
-    stars = _verify(docs, texts, similarity, _stars, key="binary", centre="binary", rows="long")
-    stars = materialise_compactly(stars, "stars")
     components = connected_components(stars.select("key", "centre")).toDF("key", "component")
     partners = stars.groupBy("key").agg(F.sum("rows").alias("partners"))
     linked = (

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from roadledger.llm import jaccard_join
 from roadledger.llm.jaccard_join import (
     Similarity,
     drop_near_duplicates,
@@ -72,6 +73,32 @@ def test_one_whole_row_stays_of_each_class(spark):
     assert_same_rows(without_clashes(result), kept)
 
 
+@pytest.mark.parametrize("block_texts", [1, 4])
+def test_groups_of_many_blocks_lose_the_same_rows_as_by_brute_force(spark, block_texts):
+    rows = drifting_copies()
+    leasts = {least for _, least, _, _ in classes_by_brute_force(rows)}
+    result = drop_near_duplicates(frame(spark, rows), Similarity(block_texts=block_texts))
+    assert_same_rows(result, [row for row in rows if row[0] in leasts])
+
+
+def test_dropping_a_large_group_sends_each_text_to_few_tiles(spark, monkeypatch):
+    rng, sent, make_tiles = random.Random(0), [], jaccard_join._tiles
+    text = prose(rng, 100)
+    group = [(number, f"{text} {number}") for number in range(2000)]
+    unlike = (2000, f"{text} {prose(rng, 30)}")
+
+    def counted_tiles(*arguments):
+        tiles = make_tiles(*arguments)
+        sent.append(tiles.selectExpr("explode(members)").count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    result = drop_near_duplicates(frame(spark, [*group, unlike]), Similarity(block_texts=20))
+    assert_same_rows(result, [group[0], unlike])
+    # Comparing all blocks with each other would send each text to a hundred tiles.
+    assert sum(sent) < 5 * len(group)
+
+
 def test_the_banding_is_the_most_selective_that_reaches_the_recall():
     banding = Banding.for_recall(0.8, 0.9999, 128)
     assert banding == (24, 5) and Banding(23, 5).recall(0.8) < 0.9999
