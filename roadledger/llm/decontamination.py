@@ -1,10 +1,11 @@
-"""Documents that quote a benchmark item, exactly or with a few edits.
+"""Documents that quote a benchmark item or a passage of one, exactly or with a few edits.
 
-An item that may differ by ``k`` edits is split into ``k + 1`` pieces, one of which must then occur
+A quote that may differ by ``k`` edits is split into ``k + 1`` pieces, one of which must then occur
 unchanged. One automaton finds all pieces in a single pass over a text, and only the surroundings of
 a hit are measured, with Myers' bit-parallel distance. No match within the budget is missed.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property, reduce
@@ -25,9 +26,13 @@ from roadledger.storage import materialise
 
 # The edits allowed per character of an item.
 ERROR_RATE = 0.08
-# The benchmark characters that are broadcast together. Their automaton takes about 100 MB.
+# So many words in a row give an item away. Shorter runs also occur in unrelated texts.
+PASSAGE_WORDS = 13
+# The characters of items and passages that are sought together. Their automaton takes about 100 MB.
 BLOCK_CHARACTERS = 1_000_000
 
+# A longer run counts as several words, so that text written without spaces has passages too.
+_WORD = re.compile(r"\S{1,24}")
 _LEAKS = "array<struct<item_id: bigint, distance: int>>"
 _ARROW_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
 
@@ -45,9 +50,11 @@ def find_leaks(
 ) -> DataFrame:
     """``docs`` with ``leaks``: each ``item_id`` found in the text and its ``distance``, in order.
 
-    ``benchmark`` has an integer ``item_id`` and a ``text``. An item is found if a stretch of the
-    document is within ``error_rate`` times its length in edits, rounded down, after ``normalise``.
-    Null and blank items match nothing, and a repeated item is reported once.
+    ``benchmark`` has an integer ``item_id`` and a ``text``. An item is found if the document quotes
+    all of it or any passage of ``PASSAGE_WORDS`` words. After ``normalise``, a quote may differ by
+    ``error_rate`` times its length in edits, rounded down. ``distance`` is that of the whole item
+    if it is quoted, and else that of its closest passage. Null and blank items match nothing, and a
+    repeated item is reported once.
 
     A benchmark of one block needs no shuffle. Each further block takes one more pass over the
     documents, of which only the hits are kept.
@@ -90,23 +97,46 @@ def _blocks(benchmark: DataFrame, block_characters: int) -> Iterator[list[tuple[
     block, characters = [], 0
     for item_id, text in items.toLocalIterator():
         if text := normalise(text):
-            if block and characters + len(text) > block_characters:
+            size = len(text) + sum(map(len, _passages(text)))
+            if block and characters + size > block_characters:
                 yield block
                 block, characters = [], 0
             block.append((item_id, text))
-            characters += len(text)
+            characters += size
     yield block
 
 
+def _passages(text: str) -> set[str]:
+    """Every run of ``PASSAGE_WORDS`` words that is less than the whole text."""
+    words = list(_WORD.finditer(text))
+    runs = zip(words, words[PASSAGE_WORDS - 1 :])
+    return {text[first.start() : last.end()] for first, last in runs} - {text}
+
+
 def _cuts(length: int, pieces: int) -> Iterator[tuple[int, int]]:
     return pairwise(length * piece // pieces for piece in range(pieces + 1))
 
 
-class _Item:
-    """A benchmark item and its budget of edits."""
+class _Quote:
+    """The whole of a block's ``item``-th item or a passage of it, and its budget of edits."""
+
+    def __init__(self, item: int, text: str, error_rate: float):
+        self.item, self.text, self.budget = item, text, int(error_rate * len(text))
+
+    def pieces(self) -> Iterator[tuple[int, int, tuple[str, ...]]]:
+        """The bounds of each piece, and texts of which one must stand near it for a hit to count.
 
-    def __init__(self, item_id: int, text: str, error_rate: float):
-        self.item_id, self.text, self.budget = item_id, text, int(error_rate * len(text))
+        The pieces form pairs, with one three if they are odd in number. There are fewer edits than
+        pieces, so the same holds in some group. One of its pieces is then unchanged, and another
+        has one edit at most, which leaves half of it unchanged.
+        """
+        cuts = list(_cuts(len(self.text), self.budget + 1))
+        for low, high in _cuts(len(cuts), max(len(cuts) // 2, 1)):
+            group = cuts[low:high]
+            for cut in group:
+                others = (self.text[slice(*other)] for other in group if other != cut)
+                halves = (other[slice(*half)] for other in others for half in _cuts(len(other), 2))
+                yield *cut, tuple(halves) or ("",)
 
     @cached_property
     def _half_pieces(self) -> list[str]:
@@ -133,35 +163,49 @@ class _Matcher:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Maps a piece to its items, with how far a match can reach before and after its end."""
-        reaches = defaultdict(dict)
-        for item_id, text in self._block.value:
-            item = _Item(item_id, text, self._error_rate)
-            for start, end in _cuts(len(text), item.budget + 1):
-                of_piece = reaches[text[start:end]]
-                _, after = of_piece.get(item, (0, len(text) - end + item.budget))
-                of_piece[item] = end + item.budget, after
+        """Maps a piece to its quotes, with how far a match can reach before and after its end."""
+        uses = defaultdict(list)
+        for item, (_, whole) in enumerate(self._block.value):
+            for text in (whole, *_passages(whole)):
+                quote, reaches = _Quote(item, text, self._error_rate), {}
+                for start, end, nearby in quote.pieces():
+                    key = text[start:end], nearby
+                    _, after = reaches.get(key, (0, len(text) - end + quote.budget))
+                    reaches[key] = end + quote.budget, after
+                for (piece, nearby), reach in reaches.items():
+                    uses[piece].append((quote, nearby, *reach))
         automaton = ahocorasick.Automaton()
-        for piece, of_piece in reaches.items():
-            automaton.add_word(piece, tuple(of_piece.items()))
+        for piece, of_piece in uses.items():
+            automaton.add_word(piece, tuple(of_piece))
         automaton.make_automaton()
         return automaton
 
     def leaks(self, texts: pa.Array) -> pa.Array:
-        """For each text, the items within their budget and the distance of each."""
+        """For each text, the items that it quotes and the distance of each."""
         found = [list(self._search(normalise(text))) for text in texts.to_pylist()]
         return pa.array(found, _ARROW_LEAKS)
 
-    def _search(self, text: str) -> Iterator[tuple[int, int]]:
+    def _stretches(self, text: str) -> dict[_Quote, list[tuple[int, int]]]:
+        """The parts of ``text`` in which each quote could be."""
         stretches = defaultdict(list)
-        for last, items in self._automaton.iter(text) if len(self._automaton) else ():
-            for item, (before, after) in items:
-                start, end, known = max(last + 1 - before, 0), last + 1 + after, stretches[item]
+        for last, uses in self._automaton.iter(text) if len(self._automaton) else ():
+            for quote, nearby, before, after in uses:
+                start, end = max(last + 1 - before, 0), last + 1 + after
+                if not any(map(text[start:end].__contains__, nearby)):
+                    continue
+                known = stretches[quote]
                 while known and start <= known[-1][1]:
                     earlier_start, earlier_end = known.pop()
                     start, end = min(start, earlier_start), max(end, earlier_end)
                 known.append((start, end))
-        for item, known in stretches.items():
-            distance = min(item.distance(text[start:end]) for start, end in known)
-            if distance <= item.budget:
-                yield item.item_id, distance
+        return stretches
+
+    def _search(self, text: str) -> Iterator[tuple[int, int]]:
+        items, matches = self._block.value, defaultdict(list)
+        for quote, known in self._stretches(text).items():
+            distance = min(quote.distance(text[start:end]) for start, end in known)
+            if distance <= quote.budget:
+                is_passage = quote.text != items[quote.item][1]
+                matches[quote.item].append((is_passage, distance))
+        for item, of_item in matches.items():
+            yield items[item][0], min(of_item)[1]

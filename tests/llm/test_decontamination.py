@@ -39,6 +39,41 @@ def test_leaks_equal_brute_force_in_one_block_or_several(spark, block_characters
     assert_same_rows(leaks, expected)
 
 
+@pytest.mark.parametrize("block_characters", [10_000, 120])
+def test_quoted_passages_equal_brute_force(spark, block_characters):
+    rng = random.Random(0)
+    items = [*enumerate(prose(rng, words, "abc") for words in (14, 20))]
+
+    def distances(quotes, text):
+        measured = ((edit_distance(quote, text, anywhere=True), len(quote)) for quote in quotes)
+        return [distance for distance, length in measured if distance <= 0.1 * length]
+
+    rows, expected = [], []
+    for number in range(40):
+        words = rng.choice(items)[1].split()
+        start = rng.randrange(len(words) - 12)
+        # The misspellings are made up for the test.
+        quote = misspelt(rng, " ".join(words[start:][: rng.randint(11, 16)]), rng.randrange(10))
+        text = normalise(f"{prose(rng, 2, 'abc')} {quote} {prose(rng, 2, 'abc')}")
+        rows.append((number, text))
+        for item_id, item in items:
+            words = item.split()
+            passages = [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+            if close := distances([item], text) or distances(passages, text):
+                expected.append((number, item_id, min(close)))
+    found = find_leaks(frame(spark, rows), frame(spark, items, BENCHMARK), 0.1, block_characters)
+    leaks = [(row.doc_id, *leak) for row in found.collect() for leak in row.leaks]
+    assert 10 < len(expected) < 35
+    assert_same_rows(leaks, expected)
+
+
+def test_an_item_without_spaces_has_passages(spark):
+    item = prose(random.Random(0), 200).replace(" ", "")
+    docs = frame(spark, [(1, item[100:500]), (2, item[100:150])])
+    kept = drop_contaminated(docs, frame(spark, [(1, item)], BENCHMARK))
+    assert rows_of(kept.select("doc_id")) == [(2,)]
+
+
 def test_only_quoting_documents_are_dropped(spark):
     item = "What is the airspeed of an unladen swallow, and who wants to know?"
     items = [(1, item), (1, item), (2, None), (3, " "), (None, "zq" * 9)]

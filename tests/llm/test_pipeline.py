@@ -50,6 +50,15 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     assert {piece.doc_id for piece in pieces.collect()} == {0, 1, 2, 3, 20, 21}
 
 
+def test_a_quote_goes_even_after_losing_its_repeated_line(spark, tmp_path):
+    rng = random.Random(0)
+    item = "\n".join(prose(rng, 15) for _ in range(3))
+    texts = [prose(rng, 100), *(f"{prose(rng, 50)} {item} {prose(rng, 50)}" for _ in "ab")]
+    rows = [(doc_id, text, "en", None, None) for doc_id, text in enumerate(texts)]
+    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, benchmark=[(1, item)]))
+    assert {piece.doc_id for piece in pieces.collect()} == {0}
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_every_query_runs_on_empty_and_odd_tables(spark, tmp_path, rows):
     documents = [(*row, [None, "en"][number % 2], None, None) for number, row in enumerate(rows)]
