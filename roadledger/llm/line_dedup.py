@@ -1,22 +1,28 @@
-"""Removal of lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removal of lines that repeat an earlier line of the corpus, exactly or with a small change.
 
 Near repeats come from a partition-based edit join, after Li et al., "Pass-Join" (2011). A line that
 may differ by ``k`` edits is indexed under ``k + 1`` segments, one of which must survive. Every line
 probes that index with the few substrings that its length allows. Lines that meet in a *bucket* of
 the index are then compared by banded edit distance.
 
+A changed word can be any number of edits, but it leaves one half of the line's words as they were.
+Lines that share a half are compared by the words before and after each place of a possible change.
+
 The join moves only hashes. Text is fetched for the lines that met another, and no pairs are
 emitted: a line is settled by the first earlier line that is close enough.
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.batches import bounds_of, code_points, combine, over_batches
+from roadledger.llm.batches import bounds_of, code_points, combine, over_batches, text_slices
 from roadledger.llm.corpus import id_order, spare_name, whole_text
 from roadledger.llm.edit_distance import banded_distance, common_prefix_length
 from roadledger.operators.joins import join_on_key
@@ -26,11 +32,15 @@ from roadledger.storage import materialise
 MAX_EDITS = 2
 # In shorter lines a few edits change the meaning, so only exact repeats count.
 MIN_NEAR_LENGTH = 24
+# From this many words on, one word is no larger a share of a line than those edits can be.
+MIN_REWORDED_WORDS = 12
 # A bucket is compared in blocks of about this many lines and characters, two blocks at a time.
 BLOCK_LINES = 1024
 BLOCK_CHARACTERS = 1 << 20
 
 _IDENTITY = ["handle", "check"]
+# Halves grow by this many words at a time, so that one more word seldom changes their size.
+_HALF_STEP = 4
 
 
 def drop_repeated_lines(
@@ -38,6 +48,7 @@ def drop_repeated_lines(
     max_edits: int = MAX_EDITS,
     min_near_length: int = MIN_NEAR_LENGTH,
     *,
+    min_reworded_words: int = MIN_REWORDED_WORDS,
     count_as: str | None = None,
     block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
@@ -45,18 +56,24 @@ def drop_repeated_lines(
 
     Lines end at line feeds and are ordered by ``doc_id``, null last, and position. A line goes if
     an earlier one is equal to it, or if both have ``min_near_length`` characters and differ by
-    ``max_edits`` at most, whether or not that earlier line stays. Blank lines always stay, and a
-    null text stays null. Texts that share an id are ordered by a hash. Rows with the same id and
-    text count as one document, and all get its result.
+    ``max_edits`` at most, whether or not that earlier line stays. If both also have
+    ``min_reworded_words`` words, split at each space, they may instead differ by one replaced,
+    added or dropped word of any length. Blank lines always stay, and a null text stays null. Texts
+    that share an id are ordered by a hash. Rows with the same id and text count as one document,
+    and all get its result.
     """
     lines = _lines(docs)
-    places = materialise(lines.select("place", *_identity(F.col("line"))), "lines")
+    counted = lines.withColumn("words", _word_count())
+    hashed = counted.select("place", *_identity(F.col("line")), _halves(min_reworded_words))
+    hashed = materialise(hashed, "lines")
+    places = hashed.drop("halves")
+    halves = hashed.select("handle", F.explode("halves").alias("bucket"))
     # Counting characters takes a pass over the line, which its bytes mostly make needless.
     surely_long = F.octet_length("line") >= 4 * min_near_length
     is_long = surely_long | (F.length("line") >= min_near_length)
-    near = _near_repeats(lines.where(is_long), max_edits, block_lines)
+    near = _near_repeats(lines.where(is_long), halves, max_edits, block_lines)
     # A null place sorts first, so a near repeat keeps none of its occurrences.
-    ahead_of_all = near.select(F.lit(None).alias("place"), *_identity(F.col("line")))
+    ahead_of_all = near.withColumn("place", F.lit(None))
     claim = F.struct("place")
     repeated = (
         places.unionByName(ahead_of_all)
@@ -107,12 +124,16 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(filled).select(F.struct("doc", "position").alias("place"), "line")
 
 
-def _near_repeats(lines: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
-    """Each ``line`` that has a different, earlier line within ``max_edits``, at least once."""
+def _near_repeats(
+    lines: DataFrame, halves: DataFrame, max_edits: int, block_lines: int
+) -> DataFrame:
+    """The identity of each line that is close to a different, earlier line, at least once."""
     lines = lines.withColumn("handle", F.xxhash64("line"))
     whole = lines.select("handle", F.lit(0).alias("scope"), F.col("line").alias("core"))
     members = materialise_compactly(_shared_buckets(whole, max_edits), "line-buckets")
-    handles = materialise_compactly(members.select("handle").distinct(), "line-handles")
+    sharing = materialise_compactly(_shared_halves(halves), "line-halves")
+    handles = members.unionByName(sharing).select("handle")
+    handles = materialise_compactly(handles.distinct(), "line-handles")
     met = join_on_key(lines, broadcast_if_small(handles), ["handle"], "left_semi")
     met = met.groupBy("handle", "line").agg(F.min("place").alias("place"))
     met = materialise_compactly(met, "met-lines")
@@ -123,7 +144,110 @@ def _near_repeats(lines: DataFrame, max_edits: int, block_lines: int) -> DataFra
             later = [line for tile in batch["tile"] for line in _settle(tile.values, max_edits)]
             yield pa.record_batch([pa.array(later, pa.binary())], ["line"])
 
-    return over_batches(_tiles(members, met, block_lines), verify, "line binary")
+    edited = over_batches(_tiles(members, met, block_lines), verify, "line binary")
+    reworded = _reworded(sharing, met, block_lines)
+    return edited.select(*_identity(F.col("line"))).unionByName(reworded)
+
+
+def _word_count() -> Column:
+    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
+
+
+def _halves(min_words: int) -> Column:
+    """Hashes of both ends of a ``line`` of so many ``words``; null if those are too few.
+
+    The ends hold at most half of the words each. They are also taken at the size that they have in
+    a line with one word less, if that differs.
+    """
+
+    def size(words: Column) -> Column:
+        half = F.floor(words / 2)
+        return F.greatest(half - half % _HALF_STEP, F.lit(min_words // 2)).cast("int")
+
+    def ends(words: Column) -> Column:
+        texts = (F.call_function("substring_index", "line", F.lit(" "), n) for n in (words, -words))
+        return F.array(*(F.xxhash64(F.lit(side), text) for side, text in enumerate(texts)))
+
+    own, shorter = size(F.col("words")), size(F.col("words") - 1)
+    both = F.when(own == shorter, ends(own)).otherwise(F.concat(ends(own), ends(shorter)))
+    return F.when(F.col("words") >= min_words, both).alias("halves")
+
+
+def _shared_halves(halves: DataFrame) -> DataFrame:
+    """``bucket`` and ``handle`` wherever different lines have a half in common."""
+    several = (F.min("handle") < F.max("handle")).alias("several")
+    shared = halves.groupBy("bucket").agg(several).where("several").select("bucket")
+    shared = broadcast_if_small(materialise_compactly(shared, "shared-halves"))
+    return join_on_key(halves, shared, ["bucket"], "left_semi").distinct()
+
+
+def _reworded(members: DataFrame, lines: DataFrame, block_lines: int) -> DataFrame:
+    """The identity of each line that is one word away from an earlier one of its bucket."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            later = [line for tile in batch["tile"] for line in _settle_by_gaps(tile.values)]
+            yield pa.record_batch([pa.array(later, pa.binary())], ["line"])
+
+    crowded = members.groupBy("bucket").count().where(F.col("count") > block_lines)
+    found = []
+    # Gaps are many times the size of their line, so only those of crowded buckets are shuffled.
+    if not crowded.isEmpty():
+        inside = join_on_key(members, crowded, ["bucket"], "left_semi").select("handle")
+        found.append(_grouped_by_gaps(join_on_key(lines, inside, ["handle"], "left_semi")))
+        members = join_on_key(members, crowded, ["bucket"], "left_anti")
+    settled = over_batches(_tiles(members, lines, block_lines), verify, "line binary")
+    return reduce(DataFrame.unionByName, found, settled.select(*_identity(F.col("line"))))
+
+
+def _settle_by_gaps(tile: pa.StructArray) -> Iterator[bytes]:
+    """The lines of a tile that have a gap in common with an earlier one."""
+    seen = set()
+    for line in tile.field("line").to_pylist():
+        gaps = list(zip(*_gaps(line)))
+        if not seen.isdisjoint(gaps):
+            yield line
+        seen.update(gaps)
+
+
+def _grouped_by_gaps(lines: DataFrame) -> DataFrame:
+    """The identity of each of some distinct lines that is one word away from an earlier one.
+
+    Such lines have a gap in common. They are grouped by it, so a large group costs no pairs.
+    """
+
+    def hash_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch[rows] for rows in text_slices(batch["line"])):
+                gaps = [np.array(_gaps(line), np.uint64) for line in part["line"].to_pylist()]
+                before, after = np.concatenate(gaps, axis=1).view(np.int64)
+                owners = np.repeat(np.arange(len(gaps)), [one.shape[1] for one in gaps])
+                owned = part.drop_columns("line").take(owners)
+                yield owned.append_column("before", before).append_column("after", after)
+
+    owner = F.struct("place", *_identity(F.col("line"))).alias("owner")
+    owned = lines.select(owner, F.col("line").cast("binary"))
+    schema = f"owner {owned.schema['owner'].dataType.simpleString()}, before long, after long"
+    gap = ["before", "after"]
+    gaps = materialise_compactly(over_batches(owned, hash_gaps, schema), "line-gaps")
+    firsts = gaps.groupBy(gap).agg(F.min("owner").alias("first"), F.count("*").alias("lines"))
+    return (
+        join_on_key(gaps, firsts.where(F.col("lines") > 1), gap)
+        .where(F.col("owner") != F.col("first"))
+        .select("owner.handle", "owner.check")
+    )
+
+
+def _gaps(line: bytes) -> tuple[list[int], list[int]]:
+    """Hashes of all that is before and after each word, and each place where one could be added."""
+
+    def running(words: list[bytes]) -> list[int]:
+        hashes = accumulate(words, lambda seed, word: xxhash.xxh64_intdigest(word, seed), initial=0)
+        return list(hashes)
+
+    words = line.split(b" ")
+    before, after = running(words), running(words[::-1])[::-1]
+    return before[:-1] + before, after[1:] + after
 
 
 def _segment_keys(max_edits: int, probing: bool) -> Column:

@@ -47,6 +47,31 @@ def test_removals_equal_brute_force(spark, max_edits, min_near_length, block_lin
     assert_same_rows(result, by_brute_force(rows, max_edits, min_near_length))
 
 
+@pytest.mark.parametrize("block_lines", [1024, 4])
+def test_lines_with_one_changed_word_equal_brute_force(spark, block_lines):
+    rng = random.Random(0)
+    originals = [prose(rng, words).split() for words in (11, 12, 13, 15, 16, 17, 23, 24, 32)]
+    lines = []
+    # The changes are made up for the test: up to two words are replaced, added or dropped.
+    for words in map(list, originals * 14):
+        for _ in range(rng.randrange(3)):
+            at, (added, dropped) = rng.randint(0, len(words)), rng.choice([(1, 0), (0, 1), (1, 1)])
+            words[at : at + dropped] = [prose(rng, 1, "xyzé") * 3] * added
+        lines.append(words)
+
+    def repeats(words, earlier):
+        if min(len(words), len(earlier)) >= 12 and edit_distance(words, earlier) <= 1:
+            return True
+        one, other = " ".join(words), " ".join(earlier)
+        return abs(len(one) - len(other)) <= 2 and edit_distance(one, other) <= 2
+
+    rows = [*enumerate(map(" ".join, lines))]
+    gone = {at for at, words in enumerate(lines) if any(repeats(words, one) for one in lines[:at])}
+    assert 40 < len(gone) < 100
+    expected = [(doc_id, "" if doc_id in gone else text) for doc_id, text in rows]
+    assert_same_rows(drop_repeated_lines(frame(spark, rows), block_lines=block_lines), expected)
+
+
 def test_odd_documents_have_defined_results(spark):
     very_long = prose(random.Random(0), 40_000)
     many_lines = "\n".join(map(str, range(50_000)))
