@@ -39,17 +39,17 @@ FORMS = {
         "0## #### ####",
         "0# ## ## ## ##",
     ],
-    "name": ["<given> <family>", "<given> <Word>", "<given> ^. <family>"],
+    "name": ["<given> <family>", "<given> <Word>", "<given> ^. <family>", "<GIVEN> <FAMILY>"],
     "address": ["<house> <Word> <street>", "<house> <Word> <Word> <street>"],
     "account": ["###-##-####", "^^## #### #### #### #### ##", "^^####################"],
-    "secret": ["AKIA<key>", "ghp_<token>", "sk-<token>"],
+    "secret": ["AKIA<key>", "ghp_<token>", "sk-<token>", "AKIA" + "^" * 16, "ghp_<letters>"],
 }
 # Forms that are personal only after one of the cues.
 CUED_FORMS = {
     "phone": ["###-####", "### ### ####", "##########"],
-    "name": ["<Word> <Word>", "<Word> <family>"],
+    "name": ["<Word> <Word>", "<Word> <family>", "<WORD> <WORD>", "<given>", "<family>", "<Word>"],
     "account": ["#########", "^########"],
-    "secret": ["<hex>", "<token>", "<word>##"],
+    "secret": ["<hex>", "<token>", "<word>##", "<letters>", "<word><word>"],
 }
 CUES = {
     "email": ["email: ", "write to ", "contact "],
@@ -68,6 +68,8 @@ DECOYS = [
     *("<byte>.9##.<byte>.<byte>", "3##.<byte>.<byte>.<byte>", "<byte>.<byte>.<byte>.7##"),
     *("<Word> <Word>", "the <Word> <Word> <Word>", "<Word> <Word> #.#", "@<word>", "a dot <word>"),
     *("<echo>", "<Word>. <Word> <Word>", "<Word> <Word> <Word> <Word> <Word>", "+# ###"),
+    *("<WORD> <WORD>", "<WORD> <WORD> <WORD> <WORD>", "the <noun> <word>", "<noun> is <word>"),
+    *("<compound>", "^<compound>", "<COMPOUND>"),
 ]
 WORD_LISTS = {
     "given": "Ahmed Alice Ana Anna Bob Carlos Daniel David Elena Emily Emma Fatima Hans James Jane "
@@ -76,6 +78,7 @@ WORD_LISTS = {
     "family": "Brown Chen Davis Doe Dubois García Ivanov Johnson Jones Khan Kim Lee López Martin "
     "Miller Müller Nguyen Patel Rossi Sato Schmidt Silva Smith Taylor Wang Williams Wilson",
     "street": "Avenue Ave Boulevard Court Drive Lane Place Road Square Street Terrace Way",
+    "noun": "key name password secret token",
     "domain": "com de edu es fr io net org",
 }
 
@@ -93,11 +96,13 @@ class _Draws:
             "house": lambda: str(rng.randrange(1, 10 ** rng.randint(1, 4))),
             "word": lambda: rng.choice(words),
             "Word": lambda: rng.choice(words).capitalize(),
+            "compound": lambda: "".join(rng.choices(words, k=12))[: rng.randint(20, 24)],
             "echo": lambda: " ".join([self.fill("<Word>")] * rng.randint(2, 5)),
             "user": lambda: self.fill("<word>" + rng.choice(["", ".<word>", ".##", "#"])),
             "hex": lambda: self.fill("%" * rng.randint(16, 40)),
             "key": lambda: self._run(string.ascii_uppercase + string.digits, 16),
             "token": lambda: self._run(string.ascii_letters + string.digits, rng.randint(20, 40)),
+            "letters": lambda: self._run(string.ascii_letters, rng.randint(20, 40)),
             "card": lambda: self._card(valid=True),
             "not_card": lambda: self._card(valid=False),
         }
@@ -107,6 +112,8 @@ class _Draws:
         return re.sub(r"<(\w+)>|[#^%]", lambda match: self._draw(match[1] or match[0]), form)
 
     def _draw(self, name: str) -> str:
+        if name.isupper():
+            return self._draw(name.lower()).upper()
         if name in WORD_LISTS:
             return self._rng.choice(WORD_LISTS[name].split())
         return self._makers[name]()

@@ -1,9 +1,9 @@
 """Candidate spans of a text, each described by features of the span as a whole.
 
 A token is a run of letters and digits, or any other single character but a space. A candidate has
-up to ``MAX_TOKENS`` tokens on one line and holds an *anchor*: a digit, an at sign, the word "dot"
-or a capitalised word that follows another. Every position of a text is looked at, but plain prose
-has few candidates.
+up to ``MAX_TOKENS`` tokens on one line and holds an *anchor*: a digit, an at sign, the word "dot",
+a capitalised or upper-case word that follows another, a token as long as a key, or the word after
+one of the ``CUE_WORDS``. Every position of a text is looked at, but plain prose has few candidates.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,6 +16,9 @@ from roadledger.llm.pii_patterns import LUHN_DOUBLED
 
 MAX_TOKENS = 16
 FEATURE_BITS = 18
+# Words that announce a name or a credential, which can then look like any other word.
+CUE_WORDS = "bearer dear dr herr key madame mr mrs ms name password secret token".split()
+_KEY_CHARACTERS = 20
 # Candidates are described for this many starting tokens at a time.
 _STARTS_AT_ONCE = 4096
 _CONTEXT_TOKENS = 4
@@ -47,6 +50,11 @@ def _word_hashes(codes: np.ndarray, starts: Sequence[int]) -> np.ndarray:
     return np.add.reduceat(letters, starts, dtype=np.uint32) + 100 * letters[starts]
 
 
+def _is_among(hashes: np.ndarray, words: Sequence[str]) -> np.ndarray:
+    starts = bounds_of([len(word) for word in words])[:-1]
+    return np.isin(hashes, _word_hashes(code_points("".join(words)), starts))
+
+
 class Candidates(NamedTuple):
     """Spans by ``first`` token and ``length`` in tokens, and a row of ``features`` for each."""
 
@@ -73,7 +81,7 @@ class Tokens:
         self.ends = np.flatnonzero(is_mark | in_word & ~np.roll(in_word, -1)) + 1
         sizes, opening = self.ends - self.starts, classes[self.starts]
 
-        self._words = _word_hashes(codes, self.starts)
+        self._codes, self._words = codes, _word_hashes(codes, self.starts)
         self._glued = self.starts == np.roll(self.ends, 1)
         digit_places = np.flatnonzero(classes == _DIGIT)
         digits = self._per_token(digit_places)
@@ -100,13 +108,26 @@ class Tokens:
         self._large_before = bounds_of(above_a_byte)
 
         is_title = capitalised & (sizes <= 4) & np.roll(self._outlines == ord("."), -1)
+        upper_case = (capitals == sizes) & (sizes > 1)
         self._anchors = (
             (digits > 0)
             | (self._outlines == ord("@"))
-            | (self._words == _word_hashes(code_points("dot"), [0]))
+            | _is_among(self._words, ["dot"])
             | capitalised & (np.roll(capitalised, 1) | np.roll(is_title, 2))
+            | upper_case & np.roll(upper_case, 1)
+            | (sizes >= _KEY_CHARACTERS)
+            | self._announced()
         )
 
+    def _announced(self) -> np.ndarray:
+        """The words that follow a cue word, with only a few marks or "is" between."""
+        is_word = self._outlines >= _WORD
+        joins = ~is_word & (self._outlines != _LINE_FEED) | _is_among(self._words, ["is"])
+        reached = np.roll(_is_among(self._words, CUE_WORDS), 1)
+        for _ in range(_CONTEXT_TOKENS - 1):
+            reached |= np.roll(reached & joins, 1)
+        return reached & is_word
+
     def _per_token(self, places: np.ndarray) -> np.ndarray:
         owners = np.searchsorted(self.starts, places, "right") - 1
         return np.bincount(owners, minlength=len(self.starts))
@@ -154,6 +175,8 @@ class Tokens:
         cue = first - 1
         for _ in range(_CONTEXT_TOKENS - 1):
             cue = cue - ((self._outlines[cue] < _WORD) & (self._outlines[cue] != _LINE_FEED))
+        # Only its prefix tells a key made of letters from a long word.
+        prefix = combine(*(self._codes[self.starts[first] + at] for at in range(4)))
         templates = [
             (tokens,),
             (shape,),
@@ -164,6 +187,7 @@ class Tokens:
             (characters, np.minimum(tokens, 4), self._outlines[first]),
             (np.minimum(plain_words, 4), np.minimum(gaps, 4), digits > 0),
             (self._words[first] == self._words[first + 1], self._shapes[first]),
+            (prefix * (self.ends[first] - self.starts[first] >= _KEY_CHARACTERS), tokens),
             (self._words[first],),
             (self._words[last],),
             (self._words[np.minimum(first + 1, last)],),
