@@ -13,9 +13,11 @@ from roadledger.functions import scope
 from roadledger.functions.chainage import accident_length_key
 from roadledger.functions.text import clean, without_spaces
 from roadledger.operators import extract, involvement, location, standardise
+from roadledger.operators.bundles import bundle_texts, unbundle_texts
 from roadledger.operators.evaluation import compute_once
 from roadledger.operators.joins import join_before_grouping, join_on_key
-from roadledger.operators.sizing import broadcast_if_small, gather_if_small
+from roadledger.operators.key_filter import KeyFilter
+from roadledger.operators.sizing import gather_if_small
 from roadledger.periods import Periods, date_number
 from roadledger.schemas import CURATED, KEY, YEAR_KEY
 from roadledger.sources.tables import FACTS, UNDATED_FACTS, Tables
@@ -74,7 +76,7 @@ def curate(
     without another shuffle. Unless a hot key has to be split, no half is shuffled more than twice.
     """
     halves = _occurrence_half(tables, periods, corrections), _detail_half(tables)
-    curated = join_on_key(*map(_distinct_half, halves), KEY).select(CURATED.names)
+    curated = _join_halves(halves, CURATED.names)
     # The operator code is not published, so rows of two codes with one label can still coincide.
     return curated if tables.lookups.keeps_codes_apart("concessionaire") else curated.distinct()
 
@@ -83,7 +85,7 @@ def standardised_accidents(tables: Tables, periods: Periods) -> DataFrame:
     """The distinct rows of ``curate`` before its last selection drops the two parts of the km."""
     columns = [*CURATED.names, "num_km", "qtd_complemento"]
     halves = _occurrence_half(tables, periods, NO_CORRECTIONS), _detail_half(tables)
-    return join_on_key(*(_distinct_half(half, columns) for half in halves), KEY).select(columns)
+    return _join_halves(halves, columns)
 
 
 def _occurrence_half(tables: Tables, periods: Periods, corrections: Corrections) -> DataFrame:
@@ -94,7 +96,7 @@ def _occurrence_half(tables: Tables, periods: Periods, corrections: Corrections)
         years = years.withColumn("copies", F.lit(1))
     involved = involvement.classify_severity(years, tables.vehicles, tables.victims, lookups)
     rows = extract.publishable_occurrences(tables.occurrences, periods)
-    rows = join_before_grouping(rows, involved, YEAR_KEY)
+    rows = unbundle_texts(join_before_grouping(bundle_texts(rows), involved, YEAR_KEY))
 
     # Repeated markers and segments could only produce rows that are merged again below.
     markers = gather_if_small(tables.markers.drop("lote")).distinct()
@@ -124,20 +126,24 @@ def _detail_half(tables: Tables) -> DataFrame:
     return standardise.rename_columns(rows, keep=KEY).drop("concessionaria", "id_mits")
 
 
-def _distinct_half(rows: DataFrame, wanted: Sequence[str] = CURATED.names) -> DataFrame:
-    return rows.select(*KEY, *(name for name in rows.columns if name in wanted)).distinct()
+def _join_halves(halves: Sequence[DataFrame], wanted: Sequence[str]) -> DataFrame:
+    joined = join_on_key(*(_distinct_half(half, wanted) for half in halves), KEY)
+    return unbundle_texts(joined).select(*wanted)
+
+
+def _distinct_half(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    published = rows.select(*KEY, *(name for name in rows.columns if name in wanted))
+    return bundle_texts(published).distinct()
 
 
 def restrict_to_keys(tables: Tables, keys: DataFrame, facts: Sequence[str] = FACTS) -> Tables:
     """The same inputs with only the ``facts`` of ``keys``, to curate part of a large source.
 
-    The keys are stored first. Their size is then known, and while it is small the fact tables are
-    filtered as they are scanned, without a shuffle.
+    The keys are stored first. The fact tables are then filtered as they are scanned, and while the
+    keys are few that takes no shuffle at all.
     """
-    wanted = broadcast_if_small(materialise(keys.select(KEY).distinct(), "keys"))
-    return tables.replacing(
-        **{name: join_on_key(getattr(tables, name), wanted, KEY, "left_semi") for name in facts}
-    )
+    wanted = KeyFilter(materialise(keys.select(KEY).distinct(), "keys"))
+    return tables.replacing(**{name: wanted.matching(getattr(tables, name)) for name in facts})
 
 
 def curate_year(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger import schemas
+from roadledger.operators.bundles import bundle_texts, unbundle_texts
 from roadledger.operators.joins import join_on_key
+from roadledger.operators.key_filter import KeyFilter
 from roadledger.operators.revisions import latest_revisions, unapplied_revisions
-from roadledger.operators.sizing import broadcast_if_small
 from roadledger.operators.standardise import label_recoding
 from roadledger.periods import Periods
 from roadledger.plans.curation import NO_CORRECTIONS, Corrections, curate, restrict_to_keys
@@ -44,7 +45,7 @@ def revision_table(spark: SparkSession, folder: str) -> LayeredTable:
 
 def curated_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The stored curated table, one partition per year."""
-    by_year = Partitioning("year", lambda: F.col("source_year"))
+    by_year = Partitioning("year", lambda: F.col("source_year"), is_coarse=True)
     return VersionedTable(spark, folder, schemas.CURATED, by_year)
 
 
@@ -84,24 +85,23 @@ def refresh_curated(
 
     newer = materialise(unapplied_revisions(tables.revisions, applied.read()), "revisions")
     affected = with_published_key(newer.select(KEY)).select(_PUBLISHED_KEY)
-    affected = broadcast_if_small(materialise(affected, "keys"))
+    affected = KeyFilter(materialise(affected, "keys"))
     occurrences = _surviving(newer)
     if not lookups.keeps_codes_apart("concessionaire"):
         # Stored rows of another code with the same label cannot be told from the revised ones.
         in_force = latest_revisions(applied.stored().unionByName(newer))
         unrevised = join_on_key(tables.occurrences, in_force.select(KEY), KEY, "left_anti")
         everything = with_published_key(unrevised.unionByName(_surviving(in_force)))
-        occurrences = join_on_key(everything, affected, _PUBLISHED_KEY, "left_semi")
-        occurrences = materialise(occurrences, "occurrences")
+        occurrences = materialise(affected.matching(everything), "occurrences")
 
     revised = tables.replacing(occurrences=occurrences)
     after = curate(restrict_to_keys(revised, occurrences, UNDATED_FACTS), periods, corrections)
-    before = join_on_key(target.read(), affected, _PUBLISHED_KEY, "left_semi")
+    before = affected.matching(target.read())
     compared = materialise(_compare(before, after), "changes")
 
     changes = compared.where(F.col("change_kind").isNotNull())
     if years := target.partitioning.values_in(changes):
-        kept = join_on_key(target.read(years), affected, _PUBLISHED_KEY, "left_anti")
+        kept = affected.others(target.read(years))
         is_current = ~F.col("change_kind").eqNullSafe("removed")
         current = compared.where(is_current & F.col("source_year").isin(*years))
         target.replace_partitions(kept.unionByName(current.drop("change_kind")), years)
@@ -113,8 +113,8 @@ def refresh_curated(
 
 def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of two distinct sets, with a ``change_kind`` unless they are in both."""
-    removed = before.withColumn("change_kind", F.lit("removed"))
-    sides = removed.unionByName(after.withColumn("change_kind", F.lit("added")))
-    balance = F.sum(F.when(F.col("change_kind") == "added", 1).otherwise(-1))
+    sides = before.withColumn("side", F.lit(-1)).unionByName(after.withColumn("side", F.lit(1)))
+    sides, balance = bundle_texts(sides), F.sum("side")
     kind = F.when(balance > 0, "added").when(balance < 0, "removed")
-    return sides.groupBy(schemas.CURATED.names).agg(kind.alias("change_kind"))
+    compared = sides.groupBy(sides.drop("side").columns).agg(kind.alias("change_kind"))
+    return unbundle_texts(compared).select(*schemas.CURATED.names, "change_kind")

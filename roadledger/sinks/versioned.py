@@ -14,18 +14,26 @@ from pyspark.sql.types import StructType
 from roadledger import storage
 from roadledger.operators.joins import join_on_key
 from roadledger.operators.sizing import broadcast_if_small
+from roadledger.session import overridden
 
 # Tasks that may share the writing of one partition before adaptive execution splits it further.
 _WRITERS_PER_PARTITION = 4
+# With a file open for each partition, a task need not sort its rows, which would spill them.
+_FILES_SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is divided: a folder prefix and an integer derived from each row."""
+    """How a table is divided: a folder prefix and an integer derived from each row.
+
+    It ``is_coarse`` if there are so few partitions that each task can write a file into every one.
+    Rows are then written from where they are, without a shuffle.
+    """
 
     name: str
     value: Callable[[], Column]
+    is_coarse: bool = False
 
     def column(self) -> Column:
         """A row's partition; -1 where the value is null."""
@@ -113,14 +121,13 @@ class CommittedTable(ABC):
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` aside, and return the path of each partition that got any."""
         data = f"data/{uuid.uuid4().hex}"
-        writer = F.pmod(F.xxhash64(*self.schema.names), _WRITERS_PER_PARTITION)
-        (
-            rows.select(*self.schema.names, self.partitioning.column(), writer.alias("_writer"))
-            .hint("rebalance", self.partitioning.name, "_writer")
-            .drop("_writer")
-            .write.partitionBy(self.partitioning.name)
-            .parquet(f"{self.folder}/{data}")
-        )
+        rows = rows.select(*self.schema.names, self.partitioning.column())
+        if not self.partitioning.is_coarse:
+            writer = F.pmod(F.xxhash64(*self.schema.names), _WRITERS_PER_PARTITION)
+            dealt = rows.withColumn("_writer", writer)
+            rows = dealt.hint("rebalance", self.partitioning.name, "_writer").drop("_writer")
+        with overridden(self.spark, _FILES_SIDE_BY_SIDE if self.partitioning.is_coarse else {}):
+            rows.write.partitionBy(self.partitioning.name).parquet(f"{self.folder}/{data}")
         names = storage.list_names(self.spark, f"{self.folder}/{data}")
         return {name.partition("=")[2]: f"{data}/{name}" for name in names}
 
