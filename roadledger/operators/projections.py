@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadledger import schemas
 from roadledger.functions.geo import point_geometry
+from roadledger.operators.bundles import bundle_texts, unbundle_texts
 from roadledger.operators.ordered import block_offsets, hash_block_bits
 
 
@@ -49,9 +50,11 @@ def with_row_index(curated: DataFrame) -> DataFrame:
     hashed = hashed.withColumn("_block", F.shiftright("_hash", 64 - bits))
     # At most 65,536 rows per year, whatever the size of the table.
     offsets = F.broadcast(block_offsets(hashed, [], block))
-    in_block = F.row_number().over(Window.partitionBy(block).orderBy("_hash", *curated.columns))
-    index = F.col("rows_before") + in_block - 1
-    return hashed.join(offsets, block).select(*curated.columns, index.alias("index"))
+    bundled = bundle_texts(hashed)
+    order = Window.partitionBy(block).orderBy("_hash", *bundled.drop("_hash", *block).columns)
+    placed = bundled.withColumn("_place", F.row_number().over(order)).join(offsets, block)
+    index = F.col("rows_before") + F.col("_place") - 1
+    return unbundle_texts(placed).select(*curated.columns, index.alias("index"))
 
 
 def with_coordinates(curated: DataFrame) -> DataFrame:
