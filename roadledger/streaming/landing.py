@@ -10,8 +10,8 @@ from roadledger.functions.scope import has_key, in_scope
 from roadledger.functions.temporal import calendar_day, source_year
 from roadledger.operators.extract import finalised
 from roadledger.operators.joins import join_on_key
+from roadledger.operators.key_filter import KeyFilter
 from roadledger.operators.revisions import latest_revisions
-from roadledger.operators.sizing import broadcast_if_small
 from roadledger.periods import Periods
 from roadledger.plans.refresh import revision_table
 from roadledger.schemas import KEY
@@ -67,8 +67,7 @@ def match_accidents(
 
 def new_pairs(waiting: DataFrame, batch: DataFrame) -> DataFrame:
     """The pairs that have at least one half in ``batch``, and the other there or ``waiting``."""
-    keys = broadcast_if_small(batch.select(KEY).distinct())
-    partners = join_on_key(waiting, keys, KEY, "left_semi")
+    partners = KeyFilter(batch.select(KEY)).candidates(waiting)
     return _pairs(batch, partners.unionByName(batch)).union(_pairs(partners, batch))
 
 

@@ -170,6 +170,23 @@ def test_a_stream_batch_splits_a_key_that_has_just_become_hot(spark, one_key_has
     assert "skew=true" in plan_of(counted)
 
 
+def test_the_keys_of_a_large_stream_batch_are_not_broadcast(spark, plan_of, monkeypatch):
+    def halves(numbers: range, occurrence_if: str) -> DataFrame:
+        rows = spark.range(numbers.start, numbers.stop).selectExpr(
+            "1 AS cod_concessionaria",
+            "id AS num_ocorrencia",
+            f"if({occurrence_if}, struct(2024 AS source_year), null) AS occurrence",
+            f"if({occurrence_if}, null, struct(7 AS cause)) AS detail",
+        )
+        return storage.materialise(rows, "halves")
+
+    monkeypatch.setattr(sizing, "BROADCAST_ROWS", 100)
+    pairs = new_pairs(halves(range(3000), "id % 2 = 0"), halves(range(2000, 4000), "id % 2 = 1"))
+    with overridden(spark, AS_IF_LARGE):
+        assert not re.search("BroadcastHashJoin .*LeftSemi", plan_of(pairs))
+    assert sorted(row.num_ocorrencia for row in pairs.collect()) == list(range(2000, 3000))
+
+
 def test_a_longer_lookup_table_adds_no_shuffle(spark, source, plan_of):
     more = [label("weather", f"spelling {number}", "BOA") for number in range(5000)]
     folders = [source(labels=labels) for labels in (LABELS, LABELS + more)]
