@@ -4,6 +4,8 @@ Each column of a shuffled row comes with an offset, a length and padding, which
 Where there are dozens of short labels, that is half of what a shuffle or a spill writes.
 """
 
+from collections import Counter
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -18,6 +20,12 @@ from roadledger.schemas import TEXT
 _PREFIX = "texts:"
 _MARKS = _SEPARATOR, _NULL, _UNREPORTED, _IN_HEX = "\x01", "\x02", "\x03", "\x04"
 
+# The characters that stand for the common labels of a column, shortest first.
+_CODES = [chr(point) for point in range(2, 256)]
+_CODE_OR_TEXT = f"{_SEPARATOR}[^{_SEPARATOR}]*+{_SEPARATOR}|[^{_SEPARATOR}]"
+# Common labels are learnt from so many bundles of at most so many bytes.
+_EXAMPLES, _EXAMPLE_BYTES = 4_000, 4_000
+
 
 def bundle_texts(rows: DataFrame) -> DataFrame:
     """``rows`` with one column in place of all text columns, which must have plain names.
@@ -51,6 +59,48 @@ def unbundle_texts(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def repartition_bundled(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``rows.repartition(*by)``, in which each common label of their bundle takes one character.
+
+    The labels are learnt at once from the first rows, so ``rows`` should be a stored table. They
+    decide only the size of the shuffle: any other text is spelt out, and all arrive unchanged.
+    """
+    bundle = next((name for name in rows.columns if name.startswith(_PREFIX)), None)
+    if bundle is None or not (common := _common_labels(rows, bundle)):
+        return rows.repartition(*by)
+    labels, sets = F.array(*map(_constant_list, common)), F.lit([*map(",".join, common)])
+    codes, separator = _constant_list(_CODES), F.lit(_SEPARATOR)
+
+    def shorten(part: Column, known: Column) -> Column:
+        code = F.get(codes, F.find_in_set(part, known) - 1)
+        return F.coalesce(code, F.concat(separator, part, separator))
+
+    def restore(token: Column, known: Column) -> Column:
+        label = F.get(known, F.ascii(token) - ord(_CODES[0]))
+        return F.coalesce(label, F.replace(token, separator))
+
+    short = F.array_join(F.zip_with(F.split(bundle, _SEPARATOR), sets, shorten), "")
+    tokens = F.regexp_extract_all(bundle, F.lit(_CODE_OR_TEXT), 0)
+    moved = rows.withColumn(bundle, short).repartition(*by)
+    return moved.withColumn(bundle, _join(F.zip_with(tokens, labels, restore)))
+
+
+def _common_labels(rows: DataFrame, bundle: str) -> list[list[str]]:
+    """For each column of a bundle, the parts that its first rows repeat, most frequent first.
+
+    Parts with a comma are left out, as ``find_in_set`` cannot look them up.
+    """
+    examples = rows.select(F.when(F.octet_length(bundle) <= _EXAMPLE_BYTES, F.col(bundle)))
+    parts = (text.split(_SEPARATOR) for (text,) in examples.take(_EXAMPLES) if text)
+    counts = (Counter(column).most_common(len(_CODES)) for column in zip(*parts))
+    return [[part for part, seen in column if seen > 1 and "," not in part] for column in counts]
+
+
+def _constant_list(parts: Sequence[str]) -> Column:
+    """One literal for all, as thousands of them would make a plan slow to build."""
+    return F.split(F.lit(_SEPARATOR.join(parts)), _SEPARATOR)
+
+
 def _join(texts: Column) -> Column:
     return F.array_join(texts, _SEPARATOR, _NULL)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadledger import schemas
 from roadledger.functions.geo import point_geometry
-from roadledger.operators.bundles import bundle_texts, unbundle_texts
+from roadledger.operators.bundles import bundle_texts, repartition_bundled, unbundle_texts
 from roadledger.operators.ordered import block_offsets, hash_block_bits
 
 
@@ -42,7 +42,7 @@ def with_row_index(curated: DataFrame) -> DataFrame:
 
     Within a year rows follow a hash of their content, so the numbering depends on the rows alone
     and not on how they are partitioned. The leading bits of that hash cut each year into even
-    blocks. ``curated`` is read twice, so it should be a stored table.
+    blocks. ``curated`` is read more than once, so it should be a stored table.
     """
     block = ["source_year", "_block"]
     bits = hash_block_bits(curated.sparkSession)
@@ -50,7 +50,7 @@ def with_row_index(curated: DataFrame) -> DataFrame:
     hashed = hashed.withColumn("_block", F.shiftright("_hash", 64 - bits))
     # At most 65,536 rows per year, whatever the size of the table.
     offsets = F.broadcast(block_offsets(hashed, [], block))
-    bundled = bundle_texts(hashed)
+    bundled = repartition_bundled(bundle_texts(hashed), block)
     order = Window.partitionBy(block).orderBy("_hash", *bundled.drop("_hash", *block).columns)
     placed = bundled.withColumn("_place", F.row_number().over(order)).join(offsets, block)
     index = F.col("rows_before") + F.col("_place") - 1

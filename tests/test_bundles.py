@@ -4,8 +4,8 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from roadledger.operators.bundles import bundle_texts, unbundle_texts
-from tests.comparison import assert_same_rows
+from roadledger.operators.bundles import bundle_texts, repartition_bundled, unbundle_texts
+from tests.comparison import assert_same_rows, rows_of
 
 
 def test_any_texts_come_back_exactly_and_different_ones_stay_apart(spark):
@@ -19,3 +19,18 @@ def test_any_texts_come_back_exactly_and_different_ones_stay_apart(spark):
     restored = unbundle_texts(bundled.distinct()).select(F.hex("one"), F.hex("other"))
     spelt = [tuple(None if text is None else text.hex().upper() for text in pair) for pair in pairs]
     assert_same_rows(restored, spelt)
+
+
+def test_common_rare_and_unseen_labels_all_come_through_a_shuffle_unchanged(spark):
+    # Made up for the test: control characters and bytes that are no UTF-8.
+    odd = [None, b"", b",", b"a,b", b"a", b"\n", b"\x01", b"\x05", b"\xc3", "😀".encode()]
+    rows = [
+        (n, odd[n % len(odd)], b"%d" % (n % 301), b"%d" % n if n < 4_500 else odd[n % 7])
+        for n in range(5_000)
+    ]
+    rows[0] = (0, b"long" * 2_000, b"", None)
+    raw = spark.createDataFrame(rows, "number int, few binary, many binary, unique binary")
+    texts = raw.withColumns({name: F.col(name).cast("string") for name in raw.columns[1:]})
+    bundled = bundle_texts(texts)
+    assert_same_rows(repartition_bundled(bundled, ["number"]), rows_of(bundled))
+    assert repartition_bundled(bundled.limit(0), ["number"]).isEmpty()

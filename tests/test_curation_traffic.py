@@ -81,3 +81,12 @@ def test_years_are_written_without_holding_their_rows(
             job.open_data.write_years(curated, periods.years)
     assert traffic.held_bytes == 0
     assert job.open_data.read(periods.years).count() == 100
+
+
+def test_the_point_table_takes_one_shuffle_more_than_curation(spark, source, tmp_path):
+    accidents = 2_000
+    folder = source(**as_accidents([occurrence(n, **at(1, 2)) for n in range(accidents)]))
+    with overridden(spark, {ALWAYS_SPLIT_SKEW: "false"}), traffic_of(spark) as traffic:
+        points = queries.write_spatial_table(spark, folder, output=str(tmp_path))
+    assert traffic.shuffled_rows // accidents == 6
+    assert sorted(row["index"] for row in points.collect()) == list(range(accidents))

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from roadledger import schemas
+from roadledger.operators.bundles import bundle_texts
 from roadledger.operators.projections import with_row_index
 from roadledger.periods import DEFAULT_PERIODS
 from roadledger.plans import publication
@@ -12,6 +13,7 @@ from roadledger.sinks import outputs
 from roadledger.sources.tables import Tables
 from roadledger.storage import materialise
 from tests.builders import frame
+from tests.comparison import assert_same_rows, rows_of
 from tests.traffic import shuffled_bytes, traffic_of
 
 
@@ -66,3 +68,24 @@ def test_the_point_table_is_written_from_compact_rows(spark, curated, allowance,
 
 def test_rows_are_numbered_in_compact_form(curated, allowance):
     assert 0 < shuffled_bytes(with_row_index(curated)) < allowance
+
+
+@pytest.fixture(scope="module")
+def spelt_out(curated):
+    """The bytes of a shuffle that carries every label in full."""
+    return shuffled_bytes(bundle_texts(curated).repartition("id_mits"))
+
+
+def test_the_point_table_shuffles_codes_for_common_labels(spark, curated, spelt_out, tmp_path):
+    target = outputs.FolderTarget(spark, str(tmp_path), "spatial")
+    with traffic_of(spark) as traffic:
+        outputs.write_spatial_table(curated, target)
+    assert 0 < traffic.shuffled_bytes < 0.6 * spelt_out
+    assert_same_rows(target.read().drop("geometry", "index"), rows_of(curated.drop("source_year")))
+
+
+def test_row_numbers_do_not_depend_on_which_labels_get_codes(curated, spelt_out):
+    assert shuffled_bytes(with_row_index(curated)) < 0.6 * spelt_out
+    other = curated.replace("CAMPO", "CIDADE")
+    one_way, reverse = with_row_index(curated.union(other)), with_row_index(other.union(curated))
+    assert_same_rows(one_way, rows_of(reverse))
