curate_accidents: do less work on each text value

Symptom: curate_accidents took 1,559 CPU seconds per input GB, much of it in handling short texts.
Evidence: A CPU profile showed every label being stripped against 29 kinds of white space, and interpreted loops cleaning eight columns and unpacking every bundled text.
Fix: Strip only texts that may have white space at an end, clean columns in compiled code, open all bundles in one step and loop only over those with a null or escaped text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2542 -> 2405 s, shuffle 2.60 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 59 -> 46 s, peak JVM execution memory of a task 668 -> 668 MB; at 6 GB of input CPU 11411 -> 8231 s, shuffle 15.53 -> 15.53 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 5.49 GB, longest task 104 -> 93 s, peak JVM execution memory of a task 764 -> 764 MB; with hot keys, at 1 GB of input CPU 3030 -> 1805 s, shuffle 4.76 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 74 -> 29 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -1,5 +1,7 @@
 """Clean-up of hand-typed text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ WHITESPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_VISIBLE_ASCII = string.ascii_letters + string.digits + string.punctuation
 
 _DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -20,9 +23,16 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
 
 
+def _has_visible_ends(text: Column) -> Column:
+    """Holds only if both ends are visible ASCII, which is far cheaper to test than to ``strip``."""
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    return text.between("!", "~") & F.lit(_VISIBLE_ASCII).contains(last_byte)
+
+
 def normalise_label(text: Column) -> Column:
     """``text`` in upper case, stripped. Accents and inner spaces stay."""
-    return strip(F.upper(text))
+    upper = F.upper(text)
+    return F.when(_has_visible_ends(text), upper).otherwise(strip(upper))
 
 
 def clean(text: Column) -> Column:

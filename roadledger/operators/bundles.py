@@ -50,13 +50,16 @@ def bundle_texts(rows: DataFrame) -> DataFrame:
 
 def unbundle_texts(rows: DataFrame) -> DataFrame:
     """``rows`` with each bundle turned back into its text columns, which come last."""
-    for bundle in [name for name in rows.columns if name.startswith(_PREFIX)]:
-        parts = F.split(F.replace(bundle, F.lit(_UNREPORTED), F.lit(NOT_REPORTED)), _SEPARATOR)
-        opened = compute_once(rows.withColumn("_texts", F.transform(parts, _text_of)), "_texts")
-        names = bundle.removeprefix(_PREFIX).split("+")
-        texts = (f"get(_texts, {place}) AS `{name}`" for place, name in enumerate(names))
-        rows = opened.selectExpr("*", *texts).drop(bundle, "_texts")
-    return rows
+    bundles = [name for name in rows.columns if name.startswith(_PREFIX)]
+    if not bundles:
+        return rows
+    opened = rows.withColumns({bundle: _texts_of(F.col(bundle)) for bundle in bundles})
+    texts = (
+        f"get(`{bundle}`, {place}) AS `{name}`"
+        for bundle in bundles
+        for place, name in enumerate(bundle.removeprefix(_PREFIX).split("+"))
+    )
+    return compute_once(opened, *bundles).selectExpr("*", *texts).drop(*bundles)
 
 
 def repartition_bundled(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -105,6 +108,13 @@ def _join(texts: Column) -> Column:
     return F.array_join(texts, _SEPARATOR, _NULL)
 
 
+def _texts_of(bundle: Column) -> Column:
+    """Spark interprets a loop instead of compiling it, so only bundles that need one get it."""
+    parts = F.split(F.replace(bundle, F.lit(_UNREPORTED), F.lit(NOT_REPORTED)), _SEPARATOR)
+    is_marked = bundle.contains(_NULL) | bundle.startswith(_IN_HEX)
+    return F.when(is_marked, F.transform(parts, _text_of)).otherwise(parts)
+
+
 def _text_of(part: Column) -> Column:
     from_hex = F.unhex(F.substr(part, F.lit(2))).cast(TEXT)
     return F.when(part.startswith(_IN_HEX), from_hex).when(part != _NULL, part)

@@ -4,13 +4,15 @@ Each step works on whichever of its source columns a frame has. Occurrences and
 be standardised before they are joined, or together afterwards.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.temporal import calendar_day, time_of_day
 from roadledger.functions.text import clean, lighting_label
+from roadledger.operators.evaluation import compute_once
 from roadledger.operators.lookups import Lookups, Recoding
 
 # Source column and published name of the values that no lookup harmonises.
@@ -86,6 +88,9 @@ PUBLISHED_NAMES = {
     **{LOOKUP_COLUMNS[lookup]: name for lookup, name in LABELS.items()},
 }
 
+# The JVM compiles methods of up to 8,000 bytes. Cleaning one column takes several hundred.
+_CLEANED_PER_METHOD = 6
+
 
 def rename_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Leave every source column under its published name only, or both if it is one to ``keep``.
@@ -99,23 +104,29 @@ def rename_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rows.withColumns(added).drop(*(source for source in sources if source not in keep))
 
 
-def clean_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Clean the named text columns in place.
+def _with_cleaned(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+    """``rows`` with each name in ``sources`` set to its cleaned source column.
 
-    This is one loop and not an expression per column, because a loop ends Spark's generated method.
-    At the end of a long chain of steps that method would else be too large for the JVM to compile.
+    A generator ends Spark's generated method ahead of every few columns. That method would else be
+    too large for the JVM to compile.
     """
-    cleaned = rows.withColumn("_cleaned", F.transform(F.array(*names), clean))
-    columns = {name: F.get("_cleaned", place) for place, name in enumerate(names)}
-    return cleaned.withColumns(columns).drop("_cleaned")
+    columns = dict.fromkeys([*rows.columns, *sources])
+    for batch in map(dict, batched(sources.items(), _CLEANED_PER_METHOD)):
+        rows = compute_once(rows, *batch.values())
+        rows = rows.withColumns({name: clean(F.col(source)) for name, source in batch.items()})
+    return rows.select(*columns)
+
+
+def clean_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Clean the named text columns in place."""
+    return _with_cleaned(rows, {name: name for name in names})
 
 
 def standardise_text(rows: DataFrame) -> DataFrame:
     """Add each free-text column, cleaned, under its published name."""
     present = set(rows.columns)
-    return rows.withColumns(
-        {name: clean(F.col(source)) for source, name in FREE_TEXT.items() if source in present}
-    )
+    sources = {name: source for source, name in FREE_TEXT.items() if source in present}
+    return _with_cleaned(rows, sources)
 
 
 def parse_date_time(rows: DataFrame, pad_times: bool = False) -> DataFrame:
