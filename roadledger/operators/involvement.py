@@ -85,7 +85,9 @@ def attach_vehicles(years: DataFrame, vehicles: DataFrame, lookups: Lookups) ->
 
 def graded_victims(victims: DataFrame, lookups: Lookups) -> DataFrame:
     """The final victims with their ``severity``. Those without one are not counted anywhere."""
-    severity = Recoding("victim", F.col("cod_situacao"), keep_miss=False)
+    # A miss keeps its digits, which are no severity. Were it null, Spark would move the filter
+    # into the lookups, and scan and broadcast them once more.
+    severity = Recoding("victim", F.col("cod_situacao"))
     graded = lookups.recode(finalised(victims), {"severity": severity})
     return graded.where(F.col("severity").isin(*SEVERITY_COLUMNS))
 
