@@ -145,9 +145,12 @@ def label_recoding(lookup: str, keep_miss: bool = True) -> Recoding:
     return Recoding(lookup, source if lookup in CODE_LOOKUPS else clean(source), keep_miss)
 
 
-def harmonise_labels(rows: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add the published labels. They are not cleaned again, so they read as the lookups do."""
-    present = set(rows.columns)
+def harmonise_labels(rows: DataFrame, lookups: Lookups, skip: Sequence[str] = ()) -> DataFrame:
+    """Add the published labels. They are not cleaned again, so they read as the lookups do.
+
+    Source columns in ``skip`` get no label. Dropping a label afterwards would not save its join.
+    """
+    present = set(rows.columns) - set(skip)
     if "ind_iluminacao" in present:
         rows = rows.withColumn("iluminacao", lighting_label(F.col("ind_iluminacao")))
     recodings = {

@@ -139,7 +139,7 @@ def _occurrence_half(
 
 def _detail_half(tables: Tables) -> DataFrame:
     """What happened in each accident, and under which conditions."""
-    rows = standardise.harmonise_labels(extract.finalised(tables.details), tables.lookups)
+    rows = standardise.harmonise_labels(extract.finalised(tables.details), tables.lookups, skip=KEY)
     # The generator ends Spark's generated method, which would be too large for the JVM to compile.
     rows = standardise.standardise_text(compute_once(rows, "iluminacao"))
     return standardise.rename_columns(rows, keep=KEY).drop("concessionaria", "id_mits")

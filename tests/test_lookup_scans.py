@@ -1,14 +1,17 @@
 """The recodings of a plan share one scan and one broadcast of the lookups."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
 from roadledger.operators.involvement import graded_victims, typed_vehicles
+from roadledger.periods import Periods
+from roadledger.plans.curation import curate
 from roadledger.session import overridden
 from roadledger.sources.tables import Tables
-from tests.builders import label, vehicle, victim
+from tests.builders import detail, label, occurrence, vehicle, victim
 from tests.comparison import assert_same_rows
 
 
@@ -33,3 +36,18 @@ def test_victims_share_the_lookups_and_only_graded_ones_stay(spark, source, look
     both = people.union(typed_vehicles(tables.vehicles, tables.lookups).select("vehicle_type"))
     assert_same_rows(map(tuple, both.collect()), [("FATAL",), ("FATAL",), ("VAN",)])
     assert lookup_scans(both) == 1
+
+
+def test_curation_scans_the_lookups_once_and_labels_every_operator(spark, source, lookup_scans):
+    keys = [(1, 1), (1, 1), (2, 99), (3, None), (None, 1)]
+    folder = source(
+        occurrences=[occurrence(*key) for key in keys],
+        details=[detail(*key) for key in keys],
+        vehicles=[vehicle(1, "van")],
+        victims=[victim(1, 1)],
+        labels=[label("concessionaire", "1", "L01-ALFA"), label("victim", "1", "FATAL")],
+    )
+    curated = curate(Tables(spark, folder), Periods((2024,), date(2024, 12, 31)))
+    found = [(row.id_mits, row.concessionaria, row.vitima_fatal) for row in curated.collect()]
+    assert_same_rows(found, [(1, "L01-ALFA", 2), (2, "99", 0)])
+    assert lookup_scans(curated) == 1
